@@ -92,12 +92,13 @@ def summarize_tables(store: Store) -> DataFrame:
     """Per stored table: its rows and, where it has them, its range of date ids and its total amount."""
 
     def summary(table: Table) -> DataFrame:
-        measures = [F.lit(table.name).alias("table_name"), F.count("*").alias("row_count")]
-        if date_id := _DATE_IDS.get(table):
-            measures += [F.min(date_id).alias("first_date_id"), F.max(date_id).alias("last_date_id")]
-        if amount := _AMOUNTS.get(table):
-            measures.append(money_sum(amount).alias("total_amount"))
-        return store.read(table).agg(*measures)
-
-    summaries = union_all(summary(table) for table in WAREHOUSE)
-    return summaries.select("table_name", "row_count", "first_date_id", "last_date_id", "total_amount")
+        day = _DATE_IDS.get(table, F.lit(None).cast("int"))
+        return store.read(table).agg(
+            F.lit(table.name).alias("table_name"),
+            F.count("*").alias("row_count"),
+            F.min(day).alias("first_date_id"),
+            F.max(day).alias("last_date_id"),
+            money_sum(_AMOUNTS.get(table, F.lit(None))).alias("total_amount"),
+        )
+
+    return union_all(summary(table) for table in WAREHOUSE if store.has(table))

@@ -1,12 +1,13 @@
-"""A Spark session with the settings the jobs like best, and two helpers for working with one.
+"""A Spark session with the settings the jobs like best, and helpers for working with one.
 
 The jobs give the same results in any session; these settings only affect speed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -42,6 +43,17 @@ def build_session(cores: int | None = None, settings: Mapping[str, str] | None =
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
+@contextmanager
+def shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Use ``count`` shuffle partitions within the block. A stream keeps the count it first started with."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", count)
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def concurrently(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side and return their results in order.
 
