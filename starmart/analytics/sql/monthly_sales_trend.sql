@@ -7,7 +7,9 @@ WITH sold AS (
 months AS (
     SELECT DISTINCT
         category,
-        unnest(generate_series(min(order_month) OVER (), max(order_month) OVER (), INTERVAL 1 MONTH))::DATE AS order_month
+        unnest(generate_series(
+            min(order_month) OVER (), max(order_month) OVER (), INTERVAL 1 MONTH
+        ))::DATE AS order_month
     FROM sold
 )
 SELECT

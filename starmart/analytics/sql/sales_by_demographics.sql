@@ -2,7 +2,8 @@
 WITH aged AS (
     SELECT
         *,
-        year(order_date) - year(birth_date) - (strftime(order_date, '%m%d') < strftime(birth_date, '%m%d'))::INTEGER AS age
+        year(order_date) - year(birth_date)
+            - (strftime(order_date, '%m%d') < strftime(birth_date, '%m%d'))::INTEGER AS age
     FROM sales_detail
 )
 SELECT

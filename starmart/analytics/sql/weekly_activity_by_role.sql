@@ -1,6 +1,8 @@
 -- uses: calendar_days
 WITH days AS (
-    SELECT full_date, greatest(full_date - dayofweek(full_date)::INTEGER, make_date(year(full_date), 1, 1)) AS week_start
+    SELECT
+        full_date,
+        greatest(full_date - dayofweek(full_date)::INTEGER, make_date(year(full_date), 1, 1)) AS week_start
     FROM calendar_days
 ),
 events AS (

@@ -33,19 +33,19 @@ class DateRange:
         first, _, last = text.partition("..")
         return cls(date.fromisoformat(first), date.fromisoformat(last))
 
-    @property
-    def day_count(self) -> int:
-        return (self.last - self.first).days + 1
-
     def holds(self, day: str) -> Column:
         """Whether the column ``day`` lies in the range; false, not null, for a null."""
-        first, last = (F.lit(end.isoformat()).cast("date") for end in (self.first, self.last))
-        return F.isnotnull(day) & F.col(day).between(first, last)
+        return F.isnotnull(day) & F.col(day).between(day_literal(self.first), day_literal(self.last))
 
 
 CALENDAR = DateRange(date(2003, 1, 1), date(2025, 12, 31))
 
 
+def day_literal(day: date) -> Column:
+    """One known day as a column. It travels as text, which no time zone or older calendar can shift."""
+    return F.expr(f"DATE '{day.isoformat()}'")
+
+
 def date_id(day: date) -> int:
     """The id of one known day, yyyyMMdd."""
     return day.year * 10000 + day.month * 100 + day.day

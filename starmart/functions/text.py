@@ -14,7 +14,9 @@ MARITAL_STATUSES = {"Single": ("S", "SINGLE"), "Married": ("M", "MARRIED")}
 
 def clean_text(text: Column | str) -> Column:
     """Text without the spaces around it; null if nothing is left."""
-    trimmed = F.trim(text)
+    # With a result that can't be null inside the branch, a null test reduces to the comparison, and
+    # filters pushed to the scan don't upper-case every key a second time.
+    trimmed = F.trim(F.coalesce(text, F.lit("")))
     return F.when(trimmed != "", trimmed)
 
 

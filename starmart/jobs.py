@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from starmart.analytics import baskets, customers, logistics, products, sales, sketches
 from starmart.learning import anomalies, demand, late_shipment, missing_costs, recommendations, segments
-from starmart.loads import appends, corrections, histories, merges, rebuild, tables
+from starmart.loads import appends, corrections, histories, merges, rebuild, tables, upkeep
 from starmart.plans import costs
 from starmart.quality import extracts, files, master_data, sales_lines, warehouse
 from starmart.reports import lookups, standard
@@ -21,7 +21,10 @@ JOBS: dict[str, Job] = {
     job.__name__: job
     for job in (
         rebuild.rebuild_warehouse,
+        rebuild.rebuild_from_files,
         rebuild.resume_rebuild,
+        upkeep.refresh_warehouse,
+        upkeep.compact_sales,
         tables.load_dim_category,
         tables.load_dim_customer,
         tables.load_dim_location,
@@ -51,6 +54,7 @@ JOBS: dict[str, Job] = {
         exports.export_sorted_sales,
         exports.sample_orders,
         standard.sales_detail,
+        standard.stored_sales_detail,
         standard.price_history,
         standard.profit_analysis,
         standard.delivery_performance,

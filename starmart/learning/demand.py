@@ -29,7 +29,8 @@ def forecast(lines: DataFrame, year: int) -> DataFrame:
     step, past = F.col("step"), F.col("past")
     category = Window.partitionBy("category")
     month_of_year = F.pmod(step, F.lit(12))
-    same_month, same_month_of_category = Window.partitionBy(month_of_year), Window.partitionBy("category", month_of_year)
+    same_month = Window.partitionBy(month_of_year)
+    same_month_of_category = Window.partitionBy("category", month_of_year)
 
     own = F.try_divide(F.avg(past).over(same_month_of_category), "mean")
     common = F.try_divide(F.sum(past).over(same_month), F.sum(F.when(step < 0, F.col("mean"))).over(same_month))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
@@ -9,6 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.functions.dates import DateRange
 from starmart.plans.marts import open_mart
 from starmart.session import literal_table
 from starmart.storage.scratch import materialize
@@ -25,11 +28,15 @@ def predict_late_shipment(spark: SparkSession, source: str, year: int = 2025) ->
     day of the order.
     """
     shown = ("order_id", "product_key", "order_date", "due_date")
-    lines = open_mart(spark, source).sales(*shown, *ATTRIBUTES, "days_to_ship", "days_to_due")
-    labelled = lines.withColumn("is_late", F.col("days_to_ship") > F.col("days_to_due")).drop("days_to_ship")
-    model = fit_late_shipment(labelled.where(f"order_date < DATE '{year}-01-01'"))
-    ordered_that_year = labelled.where(f"order_date BETWEEN DATE '{year}-01-01' AND DATE '{year}-12-31'")
-    return with_late_probability(model, ordered_that_year).select(*shown, "is_late", "late_probability")
+    mart = open_mart(spark, source)
+
+    def labelled(first: date, last: date) -> DataFrame:
+        lines = mart.sales(*shown, *ATTRIBUTES, "days_to_ship", "days_to_due", ordered=DateRange(first, last))
+        return lines.withColumn("is_late", F.col("days_to_ship") > F.col("days_to_due")).drop("days_to_ship")
+
+    model = fit_late_shipment(labelled(date.min, date(year - 1, 12, 31)))
+    scored = with_late_probability(model, labelled(date(year, 1, 1), date(year, 12, 31)))
+    return scored.select(*shown, "is_late", "late_probability")
 
 
 def fit_late_shipment(lines: DataFrame) -> PipelineModel:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,12 +24,12 @@ from starmart.operators.constraints import REASONS, any_fault, field_faults
 from starmart.operators.joins import lookup, union_all
 from starmart.plans.sales import DATES, SalesLookups
 from starmart.schema import MONEY, Field, Table
-from starmart.session import literal_table
+from starmart.session import concurrently, literal_table
 from starmart.sources.extracts import Extracts, arrived_since
-from starmart.sources.feeds import LAYOUTS, land_feed, read_extract
+from starmart.sources.feeds import LAYOUTS, land_captured, read_extract
 from starmart.sources.lines import list_deliveries
 from starmart.storage.drills import stopping
-from starmart.storage.scratch import cached, materialize, scratch_path
+from starmart.storage.scratch import materialize
 from starmart.storage.store import WRITE_ID, Store
 
 DEFAULT_BATCH_STARTS = (date(2024, 1, 1), date(2025, 1, 1))
@@ -73,12 +74,7 @@ def append_sales_batches(
     the last batch, restarted, and offered every batch again.
     """
     load = Load.open(spark, source, root)
-    batch_no = sum((arrived_since(start).cast("int") for start in starts), F.lit(1))
-    bounds = ["", *map(str, sorted(starts)), ""]
-    numbers = {f"extracted {bounds[n - 1]}..{bounds[n]}": n for n in range(1, len(bounds))}
-    sales = load.extracts["crm_sales"]
-    batches = {name: sales.where(batch_no == number) for name, number in numbers.items()}
-
+    batches = split_by_arrival(load.extracts["crm_sales"], starts)
     lookups = stored_lookups(load)
     if drill:
         last_batch = _batch_mark(list(batches)[-1])
@@ -86,17 +82,28 @@ def append_sales_batches(
             append_batches(replace(load, store=doomed), lookups, batches)
     append_batches(load, lookups, batches)
 
-    writes = [(number, load.store.mark(_batch_mark(name))) for name, number in numbers.items()]
+    writes = [(number, load.store.mark(_batch_mark(name))) for number, name in enumerate(batches, start=1)]
     written = literal_table(spark, writes, f"batch_no int, {WRITE_ID} string")
-    return _account_for_batches(load.store, written, sales.groupBy(batch_no.alias("batch_no")).count())
+    batch_no = sum((arrived_since(start).cast("int") for start in set(starts)), F.lit(1))
+    source_counts = load.extracts["crm_sales"].groupBy(batch_no.alias("batch_no")).count()
+    return _account_for_batches(load.store, written, source_counts)
+
+
+def split_by_arrival(sales: DataFrame, starts: Sequence[date]) -> dict[str, DataFrame]:
+    """``sales`` as batches named by their days of arrival; a new one begins on each of ``starts``."""
+    batches = {}
+    for start, end in pairwise([None, *sorted(set(starts)), None]):
+        batch = sales.where(arrived_since(start)) if start else sales
+        batches[f"from {start or 'start'} until {end or 'end'}"] = batch.where(~arrived_since(end)) if end else batch
+    return batches
 
 
 def append_batches(load: Load, lookups: SalesLookups, batches: Mapping[str, DataFrame]) -> list[str]:
     """Append, in order, each named batch of source lines that isn't loaded yet. Return their names."""
     pending = [name for name in batches if load.store.mark(_batch_mark(name)) is None]
     for name in pending:
-        with load.store.transaction() as transaction, cached(lookups.screen(batches[name])) as screened:
-            write_sales(load, transaction, screened)
+        with load.store.transaction() as transaction:
+            write_sales(load, transaction, lookups.screen(batches[name]))
             transaction.mark(_batch_mark(name), transaction.write_id)
     return pending
 
@@ -107,7 +114,7 @@ def load_sales_files(spark: SparkSession, source: str, root: str | None = None,
     Without a ``folder``, the files captured in the extracts are landed and loaded.
     """
     load = Load.open(spark, source, root)
-    append_files(load, folder or land_feed(load.extracts["extract_lines"], "sales", scratch_path(spark, "sales")))
+    append_files(load, folder or land_captured(load.extracts, "sales"))
     return load.store.read_or_empty(LOADED_FILES)
 
 
@@ -121,11 +128,13 @@ def append_files(load: Load, folder: str) -> list[str]:
         return names
 
     paths = [path for name in names for path in deliveries[name]]
-    lines = materialize(read_extract(load.spark, paths, LAYOUTS["sales"]))
+    lookups, lines = concurrently(
+        load.spark, lambda: stored_lookups(load), lambda: materialize(read_extract(load.spark, paths, LAYOUTS["sales"]))
+    )
     malformed = lines.where("malformed_line IS NOT NULL").withColumn(REASONS, F.lit("malformed"))
     load.admit(malformed, FACT_SALES)
-    well_formed = lines.where("malformed_line IS NULL")
-    with cached(stored_lookups(load).screen(well_formed)) as screened, load.store.transaction() as transaction:
+    screened = lookups.screen(lines.where("malformed_line IS NULL"))
+    with load.store.transaction() as transaction:
         write_sales(load, transaction, screened)
         transaction.append(MALFORMED_SALES, malformed)
         transaction.append(LOADED_FILES, _account_for_files(union_all([screened, malformed, new_files])))

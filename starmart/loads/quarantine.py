@@ -39,3 +39,4 @@ REJECTED_COSTS = quarantine_table("cost_versions", *COST_VERSION)
 # Lines keep their source values. ``file_name`` is null for lines that didn't come from a CSV file.
 REJECTED_SALES = quarantine_table("sales", *SCHEMAS["crm_sales"], Field("file_name"))
 MALFORMED_SALES = Table(QUARANTINE, "malformed_sales", (Field("file_name"), Field("malformed_line")))
+MALFORMED_LINES = Table(QUARANTINE, "malformed_lines", (Field("feed"), *MALFORMED_SALES.fields))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,12 +11,16 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import CALENDAR, DateRange
 from starmart.functions.measures import money_sum
+from starmart.loads.quarantine import MALFORMED_LINES
 from starmart.loads.tables import Load, OnViolation, ensure_tables
 from starmart.model import DIM_TIME, FACT_PRODUCT_PRICE, FACT_SALES, WAREHOUSE
 from starmart.operators.joins import union_all
 from starmart.schema import Table
+from starmart.session import concurrently
 from starmart.sources.extracts import Extracts
+from starmart.sources.feeds import FEED_EXTRACTS, LAYOUTS, land_captured, read_extract
 from starmart.storage.drills import stopping
+from starmart.storage.scratch import materialize
 from starmart.storage.store import Manifest, Store
 
 # The date id and the amount by which a table is summed up.
@@ -43,6 +48,27 @@ def rebuild_warehouse(
     return summarize_tables(load.store)
 
 
+def rebuild_from_files(
+    spark: SparkSession, source: str, root: str | None = None, folder: str | None = None, calendar: DateRange = CALENDAR
+) -> DataFrame:
+    """Rebuild the warehouse from CSV files instead of typed extracts, and sum up what is stored.
+
+    ``folder`` has one subfolder per feed; without it, the files captured in the extracts are landed.
+    Only the alias, synonym and region lists are taken from ``source``. Malformed lines are quarantined.
+    """
+    load = Load.open(spark, source, root, calendar)
+
+    def read(feed: str) -> DataFrame:
+        path = f"{folder}/{feed}" if folder else land_captured(load.extracts, feed)
+        return materialize(read_extract(spark, path, LAYOUTS[feed])).withColumn("feed", F.lit(feed))
+
+    parsed = concurrently(spark, *(partial(read, feed) for feed in FEED_EXTRACTS))
+    load.store.replace(MALFORMED_LINES, union_all(parsed).where("malformed_line IS NOT NULL"))
+    typed = (lines.where("malformed_line IS NULL").withColumn("extracted_on", F.current_date()) for lines in parsed)
+    rebuild(replace(load, extracts=load.extracts.replace(**dict(zip(FEED_EXTRACTS.values(), typed)))))
+    return summarize_tables(load.store)
+
+
 def resume_rebuild(spark: SparkSession, source: str, root: str | None = None, drill: bool = True) -> DataFrame:
     """Finish a refresh that stopped, and say for each table whether it was ``kept`` or ``built``.
 

@@ -44,7 +44,6 @@ from starmart.plans.sales import SalesLookups, fact_rows, quarantine_rows
 from starmart.schema import Table
 from starmart.session import concurrently
 from starmart.sources.extracts import Extracts
-from starmart.storage.scratch import cached
 from starmart.storage.store import Store, Transaction
 
 OnViolation = Literal["quarantine", "fail"]
@@ -135,8 +134,8 @@ def quarantine_sales(
     """
     load = Load.open(spark, source, root, calendar)
     if not load.store.has(FACT_SALES):
-        screened = ExtractMart(load.extracts, calendar).lookups().screen(load.extracts["crm_sales"])
-        load.store.replace(REJECTED_SALES, quarantine_rows(screened))
+        lookups = ExtractMart(load.extracts, calendar).lookups()
+        load.store.replace(REJECTED_SALES, lookups.faulty_lines(load.extracts["crm_sales"]))
     return load.store.read(REJECTED_SALES).drop("file_name")
 
 
@@ -165,15 +164,19 @@ def stored_lookups(load: Load) -> SalesLookups:
     located = lookup(dimensions.locate_customers(customers, load.extracts), locations, "country").select(
         "customer_key", "customer_id", F.coalesce("location_id", unknown_id).alias("location_id")
     )
-    periods = load.store.read(FACT_PRODUCT_PRICE).select(
-        "product_id", key_date("start_date_id").alias("start_date"), key_date("end_date_id").alias("end_date"), "cost"
-    )
     products = load.store.read(DIM_PRODUCT).select("product_id", "product_key")
-    return SalesLookups.prepare(located, cover_all_time(products, periods, "product_id"), load.calendar)
+    priced = cover_all_time(products, stored_periods(load.store), "product_id")
+    return SalesLookups.prepare(located, priced, load.calendar)
+
+
+def stored_periods(store: Store) -> DataFrame:
+    """The stored cost history as ``product_id``, ``start_date``, ``end_date`` and ``cost``."""
+    dates = (key_date(f"{end}_id").alias(end) for end in ("start_date", "end_date"))
+    return store.read(FACT_PRODUCT_PRICE).select("product_id", *dates, "cost")
 
 
 def write_sales(load: Load, transaction: Transaction, screened: DataFrame) -> None:
-    """Append each screened line to either the fact or the quarantine. Cache ``screened``: both read it."""
+    """Append each screened line to either the fact or the quarantine."""
     load.admit(screened, FACT_SALES)
     concurrently(
         load.spark,
@@ -252,7 +255,7 @@ def _load_costs(load: Load) -> None:
 
 def _load_sales(load: Load) -> None:
     screened = stored_lookups(load).screen(load.extracts["crm_sales"])
-    with cached(screened), load.store.transaction() as transaction:
+    with load.store.transaction() as transaction:
         for table in (FACT_SALES, REJECTED_SALES, LOADED_FILES, MALFORMED_SALES):
             transaction.clear(table)
         write_sales(load, transaction, screened)

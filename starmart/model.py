@@ -107,6 +107,8 @@ FACT_PRODUCT_PRICE = Table(
     sort_by=("product_id", "start_date_id"),
 )
 
+ORDER_MONTH = "order_month_id"
+
 # The fact has no key: identical lines are legal. Month folders serve date lookups and reloads,
 # the sort serves locations and customers, and Bloom filters serve the keys it can't cluster.
 FACT_SALES = Table(
@@ -135,7 +137,7 @@ FACT_SALES = Table(
         ForeignKey("fk_sales_due_date", "due_date_id", DIM_TIME),
         ForeignKey("fk_sales_location", "location_id", DIM_LOCATION),
     ),
-    partition=Partition("order_month_id", "int", "order_date_id div 100"),
+    partition=Partition(ORDER_MONTH, "int", "order_date_id div 100"),
     sort_by=("location_id", "customer_id", "order_date_id"),
     bloom_filters=("order_id", "customer_id", "product_id"),
 )

@@ -81,28 +81,10 @@ def refuse_rejected(screened: DataFrame, table: Table) -> None:
 
 
 def measure_foreign_keys(rows: DataFrame, table: Table, read: ReadTable) -> DataFrame:
-    """Per foreign key: ``child_rows``, ``null_rows``, ``orphan_rows`` and ``parents_used``.
-
-    All keys are counted in one scan, and only their distinct values meet the parents.
-    """
-    links = [
-        F.struct(F.lit(index).alias("link"), F.col(key.column).alias("value"))
-        for index, key in enumerate(table.foreign_keys)
-    ]
-    parent_of_link = F.lit([table.parents.index(key.parent) for key in table.foreign_keys])
-    values = (
-        rows.select(F.inline(F.array(*links)))
-        .groupBy("link", "value")
-        .count()
-        .withColumn("parent", F.get(parent_of_link, "link"))
-    )
-    known = union_all(
-        read(parent).selectExpr(f"{index} AS parent", f"`{parent.primary_key}` AS value", "true AS found")
-        for index, parent in enumerate(table.parents)
-    )
+    """Per foreign key: ``child_rows``, ``null_rows``, ``orphan_rows`` and ``parents_used``."""
     return (
-        values.join(known, ["parent", "value"], "left")
-        .groupBy(F.get(F.lit([key.name for key in table.foreign_keys]), "link").alias("fk_name"))
+        _foreign_key_values(rows, table, read)
+        .groupBy("fk_name")
         .agg(
             F.sum("count").alias("child_rows"),
             _rows_where(F.isnull("value")).alias("null_rows"),
@@ -117,17 +99,18 @@ def violations(rows: DataFrame, table: Table, read: ReadTable, existing: DataFra
 
     ``read`` supplies parent tables. Keys must also differ from those of the ``existing`` rows.
     """
-    checks = []
+    findings = []
     if faults := field_faults(table, table.columns):
         broken = F.explode(F.split(names_that_apply(faults), ","))
-        checks.append(rows.where(any_fault(faults)).select(broken.alias("rule")).groupBy("rule").count())
+        findings.append(rows.where(any_fault(faults)).select(broken.alias("rule"), F.lit(1).alias("count")))
     together = rows if existing is None else rows.unionByName(existing)
     for key in table.unique_keys:
         repeats = together.groupBy(*key).count().where("count > 1")
-        checks.append(repeats.select(F.lit(f"{'_'.join(key)}_repeated").alias("rule"), F.sum("count").alias("count")))
+        findings.append(repeats.select(F.lit(f"{'_'.join(key)}_repeated").alias("rule"), "count"))
     if table.foreign_keys:
-        checks.append(measure_foreign_keys(rows, table, read).selectExpr("fk_name AS rule", "orphan_rows AS count"))
-    return union_all(checks).where("count > 0")
+        orphans = _foreign_key_values(rows, table, read).where("value IS NOT NULL AND found IS NULL")
+        findings.append(orphans.selectExpr("fk_name AS rule", "count"))
+    return union_all(findings).groupBy("rule").agg(F.sum("count").alias("count"))
 
 
 def enforce(rows: DataFrame, table: Table, read: ReadTable, existing: DataFrame | None = None) -> None:
@@ -135,6 +118,26 @@ def enforce(rows: DataFrame, table: Table, read: ReadTable, existing: DataFrame
     _raise_if_any(table, violations(rows, table, read, existing))
 
 
+def _foreign_key_values(rows: DataFrame, table: Table, read: ReadTable) -> DataFrame:
+    """Each ``value`` of each ``fk_name`` with its ``count``, and whether it was ``found`` in the parent.
+
+    All keys are counted in one scan, and only their distinct values meet the parents.
+    """
+    keys = table.foreign_keys
+    values = (
+        rows.select(F.posexplode(F.array(*(key.column for key in keys))).alias("link", "value"))
+        .groupBy("link", "value")
+        .count()
+        .withColumn("fk_name", F.get(F.lit([key.name for key in keys]), "link"))
+        .withColumn("parent", F.get(F.lit([table.parents.index(key.parent) for key in keys]), "link"))
+    )
+    known = union_all(
+        read(parent).selectExpr(f"{index} AS parent", f"`{parent.primary_key}` AS value", "true AS found")
+        for index, parent in enumerate(table.parents)
+    )
+    return values.join(known, ["parent", "value"], "left")
+
+
 def _rows_where(condition: Column) -> Column:
     return or_zero(F.sum(F.when(condition, F.col("count"))))
 

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from math import ceil
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# This many of the most frequent keys are salted. Any other key holds under 1% of the rows and is
-# left to Spark's adaptive skew handling.
+# At most this many keys are salted. Any other key holds under 1% of the rows and is left to Spark's
+# adaptive skew handling.
 SALTED_KEYS = 100
+# A hot key is cut into pieces this much smaller than a task, since hashing deals them out unevenly.
+PIECES_PER_TASK = 32
 SAMPLE_BYTES = 4 << 20
 MIN_SAMPLE_FRACTION = 1e-4
 
@@ -27,12 +30,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= limit
 
 
-def among_most_frequent(rows: DataFrame, keys: Sequence[str], limit: int, min_rows: int) -> Column:
-    """A condition that is true for the ``limit`` most frequent ``keys`` that have at least ``min_rows``."""
-    fingerprint = F.xxhash64(*keys)
-    counts = rows.groupBy(fingerprint.alias("fingerprint")).count().where(F.col("count") >= min_rows)
-    top = counts.orderBy(F.desc("count"), "fingerprint").limit(limit).collect()
-    return fingerprint.isin([row["fingerprint"] for row in top])
+def most_frequent(rows: DataFrame, keys: Sequence[str], limit: int) -> tuple[dict[int, int], int]:
+    """The row counts of the ``limit`` most frequent ``keys`` by their ``xxhash64``, and the count of all rows."""
+    counts = rows.select(F.xxhash64(*keys).alias("fingerprint")).rollup("fingerprint").count()
+    top = dict(counts.orderBy(F.desc("count"), "fingerprint").limit(limit + 1).collect())
+    return top, top.pop(None, 0)
 
 
 def lookup(
@@ -42,14 +44,18 @@ def lookup(
     how: str = "left",
     *,
     where: Column | None = None,
+    spread_by: Sequence[str] = (),
     sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to ``members``, which has few rows per key, as a left, inner, semi or anti join.
 
-    ``members`` is broadcast if its size allows. Otherwise both sides are shuffled: the rows of the
-    most frequent keys are spread over all tasks, and only those keys' members are copied to each.
-    ``where`` is a further join condition. ``sample_from`` is a cheaper table with the same keys as
-    ``rows``, so that finding the frequent ones doesn't run earlier joins twice.
+    ``members`` is broadcast if its size allows. Otherwise both sides are shuffled: the rows of each
+    hot key are salted in proportion to its share, and only those keys' members are copied. Filter
+    ``rows`` beforehand, as Spark pushes no filter through the salt.
+
+    ``where`` is a further join condition. ``spread_by`` names columns that vary within a key, for a
+    finer split than by input partition alone. ``sample_from`` is a cheaper table with the same keys
+    as ``rows``, so that finding the hot ones doesn't run earlier joins twice.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     if how not in ("left", "inner", "semi", "anti"):
@@ -60,14 +66,11 @@ def lookup(
     if fits_broadcast(members):
         return _join(rows, F.broadcast(members), keys, how, where)
 
-    key_values = (rows if sample_from is None else sample_from).select(*keys)
-    fraction = max(SAMPLE_BYTES / max(estimated_bytes(key_values), SAMPLE_BYTES), MIN_SAMPLE_FRACTION)
-    hot = among_most_frequent(key_values.sample(fraction, seed=0), keys, SALTED_KEYS, min_rows=10)
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = _salts_per_key(rows if sample_from is None else sample_from, keys)
     # The partition number splits even identical rows, and a task that runs again gets the same one.
-    spread = rows.withColumn("_salt", F.when(hot, F.spark_partition_id() % salts).otherwise(0))
-    copied = members.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0))))
-    return _join(spread, copied, [*keys, "_salt"], how, where).drop("_salt")
+    salt = F.pmod(F.spark_partition_id() + F.hash(*keys, *spread_by).cast("bigint"), salts).cast("int")
+    copied = members.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return _join(rows.withColumn("_salt", salt), copied, [*keys, "_salt"], how, where).drop("_salt")
 
 
 def role_projection(dimension: DataFrame, roles: Mapping[str, str]) -> DataFrame:
@@ -95,6 +98,19 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
 
 
+def _salts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Into how many pieces each key's rows are cut, judging by a sample. A poor guess costs time only."""
+    key_values = rows.select(*keys)
+    fraction = max(SAMPLE_BYTES / max(estimated_bytes(key_values), SAMPLE_BYTES), MIN_SAMPLE_FRACTION)
+    counts, sampled = most_frequent(key_values.sample(fraction, seed=0), keys, SALTED_KEYS)
+    pieces = PIECES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = {key: ceil(pieces * count / sampled) for key, count in counts.items() if pieces * count > sampled}
+    if not hot:
+        return F.lit(1)
+    salts = F.expr(f"map({', '.join(f'{key}L, {count}' for key, count in hot.items())})")
+    return F.coalesce(F.try_element_at(salts, F.xxhash64(*keys)), F.lit(1))
+
+
 def _join(rows: DataFrame, members: DataFrame, keys: list[str], how: str, where: Column | None) -> DataFrame:
     if where is None:
         return rows.join(members, keys, how)

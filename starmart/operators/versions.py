@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import CALENDAR, DateRange, month_number
-from starmart.operators.joins import among_most_frequent, lookup
+from starmart.operators.joins import lookup, most_frequent
 
 # The longest histories with at least this many periods are joined month by month.
 LONG_HISTORY_PERIODS = 64
@@ -73,7 +73,8 @@ def as_of_join(
     leaves at most 31 comparisons. Days outside ``calendar`` share its first or last month, so the
     calendar affects speed only.
     """
-    is_long = among_most_frequent(periods, [key], LONG_HISTORIES, LONG_HISTORY_PERIODS)
+    lengths, _ = most_frequent(periods, [key], LONG_HISTORIES)
+    is_long = F.xxhash64(key).isin([history for history, length in lengths.items() if length >= LONG_HISTORY_PERIODS])
     first, last = (F.lit(end.year * 12 + end.month) for end in (calendar.first, calendar.last))
 
     def month(column: str, if_null: Column) -> Column:
@@ -84,4 +85,5 @@ def as_of_join(
     started = F.isnull("start_date") | (F.col("start_date") <= F.col(day))
     not_ended = F.isnull("end_date") | F.isnull(day) | (F.col(day) <= F.col("end_date"))
     dated, sampled = (each.withColumn("_month", month(day, first)) for each in (rows, sample_from or rows))
-    return lookup(dated, by_month, [key, "_month"], where=started & not_ended, sample_from=sampled).drop("_month")
+    joined = lookup(dated, by_month, [key, "_month"], where=started & not_ended, spread_by=[day], sample_from=sampled)
+    return joined.drop("_month")

@@ -56,13 +56,15 @@ def with_period_ids(periods: DataFrame) -> DataFrame:
     return periods.withColumns({"start_date_id": date_key("start_date"), "end_date_id": date_key("end_date")})
 
 
-def attach_costs(lines: DataFrame, crm_products: DataFrame) -> DataFrame:
-    """Add ``prd_id``, ``cost_start_date`` and ``unit_cost`` of the version in force on each ``order_date``.
+def periods_in_force(crm_products: DataFrame) -> DataFrame:
+    """The periods of all versions that have a key and a start, within the calendar or not, computed once."""
+    dated = cost_versions(crm_products).dropna(subset=["product_key", "start_date"])
+    return materialize(cost_periods(dated).drop("is_current"))
 
-    ``lines`` has normalised product keys. Any dated version counts, within the calendar or not.
-    """
-    periods = materialize(cost_periods(cost_versions(crm_products).dropna(subset=["product_key", "start_date"])))
-    priced = as_of_join(lines, periods.drop("is_current"), "product_key", "order_date")
+
+def attach_costs(lines: DataFrame, periods: DataFrame) -> DataFrame:
+    """Add ``prd_id``, ``cost_start_date`` and ``unit_cost`` of the period that holds each normalised line."""
+    priced = as_of_join(lines, periods, "product_key", "order_date")
     return priced.withColumnsRenamed({"start_date": "cost_start_date", "cost": "unit_cost"}).drop("end_date")
 
 
@@ -75,5 +77,5 @@ def cost_as_of(spark: SparkSession, source: str) -> DataFrame:
     extracts = Extracts(spark, source)
     lines = normalize_sales(extracts["crm_sales"])
     kept = ["order_id", "product_key", "order_date", "quantity", "sales_amount"]
-    priced = attach_costs(lines.select(*kept), extracts["crm_products"])
+    priced = attach_costs(lines.select(*kept), periods_in_force(extracts["crm_products"]))
     return priced.select(*kept, "prd_id", "cost_start_date", "unit_cost")

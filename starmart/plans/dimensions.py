@@ -6,10 +6,12 @@ number and store the sound ones and quarantine the rest.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import CALENDAR, DateRange, date_key, day_name, month_name, week_number
+from starmart.functions.dates import CALENDAR, DateRange, date_key, day_literal, day_name, month_name, week_number
 from starmart.functions.text import category_code, clean_text, normalize_key, standardize_gender, standardize_marital
 from starmart.model import DIM_CATEGORY, DIM_CUSTOMER, DIM_LOCATION, DIM_PRODUCT, UNKNOWN
 from starmart.operators.constraints import REASONS, any_fault, field_faults, screen
@@ -18,11 +20,10 @@ from starmart.session import literal_table
 from starmart.sources.extracts import Extracts
 
 
-def date_spine(spark: SparkSession, days: DateRange) -> DataFrame:
-    """One row, ``full_date``, for each of ``days``."""
-    first = F.lit(days.first.isoformat()).cast("date")
-    offsets = spark.range(0, days.day_count, numPartitions=1)
-    return offsets.select(F.date_add(first, F.col("id").cast("int")).alias("full_date"))
+def date_spine(spark: SparkSession, first: date, last: date) -> DataFrame:
+    """One row, ``full_date``, for ``first`` and for each later day up to ``last``."""
+    offsets = spark.range(0, max((last - first).days, 0) + 1, numPartitions=1)
+    return offsets.select(F.date_add(day_literal(first), F.col("id").cast("int")).alias("full_date"))
 
 
 def describe_days(days: DataFrame) -> DataFrame:
@@ -43,7 +44,7 @@ def describe_days(days: DataFrame) -> DataFrame:
 
 def dim_time(spark: SparkSession, calendar: DateRange = CALENDAR) -> DataFrame:
     """The calendar dimension."""
-    return describe_days(date_spine(spark, calendar))
+    return describe_days(date_spine(spark, calendar.first, calendar.last))
 
 
 def category_members(categories: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from collections.abc import Collection, Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import CALENDAR, DateRange
+from starmart.functions.dates import CALENDAR, DateRange, date_id
 from starmart.functions.measures import gross_margin
 from starmart.model import (
     DIM_CATEGORY,
@@ -21,6 +21,7 @@ from starmart.model import (
     DIM_TIME,
     FACT_PRODUCT_PRICE,
     FACT_SALES,
+    ORDER_MONTH,
 )
 from starmart.operators.constraints import accepted
 from starmart.operators.joins import lookup, role_projection
@@ -58,9 +59,18 @@ class StoredMart:
     def __init__(self, store: Store) -> None:
         self.store = store
 
-    def sales(self, *columns: str) -> DataFrame:
+    def sales(self, *columns: str, ordered: DateRange | None = None) -> DataFrame:
         """One row per sold line: any of the fact's columns, its dimensions' and ``gross_margin``."""
-        return self.describe(self.store.read(FACT_SALES), *columns)
+        return self.describe(self.lines(ordered), *columns)
+
+    def lines(self, ordered: DateRange | None = None) -> DataFrame:
+        """All fact rows, or those ``ordered`` within some days, read from those months' folders alone."""
+        fact = self.store.read(FACT_SALES, ORDER_MONTH)
+        if ordered:
+            first, last = date_id(ordered.first), date_id(ordered.last)
+            fact = fact.where(F.col(ORDER_MONTH).between(first // 100, last // 100))
+            fact = fact.where(F.col("order_date_id").between(first, last))
+        return fact.drop(ORDER_MONTH)
 
     def describe(self, lines: DataFrame, *columns: str) -> DataFrame:
         """Like ``sales``, for a selection of fact rows."""
@@ -73,17 +83,19 @@ class StoredMart:
         ):
             if attributes:
                 members = self.store.read(table).select(table.primary_key, *attributes)
-                rows = lookup(rows, members, table.primary_key, "inner", sample_from=lines)
+                rows = lookup(rows, members, table.primary_key, "inner", spread_by=["order_date_id"], sample_from=lines)
         if needs_category:
             rows = self._with_category(rows)
-        for date_id, names in _missing_roles(rows, columns).items():
-            rows = join_calendar(rows, self.store.read(DIM_TIME), date_id, names)
+        for key, names in _missing_roles(rows, columns).items():
+            rows = join_calendar(rows, self.store.read(DIM_TIME), key, names)
         return _select(rows, columns)
 
-    def costs(self) -> DataFrame:
+    def costs(self, only_current: bool = False) -> DataFrame:
         """One row per cost period, with its product, its category and its dates."""
-        calendar = self.store.read(DIM_TIME)
-        rows = lookup(self.store.read(FACT_PRODUCT_PRICE), self.store.read(DIM_PRODUCT), "product_id", "inner")
+        calendar, periods = self.store.read(DIM_TIME), self.store.read(FACT_PRODUCT_PRICE)
+        if only_current:
+            periods = periods.where("is_current")
+        rows = lookup(periods, self.store.read(DIM_PRODUCT), "product_id", "inner")
         rows = join_calendar(self._with_category(rows), calendar, "start_date_id", {"full_date": "price_start_date"})
         rows = join_calendar(rows, calendar, "end_date_id", {"full_date": "price_end_date"}, "left")
         return rows.select(*COST_COLUMNS)
@@ -102,12 +114,16 @@ class ExtractMart:
     def __init__(self, extracts: Extracts, calendar: DateRange = CALENDAR) -> None:
         self.extracts = extracts
         self.calendar = calendar
+        self._prepared: dict[tuple[str, ...], SalesLookups] = {}
 
-    def sales(self, *columns: str) -> DataFrame:
+    def sales(self, *columns: str, ordered: DateRange | None = None) -> DataFrame:
         """One row per sold line, as ``StoredMart.sales`` but without the members' ids."""
-        rows = self.lookups(*columns).sound_lines(self.extracts["crm_sales"])
-        for date_id, names in _missing_roles(rows, columns).items():
-            rows = join_calendar(rows, dim_time(self.extracts.spark, self.calendar), date_id, names)
+        if columns not in self._prepared:
+            self._prepared[columns] = self.lookups(*columns)
+        sales = self.extracts["crm_sales"]
+        rows = self._prepared[columns].sound_lines(sales.where(ordered.holds("order_date")) if ordered else sales)
+        for key, names in _missing_roles(rows, columns).items():
+            rows = join_calendar(rows, dim_time(self.extracts.spark, self.calendar), key, names)
         return _select(rows, columns)
 
     def lookups(self, *columns: str) -> SalesLookups:
@@ -140,11 +156,12 @@ def open_mart(spark: SparkSession, source: str) -> StoredMart | ExtractMart:
     return StoredMart(store.snapshot()) if store.manifest().tables else ExtractMart(Extracts(spark, source))
 
 
-def join_calendar(
-    rows: DataFrame, calendar: DataFrame, date_id: str, names: dict[str, str], how: str = "inner"
-) -> DataFrame:
-    """Add calendar columns, renamed by ``names``, for the day in ``date_id``. The calendar has one row a day."""
-    return rows.join(F.broadcast(role_projection(calendar, {"date_id": date_id, **names})), date_id, how)
+def join_calendar(rows: DataFrame, days: DataFrame, key: str, names: dict[str, str], how: str = "inner") -> DataFrame:
+    """Add columns of the calendar ``days``, renamed by ``names``, for the date id in ``key``.
+
+    The calendar has one row a day at any scale, so it is always broadcast.
+    """
+    return rows.join(F.broadcast(role_projection(days, {"date_id": key, **names})), key, how)
 
 
 def _among(candidates: Iterable[str], columns: Collection[str]) -> list[str]:
@@ -154,10 +171,10 @@ def _among(candidates: Iterable[str], columns: Collection[str]) -> list[str]:
 def _missing_roles(rows: DataFrame, columns: Collection[str]) -> dict[str, dict[str, str]]:
     missing = set(columns) - set(rows.columns)
     roles = {
-        date_id: {column: name for column, name in names.items() if name in missing}
-        for date_id, names in DATE_ROLES.items()
+        key: {column: name for column, name in names.items() if name in missing}
+        for key, names in DATE_ROLES.items()
     }
-    return {date_id: names for date_id, names in roles.items() if names}
+    return {key: names for key, names in roles.items() if names}
 
 
 def _select(rows: DataFrame, columns: Collection[str]) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import DateRange, date_key, lead_times
 from starmart.functions.text import normalize_key
 from starmart.model import FACT_SALES
-from starmart.operators.constraints import accepted, any_fault, field_faults, rejected, screen
+from starmart.operators.constraints import REASONS, accepted, any_fault, field_faults, rejected, screen
 from starmart.operators.joins import lookup
 from starmart.operators.versions import as_of_join
 from starmart.session import concurrently
@@ -18,7 +18,11 @@ from starmart.storage.scratch import materialize
 
 DATES = ("order_date", "ship_date", "due_date")
 MEASURES = ("quantity", "sales_amount", "unit_price")
-_SOURCE_KEYS = {"customer_key": "source_customer_key", "product_key": "source_product_key"}
+REASON_ORDER = ("order_id", "customer", "product", *DATES, *MEASURES)
+
+_RENAMED = {"customer_key": "source_customer_key", "product_key": "source_product_key"}
+_KEY_SOURCES = {"order_id": "sls_ord_num", **_RENAMED}
+_FOUND = {"customer": "customer_found", "product": "product_found"}
 
 
 @dataclass(frozen=True)
@@ -40,30 +44,42 @@ class SalesLookups:
         stored = concurrently(customers.sparkSession, lambda: materialize(customers), lambda: materialize(products))
         return cls(*stored, calendar)
 
-    def screen(self, sales: DataFrame) -> DataFrame:
-        """Every source line with its members' columns and its ``reasons``."""
-        return screen(self._resolve(sales), self._faults())
+    def screen(self, sales: DataFrame, *keys: str) -> DataFrame:
+        """Every source line with its members' columns, the normalised ``keys`` asked for, and its ``reasons``.
+
+        The result is stored in scratch space, so the joins run once for the fact and the quarantine.
+        Only rejected lines keep their source keys, which are most of a line's bytes.
+        """
+        sources = {source: F.when(F.col(REASONS) != "", F.col(source)) for source in _KEY_SOURCES.values()}
+        slim = self._judge(sales).withColumns(sources).drop(*_FOUND.values(), *(_RENAMED.keys() - set(keys)))
+        return materialize(slim)
+
+    def faulty_lines(self, sales: DataFrame) -> DataFrame:
+        """Only the lines with a fault, as rows of the quarantine."""
+        return quarantine_rows(self._judge(sales))
 
     def sound_lines(self, sales: DataFrame) -> DataFrame:
-        """Only the lines without a fault. Faulty ones are dropped at the scan where possible."""
-        return _with_fact_columns(self._resolve(sales).where(~any_fault(self._faults())))
-
-    def _resolve(self, sales: DataFrame) -> DataFrame:
-        keys = {key: normalize_key(source) for key, source in {"order_id": "sls_ord_num", **_SOURCE_KEYS}.items()}
-        lines = sales.withColumnsRenamed(_SOURCE_KEYS).withColumns(keys)
-        products = self.products.withColumn("product_found", F.lit(True))
-        resolved = lookup(lines, self.customers.withColumn("customer_found", F.lit(True)), "customer_key")
+        """Only the lines without a fault. Those that are faulty in themselves are dropped at the scan."""
+        lines = _with_keys(sales).where(~any_fault(self._line_faults()))
+        return _with_fact_columns(self._with_members(lines).where(~any_fault(_member_faults())))
+
+    def _judge(self, sales: DataFrame) -> DataFrame:
+        faults = self._line_faults() | _member_faults()
+        return screen(self._with_members(_with_keys(sales)), {reason: faults[reason] for reason in REASON_ORDER})
+
+    def _with_members(self, lines: DataFrame) -> DataFrame:
+        customers = self.customers.withColumn(_FOUND["customer"], F.lit(True))
+        products = self.products.withColumn(_FOUND["product"], F.lit(True))
+        resolved = lookup(lines, customers, "customer_key", spread_by=["product_key"])
         if "cost" not in products.columns:
-            return lookup(resolved, products, "product_key", sample_from=lines)
+            return lookup(resolved, products, "product_key", spread_by=["order_date"], sample_from=lines)
         priced = as_of_join(resolved, products, "product_key", "order_date", calendar=self.calendar, sample_from=lines)
         return priced.withColumnRenamed("cost", "unit_cost").drop("start_date", "end_date")
 
-    def _faults(self) -> dict[str, Column]:
+    def _line_faults(self) -> dict[str, Column]:
         """A missing cost or location is no fault, and neither are negative or inconsistent measures."""
         return {
             "order_id": any_fault(field_faults(FACT_SALES, ["order_id"])),
-            "customer": F.isnull("customer_found"),
-            "product": F.isnull("product_found"),
             **{day: ~self.calendar.holds(day) for day in DATES},
             **{measure: F.isnull(measure) for measure in MEASURES},
         }
@@ -76,7 +92,16 @@ def fact_rows(screened: DataFrame) -> DataFrame:
 
 def quarantine_rows(screened: DataFrame) -> DataFrame:
     """The rejected lines with their keys as delivered, so that they can be repaired and offered again."""
-    return rejected(screened).withColumns({key: F.col(source) for key, source in _SOURCE_KEYS.items()})
+    return rejected(screened).withColumns({key: F.col(source) for key, source in _RENAMED.items()})
+
+
+def _with_keys(sales: DataFrame) -> DataFrame:
+    keys = {key: normalize_key(source) for key, source in _KEY_SOURCES.items()}
+    return sales.withColumnsRenamed(_RENAMED).withColumns(keys)
+
+
+def _member_faults() -> dict[str, Column]:
+    return {member: F.isnull(found) for member, found in _FOUND.items()}
 
 
 def _with_fact_columns(lines: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 WITH codes (table_name, column_name, code, allowed) AS (
     SELECT 'crm_customers', 'gender', gender, ['M', 'F', 'MALE', 'FEMALE', 'UNKNOWN'] FROM crm_customers
     UNION ALL SELECT 'erp_customers', 'gender', gender, ['M', 'F', 'MALE', 'FEMALE', 'UNKNOWN'] FROM erp_customers
-    UNION ALL SELECT 'crm_customers', 'marital_status', marital_status, ['S', 'M', 'SINGLE', 'MARRIED'] FROM crm_customers
+    UNION ALL
+    SELECT 'crm_customers', 'marital_status', marital_status, ['S', 'M', 'SINGLE', 'MARRIED'] FROM crm_customers
     UNION ALL SELECT 'crm_products', 'prd_line', prd_line, ['R', 'M', 'S', 'T'] FROM crm_products
     UNION ALL SELECT 'erp_categories', 'maintenance', maintenance, ['YES', 'NO'] FROM erp_categories
     UNION ALL

@@ -8,12 +8,18 @@ WITH links (fk_name, from_table, from_column, to_table, ids) AS (VALUES
         ARRAY(SELECT start_date_id FROM load_fact_product_price)),
     ('fk_price_end_date', 'fact_product_price', 'end_date_id', 'dim_time',
         ARRAY(SELECT end_date_id FROM load_fact_product_price)),
-    ('fk_sales_customer', 'fact_sales', 'customer_id', 'dim_customer', ARRAY(SELECT customer_id FROM load_fact_sales)),
-    ('fk_sales_product', 'fact_sales', 'product_id', 'dim_product', ARRAY(SELECT product_id FROM load_fact_sales)),
-    ('fk_sales_location', 'fact_sales', 'location_id', 'dim_location', ARRAY(SELECT location_id FROM load_fact_sales)),
-    ('fk_sales_order_date', 'fact_sales', 'order_date_id', 'dim_time', ARRAY(SELECT order_date_id FROM load_fact_sales)),
-    ('fk_sales_ship_date', 'fact_sales', 'ship_date_id', 'dim_time', ARRAY(SELECT ship_date_id FROM load_fact_sales)),
-    ('fk_sales_due_date', 'fact_sales', 'due_date_id', 'dim_time', ARRAY(SELECT due_date_id FROM load_fact_sales))
+    ('fk_sales_customer', 'fact_sales', 'customer_id', 'dim_customer',
+        ARRAY(SELECT customer_id FROM load_fact_sales)),
+    ('fk_sales_product', 'fact_sales', 'product_id', 'dim_product',
+        ARRAY(SELECT product_id FROM load_fact_sales)),
+    ('fk_sales_location', 'fact_sales', 'location_id', 'dim_location',
+        ARRAY(SELECT location_id FROM load_fact_sales)),
+    ('fk_sales_order_date', 'fact_sales', 'order_date_id', 'dim_time',
+        ARRAY(SELECT order_date_id FROM load_fact_sales)),
+    ('fk_sales_ship_date', 'fact_sales', 'ship_date_id', 'dim_time',
+        ARRAY(SELECT ship_date_id FROM load_fact_sales)),
+    ('fk_sales_due_date', 'fact_sales', 'due_date_id', 'dim_time',
+        ARRAY(SELECT due_date_id FROM load_fact_sales))
 )
 SELECT
     row_number() OVER (ORDER BY from_table, fk_name)::INTEGER AS position,

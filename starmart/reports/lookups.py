@@ -12,17 +12,24 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import DateRange, date_id, key_month
+from starmart.functions.dates import DateRange, key_month
 from starmart.functions.measures import money_sum
 from starmart.loads.rebuild import stored_warehouse
-from starmart.model import DIM_CUSTOMER, DIM_LOCATION, DIM_PRODUCT, DIM_TIME, FACT_PRODUCT_PRICE, FACT_SALES
+from starmart.model import (
+    DIM_CUSTOMER,
+    DIM_LOCATION,
+    DIM_PRODUCT,
+    DIM_TIME,
+    FACT_PRODUCT_PRICE,
+    FACT_SALES,
+    ORDER_MONTH,
+)
 from starmart.operators.joins import lookup, union_all
 from starmart.plans.marts import StoredMart
 from starmart.schema import Table
 from starmart.storage.scratch import materialize
 from starmart.storage.store import Store
 
-MONTH = FACT_SALES.partition.name
 SHOWN = ("order_id", "customer_key", "product_key", "country", "order_date", "quantity", "sales_amount")
 
 DEFAULT_DAYS = DateRange(date(2023, 11, 15), date(2024, 2, 29))
@@ -31,9 +38,9 @@ DEFAULT_CALENDAR_CONDITION = "year = 2024 AND quarter = 1 AND day_name IN ('Satu
 
 def write_clustered_sales(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
     """Store the fact and its dimensions in their lookup layouts, and sum up each stored order month."""
-    fact = stored_warehouse(spark, source, root, FACT_SALES).read(FACT_SALES, MONTH)
+    fact = stored_warehouse(spark, source, root, FACT_SALES).read(FACT_SALES, ORDER_MONTH)
     members = ("order", "customer", "product", "location")
-    return fact.groupBy(key_month(MONTH).alias("order_month")).agg(
+    return fact.groupBy(key_month(ORDER_MONTH).alias("order_month")).agg(
         F.count("*").alias("line_count"),
         *(F.count_distinct(f"{member}_id").alias(f"{member}_count") for member in members),
         money_sum("sales_amount").alias("sales_amount"),
@@ -42,8 +49,8 @@ def write_clustered_sales(spark: SparkSession, source: str, root: str | None = N
 
 def current_prices(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
     """Serve the current cost of every product. Closed periods lie in another folder and aren't read."""
-    periods = StoredMart(stored_warehouse(spark, source, root, FACT_PRODUCT_PRICE)).costs()
-    return periods.where("is_current").select("product_key", "product_name", "cost", "price_start_date")
+    periods = StoredMart(stored_warehouse(spark, source, root, FACT_PRODUCT_PRICE)).costs(only_current=True)
+    return periods.select("product_key", "product_name", "cost", "price_start_date")
 
 
 def lookup_sales_by_key(
@@ -79,7 +86,7 @@ def lookup_sales_by_date_range(
 ) -> DataFrame:
     """Fetch the sales ordered within ``days``, and those whose order day meets a calendar ``condition``."""
     store = stored_warehouse(spark, source, root, FACT_SALES)
-    return _show(store, {"range": sales_between(store, days), "calendar": sales_on_days(store, condition)})
+    return _show(store, {"range": StoredMart(store).lines(days), "calendar": sales_on_days(store, condition)})
 
 
 def sales_of_members(store: Store, dimension: Table, keys: Sequence[str]) -> DataFrame:
@@ -101,18 +108,11 @@ def sales_of_orders(store: Store, orders: DataFrame | Sequence[str]) -> DataFram
     return fact.where(F.col("order_id").isin(list(orders)))
 
 
-def sales_between(store: Store, days: DateRange) -> DataFrame:
-    """The fact rows ordered within ``days``, read from those months' folders alone."""
-    first, last = date_id(days.first), date_id(days.last)
-    in_range = F.col(MONTH).between(first // 100, last // 100) & F.col("order_date_id").between(first, last)
-    return store.read(FACT_SALES, MONTH).where(in_range).drop(MONTH)
-
-
 def sales_on_days(store: Store, condition: Column | str) -> DataFrame:
     """The fact rows whose order day meets ``condition`` on the calendar, read from those months alone."""
     days = store.read(DIM_TIME).where(condition).selectExpr("date_id AS order_date_id")
     months = [row[0] for row in days.selectExpr(FACT_SALES.partition.expression).distinct().collect()]
-    candidates = store.read(FACT_SALES, MONTH).where(F.col(MONTH).isin(months)).drop(MONTH)
+    candidates = store.read(FACT_SALES, ORDER_MONTH).where(F.col(ORDER_MONTH).isin(months)).drop(ORDER_MONTH)
     return candidates.join(F.broadcast(days), "order_date_id", "semi")
 
 

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from starmart.functions.measures import integer_average, on_time_flag, percent
 from starmart.functions.text import full_name
-from starmart.plans.marts import CATEGORY, CUSTOMER, DATE_ROLES, LOCATION, PRODUCT, open_mart
+from starmart.loads.rebuild import stored_warehouse
+from starmart.model import FACT_SALES
+from starmart.plans.marts import CATEGORY, CUSTOMER, DATE_ROLES, LOCATION, PRODUCT, StoredMart, open_mart
 
 DETAIL_COLUMNS = (
     "order_id",
@@ -33,6 +35,11 @@ def sales_detail(spark: SparkSession, source: str) -> DataFrame:
     return open_mart(spark, source).sales(*DETAIL_COLUMNS)
 
 
+def stored_sales_detail(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
+    """Load the tables that ``root`` lacks, and report the sales detail through the full star join on their ids."""
+    return StoredMart(stored_warehouse(spark, source, root, FACT_SALES)).sales(*DETAIL_COLUMNS)
+
+
 def price_history(spark: SparkSession, source: str) -> DataFrame:
     """Report every cost period with its product and category. An open period has no end date."""
     return open_mart(spark, source).costs()

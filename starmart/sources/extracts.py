@@ -8,6 +8,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.functions.dates import day_literal
 from starmart.functions.text import normalize_key
 from starmart.schema import MONEY, Field, ddl
 from starmart.storage.files import Folder
@@ -101,7 +102,7 @@ class Extracts:
 
 def arrived_since(day: date) -> Column:
     """Whether a CRM row reached the landing area on ``day`` or later."""
-    return F.col("extracted_on") >= F.lit(day.isoformat()).cast("date")
+    return F.col("extracted_on") >= day_literal(day)
 
 
 def normalize_sales(sales: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ kept whole in ``malformed_line`` with all its fields null.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -71,10 +72,10 @@ def read_erp_files(
     """
 
     def read(feed: str) -> DataFrame:
-        folder = land_feed(Extracts(spark, source)["extract_lines"], feed, scratch_path(spark, feed))
+        folder = land_captured(Extracts(spark, source), feed)
         return read_extract(spark, folder, layouts[feed], renames[feed]).withColumn("feed", F.lit(feed))
 
-    rows = union_all(concurrently(spark, *(lambda feed=feed: read(feed) for feed in renames)))
+    rows = union_all(concurrently(spark, *(partial(read, feed) for feed in renames)))
     fields = [column for column in rows.columns if column not in ("feed", "file_name", "malformed_line")]
     return rows.select("feed", *fields, "malformed_line")
 
@@ -135,6 +136,10 @@ def land_feed(extract_lines: DataFrame, feed: str, folder: str, lines_per_part:
     return folder
 
 
+def land_captured(extracts: Extracts, feed: str) -> str:
+    """Land the files of ``feed`` that the extracts have captured, in scratch space, and return their folder."""
+    return land_feed(extracts["extract_lines"], feed, scratch_path(extracts.spark, feed))
+
+
 def _land_and_read(spark: SparkSession, source: str, feed: str) -> DataFrame:
-    folder = land_feed(Extracts(spark, source)["extract_lines"], feed, scratch_path(spark, feed))
-    return read_extract(spark, folder, LAYOUTS[feed]).drop("file_name")
+    return read_extract(spark, land_captured(Extracts(spark, source), feed), LAYOUTS[feed]).drop("file_name")

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import re
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
 from threading import Lock
 from uuid import uuid4
 
@@ -54,13 +52,3 @@ def freeze(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a reliable checkpoint, which keeps partitions and their order."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` while several writes use them. Lost blocks are recomputed from their lineage."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()

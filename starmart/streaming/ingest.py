@@ -25,7 +25,7 @@ from starmart.session import concurrently
 from starmart.sources.extracts import Extracts
 from starmart.sources.feeds import LAYOUTS, land_feed, parse_lines
 from starmart.sources.lines import read_lines
-from starmart.storage.scratch import cached, materialize
+from starmart.storage.scratch import materialize
 from starmart.storage.store import Store, Transaction
 from starmart.streaming.runner import Landing, Stream, arriving_rows
 
@@ -69,7 +69,8 @@ def stream_sales_files(
     if landing:
         files = Landing(landing)
     else:
-        files = Landing.replay(store, "sales_files", partial(land_feed, Extracts(spark, source)["extract_lines"], "sales"))
+        captured = Extracts(spark, source)["extract_lines"]
+        files = Landing.replay(store, "sales_files", partial(land_feed, captured, "sales"))
     lines = parse_lines(read_lines(files.reader(spark), files.folder), LAYOUTS["sales"])
     Stream("sales_files", lines, stage_lines).catch_up(store, drill)
 
@@ -93,19 +94,14 @@ def stream_upsert_customers(
 def sales_stream(load: Load, sales: DataFrame) -> Stream:
     """The stream that appends ``sales`` to the fact. It sees the dimensions as they are now."""
     lookups = stored_lookups(load)
-
-    def append(transaction: Transaction, batch: DataFrame) -> None:
-        with cached(lookups.screen(batch)) as screened:
-            write_sales(load, transaction, screened)
-
-    return Stream("sales", sales, append)
+    return Stream("sales", sales, lambda transaction, batch: write_sales(load, transaction, lookups.screen(batch)))
 
 
 def stage_lines(transaction: Transaction, lines: DataFrame) -> None:
     """Append parsed ``lines`` to the staging table, setting malformed ones aside."""
-    with cached(lines):
-        transaction.append(STAGED_SALES, lines.where("malformed_line IS NULL"))
-        transaction.append(UNSTAGED_SALES, lines.where("malformed_line IS NOT NULL"))
+    parsed = materialize(lines)
+    transaction.append(STAGED_SALES, parsed.where("malformed_line IS NULL"))
+    transaction.append(UNSTAGED_SALES, parsed.where("malformed_line IS NOT NULL"))
 
 
 def merge_customer_versions(transaction: Transaction, versions: DataFrame) -> None:
@@ -114,7 +110,8 @@ def merge_customer_versions(transaction: Transaction, versions: DataFrame) -> No
     age = F.struct("updated_on", "cst_id")
 
     def merge() -> None:
-        arrived = latest_customers(versions).join(stored.select("customer_key", age.alias("held")), "customer_key", "left")
+        held = stored.select("customer_key", age.alias("held"))
+        arrived = latest_customers(versions).join(held, "customer_key", "left")
         newer = materialize(arrived.where(F.isnull("held") | (age > F.col("held"))).drop("held"))
         transaction.replace(CURRENT_CUSTOMERS, scd1_upsert(stored, newer, "customer_id", ["customer_key"]))
 

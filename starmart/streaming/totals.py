@@ -60,10 +60,8 @@ def stream_daily_sales(
     """Maintain the totals of each order day, with the part that arrived more than 30 days after it."""
     store = Store(spark, root)
     sales = arriving_rows(Extracts(spark, source), "crm_sales", store, landing)
-    totals = daily_totals(sales.where(calendar.holds("order_date")))
-    stream = Stream("daily_sales", totals, lambda change, days: change.replace(DAILY_SALES, days), "complete")
     with shuffle_partitions(spark, DAILY_STATE_PARTITIONS):
-        stream.catch_up(store, drill)
+        daily_sales_stream(sales, calendar).catch_up(store, drill)
     return store.read_or_empty(DAILY_SALES)
 
 
@@ -85,10 +83,10 @@ def stream_delivery_performance(
     return delivery_report(store.read_or_empty(DELIVERY_TOTALS))
 
 
-def daily_totals(sales: DataFrame) -> DataFrame:
-    """The totals of each order day, for a stream or a batch of ``sales``."""
+def daily_sales_stream(sales: DataFrame, calendar: DateRange = CALENDAR) -> Stream:
+    """The stream that keeps each order day's totals in Spark's state and publishes them after every batch."""
     late = F.datediff("extracted_on", "order_date") > LATE_AFTER_DAYS
-    return sales.groupBy("order_date").agg(
+    totals = sales.where(calendar.holds("order_date")).groupBy("order_date").agg(
         F.count("*").alias("line_count"),
         or_zero(F.sum("quantity")).alias("quantity"),
         money_or_zero(F.sum("sales_amount")).alias("sales_amount"),
@@ -96,6 +94,7 @@ def daily_totals(sales: DataFrame) -> DataFrame:
         money_or_zero(F.sum(F.when(late, F.col("sales_amount")))).alias("late_amount"),
         F.max("extracted_on").alias("last_extracted_on"),
     )
+    return Stream("daily_sales", totals, lambda transaction, days: transaction.replace(DAILY_SALES, days), "complete")
 
 
 def add_deliveries(transaction: Transaction, lines: DataFrame) -> None:

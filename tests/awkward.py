@@ -42,9 +42,10 @@ EDGE_MONEY = [Decimal(text) for text in ("0", "-0.50", "0.01", "9999999999999999
 BROKEN_FIELDS = [
     *("", " ", '"', '"a', "#", "\t", "a\rb", "NULL", "+1", " 1", "1 ", "1e3", "1.", ".5", "1.234", "-0", "007", "١٢"),
     *("2147483648", "-2147483648", "9223372036854775808", "-9223372036854775808", "1" + "0" * 16, "9" * 45),
-    *("0" * 45 + "7", "0000-01-01", "0001-01-01", "2023-02-29", "2024-02-29", "2024-1-01", "2024-01-01T", "1582-10-10"),
+    *("0" * 45 + "7", "0000-01-01", "0001-01-01", "2023-02-29", "2024-02-29", "2024-1-01", "2024-01-01T"),
+    "1582-10-10",
 ]
-BROKEN_LINES = ["", "\r", "\r\r", " ", " \t\r", ",", ",,,", ",,,,,,", ",,,,,,,,", "a;b;c", "﻿x,y,z", "\0,\0,\0"]
+BROKEN_LINES = ["", "\r", "\r\r", " ", " \t\r", ",", ",,,", ",,,,,,", ",,,,,,,,", "a;b;c", "\ufeffx,y,z", "\0,\0,\0"]
 FILE_NAMES = ["plain.csv", "007", "with space & 100%+.csv", "_a/b={c}[*].csv"]
 
 
@@ -53,6 +54,7 @@ class Generator:
 
     def __init__(self, seed: int) -> None:
         self.random = Random(seed)
+        self.orders = [f"ON{number}" for number in range(300)]
         self.customers = [f"KD{number:09}" for number in range(2, 90)] + ["É-1", "K" * 50, "K" * 51]
         self.products = [f"{code}-{number:03}" for code in CODES for number in range(4)]
         self.products += ["WE-HT-C0000003", "AB", "RG-RO-" + "9" * 45, 'WE-PK-"A",\n\rB\\', "\tWE-PK\t"]
@@ -80,7 +82,7 @@ class Generator:
 
     def text(self, *usual: str):
         value = self.random.choice(usual)
-        return self.mostly(value, "", "  ", f" {value}  ", value.lower(), f" {value}")
+        return self.mostly(value, "", "  ", f" {value}  ", value.lower(), f"\u00a0{value}")
 
     def key(self, hot: str, others: list[str]):
         return self.text(hot) if self.random.random() < 1 / 3 else self.text(*others)
@@ -122,7 +124,7 @@ class Generator:
         return (record, self.key(HOT_PRODUCT, self.products), name, self.money(), line, start, end, arrived)
 
     def sale(self) -> tuple:
-        order = self.mostly(self.key(HOT_ORDER, [f"ON{number}" for number in range(300)]), "O" * 20, "O" * 21, rate=0.03)
+        order = self.mostly(self.key(HOT_ORDER, self.orders), "O" * 20, "O" * 21, rate=0.03)
         keys = self.key(HOT_CUSTOMER, [*self.customers, "STRANGER"]), self.key(HOT_PRODUCT, [*self.products, "ZZ-1"])
         ordered = date(2023, 9, 1) + timedelta(self.random.randrange(730))
         shipped, due = (self.day(ordered + timedelta(self.random.randrange(-4, 12))) for _ in range(2))

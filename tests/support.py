@@ -6,7 +6,9 @@ from collections import Counter
 from collections.abc import Sequence
 from datetime import date
 from decimal import Decimal
+from inspect import getmodule
 from pathlib import Path
+from types import ModuleType
 
 import duckdb
 import pyarrow as pa
@@ -15,6 +17,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from starmart import plain_sql
+from starmart.jobs import JOBS, Job
 from starmart.schema import MONEY
 from starmart.sources.extracts import SCHEMAS
 
@@ -41,6 +44,11 @@ def write_extracts(folder: Path, **tables: Sequence[Sequence]) -> str:
     return str(folder)
 
 
+def jobs_of(*modules: ModuleType) -> list[Job]:
+    """All jobs of these modules of the library, so that a new one is tested without being listed."""
+    return [job for job in JOBS.values() if getmodule(job) in modules]
+
+
 def run_sql(source: str, sql: str) -> pa.Table:
     """The result of ``sql`` in DuckDB, with the extracts in ``source`` as views."""
     with duckdb.connect() as connection:
