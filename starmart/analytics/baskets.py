@@ -92,6 +92,6 @@ def product_pairs(items: DataFrame, min_orders: int) -> tuple[DataFrame, DataFra
     )
     counted = pairs
     for side in "ab":
-        counted = lookup(counted, products.toDF(side, f"orders_{side}"), side, "inner", sample_from=pairs)
+        counted = lookup(counted, products.toDF(side, f"orders_{side}"), side, "inner", keys_from=pairs)
     named = counted.selectExpr("a AS product_a", "b AS product_b", "together AS pair_orders", "orders_a", "orders_b")
     return named, products

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import age_on, month_start
 from starmart.functions.measures import money_or_zero, money_sum, ratio
 from starmart.model import UNKNOWN
+from starmart.operators.rollups import rollup_with_distinct
 from starmart.operators.series import fill_gaps
 from starmart.plans.marts import open_mart
 
@@ -26,25 +27,26 @@ def margin_rollup(spark: SparkSession, source: str) -> DataFrame:
     """
     levels = ("category", "subcategory", "order_year")
     lines = open_mart(spark, source).sales(*levels, "order_id", "quantity", "sales_amount", "gross_margin")
-    level = (
-        F.when(F.grouping("category") == 1, "total")
-        .when(F.grouping("subcategory") == 1, "category")
-        .when(F.grouping("order_year") == 1, "subcategory")
-        .otherwise("year")
+    sums = {
+        "line_count": F.count("*"),
+        "quantity": F.sum("quantity"),
+        "sales_amount": F.sum("sales_amount"),
+        "uncosted_lines": F.count_if(F.isnull("gross_margin")),
+        "gross_margin": F.sum("gross_margin"),
+        "costed_amount": F.sum(F.when(F.isnotnull("gross_margin"), F.col("sales_amount"))),
+    }
+    return rollup_with_distinct(lines, levels, "order_id", sums).select(
+        F.get(F.lit(["total", "category", "subcategory", "year"]), "depth").alias("level"),
+        *levels,
+        "line_count",
+        F.col("distinct").alias("order_count"),
+        "quantity",
+        "sales_amount",
+        "uncosted_lines",
+        "gross_margin",
+        (100 * ratio(F.col("gross_margin"), F.col("costed_amount"))).alias("margin_pct"),
+        ratio(F.col("sales_amount"), F.col("quantity")).alias("avg_unit_price"),
     )
-    costed_amount = F.sum(F.when(F.isnotnull("gross_margin"), F.col("sales_amount")))
-    totals = lines.rollup(*levels).agg(
-        F.count("*").alias("line_count"),
-        F.count_distinct("order_id").alias("order_count"),
-        F.sum("quantity").alias("quantity"),
-        money_sum("sales_amount").alias("sales_amount"),
-        F.count_if(F.isnull("gross_margin")).alias("uncosted_lines"),
-        money_sum("gross_margin").alias("gross_margin"),
-        (100 * ratio(F.sum("gross_margin"), costed_amount)).alias("margin_pct"),
-        ratio(F.sum("sales_amount"), F.sum("quantity")).alias("avg_unit_price"),
-        level.alias("level"),
-    )
-    return totals.where("line_count > 0").select("level", *totals.columns[:-1])
 
 
 def monthly_sales_trend(spark: SparkSession, source: str) -> DataFrame:

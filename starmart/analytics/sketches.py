@@ -40,12 +40,14 @@ def approx_distinct_orders(
     Distinct counts don't add up, but HyperLogLog sketches merge. One per month is stored, and longer
     periods are answered from those.
     """
-    lines = sales_lines(spark, source).where(calendar.holds("order_date"))
-    monthly = lines.groupBy(month_start("order_date").alias("order_month")).agg(
+    lines = _with_merge_group(sales_lines(spark, source).where(calendar.holds("order_date")))
+    partial = lines.groupBy(month_start("order_date").alias("order_month"), "merge_group").agg(
         F.count("*").alias("line_count"),
         F.hll_sketch_agg("order_id", HLL_PRECISION).alias("orders"),
         F.hll_sketch_agg("customer_key", HLL_PRECISION).alias("customers"),
     )
+    merged = (F.hll_union_agg(sketch).alias(sketch) for sketch in ("orders", "customers"))
+    monthly = partial.groupBy("order_month").agg(F.sum("line_count").alias("line_count"), *merged)
     return distinct_counts(Store(spark, root).replace(MONTHLY_SKETCHES, monthly))
 
 
@@ -76,7 +78,7 @@ def approx_heavy_keys(spark: SparkSession, source: str, min_share: float = 0.005
     keys = (
         sales_lines(spark, source)
         .selectExpr("customer_key AS customer", "product_key AS product")
-        .withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
+        .transform(_with_merge_group)
         .unpivot(["merge_group"], ["customer", "product"], "key_type", "key")
         .where("key IS NOT NULL")
     )
@@ -91,3 +93,7 @@ def approx_heavy_keys(spark: SparkSession, source: str, min_share: float = 0.005
         .where(F.col("count") >= F.col("total_lines") * cut)
         .selectExpr("key_type", "item AS business_key", "count AS approx_lines", "total_lines")
     )
+
+
+def _with_merge_group(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)

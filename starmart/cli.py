@@ -18,6 +18,7 @@ OPTION_TYPES = {
     "int": {"type": int},
     "float": {"type": float},
     "bool": {"action": argparse.BooleanOptionalAction},
+    "bool | None": {"action": argparse.BooleanOptionalAction},
     "date": {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     "DateRange": {"type": DateRange.parse, "metavar": "FIRST..LAST"},
     "OnViolation": {"choices": ("quarantine", "fail")},

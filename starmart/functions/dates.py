@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from calendar import monthrange
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -41,6 +45,17 @@ class DateRange:
 CALENDAR = DateRange(date(2003, 1, 1), date(2025, 12, 31))
 
 
+def in_months(day: str, months: Iterable[int]) -> Column:
+    """Whether the column ``day`` lies in one of the yyyyMM ``months``, as ranges that a scan can skip files by."""
+    ranges: list[DateRange] = []
+    for year, month in sorted({divmod(key, 100) for key in months}):
+        first, last = date(year, month, 1), date(year, month, monthrange(year, month)[1])
+        if ranges and (first - ranges[-1].last).days == 1:
+            first = ranges.pop().first
+        ranges.append(DateRange(first, last))
+    return reduce(or_, (days.holds(day) for days in ranges), F.lit(False))
+
+
 def day_literal(day: date) -> Column:
     """One known day as a column. It travels as text, which no time zone or older calendar can shift."""
     return F.expr(f"DATE '{day.isoformat()}'")
@@ -97,6 +112,22 @@ def week_number(day: Column | str) -> Column:
     return (F.floor(days_since_first_sunday / 7) + 1).cast("int")
 
 
+def calendar_columns(day: str) -> dict[str, Column]:
+    """Everything that the calendar says about the column ``day``. Weeks and weekdays start on Sunday."""
+    return {
+        "date_id": date_key(day),
+        "full_date": F.col(day),
+        "day": F.dayofmonth(day),
+        "month": F.month(day),
+        "year": F.year(day),
+        "quarter": F.quarter(day),
+        "day_of_week": F.dayofweek(day),
+        "day_name": day_name(day),
+        "month_name": month_name(day),
+        "week_of_year": week_number(day),
+    }
+
+
 def lead_times(ordered: Column | str, shipped: Column | str, due: Column | str) -> dict[str, Column]:
     """Signed days from the order to its shipment and to its due date."""
     return {"days_to_ship": F.datediff(shipped, ordered), "days_to_due": F.datediff(due, ordered)}

@@ -86,7 +86,7 @@ def _gaps_to_peers(lines: DataFrame) -> DataFrame:
 
     gaps = measured
     for keys, usual in zip(PEERS, concurrently(lines.sparkSession, *(partial(medians, keys) for keys in PEERS))):
-        gaps = lookup(gaps, usual, keys, sample_from=measured)
+        gaps = lookup(gaps, usual, keys, keys_from=measured)
     return gaps.withColumns({f"{name}_gap": or_zero(F.col(f"{name}_gap") - F.col(f"usual_{name}")) for name in ASPECTS})
 
 

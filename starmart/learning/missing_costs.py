@@ -59,7 +59,7 @@ def estimate_costs(known: DataFrame, wanted: DataFrame) -> DataFrame:
     for key, totals, prior in (("code", codes, CATEGORY_PRIOR), ("product_key", products, PRODUCT_PRIOR)):
         evidence = totals.select(key, "n", (F.col("log_costs") - drift * F.col("all_years")).alias("levels"))
         level = (or_zero("levels") + prior * F.col("level")) / (or_zero("n") + prior)
-        estimates = lookup(estimates, evidence, key, sample_from=targets).withColumn("level", level).drop("n", "levels")
+        estimates = lookup(estimates, evidence, key, keys_from=targets).withColumn("level", level).drop("n", "levels")
     log_cost = F.col("level") + drift * F.col("years")
     bounded = F.least(F.greatest(log_cost, F.lit(log(LEAST_COST))), F.lit(log(GREATEST_COST)))
     return estimates.select(*wanted.columns, F.exp(bounded).alias("estimated_cost"))

@@ -28,7 +28,7 @@ from starmart.session import concurrently, literal_table
 from starmart.sources.extracts import Extracts, arrived_since
 from starmart.sources.feeds import LAYOUTS, land_captured, read_extract
 from starmart.sources.lines import list_deliveries
-from starmart.storage.drills import stopping
+from starmart.storage.drills import is_drill, stopping
 from starmart.storage.scratch import materialize
 from starmart.storage.store import WRITE_ID, Store
 
@@ -66,7 +66,7 @@ def append_sales_batches(
     source: str,
     root: str | None = None,
     starts: Sequence[date] = DEFAULT_BATCH_STARTS,
-    drill: bool = True,
+    drill: bool | None = None,
 ) -> DataFrame:
     """Append the sales extract batch by batch, and account for each batch on what is stored.
 
@@ -76,7 +76,7 @@ def append_sales_batches(
     load = Load.open(spark, source, root)
     batches = split_by_arrival(load.extracts["crm_sales"], starts)
     lookups = stored_lookups(load)
-    if drill:
+    if is_drill(drill, root):
         last_batch = _batch_mark(list(batches)[-1])
         with stopping(load.store, lambda changes: last_batch in changes.marks) as doomed:
             append_batches(replace(load, store=doomed), lookups, batches)

@@ -13,6 +13,7 @@ from starmart.loads.quarantine import COST_VERSION, quarantine_table
 from starmart.model import MARTS, STAGING
 from starmart.operators.constraints import accepted, refuse_rejected, rejected, screen
 from starmart.operators.joins import lookup
+from starmart.operators.sizes import shuffle_tasks
 from starmart.operators.upsert import label_changes
 from starmart.operators.versions import latest_version
 from starmart.plans.costs import (
@@ -25,6 +26,7 @@ from starmart.plans.costs import (
 )
 from starmart.schema import MONEY, Field, Table
 from starmart.sources.extracts import Extracts, arrived_since
+from starmart.storage.scratch import materialize
 from starmart.storage.store import Store
 
 # The history keeps each period's record number, to tell a correction from a record that it supersedes.
@@ -110,7 +112,7 @@ def merge_periods(history: DataFrame, versions: DataFrame) -> DataFrame:
 
     Only the products that they name are rebuilt.
     """
-    changed = versions.select("product_key").distinct()
+    changed = materialize(versions.select("product_key").distinct())
     affected = lookup(history, changed, "product_key", "semi").unionByName(versions, allowMissingColumns=True)
     return lookup(history, changed, "product_key", "anti").unionByName(cost_periods(affected))
 
@@ -132,6 +134,8 @@ def month_end_costs(versions: DataFrame, until: date) -> DataFrame:
     """
     dated = versions.drop("end_date").withColumn("month", month_number("start_date"))
     closing = latest_version(dated, ["product_key", "month"], ["start_date", "prd_id"])
+    # A version becomes dozens of rows. A fixed count keeps Spark from merging partitions that only look small.
+    closing = closing.repartition(shuffle_tasks(closing), "product_key")
     history = Window.partitionBy("product_key").orderBy("month")
     next_month = F.lead("month", default=until.year * 12 + until.month + 1).over(history)
     runs = closing.withColumns({"months": next_month - F.col("month"), "previous": F.lag("cost").over(history)})

@@ -19,7 +19,7 @@ from starmart.schema import Table
 from starmart.session import concurrently
 from starmart.sources.extracts import Extracts
 from starmart.sources.feeds import FEED_EXTRACTS, LAYOUTS, land_captured, read_extract
-from starmart.storage.drills import stopping
+from starmart.storage.drills import is_drill, stopping
 from starmart.storage.scratch import materialize
 from starmart.storage.store import Manifest, Store
 
@@ -69,13 +69,13 @@ def rebuild_from_files(
     return summarize_tables(load.store)
 
 
-def resume_rebuild(spark: SparkSession, source: str, root: str | None = None, drill: bool = True) -> DataFrame:
+def resume_rebuild(spark: SparkSession, source: str, root: str | None = None, drill: bool | None = None) -> DataFrame:
     """Finish a refresh that stopped, and say for each table whether it was ``kept`` or ``built``.
 
     As a ``drill``, the job first starts a refresh itself and cuts it off while the sales fact is
     being written.
     """
-    if drill:
+    if is_drill(drill, root):
         first = Load.open(spark, source, root)
         root = first.store.root
         with stopping(first.store, lambda changes: FACT_SALES.path in changes.tables) as doomed:

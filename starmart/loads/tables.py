@@ -44,13 +44,11 @@ from starmart.plans.sales import SalesLookups, fact_rows, quarantine_rows
 from starmart.schema import Table
 from starmart.session import concurrently
 from starmart.sources.extracts import Extracts
+from starmart.storage.scratch import materialize
 from starmart.storage.store import Store, Transaction
 
 OnViolation = Literal["quarantine", "fail"]
 
-# The tables that must be stored before a sales line can be loaded.
-SALES_PARENTS = (*FACT_SALES.parents, FACT_PRODUCT_PRICE)
-
 
 @dataclass(frozen=True)
 class Load:
@@ -144,29 +142,38 @@ def load_table(load: Load, table: Table) -> DataFrame:
     children = [other.name for other in WAREHOUSE if table in other.parents and load.store.has(other)]
     if children:
         raise ValueError(f"reloading {table.name} would change ids used by {', '.join(children)}; merge or rebuild")
-    _load_in_order(load, _missing(load.store, _needs(table)) | {table})
+    _LOADERS[table](load)
     return load.store.read(table)
 
 
 def ensure_tables(load: Load, *tables: Table) -> set[Table]:
     """Load whichever of ``tables`` and their ancestors the store lacks, and return those."""
-    missing = _missing(load.store, tables)
-    _load_in_order(load, missing)
-    return missing
+    before = load.store.snapshot()
+    # Children go first, because each loads its missing parents side by side.
+    for table in reversed(WAREHOUSE):
+        if table in tables and not load.store.has(table):
+            _LOADERS[table](load)
+    after = load.store.snapshot()
+    return {table for table in WAREHOUSE if after.has(table) and not before.has(table)}
 
 
 def stored_lookups(load: Load) -> SalesLookups:
     """The ids and costs of the stored members, for loading sales. Tables that the store lacks are loaded."""
-    ensure_tables(load, *SALES_PARENTS)
-    locations = load.store.read(DIM_LOCATION).select("country", "location_id")
-    unknown_id = locations.where(F.col("country") == UNKNOWN).select("location_id").scalar()
-    customers = load.store.read(DIM_CUSTOMER).select("customer_key", "customer_id")
-    located = lookup(dimensions.locate_customers(customers, load.extracts), locations, "country").select(
-        "customer_key", "customer_id", F.coalesce("location_id", unknown_id).alias("location_id")
-    )
-    products = load.store.read(DIM_PRODUCT).select("product_id", "product_key")
-    priced = cover_all_time(products, stored_periods(load.store), "product_id")
-    return SalesLookups.prepare(located, priced, load.calendar)
+
+    def customers() -> DataFrame:
+        _ensure_side_by_side(load, DIM_CUSTOMER, DIM_LOCATION)
+        locations = load.store.read(DIM_LOCATION).select("country", "location_id")
+        unknown_id = locations.where(F.col("country") == UNKNOWN).select("location_id").scalar()
+        members = load.store.read(DIM_CUSTOMER).select("customer_key", "customer_id")
+        located = lookup(dimensions.locate_customers(members, load.extracts), locations, "country")
+        return located.select(*members.columns, F.coalesce("location_id", unknown_id).alias("location_id"))
+
+    def products() -> DataFrame:
+        ensure_tables(load, FACT_PRODUCT_PRICE)
+        members = load.store.read(DIM_PRODUCT).select("product_id", "product_key")
+        return cover_all_time(members, stored_periods(load.store), "product_id")
+
+    return SalesLookups.prepare(load.spark, customers, products, load.calendar)
 
 
 def stored_periods(store: Store) -> DataFrame:
@@ -194,33 +201,22 @@ def screen_costs(load: Load, crm_products: DataFrame, products: DataFrame) -> Da
     return periods.unionByName(rejected(screened), allowMissingColumns=True)
 
 
-def _needs(table: Table) -> Sequence[Table]:
-    return SALES_PARENTS if table == FACT_SALES else table.parents
-
-
-def _missing(store: Store, tables: Sequence[Table]) -> set[Table]:
-    missing = {table for table in tables if not store.has(table)}
-    return missing.union(*(_missing(store, _needs(table)) for table in missing))
-
-
-def _load_in_order(load: Load, tables: set[Table]) -> None:
-    def chain(*steps: Table) -> None:
-        for table in steps:
-            if table in tables:
-                _LOADERS[table](load)
-
-    independent = ((DIM_CATEGORY, DIM_PRODUCT), (DIM_CUSTOMER,), (DIM_LOCATION,), (DIM_TIME,))
-    concurrently(load.spark, *(partial(chain, *steps) for steps in independent))
-    chain(FACT_PRODUCT_PRICE, FACT_SALES)
+def _ensure_side_by_side(load: Load, *unrelated: Table) -> None:
+    concurrently(load.spark, *(partial(ensure_tables, load, table) for table in unrelated))
 
 
 def _publish(load: Load, screened: DataFrame, order: Sequence[str], quarantine: Table, *tables: Table) -> None:
     """Number the sound rows from 1 in ``order`` and store them as ``tables``; quarantine the others."""
-    numbered = number_rows(screened, [F.col(REASONS) != "", *order], tables[0].primary_key)
-    load.admit(numbered, tables[0])
     with load.store.transaction() as transaction:
-        writes = [partial(transaction.replace, table, accepted(numbered), in_order=True) for table in tables]
-        concurrently(load.spark, *writes, partial(transaction.replace, quarantine, rejected(numbered)))
+        judged = materialize(screened)
+        load.admit(judged, tables[0])
+
+        def store_sound_rows() -> None:
+            numbered = number_rows(accepted(judged), order, tables[0].primary_key)
+            writes = (partial(transaction.replace, table, numbered, in_order=True) for table in tables)
+            concurrently(load.spark, *writes)
+
+        concurrently(load.spark, store_sound_rows, lambda: transaction.replace(quarantine, rejected(judged)))
 
 
 def _load_calendar(load: Load) -> None:
@@ -243,22 +239,24 @@ def _load_locations(load: Load) -> None:
 
 
 def _load_products(load: Load) -> None:
+    ensure_tables(load, DIM_CATEGORY)
     codes = load.store.read(CATEGORY_CODES)
     members = dimensions.product_members(load.extracts["crm_products"], codes, load.extracts["category_aliases"])
     _publish(load, members, DIM_PRODUCT.business_key, REJECTED_PRODUCTS, DIM_PRODUCT)
 
 
 def _load_costs(load: Load) -> None:
+    _ensure_side_by_side(load, *FACT_PRODUCT_PRICE.parents)
     periods = screen_costs(load, load.extracts["crm_products"], load.store.read(DIM_PRODUCT))
     _publish(load, periods, FACT_PRODUCT_PRICE.business_key, REJECTED_COSTS, FACT_PRODUCT_PRICE)
 
 
 def _load_sales(load: Load) -> None:
-    screened = stored_lookups(load).screen(load.extracts["crm_sales"])
+    lookups = stored_lookups(load)
     with load.store.transaction() as transaction:
         for table in (FACT_SALES, REJECTED_SALES, LOADED_FILES, MALFORMED_SALES):
             transaction.clear(table)
-        write_sales(load, transaction, screened)
+        write_sales(load, transaction, lookups.screen(load.extracts["crm_sales"]))
 
 
 def _with_category_code(load: Load, rows: DataFrame) -> DataFrame:

@@ -139,7 +139,7 @@ FACT_SALES = Table(
     ),
     partition=Partition(ORDER_MONTH, "int", "order_date_id div 100"),
     sort_by=("location_id", "customer_id", "order_date_id"),
-    bloom_filters=("order_id", "customer_id", "product_id"),
+    bloom_filters=("order_id", "product_id"),
 )
 
 # Parents come before their children.

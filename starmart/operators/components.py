@@ -30,7 +30,7 @@ def _final_leaders(edges: DataFrame, seed: int) -> DataFrame:
 
     moved = edges
     for end in "ab":
-        moved = lookup(moved, leaders.toDF(end, f"new_{end}"), end, "inner", sample_from=edges)
+        moved = lookup(moved, leaders.toDF(end, f"new_{end}"), end, "inner", keys_from=edges)
     between = moved.where("new_a != new_b").selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
     contracted = materialize(between.distinct())
     if contracted.isEmpty():

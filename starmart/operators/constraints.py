@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from starmart.functions.measures import or_zero
 from starmart.functions.text import names_that_apply
-from starmart.operators.joins import union_all
+from starmart.operators.joins import narrow_to, union_all
+from starmart.operators.sizes import is_tiny
 from starmart.schema import Table
 
 REASONS = "reasons"
@@ -99,6 +100,8 @@ def violations(rows: DataFrame, table: Table, read: ReadTable, existing: DataFra
 
     ``read`` supplies parent tables. Keys must also differ from those of the ``existing`` rows.
     """
+    if is_tiny(rows):
+        rows = rows.coalesce(1)
     findings = []
     if faults := field_faults(table, table.columns):
         broken = F.explode(F.split(names_that_apply(faults), ","))
@@ -135,7 +138,7 @@ def _foreign_key_values(rows: DataFrame, table: Table, read: ReadTable) -> DataF
         read(parent).selectExpr(f"{index} AS parent", f"`{parent.primary_key}` AS value", "true AS found")
         for index, parent in enumerate(table.parents)
     )
-    return values.join(known, ["parent", "value"], "left")
+    return values.join(narrow_to(known, values.select("parent", "value")), ["parent", "value"], "left")
 
 
 def _rows_where(condition: Column) -> Column:

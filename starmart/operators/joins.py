@@ -10,6 +10,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.sizes import estimated_bytes, fits_broadcast, fits_hash_tables, shuffle_tasks
+
 # At most this many keys are salted. Any other key holds under 1% of the rows and is left to Spark's
 # adaptive skew handling.
 SALTED_KEYS = 100
@@ -19,17 +21,6 @@ SAMPLE_BYTES = 4 << 20
 MIN_SAMPLE_FRACTION = 1e-4
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate: close for stored tables, and far too high after a join."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
-
-
 def most_frequent(rows: DataFrame, keys: Sequence[str], limit: int) -> tuple[dict[int, int], int]:
     """The row counts of the ``limit`` most frequent ``keys`` by their ``xxhash64``, and the count of all rows."""
     counts = rows.select(F.xxhash64(*keys).alias("fingerprint")).rollup("fingerprint").count()
@@ -45,17 +36,18 @@ def lookup(
     *,
     where: Column | None = None,
     spread_by: Sequence[str] = (),
-    sample_from: DataFrame | None = None,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to ``members``, which has few rows per key, as a left, inner, semi or anti join.
 
-    ``members`` is broadcast if its size allows. Otherwise both sides are shuffled: the rows of each
-    hot key are salted in proportion to its share, and only those keys' members are copied. Filter
-    ``rows`` beforehand, as Spark pushes no filter through the salt.
+    ``members`` is broadcast if its size allows. If ``rows`` is the small side, the members that it
+    names are picked out first. Otherwise both sides are shuffled: the rows of each hot key are salted
+    in proportion to its share, and only those keys' members are copied. Filter ``rows`` beforehand,
+    as Spark pushes no filter through the salt.
 
     ``where`` is a further join condition. ``spread_by`` names columns that vary within a key, for a
-    finer split than by input partition alone. ``sample_from`` is a cheaper table with the same keys
-    as ``rows``, so that finding the hot ones doesn't run earlier joins twice.
+    finer split than by input partition alone. ``keys_from`` is a cheaper table with all the keys of
+    ``rows``, so that looking at them doesn't run earlier joins twice.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     if how not in ("left", "inner", "semi", "anti"):
@@ -65,14 +57,28 @@ def lookup(
 
     if fits_broadcast(members):
         return _join(rows, F.broadcast(members), keys, how, where)
+    wanted = (rows if keys_from is None else keys_from).select(*keys)
+    if fits_broadcast(wanted):
+        return _join(rows, _pick(members, wanted), keys, how, where)
 
-    salts = _salts_per_key(rows if sample_from is None else sample_from, keys)
+    salts = _salts_per_key(wanted)
     # The partition number splits even identical rows, and a task that runs again gets the same one.
     salt = F.pmod(F.spark_partition_id() + F.hash(*keys, *spread_by).cast("bigint"), salts).cast("int")
     copied = members.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    if fits_hash_tables(members):
+        copied = copied.hint("shuffle_hash")
     return _join(rows.withColumn("_salt", salt), copied, [*keys, "_salt"], how, where).drop("_salt")
 
 
+def narrow_to(members: DataFrame, wanted: DataFrame) -> DataFrame:
+    """At least those ``members`` whose keys are ``wanted``, and only those if that spares a large shuffle.
+
+    An outer or anti join can't broadcast the side that it keeps. Without this, every small batch
+    would shuffle a whole dimension.
+    """
+    return _pick(members, wanted) if not fits_broadcast(members) and fits_broadcast(wanted) else members
+
+
 def role_projection(dimension: DataFrame, roles: Mapping[str, str]) -> DataFrame:
     """The columns of ``dimension`` named in ``roles``, renamed for the part it plays in one join."""
     return dimension.select(*roles).toDF(*roles.values())
@@ -80,7 +86,7 @@ def role_projection(dimension: DataFrame, roles: Mapping[str, str]) -> DataFrame
 
 def absent(incoming: DataFrame, existing: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of ``incoming``, which has one per key, whose key ``existing`` lacks."""
-    return incoming.join(existing.select(*keys), list(keys), "anti")
+    return incoming.join(narrow_to(existing.select(*keys), incoming.select(*keys)), list(keys), "anti")
 
 
 def with_child_counts(parents: DataFrame, children: DataFrame, key: str, counts: Mapping[str, Column]) -> DataFrame:
@@ -98,12 +104,16 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
 
 
-def _salts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column:
+def _pick(members: DataFrame, few_keys: DataFrame) -> DataFrame:
+    return members.join(F.broadcast(few_keys.distinct()), few_keys.columns, "semi")
+
+
+def _salts_per_key(key_values: DataFrame) -> Column:
     """Into how many pieces each key's rows are cut, judging by a sample. A poor guess costs time only."""
-    key_values = rows.select(*keys)
+    keys = key_values.columns
     fraction = max(SAMPLE_BYTES / max(estimated_bytes(key_values), SAMPLE_BYTES), MIN_SAMPLE_FRACTION)
     counts, sampled = most_frequent(key_values.sample(fraction, seed=0), keys, SALTED_KEYS)
-    pieces = PIECES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces = PIECES_PER_TASK * shuffle_tasks(key_values)
     hot = {key: ceil(pieces * count / sampled) for key, count in counts.items() if pieces * count > sampled}
     if not hot:
         return F.lit(1)

@@ -35,7 +35,7 @@ def frequent_pairs(items: DataFrame, min_baskets: int, block_items: int = BLOCK_
         .agg(F.collect_list("basket").alias("held"))
     )
 
-    offered = lookup(sized, held, "item", sample_from=items).where("held IS NULL OR NOT array_contains(held, basket)")
+    offered = lookup(sized, held, "item", keys_from=items).where("held IS NULL OR NOT array_contains(held, basket)")
     candidates = materialize(
         _pairs_by_tile(offered, block_items)
         .groupBy("a", "b", "unseen")
@@ -71,7 +71,7 @@ def _probe_held_baskets(candidates: DataFrame, held: DataFrame, in_large: DataFr
     """One row for each basket that holds both items of a candidate but was held back for either."""
     probes = candidates
     for end in "ab":
-        probes = lookup(probes, held.toDF(end, f"held_{end}"), end, "inner", sample_from=candidates)
+        probes = lookup(probes, held.toDF(end, f"held_{end}"), end, "inner", keys_from=candidates)
     probes = probes.select("a", "b", F.explode(F.array_union("held_a", "held_b")).alias("basket"))
     for end in "ab":
         probes = lookup(probes, in_large.select("basket", F.col("item").alias(end)), ["basket", end], "semi")

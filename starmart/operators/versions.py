@@ -62,7 +62,7 @@ def as_of_join(
     day: str,
     *,
     calendar: DateRange = CALENDAR,
-    sample_from: DataFrame | None = None,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Give each row the period of its ``key`` that holds its ``day``, or nulls if there is none.
 
@@ -84,6 +84,6 @@ def as_of_join(
     by_month = periods.withColumn("_month", F.explode(F.sequence(month("start_date", first), month("end_date", last))))
     started = F.isnull("start_date") | (F.col("start_date") <= F.col(day))
     not_ended = F.isnull("end_date") | F.isnull(day) | (F.col(day) <= F.col("end_date"))
-    dated, sampled = (each.withColumn("_month", month(day, first)) for each in (rows, sample_from or rows))
-    joined = lookup(dated, by_month, [key, "_month"], where=started & not_ended, spread_by=[day], sample_from=sampled)
+    dated, wanted = (each.withColumn("_month", month(day, first)) for each in (rows, keys_from or rows))
+    joined = lookup(dated, by_month, [key, "_month"], where=started & not_ended, spread_by=[day], keys_from=wanted)
     return joined.drop("_month")

@@ -56,10 +56,14 @@ def with_period_ids(periods: DataFrame) -> DataFrame:
     return periods.withColumns({"start_date_id": date_key("start_date"), "end_date_id": date_key("end_date")})
 
 
+def dated_versions(crm_products: DataFrame) -> DataFrame:
+    """The versions that have a key and a start, within the calendar or not."""
+    return cost_versions(crm_products).dropna(subset=["product_key", "start_date"])
+
+
 def periods_in_force(crm_products: DataFrame) -> DataFrame:
-    """The periods of all versions that have a key and a start, within the calendar or not, computed once."""
-    dated = cost_versions(crm_products).dropna(subset=["product_key", "start_date"])
-    return materialize(cost_periods(dated).drop("is_current"))
+    """The periods of all dated versions, computed once."""
+    return materialize(cost_periods(dated_versions(crm_products)).drop("is_current"))
 
 
 def attach_costs(lines: DataFrame, periods: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import CALENDAR, DateRange, date_key, day_literal, day_name, month_name, week_number
+from starmart.functions.dates import CALENDAR, DateRange, calendar_columns, day_literal
 from starmart.functions.text import category_code, clean_text, normalize_key, standardize_gender, standardize_marital
 from starmart.model import DIM_CATEGORY, DIM_CUSTOMER, DIM_LOCATION, DIM_PRODUCT, UNKNOWN
 from starmart.operators.constraints import REASONS, any_fault, field_faults, screen
@@ -27,19 +27,8 @@ def date_spine(spark: SparkSession, first: date, last: date) -> DataFrame:
 
 
 def describe_days(days: DataFrame) -> DataFrame:
-    """The calendar row of each ``full_date``. Weeks and weekdays start on Sunday."""
-    return days.select(
-        date_key("full_date").alias("date_id"),
-        "full_date",
-        F.dayofmonth("full_date").alias("day"),
-        F.month("full_date").alias("month"),
-        F.year("full_date").alias("year"),
-        F.quarter("full_date").alias("quarter"),
-        F.dayofweek("full_date").alias("day_of_week"),
-        day_name("full_date").alias("day_name"),
-        month_name("full_date").alias("month_name"),
-        week_number("full_date").alias("week_of_year"),
-    )
+    """The calendar row of each ``full_date``."""
+    return days.select(*(column.alias(name) for name, column in calendar_columns("full_date").items()))
 
 
 def dim_time(spark: SparkSession, calendar: DateRange = CALENDAR) -> DataFrame:
@@ -94,13 +83,14 @@ def customer_members(crm_customers: DataFrame, erp_customers: DataFrame) -> Data
     fills in an unknown gender.
     """
     versions = customer_versions(crm_customers)
-    merged = (
-        latest_customers(versions)
+    # Only the CRM's values can be faulty. Screening them first lets Spark skip the ERP when nothing needs it.
+    members = (
+        screen(latest_customers(versions), field_faults(DIM_CUSTOMER, versions.columns))
         .join(latest_demographics(erp_customers), "customer_key", "left")
         .withColumn("gender", F.coalesce("gender", "erp_gender", F.lit(UNKNOWN)))
         .drop("erp_gender")
     )
-    return _with_keyless(screen(merged, field_faults(DIM_CUSTOMER, merged.columns)), versions, "customer_key")
+    return _with_keyless(members, versions, "customer_key")
 
 
 def standardize_country(rows: DataFrame, synonyms: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from collections.abc import Collection, Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import CALENDAR, DateRange, date_id
+from starmart.functions.dates import CALENDAR, DateRange, calendar_columns, date_id
 from starmart.functions.measures import gross_margin
 from starmart.model import (
     DIM_CATEGORY,
@@ -27,7 +27,7 @@ from starmart.operators.constraints import accepted
 from starmart.operators.joins import lookup, role_projection
 from starmart.operators.versions import cover_all_time
 from starmart.plans.costs import cost_periods, usable_versions
-from starmart.plans.dimensions import category_members, customer_members, dim_time, locate_customers, product_members
+from starmart.plans.dimensions import category_members, customer_members, locate_customers, product_members
 from starmart.plans.sales import SalesLookups
 from starmart.sources.extracts import Extracts
 from starmart.storage.store import Store
@@ -83,7 +83,7 @@ class StoredMart:
         ):
             if attributes:
                 members = self.store.read(table).select(table.primary_key, *attributes)
-                rows = lookup(rows, members, table.primary_key, "inner", spread_by=["order_date_id"], sample_from=lines)
+                rows = lookup(rows, members, table.primary_key, "inner", spread_by=["order_date_id"], keys_from=lines)
         if needs_category:
             rows = self._with_category(rows)
         for key, names in _missing_roles(rows, columns).items():
@@ -123,19 +123,26 @@ class ExtractMart:
         sales = self.extracts["crm_sales"]
         rows = self._prepared[columns].sound_lines(sales.where(ordered.holds("order_date")) if ordered else sales)
         for key, names in _missing_roles(rows, columns).items():
-            rows = join_calendar(rows, dim_time(self.extracts.spark, self.calendar), key, names)
+            described = calendar_columns(DATE_ROLES[key]["full_date"])
+            rows = rows.withColumns({name: described[column] for column, name in names.items()})
         return _select(rows, columns)
 
     def lookups(self, *columns: str) -> SalesLookups:
         """The accepted members, with those of their attributes that ``columns`` need."""
-        customers = accepted(customer_members(self.extracts["crm_customers"], self.extracts["erp_customers"]))
-        if _among(LOCATION, columns):
-            customers = locate_customers(customers, self.extracts)
-        customers = customers.select(*_among(CUSTOMER + LOCATION, {"customer_key", *columns}))
-        products = self._products().select(*_among(PRODUCT + CATEGORY, {"product_key", *columns}))
-        if _among(("unit_cost", "gross_margin"), columns):
-            products = cover_all_time(products, self._periods().drop("prd_id", "is_current"), "product_key")
-        return SalesLookups.prepare(customers, products, self.calendar)
+
+        def customers() -> DataFrame:
+            members = accepted(customer_members(self.extracts["crm_customers"], self.extracts["erp_customers"]))
+            if _among(LOCATION, columns):
+                members = locate_customers(members, self.extracts)
+            return members.select(*_among(CUSTOMER + LOCATION, {"customer_key", *columns}))
+
+        def products() -> DataFrame:
+            members = self._products().select(*_among(PRODUCT + CATEGORY, {"product_key", *columns}))
+            if _among(("unit_cost", "gross_margin"), columns):
+                return cover_all_time(members, self._periods().drop("prd_id", "is_current"), "product_key")
+            return members
+
+        return SalesLookups.prepare(self.extracts.spark, customers, products, self.calendar)
 
     def costs(self) -> DataFrame:
         """One row per cost period, as ``StoredMart.costs``."""

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import DateRange, date_key, lead_times
@@ -39,10 +40,15 @@ class SalesLookups:
     calendar: DateRange
 
     @classmethod
-    def prepare(cls, customers: DataFrame, products: DataFrame, calendar: DateRange) -> SalesLookups:
-        """Compute both tables once, which also tells the joins whether they are small enough to broadcast."""
-        stored = concurrently(customers.sparkSession, lambda: materialize(customers), lambda: materialize(products))
-        return cls(*stored, calendar)
+    def prepare(
+        cls,
+        spark: SparkSession,
+        customers: Callable[[], DataFrame],
+        products: Callable[[], DataFrame],
+        calendar: DateRange,
+    ) -> SalesLookups:
+        """Compute both tables once, side by side. That also tells the joins whether they can be broadcast."""
+        return cls(*concurrently(spark, lambda: materialize(customers()), lambda: materialize(products())), calendar)
 
     def screen(self, sales: DataFrame, *keys: str) -> DataFrame:
         """Every source line with its members' columns, the normalised ``keys`` asked for, and its ``reasons``.
@@ -72,8 +78,8 @@ class SalesLookups:
         products = self.products.withColumn(_FOUND["product"], F.lit(True))
         resolved = lookup(lines, customers, "customer_key", spread_by=["product_key"])
         if "cost" not in products.columns:
-            return lookup(resolved, products, "product_key", spread_by=["order_date"], sample_from=lines)
-        priced = as_of_join(resolved, products, "product_key", "order_date", calendar=self.calendar, sample_from=lines)
+            return lookup(resolved, products, "product_key", spread_by=["order_date"], keys_from=lines)
+        priced = as_of_join(resolved, products, "product_key", "order_date", calendar=self.calendar, keys_from=lines)
         return priced.withColumnRenamed("cost", "unit_cost").drop("start_date", "end_date")
 
     def _line_faults(self) -> dict[str, Column]:

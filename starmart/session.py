@@ -8,6 +8,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import Any
 
 import pyarrow as pa
@@ -60,7 +61,7 @@ def concurrently(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:
     A failure is raised once every task has ended, so nothing keeps writing behind the caller.
     """
     with ThreadPoolExecutor(max(len(tasks), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(task)) for task in tasks]
     return [future.result() for future in futures]
 
 

@@ -81,7 +81,11 @@ class Extracts:
     def __getitem__(self, name: str) -> DataFrame:
         if name in self._given:
             return self._given[name]
-        return self.spark.read.schema(ddl(SCHEMAS[name])).parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(ddl(SCHEMAS[name])).parquet(self.path(name))
+
+    def path(self, name: str) -> str:
+        """The file or folder of one extract."""
+        return f"{self.folder}/{name}.parquet"
 
     def replace(self, **given: DataFrame) -> Extracts:
         """These extracts, with other rows for some of them."""

@@ -3,6 +3,9 @@
 Fields go by position, whatever the header says. Every comma separates and quotes are plain
 characters. A line with the wrong number of fields, or a value that isn't of its declared type, is
 kept whole in ``malformed_line`` with all its fields null.
+
+Each job reads the files in ``folder``. Without one, it first lands those that the extracts in
+``source`` have captured.
 """
 
 from __future__ import annotations
@@ -40,40 +43,41 @@ ERP_RENAMES = {"demographics": {"erp_id": "record_id", "bdate": "birth_date"}, "
 LINES_PER_PART = 500_000
 
 
-def read_product_files(spark: SparkSession, source: str) -> DataFrame:
-    """Land and read the delivered product files, keeping malformed lines."""
-    return _land_and_read(spark, source, "products")
+def read_product_files(spark: SparkSession, source: str, folder: str | None = None) -> DataFrame:
+    """Read the delivered product files, keeping malformed lines."""
+    return _read_feed(spark, source, folder, "products")
 
 
-def read_category_files(spark: SparkSession, source: str) -> DataFrame:
-    """Land and read the delivered category files, keeping malformed lines."""
-    return _land_and_read(spark, source, "categories")
+def read_category_files(spark: SparkSession, source: str, folder: str | None = None) -> DataFrame:
+    """Read the delivered category files, keeping malformed lines."""
+    return _read_feed(spark, source, folder, "categories")
 
 
-def read_customer_files(spark: SparkSession, source: str) -> DataFrame:
-    """Land and read the delivered CRM customer files, keeping malformed lines."""
-    return _land_and_read(spark, source, "customers")
+def read_customer_files(spark: SparkSession, source: str, folder: str | None = None) -> DataFrame:
+    """Read the delivered CRM customer files, keeping malformed lines."""
+    return _read_feed(spark, source, folder, "customers")
 
 
-def read_sales_files(spark: SparkSession, source: str) -> DataFrame:
-    """Land and read the delivered sales files, keeping malformed lines."""
-    return _land_and_read(spark, source, "sales")
+def read_sales_files(spark: SparkSession, source: str, folder: str | None = None) -> DataFrame:
+    """Read the delivered sales files, keeping malformed lines."""
+    return _read_feed(spark, source, folder, "sales")
 
 
 def read_erp_files(
     spark: SparkSession,
     source: str,
+    folder: str | None = None,
     layouts: Mapping[str, Layout] = LAYOUTS,
     renames: Mapping[str, Mapping[str, str]] = ERP_RENAMES,
 ) -> DataFrame:
-    """Land and read the ERP feeds into one table with common column names.
+    """Read the ERP feeds, each from its own subfolder, into one table with common column names.
 
     Every feed in ``renames`` is read by its entry in ``layouts``. Columns that a feed lacks are null.
     """
 
     def read(feed: str) -> DataFrame:
-        folder = land_captured(Extracts(spark, source), feed)
-        return read_extract(spark, folder, layouts[feed], renames[feed]).withColumn("feed", F.lit(feed))
+        path = f"{folder}/{feed}" if folder else land_captured(Extracts(spark, source), feed)
+        return read_extract(spark, path, layouts[feed], renames[feed]).withColumn("feed", F.lit(feed))
 
     rows = union_all(concurrently(spark, *(partial(read, feed) for feed in renames)))
     fields = [column for column in rows.columns if column not in ("feed", "file_name", "malformed_line")]
@@ -141,5 +145,5 @@ def land_captured(extracts: Extracts, feed: str) -> str:
     return land_feed(extracts["extract_lines"], feed, scratch_path(extracts.spark, feed))
 
 
-def _land_and_read(spark: SparkSession, source: str, feed: str) -> DataFrame:
-    return read_extract(spark, land_captured(Extracts(spark, source), feed), LAYOUTS[feed]).drop("file_name")
+def _read_feed(spark: SparkSession, source: str, folder: str | None, feed: str) -> DataFrame:
+    return read_extract(spark, folder or land_captured(Extracts(spark, source), feed), LAYOUTS[feed]).drop("file_name")

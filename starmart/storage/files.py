@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -60,5 +62,15 @@ class Folder:
         self._fs.deleteOnExit(self._child(name))
         return f"{self.path}/{name}"
 
+    @contextmanager
+    def temporary(self, prefix: str) -> Iterator[str]:
+        """Create a subfolder with a new, random name that is removed when the block ends."""
+        name = f"{prefix}-{uuid4().hex}"
+        self._fs.mkdirs(self._child(name))
+        try:
+            yield f"{self.path}/{name}"
+        finally:
+            self._fs.delete(self._child(name), True)
+
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from starmart.operators.ordering import into_ranges
 from starmart.schema import Table
 
+# Parquet caps a Bloom filter at 1 MB per row group, which a default row group of short lines would saturate.
+BLOOM_FILTER_OPTIONS = {"parquet.bloom.filter.adaptive.enabled": True, "parquet.block.row.count.limit": 800_000}
+
 
 def write_clustered(rows: DataFrame, table: Table, path: str, *, in_order: bool = False) -> None:
     """Write ``rows`` to the new folder ``path`` in the layout that ``table`` declares.
@@ -27,5 +30,5 @@ def write_clustered(rows: DataFrame, table: Table, path: str, *, in_order: bool
 
     writer = rows.write.partitionBy(*folders)
     for column in table.bloom_filters:
-        writer = writer.option(f"parquet.bloom.filter.enabled#{column}", True)
-    writer.option("parquet.bloom.filter.adaptive.enabled", True).parquet(path)
+        writer = writer.option(f"parquet.bloom.filter.enabled#{column}", True).options(**BLOOM_FILTER_OPTIONS)
+    writer.parquet(path)

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from threading import Lock
 from uuid import uuid4
 
@@ -15,6 +18,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _lock = Lock()
 _application_folders: dict[tuple[str, str], str] = {}
+_step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,13 +36,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path in this application's own scratch folder, which goes when the application ends."""
-    shared = shared_folder(spark)
-    owner = (spark.sparkContext.applicationId, shared)
-    with _lock:
-        if owner not in _application_folders:
-            _application_folders[owner] = Folder(spark, shared).make_temporary("starmart")
-    return f"{_application_folders[owner]}/{purpose}-{uuid4().hex}"
+    """An unused path that lasts until the enclosing ``scratch_scope`` or else the application ends."""
+    return f"{_step_folder.get() or _application_folder(spark)}/{purpose}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch tables made within the block when it ends, so that a long run doesn't fill the disk."""
+    with Folder(spark, _application_folder(spark)).temporary("step") as folder:
+        outer = _step_folder.set(folder)
+        try:
+            yield
+        finally:
+            _step_folder.reset(outer)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -52,3 +62,12 @@ def freeze(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a reliable checkpoint, which keeps partitions and their order."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def _application_folder(spark: SparkSession) -> str:
+    shared = shared_folder(spark)
+    owner = (spark.sparkContext.applicationId, shared)
+    with _lock:
+        if owner not in _application_folders:
+            _application_folders[owner] = Folder(spark, shared).make_temporary("starmart")
+        return _application_folders[owner]

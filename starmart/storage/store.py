@@ -26,7 +26,7 @@ from starmart.schema import Field, Table, ddl
 from starmart.session import literal_table
 from starmart.storage.files import Folder
 from starmart.storage.layout import write_clustered
-from starmart.storage.scratch import scratch_path
+from starmart.storage.scratch import scratch_path, scratch_scope
 
 WRITE_ID = "write_id"
 PUBLISHED = "_published"
@@ -58,6 +58,7 @@ class Store:
         self._log = PUBLISHED
         self._pinned: Manifest | None = None
         self._lock = Lock()
+        self._versions_seen: dict[str, int] = {}
         self._scans: dict[str, tuple[list[str], DataFrame]] = {}
 
     def draft(self, name: str) -> Store:
@@ -73,7 +74,7 @@ class Store:
         return snapshot
 
     def manifest(self) -> Manifest:
-        return self._pinned or self._manifest(self.folder.count(self._log))
+        return self._pinned or self._manifest(self._version())
 
     def has(self, table: Table) -> bool:
         return table.path in self.manifest().tables
@@ -129,9 +130,13 @@ class Store:
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
-        """Publish everything written in the block together, or nothing if the block fails."""
+        """Publish everything written in the block together, or nothing if the block fails.
+
+        Scratch tables that are made in the block last only as long as it does.
+        """
         transaction = Transaction(self)
-        yield transaction
+        with scratch_scope(self.spark):
+            yield transaction
         self.commit(transaction.changes, transaction.base)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -149,7 +154,7 @@ class Store:
     def commit(self, changes: Manifest, base: Manifest | None = None) -> None:
         """Publish ``changes``, provided the tables they touch still are as they were in ``base``."""
         with self._lock:
-            version = self.folder.count(self._log)
+            version = self._version()
             current = self._manifest(version)
             for path in changes.tables:
                 if base is not None and current.tables.get(path) != base.tables.get(path):
@@ -159,15 +164,26 @@ class Store:
     def start_over(self, manifest: Manifest) -> None:
         """Publish ``manifest`` in place of everything that was committed before."""
         with self._lock:
-            self._write(self.folder.count(self._log) + 1, manifest)
+            self._write(self._version() + 1, manifest)
+
+    def _version(self) -> int:
+        """The number of the newest manifest. A stream adds one per batch, so they are listed only once."""
+        version = self._versions_seen.get(self._log) or self.folder.count(self._log)
+        while self.folder.exists(self._manifest_file(version + 1)):
+            version += 1
+        self._versions_seen[self._log] = version
+        return version
+
+    def _manifest_file(self, version: int) -> str:
+        return f"{self._log}/{version:010}.json"
 
     def _manifest(self, version: int) -> Manifest:
         if not version:
             return Manifest()
-        return Manifest(**json.loads(self.folder.read_text(f"{self._log}/{version:010}.json")))
+        return Manifest(**json.loads(self.folder.read_text(self._manifest_file(version))))
 
     def _write(self, version: int, manifest: Manifest) -> None:
-        self.folder.publish_text(f"{self._log}/{version:010}.json", json.dumps(asdict(manifest), indent=1))
+        self.folder.publish_text(self._manifest_file(version), json.dumps(asdict(manifest), indent=1))
 
     def _parquet(self, reader, table: Table, folders: list[str]) -> DataFrame:
         base = f"{self.root}/{table.path}"

@@ -1,7 +1,8 @@
 """Streams that load sales and customers as they arrive.
 
 Each job works through the files in ``landing`` that it hasn't seen, or replays the extract in
-``source`` if no folder is given. With ``drill`` it stops once on the way and restarts.
+``source`` if no folder is given. As a ``drill``, the default of a dry run, it stops once on the way
+and restarts.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from starmart.functions.dates import month_start
 from starmart.functions.measures import money_sum
 from starmart.loads.tables import Load, stored_lookups, write_sales
 from starmart.model import FACT_SALES, QUARANTINE, STAGING, UNKNOWN
-from starmart.operators.joins import union_all
+from starmart.operators.joins import narrow_to, union_all
 from starmart.operators.upsert import scd1_upsert
 from starmart.plans.dimensions import customer_versions, latest_customers
 from starmart.plans.marts import DATE_ROLES, StoredMart
@@ -25,6 +26,7 @@ from starmart.session import concurrently
 from starmart.sources.extracts import Extracts
 from starmart.sources.feeds import LAYOUTS, land_feed, parse_lines
 from starmart.sources.lines import read_lines
+from starmart.storage.drills import is_drill
 from starmart.storage.scratch import materialize
 from starmart.storage.store import Store, Transaction
 from starmart.streaming.runner import Landing, Stream, arriving_rows
@@ -51,18 +53,19 @@ KEYLESS_CUSTOMERS = Table(QUARANTINE, "keyless_customers", _CUSTOMER_VERSION)
 
 
 def stream_load_sales(
-    spark: SparkSession, source: str, root: str | None = None, landing: str | None = None, drill: bool = True
+    spark: SparkSession, source: str, root: str | None = None, landing: str | None = None, drill: bool | None = None
 ) -> DataFrame:
     """Load arriving sales into the fact by the rules of the batch load, and return the stored fact."""
     load = Load.open(spark, source, root)
-    sales_stream(load, arriving_rows(load.extracts, "crm_sales", load.store, landing)).catch_up(load.store, drill)
+    sales = arriving_rows(load.extracts, "crm_sales", load.store, landing)
+    sales_stream(load, sales).catch_up(load.store, is_drill(drill, root))
     keys = ("order_id", "customer_key", "product_key", "country", *DATE_ROLES)
     fact = load.store.read_or_empty(FACT_SALES)
     return StoredMart(load.store).describe(fact, *keys, *MEASURES, "unit_cost", "days_to_ship", "days_to_due")
 
 
 def stream_sales_files(
-    spark: SparkSession, source: str, root: str | None = None, landing: str | None = None, drill: bool = True
+    spark: SparkSession, source: str, root: str | None = None, landing: str | None = None, drill: bool | None = None
 ) -> DataFrame:
     """Stage each arriving sales CSV file once, and sum up the staged months and the malformed lines."""
     store = Store(spark, root)
@@ -72,7 +75,7 @@ def stream_sales_files(
         captured = Extracts(spark, source)["extract_lines"]
         files = Landing.replay(store, "sales_files", partial(land_feed, captured, "sales"))
     lines = parse_lines(read_lines(files.reader(spark), files.folder), LAYOUTS["sales"])
-    Stream("sales_files", lines, stage_lines).catch_up(store, drill)
+    Stream("sales_files", lines, stage_lines).catch_up(store, is_drill(drill, root))
 
     tables = {"staged": STAGED_SALES, "malformed": UNSTAGED_SALES}
     stored = union_all(store.read_or_empty(table).withColumn("status", F.lit(name)) for name, table in tables.items())
@@ -82,12 +85,13 @@ def stream_sales_files(
 
 
 def stream_upsert_customers(
-    spark: SparkSession, source: str, root: str | None = None, landing: str | None = None, drill: bool = True
+    spark: SparkSession, source: str, root: str | None = None, landing: str | None = None, drill: bool | None = None
 ) -> DataFrame:
     """Keep a customer table current from CRM changes that arrive late, twice or out of order."""
     store = Store(spark, root)
     versions = customer_versions(arriving_rows(Extracts(spark, source), "crm_customers", store, landing))
-    Stream("customers", versions.fillna(UNKNOWN, ["gender"]), merge_customer_versions).catch_up(store, drill)
+    stream = Stream("customers", versions.fillna(UNKNOWN, ["gender"]), merge_customer_versions)
+    stream.catch_up(store, is_drill(drill, root))
     return store.read_or_empty(CURRENT_CUSTOMERS)
 
 
@@ -110,7 +114,7 @@ def merge_customer_versions(transaction: Transaction, versions: DataFrame) -> No
     age = F.struct("updated_on", "cst_id")
 
     def merge() -> None:
-        held = stored.select("customer_key", age.alias("held"))
+        held = narrow_to(stored.select("customer_key", age.alias("held")), versions.select("customer_key"))
         arrived = latest_customers(versions).join(held, "customer_key", "left")
         newer = materialize(arrived.where(F.isnull("held") | (age > F.col("held"))).drop("held"))
         transaction.replace(CURRENT_CUSTOMERS, scd1_upsert(stored, newer, "customer_id", ["customer_key"]))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from math import ceil
 from uuid import uuid4
 
@@ -21,6 +22,7 @@ from starmart.sources.extracts import SCHEMAS, Extracts
 from starmart.storage.drills import stopping
 from starmart.storage.store import Manifest, Store, Transaction
 
+FILES_PER_BATCH = 1000
 REPLAY_BATCHES = 3
 
 
@@ -67,7 +69,12 @@ class Landing:
     """A folder in which files arrive, and how many of them one batch may take."""
 
     folder: str
-    files_per_batch: int = 1000
+    files_per_batch: int = FILES_PER_BATCH
+
+    @classmethod
+    def backlog(cls, spark: SparkSession, folder: str) -> Landing:
+        """Files that are all there already, to be worked through in several batches."""
+        return cls(folder, min(max(ceil(_count_files(spark, folder) / REPLAY_BATCHES), 1), FILES_PER_BATCH))
 
     @classmethod
     def replay(cls, store: Store, name: str, write: Callable[[str], object]) -> Landing:
@@ -77,9 +84,7 @@ class Landing:
             subfolder = f"landing/{name}-{uuid4().hex}"
             write(f"{store.root}/{subfolder}")
             store.commit(Manifest(marks={mark: subfolder}))
-        folder = f"{store.root}/{store.mark(mark)}"
-        files = len(store.spark.read.text(folder, recursiveFileLookup=True).inputFiles())
-        return cls(folder, max(ceil(files / REPLAY_BATCHES), 1))
+        return cls.backlog(store.spark, f"{store.root}/{store.mark(mark)}")
 
     def reader(self, spark: SparkSession) -> DataStreamReader:
         return spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
@@ -88,12 +93,25 @@ class Landing:
 def arriving_rows(extracts: Extracts, name: str, store: Store, folder: str | None) -> DataFrame:
     """The rows of a CRM extract as a stream: Parquet files arriving in ``folder``, or else a replay of it.
 
-    A replay keeps each day's delivery together and brings the days in no particular order.
+    An extract of many files is replayed where it lies. One of too few for several batches is first
+    copied as consecutive spans of arrival days.
     """
+    if folder:
+        landing = Landing(folder)
+    elif _count_files(extracts.spark, extracts.path(name)) >= REPLAY_BATCHES and not store.mark(f"replay/{name}"):
+        landing = Landing.backlog(extracts.spark, extracts.path(name))
+    else:
+        landing = Landing.replay(store, name, partial(_write_deliveries, extracts[name]))
+    return landing.reader(extracts.spark).schema(ddl(SCHEMAS[name])).parquet(landing.folder, recursiveFileLookup=True)
 
-    def write_deliveries(target: str) -> None:
-        delivery = F.pmod(F.xxhash64("extracted_on"), F.lit(REPLAY_BATCHES))
-        extracts[name].withColumn("delivery", delivery).write.partitionBy("delivery").parquet(target)
 
-    landing = Landing(folder) if folder else Landing.replay(store, name, write_deliveries)
-    return landing.reader(extracts.spark).schema(ddl(SCHEMAS[name])).parquet(landing.folder, recursiveFileLookup=True)
+def _write_deliveries(rows: DataFrame, folder: str) -> None:
+    day = F.unix_date("extracted_on")
+    shares = [batch / REPLAY_BATCHES for batch in range(1, REPLAY_BATCHES)]
+    ends = rows.select(day.alias("day")).approxQuantile("day", shares, 0.01)
+    delivery = sum(((day > end).cast("int") for end in ends), F.lit(0))
+    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(folder)
+
+
+def _count_files(spark: SparkSession, folder: str) -> int:
+    return len(spark.read.text(folder, recursiveFileLookup=True).inputFiles())

@@ -18,6 +18,7 @@ from starmart.reports.standard import DELIVERY_GROUP, delivery_report, delivery_
 from starmart.schema import MONEY_TOTAL, Field, Partition, Table
 from starmart.session import concurrently, shuffle_partitions
 from starmart.sources.extracts import Extracts
+from starmart.storage.drills import is_drill
 from starmart.storage.scratch import materialize
 from starmart.storage.store import Store, Transaction
 from starmart.streaming.runner import Stream, arriving_rows
@@ -54,19 +55,19 @@ def stream_daily_sales(
     source: str,
     root: str | None = None,
     landing: str | None = None,
-    drill: bool = True,
+    drill: bool | None = None,
     calendar: DateRange = CALENDAR,
 ) -> DataFrame:
     """Maintain the totals of each order day, with the part that arrived more than 30 days after it."""
     store = Store(spark, root)
     sales = arriving_rows(Extracts(spark, source), "crm_sales", store, landing)
     with shuffle_partitions(spark, DAILY_STATE_PARTITIONS):
-        daily_sales_stream(sales, calendar).catch_up(store, drill)
+        daily_sales_stream(sales, calendar).catch_up(store, is_drill(drill, root))
     return store.read_or_empty(DAILY_SALES)
 
 
 def stream_delivery_performance(
-    spark: SparkSession, source: str, root: str | None = None, landing: str | None = None, drill: bool = True
+    spark: SparkSession, source: str, root: str | None = None, landing: str | None = None, drill: bool | None = None
 ) -> DataFrame:
     """Keep the delivery report current. Orders are counted exactly, even when their lines arrive apart."""
     store, extracts = Store(spark, root), Extracts(spark, source)
@@ -79,7 +80,7 @@ def stream_delivery_performance(
     def add(transaction: Transaction, batch: DataFrame) -> None:
         add_deliveries(transaction, lookups.sound_lines(batch).withColumn("year", F.year("order_date")))
 
-    Stream("delivery_performance", sales, add).catch_up(store, drill)
+    Stream("delivery_performance", sales, add).catch_up(store, is_drill(drill, root))
     return delivery_report(store.read_or_empty(DELIVERY_TOTALS))
 
 

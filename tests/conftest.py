@@ -12,10 +12,11 @@ from pyspark.sql import SparkSession
 from starmart.loads.quarantine import REJECTED_SALES
 from starmart.loads.rebuild import rebuild_warehouse
 from starmart.model import FACT_SALES
+from starmart.operators import sizes
 from starmart.session import build_session
 from starmart.storage.store import Manifest, Store
 from tests.awkward import Generator
-from tests.support import write_extracts
+from tests.support import broadcast_limit, write_extracts
 
 
 @pytest.fixture(scope="session")
@@ -29,10 +30,8 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture
 def no_broadcast(spark: SparkSession) -> Iterator[None]:
     """Joins behave as they do when every table that grows is too large to broadcast."""
-    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    yield
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    with broadcast_limit(spark, -1):
+        yield
 
 
 @pytest.fixture(params=["broadcast", "shuffled"])
@@ -43,8 +42,9 @@ def either_join(request: pytest.FixtureRequest) -> None:
 
 
 @pytest.fixture
-def many_partitions(spark: SparkSession) -> Iterator[None]:
-    """Shuffles keep all their partitions, as they do on large tables."""
+def many_partitions(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
+    """Even a few rows are shuffled, and shuffles keep all their partitions, as on large tables."""
+    monkeypatch.setattr(sizes, "TINY_BYTES", -1)
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     yield
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 from decimal import Decimal
 from inspect import getmodule
@@ -14,7 +15,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from starmart import plain_sql
 from starmart.jobs import JOBS, Job
@@ -92,3 +93,14 @@ def final_plan(rows: DataFrame) -> str:
     """The physical plan of ``rows`` once it has run, with Spark's adaptive changes."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def broadcast_limit(spark: SparkSession, size: int) -> Iterator[None]:
+    """Within the block, only tables of up to ``size`` bytes count as small."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", size)
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

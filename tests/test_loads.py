@@ -117,7 +117,7 @@ def test_a_rebuild_leaves_nothing_of_the_earlier_content(spark, empty, warehouse
 
 
 def test_a_resumed_rebuild_equals_an_uninterrupted_one_ids_included(spark, awkward, warehouse, root):
-    assert_same(resume_rebuild(spark, awkward, root), stated(awkward, "resume_rebuild"))
+    assert_same(resume_rebuild(spark, awkward, root, drill=True), stated(awkward, "resume_rebuild"))
     store = Store(spark, root)
     for table in WAREHOUSE:
         assert bag(store.read(table)) == bag(Store(spark, warehouse).read(table))
@@ -197,7 +197,8 @@ def test_a_refused_delivery_names_its_broken_rules_and_can_be_repaired(spark, ti
 
 
 def test_batches_survive_a_stop_and_compaction_keeps_every_line(spark, awkward, dimensions):
-    assert_same(appends.append_sales_batches(spark, awkward, dimensions.root), stated(awkward, "append_sales_batches"))
+    batches = appends.append_sales_batches(spark, awkward, dimensions.root, drill=True)
+    assert_same(batches, stated(awkward, "append_sales_batches"))
     assert len(dimensions.unused_folders(FACT_SALES)) == 1
     assert_same(upkeep.compact_sales(spark, awkward, dimensions.root), stated(awkward, "compact_sales"))
     assert_fully_loaded(dimensions, awkward)

@@ -11,22 +11,24 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from starmart.operators import sizes
 from starmart.operators.components import connected_components
-from starmart.operators.joins import lookup, with_child_counts
+from starmart.operators.joins import absent, lookup, narrow_to, with_child_counts
 from starmart.operators.ordering import number_rows, running_total
 from starmart.operators.pairs import frequent_pairs
+from starmart.operators.rollups import rollup_with_distinct
 from starmart.operators.series import fill_gaps
 from starmart.operators.upsert import label_changes, scd1_upsert
 from starmart.operators.versions import as_of_join, cover_all_time, latest_version, rebuild_periods
 from starmart.session import literal_table
 from starmart.storage.scratch import materialize
-from tests.support import bag, final_plan, tuples
+from tests.support import bag, broadcast_limit, final_plan, tuples
 
 
 def largest_share(rows) -> float:
     """The share of ``rows`` that the fullest partition holds."""
-    sizes = Counter(partition for (partition,) in tuples(rows.select(F.spark_partition_id())))
-    return max(sizes.values()) / sizes.total()
+    counts = Counter(partition for (partition,) in tuples(rows.select(F.spark_partition_id())))
+    return max(counts.values()) / counts.total()
 
 
 def skewed(spark):
@@ -53,6 +55,32 @@ def test_salted_lookup_splits_even_identical_rows(spark, no_broadcast, many_part
     assert largest_share(copies) < 1 / 3
 
 
+@pytest.mark.parametrize(("task_bytes", "join"), [(1 << 20, "ShuffledHashJoin"), (1, "SortMergeJoin")])
+def test_rows_are_sorted_only_if_members_are_too_large_to_hash(spark, no_broadcast, monkeypatch, task_bytes, join):
+    monkeypatch.setattr(sizes, "HASH_TABLE_BYTES", task_bytes)
+    assert join in final_plan(lookup(skewed(spark), spark.range(500).toDF("key"), "key"))
+
+
+def test_members_that_only_compress_well_are_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(sizes, "UNMEASURED_BYTES", 0)
+    monkeypatch.setattr(sizes, "MAX_BROADCAST_BYTES", 100_000)
+    members = materialize(spark.range(0, 500, numPartitions=1).selectExpr("id AS key", "repeat('x', 500) AS note"))
+    assert sizes.estimated_bytes(members) < 100_000 < sizes.unpacked_bytes(members)
+    assert "Broadcast" not in final_plan(lookup(skewed(spark), members, "key"))
+    assert sizes.fits_broadcast(members.select("key"))
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
+def test_a_small_batch_picks_its_members_out_of_a_large_table(spark, how):
+    members = spark.range(50_000).selectExpr("id AS key", "id * 2 AS value")
+    batch = literal_table(spark, [(7, 1), (7, 2), (9, 3), (-1, 4), (None, 5)], "key bigint, line int")
+    with broadcast_limit(spark, 1000):
+        assert bag(lookup(batch, members, "key", how)) == bag(batch.join(members, "key", how))
+        assert "_salt" not in final_plan(lookup(batch, members, "key", how))
+        assert narrow_to(members, batch.select("key")).count() == 2
+        assert bag(absent(batch, members, ["key"])) == Counter([(-1, 4), (None, 5)])
+
+
 def test_lookup_refuses_what_salting_would_get_wrong(spark):
     with pytest.raises(TypeError):
         lookup(skewed(spark), spark.range(5).selectExpr("int(id) AS key"), "key")
@@ -66,8 +94,10 @@ def test_childless_parents_count_zero(spark):
     assert sorted(tuples(counted)) == [(0, 0, None), (1, 2, 9)]
 
 
-@pytest.mark.parametrize("partitions", [1, 13])
-def test_numbers_do_not_depend_on_how_rows_are_split(spark, many_partitions, partitions):
+@pytest.mark.parametrize(("partitions", "shuffled"), [(1, True), (13, True), (13, False)])
+def test_numbers_do_not_depend_on_how_rows_are_split(spark, request, partitions, shuffled):
+    if shuffled:
+        request.getfixturevalue("many_partitions")
     values = Random(1).sample(range(100_000), 3000)
     rows = literal_table(spark, [[value] for value in values], "value int").repartition(partitions)
     numbered = number_rows(rows, [F.desc("value")], "position", start=10)
@@ -136,6 +166,14 @@ def test_gaps_are_filled_over_one_common_span(spark):
     assert [n for _, _, n in tuples(filled)] == [1, None, None, None, None, 2]
 
 
+def test_rollup_equals_sparks_own_with_nulls_and_a_hot_key(spark):
+    rows = skewed(spark).selectExpr("key", "nullif(line % 4, 0) AS a", "nullif(line % 35, 0) AS b", "line")
+    depth = 2 - F.grouping("a") - F.grouping("b")
+    expected = rows.rollup("a", "b").agg(depth.alias("depth"), F.count_distinct("key"), F.sum("line"))
+    rolled_up = rollup_with_distinct(rows, ["a", "b"], "key", {"total": F.sum("line")})
+    assert bag(rolled_up.select("a", "b", "depth", "distinct", "total")) == bag(expected)
+
+
 def components_by_merging(edges) -> Counter:
     groups = defaultdict(set)
     for edge in edges:

@@ -105,3 +105,13 @@ def test_a_large_month_is_written_by_many_tasks_with_bloom_filters(spark, many_p
     files = [str(file) for file in Path(root).rglob("*.parquet")]
     probe = f"SELECT count_if(bloom_filter_excludes) FROM parquet_bloom_probe({files}, 'order_id', '12345')"
     assert len(files) > 4 and duckdb.sql(probe).fetchall()[0][0] >= len(files) - 2
+
+
+def test_bloom_filters_stay_selective_in_a_large_file(spark, root):
+    same = ["20240101 AS order_date_id", "1 AS customer_id", "1 AS product_id", "1 AS location_id"]
+    lines = spark.range(0, 1_600_000, numPartitions=1).selectExpr("string(id) AS order_id", *same)
+    write_clustered(lines, FACT_SALES, root, in_order=True)
+    (file,) = Path(root).rglob("*.parquet")
+    probes = (f"SELECT bloom_filter_excludes FROM parquet_bloom_probe('{file}', 'order_id', 'x{n}')" for n in range(50))
+    excluded = [verdict for probe in probes for (verdict,) in duckdb.sql(probe).fetchall()]
+    assert len(excluded) == 100 and sum(excluded) >= 95

@@ -2,14 +2,15 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from starmart.operators.constraints import ConstraintViolation, conform, measure_foreign_keys
 from starmart.schema import Field, ForeignKey, Partition, Table
-from starmart.session import literal_table
-from starmart.storage.drills import stopping
+from starmart.session import concurrently, literal_table
+from starmart.storage.drills import is_drill, stopping
 from starmart.storage.scratch import CHECKPOINT_SETTING, materialize, shared_folder
 from starmart.storage.store import ConcurrentChange, Store, TableNotFound
 from tests.support import tuples
@@ -88,6 +89,11 @@ def test_a_drill_stops_on_either_side_of_the_commit(spark, store, after_commit,
     assert len(store.unused_folders(SHOPS)) == 1
 
 
+def test_only_a_dry_run_is_a_drill_unless_told_otherwise():
+    assert is_drill(None, root=None) and not is_drill(None, root="/warehouse")
+    assert is_drill(True, root="/warehouse") and not is_drill(False, root=None)
+
+
 def test_readers_keep_their_snapshot_while_a_table_is_rewritten_from_itself(store):
     snapshot = store.snapshot()
     store.replace(SHOPS, store.read(SHOPS).withColumn("name", F.upper("name")))
@@ -115,6 +121,15 @@ def test_scratch_tables_lie_in_the_folder_that_the_session_names(spark):
     assert all(shared_folder(spark).removeprefix("file:") in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_transaction_frees_its_own_scratch_tables_and_no_others(spark, store):
+    earlier = materialize(visits(spark, (1, 1)))
+    with store.transaction() as transaction:
+        own = [materialize(earlier), *concurrently(spark, lambda: materialize(earlier))]
+        transaction.append(VISITS, own[0].union(own[1]))
+    assert not any(Path(urlparse(file).path).exists() for table in own for file in table.inputFiles())
+    assert (earlier.count(), materialize(earlier).count(), store.read(VISITS).count()) == (1, 1, 2)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
     named = SimpleNamespace(sparkContext=context, conf={CHECKPOINT_SETTING: "hdfs:///shared"})

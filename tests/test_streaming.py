@@ -25,7 +25,7 @@ def batches_published(store: Store) -> int:
 @pytest.mark.parametrize("job", JOBS)
 def test_a_stopped_stream_equals_plain_sql_and_a_further_run_adds_nothing(spark, awkward, root, job):
     for _ in range(2):
-        assert_same(job(spark, awkward, root), stated(awkward, job.__name__))
+        assert_same(job(spark, awkward, root, drill=True), stated(awkward, job.__name__))
         assert batches_published(Store(spark, root)) == REPLAY_BATCHES
 
 
@@ -35,12 +35,13 @@ def test_a_stream_without_files_gives_no_rows(spark, empty, job):
 
 
 def test_streamed_sales_end_in_the_fact_or_the_quarantine(spark, awkward, dimensions):
-    assert_same(ingest.stream_load_sales(spark, awkward, dimensions.root), stated(awkward, "stream_load_sales"))
+    fact = ingest.stream_load_sales(spark, awkward, dimensions.root, drill=True)
+    assert_same(fact, stated(awkward, "stream_load_sales"))
     assert_same(dimensions.read(REJECTED_SALES).drop("file_name"), stated(awkward, "quarantine_sales"))
 
 
 def test_streamed_customers_have_their_latest_version_and_gapless_ids(spark, awkward, root):
-    customers = ingest.stream_upsert_customers(spark, awkward, root)
+    customers = ingest.stream_upsert_customers(spark, awkward, root, drill=True)
     assert_same(customers.drop("customer_id"), stated(awkward, "current_customers"))
     assert sorted(tuples(customers.select("customer_id"))) == [(n + 1,) for n in range(customers.count())]
     keyless = Extracts(spark, awkward)["crm_customers"].where("coalesce(trim(cst_key), '') = ''")
@@ -54,7 +55,7 @@ def test_a_late_older_version_overwrites_nothing_and_ids_stay(spark, empty, tmp_
     def deliver(name, *versions):
         rows = [(record, key, first, None, None, None, saved, "2024-06-01") for record, key, first, saved in versions]
         shutil.copy(Path(write_extracts(tmp_path / name, crm_customers=rows), "crm_customers.parquet"), landing / name)
-        stored = ingest.stream_upsert_customers(spark, empty, root, str(landing))
+        stored = ingest.stream_upsert_customers(spark, empty, root, str(landing), drill=True)
         return sorted(tuples(stored.select("customer_id", "customer_key", "first_name")))
 
     new, old = date(2024, 5, 1), date(2024, 1, 1)
@@ -63,6 +64,13 @@ def test_a_late_older_version_overwrites_nothing_and_ids_stay(spark, empty, tmp_
     assert second == [(1, "M", "Ana"), (2, "N", None), (3, "A", "Cy")]
 
 
+def test_an_extract_of_many_files_is_replayed_without_a_copy(spark, awkward, tmp_path, root):
+    source = Extracts(spark, str(tmp_path / "source"))
+    Extracts(spark, awkward)["crm_sales"].repartition(8).write.parquet(source.path("crm_sales"))
+    assert_same(totals.stream_daily_sales(spark, source.folder, root), stated(awkward, "stream_daily_sales"))
+    assert batches_published(Store(spark, root)) == REPLAY_BATCHES and not Path(root, "landing").exists()
+
+
 def test_a_batch_that_was_written_but_not_published_is_done_again(spark, awkward, root):
     store = Store(spark, root)
     stream = totals.daily_sales_stream(arriving_rows(Extracts(spark, awkward), "crm_sales", store, None))
