@@ -42,6 +42,17 @@ class DateRange:
         return F.isnotnull(day) & F.col(day).between(day_literal(self.first), day_literal(self.last))
 
 
+@dataclass(frozen=True)
+class ExtendedRange(DateRange):
+    """A range of days together with some whole ``years``, which needn't touch it."""
+
+    years: tuple[int, ...] = ()
+
+    def holds(self, day: str) -> Column:
+        in_range = super().holds(day)
+        return in_range | (F.isnotnull(day) & F.year(day).isin(*self.years)) if self.years else in_range
+
+
 CALENDAR = DateRange(date(2003, 1, 1), date(2025, 12, 31))
 
 

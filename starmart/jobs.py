@@ -6,12 +6,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from starmart.analytics import baskets, customers, logistics, products, sales, sketches
+from starmart.analytics import baskets, customers, logistics, margins, products, sales, sketches
 from starmart.learning import anomalies, demand, late_shipment, missing_costs, recommendations, segments
-from starmart.loads import appends, corrections, histories, merges, rebuild, tables, upkeep
+from starmart.loads import appends, corrections, histories, merges, rebuild, summaries, tables, upkeep
 from starmart.plans import costs
 from starmart.quality import extracts, files, master_data, sales_lines, warehouse
-from starmart.reports import lookups, standard
+from starmart.reports import adhoc, lookups, standard
 from starmart.sources import exports, feeds
 from starmart.streaming import ingest, totals
 
@@ -25,6 +25,7 @@ JOBS: dict[str, Job] = {
         rebuild.resume_rebuild,
         upkeep.refresh_warehouse,
         upkeep.compact_sales,
+        summaries.refresh_sales_summary,
         tables.load_dim_category,
         tables.load_dim_customer,
         tables.load_dim_location,
@@ -58,6 +59,7 @@ JOBS: dict[str, Job] = {
         standard.price_history,
         standard.profit_analysis,
         standard.delivery_performance,
+        adhoc.query_warehouse,
         lookups.write_clustered_sales,
         lookups.current_prices,
         lookups.lookup_sales_by_key,
@@ -65,6 +67,7 @@ JOBS: dict[str, Job] = {
         warehouse.table_inventory,
         warehouse.relationship_audit,
         warehouse.reconcile_sales_load,
+        warehouse.audit_fact_drift,
         files.audit_extract_files,
         files.check_type_fit,
         extracts.check_primary_key,
@@ -86,6 +89,7 @@ JOBS: dict[str, Job] = {
         logistics.daily_backlog,
         logistics.approx_lead_time_quantiles,
         sales.margin_rollup,
+        margins.margin_bridge,
         sales.monthly_sales_trend,
         sales.top_products_by_region,
         sales.sales_by_demographics,

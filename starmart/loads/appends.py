@@ -18,7 +18,7 @@ from starmart.functions.dates import CALENDAR, DateRange, key_date
 from starmart.functions.measures import gross_margin, money_or_zero, or_zero
 from starmart.functions.text import clean_text, names_that_apply
 from starmart.loads.quarantine import MALFORMED_SALES, REJECTED_SALES
-from starmart.loads.tables import Load, stored_lookups, write_sales
+from starmart.loads.tables import OTHER_SALES_SOURCE, Load, stored_lookups, write_sales
 from starmart.model import CONTROL, FACT_SALES, LOADED_FILES, STAGING
 from starmart.operators.constraints import REASONS, any_fault, field_faults
 from starmart.operators.joins import lookup, union_all
@@ -66,15 +66,17 @@ def append_sales_batches(
     source: str,
     root: str | None = None,
     starts: Sequence[date] = DEFAULT_BATCH_STARTS,
+    delivery: str | None = None,
     drill: bool | None = None,
 ) -> DataFrame:
     """Append the sales extract batch by batch, and account for each batch on what is stored.
 
-    A new batch begins on each arrival day in ``starts``. As a ``drill``, the run is cut off during
-    the last batch, restarted, and offered every batch again.
+    A new batch begins on each arrival day in ``starts``. A batch is known by its days and by the name
+    of its ``delivery``, by default the source folder. As a ``drill``, the run is cut off during the
+    last batch, restarted, and offered every batch again.
     """
     load = Load.open(spark, source, root)
-    batches = split_by_arrival(load.extracts["crm_sales"], starts)
+    batches = split_by_arrival(load.extracts["crm_sales"], starts, delivery or source)
     lookups = stored_lookups(load)
     if is_drill(drill, root):
         last_batch = _batch_mark(list(batches)[-1])
@@ -89,12 +91,13 @@ def append_sales_batches(
     return _account_for_batches(load.store, written, source_counts)
 
 
-def split_by_arrival(sales: DataFrame, starts: Sequence[date]) -> dict[str, DataFrame]:
-    """``sales`` as batches named by their days of arrival; a new one begins on each of ``starts``."""
+def split_by_arrival(sales: DataFrame, starts: Sequence[date], delivery: str) -> dict[str, DataFrame]:
+    """``sales`` as batches named by ``delivery`` and days of arrival; a new one begins on each of ``starts``."""
     batches = {}
     for start, end in pairwise([None, *sorted(set(starts)), None]):
         batch = sales.where(arrived_since(start)) if start else sales
-        batches[f"from {start or 'start'} until {end or 'end'}"] = batch.where(~arrived_since(end)) if end else batch
+        name = f"{delivery.rstrip('/')} from {start or 'start'} until {end or 'end'}"
+        batches[name] = batch.where(~arrived_since(end)) if end else batch
     return batches
 
 
@@ -105,6 +108,7 @@ def append_batches(load: Load, lookups: SalesLookups, batches: Mapping[str, Data
         with load.store.transaction() as transaction:
             write_sales(load, transaction, lookups.screen(batches[name]))
             transaction.mark(_batch_mark(name), transaction.write_id)
+            transaction.mark(OTHER_SALES_SOURCE, "appended deliveries")
     return pending
 
 
@@ -133,11 +137,15 @@ def append_files(load: Load, folder: str) -> list[str]:
     )
     malformed = lines.where("malformed_line IS NOT NULL").withColumn(REASONS, F.lit("malformed"))
     load.admit(malformed, FACT_SALES)
-    screened = lookups.screen(lines.where("malformed_line IS NULL"))
     with load.store.transaction() as transaction:
-        write_sales(load, transaction, screened)
-        transaction.append(MALFORMED_SALES, malformed)
-        transaction.append(LOADED_FILES, _account_for_files(union_all([screened, malformed, new_files])))
+        screened = lookups.screen(lines.where("malformed_line IS NULL"))
+        concurrently(
+            load.spark,
+            lambda: write_sales(load, transaction, screened),
+            lambda: transaction.append(MALFORMED_SALES, malformed),
+            lambda: transaction.append(LOADED_FILES, _account_for_files(union_all([screened, malformed, new_files]))),
+        )
+        transaction.mark(OTHER_SALES_SOURCE, "CSV files")
     return names
 
 

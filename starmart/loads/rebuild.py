@@ -69,19 +69,25 @@ def rebuild_from_files(
     return summarize_tables(load.store)
 
 
-def resume_rebuild(spark: SparkSession, source: str, root: str | None = None, drill: bool | None = None) -> DataFrame:
+def resume_rebuild(
+    spark: SparkSession,
+    source: str,
+    root: str | None = None,
+    calendar: DateRange = CALENDAR,
+    on_violation: OnViolation = "quarantine",
+    drill: bool | None = None,
+) -> DataFrame:
     """Finish a refresh that stopped, and say for each table whether it was ``kept`` or ``built``.
 
-    As a ``drill``, the job first starts a refresh itself and cuts it off while the sales fact is
-    being written.
+    Tables are kept only if the extracts and options are those of the stopped run. As a ``drill``,
+    the job first starts a refresh itself and cuts it off while the sales fact is being written.
     """
+    load = Load(Extracts(spark, source), Store(spark, root), calendar, on_violation)
     if is_drill(drill, root):
-        first = Load.open(spark, source, root)
-        root = first.store.root
-        with stopping(first.store, lambda changes: FACT_SALES.path in changes.tables) as doomed:
-            rebuild(replace(first, store=doomed), resume=True)
+        with stopping(load.store, lambda changes: FACT_SALES.path in changes.tables) as doomed:
+            rebuild(replace(load, store=doomed), resume=True)
 
-    restart = Load.open(spark, source, root)
+    restart = replace(load, store=Store(spark, load.store.root))
     built = [table.name for table in rebuild(restart, resume=True)]
     action = F.when(F.col("table_name").isin(built), "built").otherwise("kept")
     return summarize_tables(restart.store).select("table_name", action.alias("action"), "row_count", "total_amount")

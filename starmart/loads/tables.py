@@ -10,7 +10,8 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import CALENDAR, DateRange, key_date
+from starmart.functions.dates import CALENDAR, DateRange, ExtendedRange, key_date
+from starmart.loads.calendars import record_calendar, stored_calendar
 from starmart.loads.quarantine import (
     MALFORMED_SALES,
     REJECTED_CATEGORIES,
@@ -49,6 +50,9 @@ from starmart.storage.store import Store, Transaction
 
 OnViolation = Literal["quarantine", "fail"]
 
+# This mark is set while the fact may hold lines that the sales extract lacks, and says where they came from.
+OTHER_SALES_SOURCE = "sales/other_source"
+
 
 @dataclass(frozen=True)
 class Load:
@@ -71,6 +75,11 @@ class Load:
     def spark(self) -> SparkSession:
         return self.store.spark
 
+    @property
+    def days(self) -> ExtendedRange:
+        """The days that facts may name. ``calendar`` decides them only until one is stored."""
+        return stored_calendar(self.store, self.calendar)
+
     def admit(self, screened: DataFrame, table: Table) -> None:
         """Raise ``ConstraintViolation`` if this load tolerates no faulty row and ``screened`` has one."""
         if self.on_violation == "fail":
@@ -132,7 +141,7 @@ def quarantine_sales(
     """
     load = Load.open(spark, source, root, calendar)
     if not load.store.has(FACT_SALES):
-        lookups = ExtractMart(load.extracts, calendar).lookups()
+        lookups = ExtractMart(load.extracts, load.days).lookups()
         load.store.replace(REJECTED_SALES, lookups.faulty_lines(load.extracts["crm_sales"]))
     return load.store.read(REJECTED_SALES).drop("file_name")
 
@@ -173,7 +182,7 @@ def stored_lookups(load: Load) -> SalesLookups:
         members = load.store.read(DIM_PRODUCT).select("product_id", "product_key")
         return cover_all_time(members, stored_periods(load.store), "product_id")
 
-    return SalesLookups.prepare(load.spark, customers, products, load.calendar)
+    return SalesLookups.prepare(load.spark, customers, products, load.days)
 
 
 def stored_periods(store: Store) -> DataFrame:
@@ -196,7 +205,7 @@ def screen_costs(load: Load, crm_products: DataFrame, products: DataFrame) -> Da
     """The cost periods of the stored ``products`` with their ids, and the rejected versions with reasons."""
     versions = lookup(cost_versions(crm_products), products.select("product_key", "product_id"), "product_key")
     unknown = F.isnotnull("product_key") & F.isnull("product_id")
-    screened = screen(versions, version_faults(load.calendar) | {"product_unknown": unknown})
+    screened = screen(versions, version_faults(load.days) | {"product_unknown": unknown})
     periods = with_period_ids(cost_periods(accepted(screened))).withColumn(REASONS, F.lit(""))
     return periods.unionByName(rejected(screened), allowMissingColumns=True)
 
@@ -220,7 +229,9 @@ def _publish(load: Load, screened: DataFrame, order: Sequence[str], quarantine:
 
 
 def _load_calendar(load: Load) -> None:
-    load.store.replace(DIM_TIME, dimensions.dim_time(load.spark, load.calendar))
+    with load.store.transaction() as transaction:
+        transaction.replace(DIM_TIME, dimensions.dim_time(load.spark, load.calendar))
+        record_calendar(transaction, ExtendedRange(load.calendar.first, load.calendar.last))
 
 
 def _load_categories(load: Load) -> None:
@@ -257,6 +268,7 @@ def _load_sales(load: Load) -> None:
         for table in (FACT_SALES, REJECTED_SALES, LOADED_FILES, MALFORMED_SALES):
             transaction.clear(table)
         write_sales(load, transaction, lookups.screen(load.extracts["crm_sales"]))
+        transaction.mark(OTHER_SALES_SOURCE, "")
 
 
 def _with_category_code(load: Load, rows: DataFrame) -> DataFrame:

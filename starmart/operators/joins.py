@@ -10,15 +10,13 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.sizes import estimated_bytes, fits_broadcast, fits_hash_tables, shuffle_tasks
+from starmart.operators.sizes import fits_broadcast, fits_hash_tables, shuffle_tasks, small_sample
 
 # At most this many keys are salted. Any other key holds under 1% of the rows and is left to Spark's
 # adaptive skew handling.
 SALTED_KEYS = 100
 # A hot key is cut into pieces this much smaller than a task, since hashing deals them out unevenly.
 PIECES_PER_TASK = 32
-SAMPLE_BYTES = 4 << 20
-MIN_SAMPLE_FRACTION = 1e-4
 
 
 def most_frequent(rows: DataFrame, keys: Sequence[str], limit: int) -> tuple[dict[int, int], int]:
@@ -111,8 +109,7 @@ def _pick(members: DataFrame, few_keys: DataFrame) -> DataFrame:
 def _salts_per_key(key_values: DataFrame) -> Column:
     """Into how many pieces each key's rows are cut, judging by a sample. A poor guess costs time only."""
     keys = key_values.columns
-    fraction = max(SAMPLE_BYTES / max(estimated_bytes(key_values), SAMPLE_BYTES), MIN_SAMPLE_FRACTION)
-    counts, sampled = most_frequent(key_values.sample(fraction, seed=0), keys, SALTED_KEYS)
+    counts, sampled = most_frequent(small_sample(key_values), keys, SALTED_KEYS)
     pieces = PIECES_PER_TASK * shuffle_tasks(key_values)
     hot = {key: ceil(pieces * count / sampled) for key, count in counts.items() if pieces * count > sampled}
     if not hot:

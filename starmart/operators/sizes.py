@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +15,11 @@ UNMEASURED_BYTES = 4 << 20
 HASH_TABLE_BYTES = 32 << 20
 # Below this size, scheduling a shuffle takes longer than the work that it would divide.
 TINY_BYTES = 1 << 20
+# A sample has about the first size and is drawn from files of about the second. The floors guard against
+# estimates that are far too high.
+SAMPLE_BYTES = 4 << 20
+SAMPLED_FILE_BYTES = 16 << 30
+MIN_ROW_SHARE, MIN_FILE_SHARE = 1e-4, 0.01
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -46,6 +54,18 @@ def is_tiny(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= TINY_BYTES
 
 
+def small_sample(rows: DataFrame) -> DataFrame:
+    """Enough of ``rows`` to plan a join by. Of a huge stored table, most files aren't even opened."""
+    size = estimated_bytes(rows)
+    one_file_in = min(size // SAMPLED_FILE_BYTES, round(1 / MIN_FILE_SHARE))
+    if one_file_in > 1:
+        # Rows that don't come straight from files have no path.
+        with suppress(AnalysisException):
+            rows = rows.where(F.xxhash64(rows.metadataColumn("_metadata")["file_path"]) % one_file_in == 0)
+            size //= one_file_in
+    return rows.sample(fraction=max(SAMPLE_BYTES / max(size, SAMPLE_BYTES), MIN_ROW_SHARE), seed=0)
+
+
 def shuffle_tasks(rows: DataFrame) -> int:
     """Into how many partitions the session shuffles ``rows``."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

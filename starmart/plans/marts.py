@@ -6,7 +6,7 @@ can't know that a foreign key makes a join redundant. Both marts return the same
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,8 +74,15 @@ class StoredMart:
 
     def describe(self, lines: DataFrame, *columns: str) -> DataFrame:
         """Like ``sales``, for a selection of fact rows."""
+        rows = self.with_members(lines, columns, spread_by=["order_date_id"])
+        for key, names in _missing_roles(rows, columns).items():
+            rows = join_calendar(rows, self.store.read(DIM_TIME), key, names)
+        return _select(rows, columns)
+
+    def with_members(self, facts: DataFrame, columns: Collection[str], spread_by: Sequence[str] = ()) -> DataFrame:
+        """Add those of ``columns`` that describe a customer, product, category or location, by their ids."""
         needs_category = bool(_among(CATEGORY, columns))
-        rows = lines
+        rows = facts
         for table, attributes in (
             (DIM_CUSTOMER, _among(CUSTOMER, columns)),
             (DIM_PRODUCT, _among(PRODUCT, columns) + (["category_id"] if needs_category else [])),
@@ -83,12 +90,8 @@ class StoredMart:
         ):
             if attributes:
                 members = self.store.read(table).select(table.primary_key, *attributes)
-                rows = lookup(rows, members, table.primary_key, "inner", spread_by=["order_date_id"], keys_from=lines)
-        if needs_category:
-            rows = self._with_category(rows)
-        for key, names in _missing_roles(rows, columns).items():
-            rows = join_calendar(rows, self.store.read(DIM_TIME), key, names)
-        return _select(rows, columns)
+                rows = lookup(rows, members, table.primary_key, "inner", spread_by=spread_by, keys_from=facts)
+        return self._with_category(rows) if needs_category else rows
 
     def costs(self, only_current: bool = False) -> DataFrame:
         """One row per cost period, with its product, its category and its dates."""

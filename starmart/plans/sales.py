@@ -56,9 +56,7 @@ class SalesLookups:
         The result is stored in scratch space, so the joins run once for the fact and the quarantine.
         Only rejected lines keep their source keys, which are most of a line's bytes.
         """
-        sources = {source: F.when(F.col(REASONS) != "", F.col(source)) for source in _KEY_SOURCES.values()}
-        slim = self._judge(sales).withColumns(sources).drop(*_FOUND.values(), *(_RENAMED.keys() - set(keys)))
-        return materialize(slim)
+        return materialize(self._judge(sales).drop(*_FOUND.values(), *(_RENAMED.keys() - set(keys))))
 
     def faulty_lines(self, sales: DataFrame) -> DataFrame:
         """Only the lines with a fault, as rows of the quarantine."""
@@ -66,17 +64,25 @@ class SalesLookups:
 
     def sound_lines(self, sales: DataFrame) -> DataFrame:
         """Only the lines without a fault. Those that are faulty in themselves are dropped at the scan."""
-        lines = _with_keys(sales).where(~any_fault(self._line_faults()))
-        return _with_fact_columns(self._with_members(lines).where(~any_fault(_member_faults())))
+        lines = _with_keys(sales)
+        resolved = self._with_members(lines.where(~any_fault(self._line_faults())), lines)
+        return _with_fact_columns(resolved.where(~any_fault(_member_faults())))
 
     def _judge(self, sales: DataFrame) -> DataFrame:
+        # A source key travels through the joins only where it differs from its normalised form, which is rare.
+        unusual = {source: F.nullif(source, key) for key, source in _KEY_SOURCES.items()}
+        is_rejected = F.col(REASONS) != ""
+        restored = {source: F.when(is_rejected, F.coalesce(source, key)) for key, source in _KEY_SOURCES.items()}
+        lines = _with_keys(sales)
+        resolved = self._with_members(lines.withColumns(unusual), lines)
         faults = self._line_faults() | _member_faults()
-        return screen(self._with_members(_with_keys(sales)), {reason: faults[reason] for reason in REASON_ORDER})
+        return screen(resolved, {reason: faults[reason] for reason in REASON_ORDER}).withColumns(restored)
 
-    def _with_members(self, lines: DataFrame) -> DataFrame:
+    def _with_members(self, rows: DataFrame, lines: DataFrame) -> DataFrame:
+        """Join ``rows``, which are some or all of ``lines``, to their customers and products."""
         customers = self.customers.withColumn(_FOUND["customer"], F.lit(True))
         products = self.products.withColumn(_FOUND["product"], F.lit(True))
-        resolved = lookup(lines, customers, "customer_key", spread_by=["product_key"])
+        resolved = lookup(rows, customers, "customer_key", spread_by=["product_key"], keys_from=lines)
         if "cost" not in products.columns:
             return lookup(resolved, products, "product_key", spread_by=["order_date"], keys_from=lines)
         priced = as_of_join(resolved, products, "product_key", "order_date", calendar=self.calendar, keys_from=lines)

@@ -55,10 +55,11 @@ class Store:
         self.spark = spark
         self.folder = Folder(spark, root or scratch_path(spark, "store"))
         self.root = self.folder.path
+        self.is_scratch = not root
         self._log = PUBLISHED
         self._pinned: Manifest | None = None
         self._lock = Lock()
-        self._versions_seen: dict[str, int] = {}
+        self._last_read: dict[str, tuple[int, str]] = {}
         self._scans: dict[str, tuple[list[str], DataFrame]] = {}
 
     def draft(self, name: str) -> Store:
@@ -74,7 +75,7 @@ class Store:
         return snapshot
 
     def manifest(self) -> Manifest:
-        return self._pinned or self._manifest(self._version())
+        return self._pinned or self._newest()[1]
 
     def has(self, table: Table) -> bool:
         return table.path in self.manifest().tables
@@ -90,6 +91,13 @@ class Store:
             raise TableNotFound(f"{table.path} is not published under {self.root}")
         return folders
 
+    def partitions(self, table: Table) -> dict[int, list[str]]:
+        """The live folders of a table that is partitioned by a number, by that number."""
+        partitions: dict[int, list[str]] = {}
+        for folder in self.folders(table):
+            partitions.setdefault(int(folder.rpartition("=")[2]), []).append(folder)
+        return partitions
+
     def read(self, table: Table, *helpers: str) -> DataFrame:
         """The declared columns of ``table``, plus ``write_id`` or its partition column if asked for.
 
@@ -154,8 +162,7 @@ class Store:
     def commit(self, changes: Manifest, base: Manifest | None = None) -> None:
         """Publish ``changes``, provided the tables they touch still are as they were in ``base``."""
         with self._lock:
-            version = self._version()
-            current = self._manifest(version)
+            version, current = self._newest()
             for path in changes.tables:
                 if base is not None and current.tables.get(path) != base.tables.get(path):
                     raise ConcurrentChange(f"{path} under {self.root} was changed by another writer")
@@ -164,24 +171,22 @@ class Store:
     def start_over(self, manifest: Manifest) -> None:
         """Publish ``manifest`` in place of everything that was committed before."""
         with self._lock:
-            self._write(self._version() + 1, manifest)
+            self._write(self._newest()[0] + 1, manifest)
 
-    def _version(self) -> int:
-        """The number of the newest manifest. A stream adds one per batch, so they are listed only once."""
-        version = self._versions_seen.get(self._log) or self.folder.count(self._log)
+    def _newest(self) -> tuple[int, Manifest]:
+        """The newest manifest with its number. A stream adds one per batch, so they are listed only once."""
+        known, text = self._last_read.get(self._log, (0, "{}"))
+        version = known or self.folder.count(self._log)
         while self.folder.exists(self._manifest_file(version + 1)):
             version += 1
-        self._versions_seen[self._log] = version
-        return version
+        if version != known:
+            text = self.folder.read_text(self._manifest_file(version))
+            self._last_read[self._log] = (version, text)
+        return version, Manifest(**json.loads(text))
 
     def _manifest_file(self, version: int) -> str:
         return f"{self._log}/{version:010}.json"
 
-    def _manifest(self, version: int) -> Manifest:
-        if not version:
-            return Manifest()
-        return Manifest(**json.loads(self.folder.read_text(self._manifest_file(version))))
-
     def _write(self, version: int, manifest: Manifest) -> None:
         self.folder.publish_text(self._manifest_file(version), json.dumps(asdict(manifest), indent=1))
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import month_start
 from starmart.functions.measures import money_sum
-from starmart.loads.tables import Load, stored_lookups, write_sales
+from starmart.loads.tables import OTHER_SALES_SOURCE, Load, stored_lookups, write_sales
 from starmart.model import FACT_SALES, QUARANTINE, STAGING, UNKNOWN
 from starmart.operators.joins import narrow_to, union_all
 from starmart.operators.upsert import scd1_upsert
@@ -98,7 +98,12 @@ def stream_upsert_customers(
 def sales_stream(load: Load, sales: DataFrame) -> Stream:
     """The stream that appends ``sales`` to the fact. It sees the dimensions as they are now."""
     lookups = stored_lookups(load)
-    return Stream("sales", sales, lambda transaction, batch: write_sales(load, transaction, lookups.screen(batch)))
+
+    def append(transaction: Transaction, batch: DataFrame) -> None:
+        write_sales(load, transaction, lookups.screen(batch))
+        transaction.mark(OTHER_SALES_SOURCE, "a stream")
+
+    return Stream("sales", sales, append)
 
 
 def stage_lines(transaction: Transaction, lines: DataFrame) -> None:

@@ -17,6 +17,7 @@ from starmart.session import build_session
 from starmart.storage.store import Manifest, Store
 from tests.awkward import Generator
 from tests.support import broadcast_limit, write_extracts
+from tests.tiny import TINY
 
 
 @pytest.fixture(scope="session")
@@ -61,6 +62,11 @@ def awkward(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_extracts(tmp_path_factory.mktemp("awkward"), **Generator(seed=1).extracts())
 
 
+@pytest.fixture(scope="session")
+def tiny(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_extracts(tmp_path_factory.mktemp("tiny"), **TINY)
+
+
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_extracts(tmp_path_factory.mktemp("empty"))

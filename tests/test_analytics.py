@@ -2,12 +2,12 @@
 
 import pytest
 
-from starmart.analytics import baskets, customers, logistics, products, sales
+from starmart.analytics import baskets, customers, logistics, margins, products, sales
 from starmart.analytics.sketches import approx_distinct_orders, approx_heavy_keys
 from starmart.plain_sql import statement
 from tests.support import assert_same, jobs_of, run_sql, stated, tuples
 
-EXACT = jobs_of(sales, logistics, customers, products, baskets)
+EXACT = jobs_of(sales, margins, logistics, customers, products, baskets)
 
 
 @pytest.mark.parametrize("job", EXACT)
@@ -23,6 +23,13 @@ def test_chains_are_followed_when_nothing_can_be_broadcast(spark, sample, no_bro
     assert_same(job(spark, sample), stated(sample, job.__name__))
 
 
+def test_the_effects_on_margin_add_up_to_its_change(spark, sample):
+    bridge = margins.margin_bridge(spark, sample)
+    assert_same(bridge, stated(sample, "margin_bridge"))
+    for _, _, prior, *effects, margin in tuples(bridge):
+        assert sum(map(float, effects)) == pytest.approx(float(margin - prior), abs=0.005)
+
+
 def test_distinct_estimates_are_within_five_percent(spark, awkward, sample, empty):
     exact = f"""
         SELECT coalesce(month, year, 'all'), count(*), count(DISTINCT order_id), count(DISTINCT customer_key)

@@ -4,7 +4,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import CALENDAR, DateRange, age_on, date_key, key_date, lead_times
+from starmart.functions.dates import CALENDAR, DateRange, age_on, date_key, in_months, key_date, lead_times
 from starmart.functions.measures import gross_margin, integer_average, percent, ratio
 from starmart.functions.parsing import strict_cast
 from starmart.functions.text import clean_text, full_name, normalize_key, standardize_gender, standardize_marital
@@ -41,6 +41,14 @@ def test_full_name_needs_both_parts(spark):
     evaluate(spark, "first string, last string", full_name("first", "last"), cases)
 
 
+def test_months_are_matched_to_their_last_day(spark):
+    inside = [date(2023, 12, 1), date(2024, 1, 31), date(2024, 2, 29), date(2024, 4, 1)]
+    outside = [date(2023, 11, 30), date(2024, 3, 1), date(2024, 3, 31), date(2024, 5, 1), None]
+    cases = [(day, day in inside) for day in inside + outside]
+    evaluate(spark, "day date", in_months("day", [202404, 202312, 202402, 202401]), cases)
+    evaluate(spark, "day date", in_months("day", []), [(day, False) for day, _ in cases])
+
+
 def test_default_calendar_has_every_day_once(spark):
     summary = dim_time(spark).agg(F.count("*"), F.count_distinct("date_id"), F.min("full_date"), F.max("full_date"))
     assert tuples(summary) == [(8401, 8401, CALENDAR.first, CALENDAR.last)]

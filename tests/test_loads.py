@@ -7,7 +7,8 @@ from decimal import Decimal
 
 import pytest
 
-from starmart.loads import appends, corrections, histories, merges, tables, upkeep
+from starmart.functions.dates import DateRange
+from starmart.loads import appends, corrections, histories, merges, summaries, tables, upkeep
 from starmart.loads.quarantine import (
     MALFORMED_LINES,
     MALFORMED_SALES,
@@ -20,45 +21,19 @@ from starmart.loads.quarantine import (
 )
 from starmart.loads.rebuild import rebuild, rebuild_from_files, rebuild_warehouse, resume_rebuild, summarize_tables
 from starmart.loads.tables import Load
-from starmart.model import DIM_CUSTOMER, FACT_SALES, WAREHOUSE
+from starmart.model import CATEGORY_CODES, DIM_CUSTOMER, FACT_SALES, WAREHOUSE
 from starmart.operators.constraints import ConstraintViolation, rejected
 from starmart.plans.marts import StoredMart
+from starmart.reports.standard import sales_detail
 from starmart.session import literal_table
 from starmart.sources.feeds import FEED_EXTRACTS, LAYOUTS
 from starmart.storage.drills import stopping
 from starmart.storage.store import Store
 from tests.support import assert_same, bag, stated, tuples, write_extracts
+from tests.tiny import TINY
 
 KEYS = ("customer_key", "product_key", "country")
 
-# A sound, tiny business. The second customer, the back-dated cost and the last sale arrive in July 2025.
-TINY = {
-    "erp_categories": [("AB_CD", "Gear", "Ropes", "No")],
-    "erp_locations": [(1, "M", "Farland")],
-    "crm_customers": [
-        (1, "M", "Ana", "Vale", "F", "S", "2020-01-01", "2020-01-01"),
-        (2, "A", "Bo", "Pike", "M", "M", "2025-07-02", "2025-07-02"),
-    ],
-    "crm_products": [
-        (1, "AB-CD-1", "Rope", "4.00", "R", "2020-01-01", None, "2020-01-01"),
-        (2, "AB-CD-1", "Rope", "6.00", "R", "2024-02-01", None, "2025-07-02"),
-    ],
-    "crm_sales": [
-        (order, customer, "AB-CD-1", day, day, day, 1, "10.00", "10.00", day)
-        for order, customer, day in [
-            ("1", "M", "2024-01-10"),
-            ("2", "M", "2024-02-10"),
-            ("3", "A", "2024-03-10"),
-            ("4", "M", "2025-07-10"),
-        ]
-    ],
-}
-
-
-@pytest.fixture
-def tiny(tmp_path):
-    return write_extracts(tmp_path / "tiny", **TINY)
-
 
 def assert_fully_loaded(store, source):
     """The fact and the quarantine are those of one load of all of ``source``."""
@@ -213,6 +188,8 @@ def test_files_are_loaded_once_and_every_line_is_somewhere(spark, awkward, dimen
 
     loaded = dimensions.manifest()
     appends.load_sales_files(spark, awkward, dimensions.root)
+    with pytest.raises(ValueError, match="would lose the lines loaded from CSV files"):
+        corrections.reload_changed_months(spark, awkward, dimensions.root)
     assert dimensions.manifest() == loaded
 
 
@@ -250,3 +227,48 @@ def test_a_refresh_keeps_ids_and_takes_in_late_members_costs_and_lines(spark, ti
         ("3", 2, "Unknown", Decimal(6)),
         ("4", 1, "Farland", Decimal(6)),
     ]
+
+
+def test_later_loads_go_by_the_stored_calendar_and_its_extensions(spark, tiny, tmp_path, root):
+    days = ["2026-03-01", "2031-01-01"]
+    later = [(day, "M", "AB-CD-1", day, day, day, 1, "10.00", "10.00", "2026-03-02") for day in days]
+    source = write_extracts(tmp_path / "later", **TINY | {"crm_sales": TINY["crm_sales"] + later})
+    rebuild_warehouse(spark, tiny, root, DateRange.parse("2020-01-01..2027-12-31"))
+    upkeep.refresh_warehouse(spark, source, root, since=date(2026, 1, 1))
+    load = Load.open(spark, source, root)
+    assert tuples(load.store.read(REJECTED_SALES).select("sls_ord_num")) == [("2031-01-01",)]
+
+    merges.extend_dim_time(spark, source, root)
+    assert corrections.release_sales(load, tables.stored_lookups(load)).count() == 1
+    assert load.store.read(FACT_SALES).count() == 6
+
+
+def test_the_summary_follows_only_the_months_that_change(spark, awkward, warehouse, root):
+    summary = summaries.refresh_sales_summary(spark, awkward, shutil.copytree(warehouse, root))
+    assert_same(summary, stated(awkward, "refresh_sales_summary"))
+    store = Store(spark, root)
+    assert summaries.summarize_changed_months(store) == []
+
+    march = store.read(FACT_SALES).where("order_date_id div 100 = 202403")
+    store.append(FACT_SALES, march)
+    with store.transaction() as transaction:
+        transaction.replace_partitions(FACT_SALES, [202401], march.limit(0))
+    assert summaries.summarize_changed_months(store) == [202401, 202403]
+    totals = store.read(summaries.SALES_SUMMARY).selectExpr("sum(line_count)", "sum(sales_amount)")
+    assert tuples(totals) == tuples(store.read(FACT_SALES).selectExpr("count(*)", "sum(sales_amount)"))
+
+
+def test_a_new_category_admits_the_products_and_sales_that_waited_for_it(spark, tiny, tmp_path, root):
+    unlisted = write_extracts(tmp_path / "unlisted", **TINY | {"erp_categories": [("ZZ_ZZ", "Gear", "Other", "No")]})
+    rebuild_warehouse(spark, unlisted, root)
+    store = Store(spark, root)
+    assert store.read(FACT_SALES).isEmpty()
+    upkeep.refresh_warehouse(spark, tiny, root, since=date(2026, 1, 1))
+    assert_same(sales_detail(spark, root), stated(tiny, "sales_detail"))
+    assert sorted(tuples(store.read(CATEGORY_CODES))) == [("AB_CD", 2), ("ZZ_ZZ", 1)]
+
+
+def test_a_delivery_is_known_by_its_name_and_not_by_its_days(spark, tiny, root):
+    for delivery, lines in [("first", 4), ("second", 8), ("first", 8)]:
+        appends.append_sales_batches(spark, tiny, root, starts=[], delivery=delivery)
+        assert Store(spark, root).read(FACT_SALES).count() == lines

@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from decimal import Decimal
 from itertools import accumulate, combinations
 from random import Random
+from unittest.mock import patch
 
 import pytest
 from hypothesis import example, given, settings
@@ -81,6 +82,16 @@ def test_a_small_batch_picks_its_members_out_of_a_large_table(spark, how):
         assert bag(absent(batch, members, ["key"])) == Counter([(-1, 4), (None, 5)])
 
 
+def test_a_huge_table_is_sampled_from_some_of_its_files(spark, monkeypatch):
+    stored = materialize(skewed(spark).repartition(64)).selectExpr("key + 1 AS key")
+    monkeypatch.setattr(sizes, "SAMPLED_FILE_BYTES", sizes.estimated_bytes(stored) // 3)
+    sample = sizes.small_sample(stored)
+    assert Counter(row.key for row in sample.collect() if row.key).most_common(1)[0][0] == 8
+    scan = sample._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numFiles").value() < 48
+    assert sizes.small_sample(skewed(spark)).count() == 30_000
+
+
 def test_lookup_refuses_what_salting_would_get_wrong(spark):
     with pytest.raises(TypeError):
         lookup(skewed(spark), spark.range(5).selectExpr("int(id) AS key"), "key")
@@ -186,8 +197,10 @@ def components_by_merging(edges) -> Counter:
 @given(edges=st.lists(st.tuples(st.integers(0, 40), st.integers(0, 40)), min_size=20, max_size=40))
 @example(edges=[])
 @example(edges=[(node, node + 1) for node in range(300)] + [(1000, leaf) for leaf in range(500, 900)])
-def test_components_equal_brute_force(spark, edges):
-    assert bag(connected_components(literal_table(spark, edges, "a int, b int"))) == components_by_merging(edges)
+@pytest.mark.parametrize("tiny_bytes", [-1, sizes.TINY_BYTES])
+def test_components_equal_brute_force(spark, tiny_bytes, edges):
+    with patch.object(sizes, "TINY_BYTES", tiny_bytes):
+        assert bag(connected_components(literal_table(spark, edges, "a int, b int"))) == components_by_merging(edges)
 
 
 @pytest.mark.parametrize(("min_baskets", "block_items"), [(1, 4), (3, 4), (4, 8), (3, 100)])

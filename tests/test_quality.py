@@ -4,11 +4,13 @@ import shutil
 
 import pytest
 
+from starmart.loads.rebuild import rebuild_warehouse
 from starmart.model import DIM_CUSTOMER, FACT_SALES
 from starmart.quality import extracts, files, master_data, sales_lines
-from starmart.quality.warehouse import reconcile_sales_load, relationship_audit, table_inventory
+from starmart.quality.warehouse import audit_fact_drift, reconcile_sales_load, relationship_audit, table_inventory
 from starmart.storage.store import Manifest, Store
-from tests.support import assert_same, jobs_of, stated, tuples
+from tests.support import assert_same, jobs_of, stated, tuples, write_extracts
+from tests.tiny import TINY
 
 
 @pytest.mark.parametrize("check", jobs_of(extracts, files, sales_lines, master_data))
@@ -19,7 +21,7 @@ def test_a_check_equals_plain_sql(spark, awkward, empty, check):
     assert_same(check(spark, empty), stated(empty, check.__name__))
 
 
-@pytest.mark.parametrize("audit", [table_inventory, relationship_audit, reconcile_sales_load])
+@pytest.mark.parametrize("audit", [table_inventory, relationship_audit, reconcile_sales_load, audit_fact_drift])
 def test_an_audit_equals_plain_sql(spark, awkward, warehouse, audit):
     assert_same(audit(spark, awkward, warehouse), stated(awkward, audit.__name__))
 
@@ -42,3 +44,20 @@ def test_audits_find_a_lost_dimension_and_a_lost_month(spark, awkward, warehouse
     assert tuples(orphaned) == [("fk_sales_customer", store.read(FACT_SALES).count())]
     months = reconcile_sales_load(spark, awkward, root)
     assert months.where("source_lines != loaded_lines + rejected_lines").count() == 1
+
+
+def test_drift_tells_changed_lines_from_changed_costs_and_countries(spark, tiny, tmp_path, root):
+    rebuild_warehouse(spark, tiny, root)
+    january, february, march, _ = TINY["crm_sales"]
+    corrected = {
+        "erp_locations": [*TINY["erp_locations"], (2, "M", "Nearland")],
+        "crm_products": [*TINY["crm_products"], (3, "AB-CD-1", "Rope", None, "R", "2024-02-01", None, "2025-08-01")],
+        "crm_sales": [january, february, ("33", *march[1:])],
+    }
+    months = audit_fact_drift(spark, write_extracts(tmp_path / "corrected", **TINY | corrected), root)
+    assert [month[1:] for month in sorted(tuples(months))] == [
+        (1, 1, "country"),
+        (1, 1, "unit_cost,country"),
+        (1, 1, "lines"),
+        (1, 0, "lines"),
+    ]

@@ -7,10 +7,11 @@ import duckdb
 import pyarrow.parquet as pq
 import pytest
 
-from starmart.model import DIM_CUSTOMER, FACT_SALES
+from starmart.model import DIM_CUSTOMER, FACT_SALES, WAREHOUSE
 from starmart.plans.costs import cost_as_of
 from starmart.plans.marts import StoredMart
-from starmart.reports import lookups, standard
+from starmart.reports import adhoc, lookups, standard
+from starmart.storage.catalog import create_views
 from starmart.storage.layout import write_clustered
 from starmart.storage.store import Store
 from tests.awkward import HOT_ORDER
@@ -42,6 +43,7 @@ def test_from_extracts_equals_plain_sql(spark, awkward, sample, report):
     [
         *REPORTS,
         standard.stored_sales_detail,
+        adhoc.query_warehouse,
         lookups.write_clustered_sales,
         lookups.current_prices,
         lookups.lookup_sales_by_key,
@@ -57,6 +59,18 @@ def test_the_detail_is_the_same_when_nothing_can_be_broadcast(spark, awkward, wa
         assert_same(standard.sales_detail(spark, source), stated(awkward, "sales_detail"))
 
 
+def test_published_views_show_the_stored_tables_to_other_sessions(spark, warehouse, dimensions):
+    counted = adhoc.query_warehouse(spark, warehouse, sql="SELECT count(*) FROM gold.DIM_TIME", database="gold")
+    assert tuples(counted) == [(8401,)]
+    other = spark.newSession()
+    for table in WAREHOUSE:
+        assert_same(other.table(f"gold.{table.name}"), Store(spark, warehouse).read(table).toArrow())
+
+    dimensions.replace(FACT_SALES, other.table("gold.fact_sales").limit(0))
+    create_views(dimensions, WAREHOUSE, "gold")
+    assert_same(other.table("gold.fact_sales"), dimensions.read(FACT_SALES).toArrow())
+
+
 def test_the_delivery_report_is_sorted(spark, warehouse):
     report = tuples(standard.delivery_performance(spark, warehouse))
     groups = [(year, category, region) for category, region, year, *_ in report]

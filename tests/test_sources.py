@@ -8,7 +8,9 @@ from pathlib import Path
 
 import pytest
 
+from starmart.plans.marts import ExtractMart
 from starmart.schema import Field
+from starmart.session import literal_table
 from starmart.sources import feeds
 from starmart.sources.exports import export_sorted, export_sorted_sales, sample_orders
 from starmart.sources.extracts import Extracts
@@ -46,6 +48,22 @@ def test_a_delivered_file_is_read_as_it_is(spark, tmp_path):
     ]
 
 
+def test_two_delivered_files_are_enough_for_a_cost_history(spark, tmp_path):
+    versions = ["1,AB-CD-1,Rope,12,R ,2011-07-01,2007-12-28", "2,AB-CD-1,Rope,,R ,2012-07-01,"]
+    (tmp_path / "products.csv").write_text("\r\n".join(["header", *versions]))
+    (tmp_path / "categories.csv").write_text("header\r\nAB_XY,Gear,Ropes,No")
+    extracts = Extracts(
+        spark,
+        crm_products=feeds.read_product_files(spark, "", str(tmp_path / "products.csv")),
+        erp_categories=feeds.read_category_files(spark, "", str(tmp_path / "categories.csv")),
+        category_aliases=literal_table(spark, [("AB_CD", "AB_XY")], "alias_code string, category_code string"),
+    )
+    assert tuples(ExtractMart(extracts).costs().orderBy("price_start_date")) == [
+        ("AB-CD-1", "Rope", "R", "Gear", "Ropes", Decimal(12), False, date(2011, 7, 1), date(2012, 6, 30)),
+        ("AB-CD-1", "Rope", "R", "Gear", "Ropes", None, True, date(2012, 7, 1), None),
+    ]
+
+
 def test_a_file_read_in_many_splits_loses_only_its_header(spark, tmp_path):
     (tmp_path / "numbers.csv").write_text("".join(f"{number}\n" for number in range(-1, 30_000)))
     spark.conf.set("spark.sql.files.maxPartitionBytes", 70_000)
