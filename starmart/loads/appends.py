@@ -29,6 +29,7 @@ from starmart.sources.extracts import Extracts, arrived_since
 from starmart.sources.feeds import LAYOUTS, land_captured, read_extract
 from starmart.sources.lines import list_deliveries
 from starmart.storage.drills import is_drill, stopping
+from starmart.storage.files import Folder
 from starmart.storage.scratch import materialize
 from starmart.storage.store import WRITE_ID, Store
 
@@ -76,7 +77,7 @@ def append_sales_batches(
     last batch, restarted, and offered every batch again.
     """
     load = Load.open(spark, source, root)
-    batches = split_by_arrival(load.extracts["crm_sales"], starts, delivery or source)
+    batches = split_by_arrival(load.extracts, starts, delivery)
     lookups = stored_lookups(load)
     if is_drill(drill, root):
         last_batch = _batch_mark(list(batches)[-1])
@@ -91,12 +92,13 @@ def append_sales_batches(
     return _account_for_batches(load.store, written, source_counts)
 
 
-def split_by_arrival(sales: DataFrame, starts: Sequence[date], delivery: str) -> dict[str, DataFrame]:
-    """``sales`` as batches named by ``delivery`` and days of arrival; a new one begins on each of ``starts``."""
+def split_by_arrival(extracts: Extracts, starts: Sequence[date], delivery: str | None = None) -> dict[str, DataFrame]:
+    """The sales as batches named by ``delivery`` and days of arrival; a new one begins on each of ``starts``."""
+    sales, delivery = extracts["crm_sales"], delivery or Folder(extracts.spark, extracts.folder).uri
     batches = {}
     for start, end in pairwise([None, *sorted(set(starts)), None]):
         batch = sales.where(arrived_since(start)) if start else sales
-        name = f"{delivery.rstrip('/')} from {start or 'start'} until {end or 'end'}"
+        name = f"{delivery} from {start or 'start'} until {end or 'end'}"
         batches[name] = batch.where(~arrived_since(end)) if end else batch
     return batches
 

@@ -10,13 +10,15 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.sizes import fits_broadcast, fits_hash_tables, shuffle_tasks, small_sample
+from starmart.operators.sizes import estimated_bytes, fits_broadcast, fits_hash_tables, shuffle_tasks, small_sample
 
 # At most this many keys are salted. Any other key holds under 1% of the rows and is left to Spark's
 # adaptive skew handling.
 SALTED_KEYS = 100
 # A hot key is cut into pieces this much smaller than a task, since hashing deals them out unevenly.
 PIECES_PER_TASK = 32
+# Members are picked out beforehand only if they outweigh the keys that name them this many times.
+PICKING_RATIO = 4
 
 
 def most_frequent(rows: DataFrame, keys: Sequence[str], limit: int) -> tuple[dict[int, int], int]:
@@ -56,7 +58,7 @@ def lookup(
     if fits_broadcast(members):
         return _join(rows, F.broadcast(members), keys, how, where)
     wanted = (rows if keys_from is None else keys_from).select(*keys)
-    if fits_broadcast(wanted):
+    if _is_worth_picking(members, wanted):
         return _join(rows, _pick(members, wanted), keys, how, where)
 
     salts = _salts_per_key(wanted)
@@ -74,7 +76,7 @@ def narrow_to(members: DataFrame, wanted: DataFrame) -> DataFrame:
     An outer or anti join can't broadcast the side that it keeps. Without this, every small batch
     would shuffle a whole dimension.
     """
-    return _pick(members, wanted) if not fits_broadcast(members) and fits_broadcast(wanted) else members
+    return _pick(members, wanted) if _is_worth_picking(members, wanted) and not fits_broadcast(members) else members
 
 
 def role_projection(dimension: DataFrame, roles: Mapping[str, str]) -> DataFrame:
@@ -102,6 +104,10 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
 
 
+def _is_worth_picking(members: DataFrame, wanted: DataFrame) -> bool:
+    return estimated_bytes(wanted) * PICKING_RATIO <= estimated_bytes(members) and fits_broadcast(wanted)
+
+
 def _pick(members: DataFrame, few_keys: DataFrame) -> DataFrame:
     return members.join(F.broadcast(few_keys.distinct()), few_keys.columns, "semi")
 

@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import re
 from contextlib import suppress
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# No broadcast may unpack to more than the first size. Tables stored in less than the second aren't measured.
-MAX_BROADCAST_BYTES = 512 << 20
+from starmart.session import is_local
+
+# The stored size up to which a table is considered for a broadcast, where the session sets no threshold.
+DEFAULT_BROADCAST_THRESHOLD = "64m"
+# Unpacked, a broadcast may take this many bytes and this share of a process's memory at most.
+MAX_BROADCAST_BYTES, MAX_BROADCAST_SHARE = 512 << 20, 1 / 16
+# Tables stored in fewer bytes than this are broadcast without being unpacked first.
 UNMEASURED_BYTES = 4 << 20
 # The most stored bytes that one task turns into a hash table.
 HASH_TABLE_BYTES = 32 << 20
@@ -37,11 +43,19 @@ def unpacked_bytes(rows: DataFrame) -> int:
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``, and small in memory.
 
-    Spark's threshold applies to compressed files, which can unpack to many times their size.
+    The threshold applies to compressed files, which can unpack to many times their size.
     """
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    size = estimated_bytes(rows)
-    return size <= limit and (size <= UNMEASURED_BYTES or unpacked_bytes(rows) <= MAX_BROADCAST_BYTES)
+    spark, size = rows.sparkSession, estimated_bytes(rows)
+    if size > _parse_bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold", DEFAULT_BROADCAST_THRESHOLD)):
+        return False
+    return size <= UNMEASURED_BYTES or unpacked_bytes(rows) <= broadcast_memory(spark)
+
+
+def broadcast_memory(spark: SparkSession) -> int:
+    """The bytes that one broadcast may take in each of the session's processes."""
+    settings = ["spark.driver.memory"] + ([] if is_local(spark) else ["spark.executor.memory"])
+    memory = min(_parse_bytes(spark.conf.get(setting, "1g"), "m") for setting in settings)
+    return min(MAX_BROADCAST_BYTES, int(memory * MAX_BROADCAST_SHARE))
 
 
 def fits_hash_tables(rows: DataFrame) -> bool:
@@ -69,3 +83,8 @@ def small_sample(rows: DataFrame) -> DataFrame:
 def shuffle_tasks(rows: DataFrame) -> int:
     """Into how many partitions the session shuffles ``rows``."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _parse_bytes(size: str, default_unit: str = "b") -> int:
+    number, unit = re.fullmatch(r"(-?[0-9]+)([bkmgtp]?)b?", size.strip().lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or default_unit)

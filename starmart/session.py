@@ -5,6 +5,7 @@ The jobs give the same results in any session; these settings only affect speed.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -21,7 +22,6 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.autoBroadcastJoinThreshold": "64m",
     # Split a skewed join partition even where that costs a shuffle, and keep block sizes exact
     # enough to notice the skew when a shuffle has thousands of partitions.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -44,6 +44,11 @@ def build_session(cores: int | None = None, settings: Mapping[str, str] | None =
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in one process on this machine."""
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
 @contextmanager
 def shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
     """Use ``count`` shuffle partitions within the block. A stream keeps the count it first started with."""

@@ -15,7 +15,8 @@ def create_views(store: Store, tables: Iterable[Table], database: str | None = N
     """
     snapshot = store.snapshot()
     if database:
-        store.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_name(database)} LOCATION {_text(store.root + '/_catalog')}")
+        location = _text(f"{store.folder.uri}/_catalog")
+        store.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_name(database)} LOCATION {location}")
     for table in filter(snapshot.has, tables):
         if database:
             view = f"{_name(database)}.{_name(table.name)}"
@@ -25,16 +26,20 @@ def create_views(store: Store, tables: Iterable[Table], database: str | None = N
 
 
 def _query(store: Store, table: Table) -> str:
-    """SQL for the declared columns of a table's live folders."""
-    base, folders = f"{store.root}/{table.path}", store.folders(table)
+    """SQL for the declared columns of a table: the union of the partitions that are live in each write."""
+    writes: dict[str, list[str]] = {}
+    for folder in store.folders(table):
+        writes.setdefault(folder.partition("/")[0], []).append(_text(folder.rpartition("=")[2]))
     columns = ", ".join(
-        f"CAST({_name(field.name) if folders else 'NULL'} AS {field.type}) AS {_name(field.name)}"
+        f"CAST({_name(field.name) if writes else 'NULL'} AS {field.type}) AS {_name(field.name)}"
         for field in table.fields
     )
-    if not folders:
-        return f"SELECT {columns} WHERE false"
-    files = f"{base}/{{{','.join(folders)}}}"
-    return f"SELECT {columns} FROM parquet.{_name(files)} WITH (basePath = {_text(base)})"
+    selects = []
+    for write, values in writes.items():
+        files = _name(f"{store.folder.uri}/{table.path}/{write}")
+        live = f"string({_name(table.partition.name)}) IN ({', '.join(values)})" if table.partition else "true"
+        selects.append(f"SELECT {columns} FROM parquet.{files} WHERE {live}")
+    return " UNION ALL ".join(selects) or f"SELECT {columns} WHERE false"
 
 
 def _name(identifier: str) -> str:

@@ -18,6 +18,11 @@ class Folder:
         self._hadoop_path = self._jvm.org.apache.hadoop.fs.Path
         self._fs = self._hadoop_path(self.path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The path in the one spelling that means the same from anywhere."""
+        return self._fs.makeQualified(self._hadoop_path(self.path)).toString()
+
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 

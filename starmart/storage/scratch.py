@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -12,6 +11,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.session import is_local
 from starmart.storage.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -27,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _lock:
         folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
         if not folder:
-            if not re.fullmatch(r"local(\[.*\])?", context.master):
+            if not is_local(spark):
                 raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
             folder = tempfile.mkdtemp(prefix="starmart-")
         if not context.getCheckpointDir():

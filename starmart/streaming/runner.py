@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from starmart.schema import ddl
+from starmart.schema import ddl, names
 from starmart.sources.extracts import SCHEMAS, Extracts
 from starmart.storage.drills import stopping
 from starmart.storage.store import Manifest, Store, Transaction
@@ -102,7 +102,8 @@ def arriving_rows(extracts: Extracts, name: str, store: Store, folder: str | Non
         landing = Landing.backlog(extracts.spark, extracts.path(name))
     else:
         landing = Landing.replay(store, name, partial(_write_deliveries, extracts[name]))
-    return landing.reader(extracts.spark).schema(ddl(SCHEMAS[name])).parquet(landing.folder, recursiveFileLookup=True)
+    fields = SCHEMAS[name]
+    return landing.reader(extracts.spark).schema(ddl(fields)).parquet(landing.folder).select(*names(fields))
 
 
 def _write_deliveries(rows: DataFrame, folder: str) -> None:

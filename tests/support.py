@@ -98,9 +98,8 @@ def final_plan(rows: DataFrame) -> str:
 @contextmanager
 def broadcast_limit(spark: SparkSession, size: int) -> Iterator[None]:
     """Within the block, only tables of up to ``size`` bytes count as small."""
-    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", size)
     try:
         yield
     finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from decimal import Decimal
 from itertools import accumulate, combinations
 from random import Random
+from types import SimpleNamespace
 from unittest.mock import patch
 
 import pytest
@@ -71,6 +72,20 @@ def test_members_that_only_compress_well_are_not_broadcast(spark, monkeypatch):
     assert sizes.fits_broadcast(members.select("key"))
 
 
+@pytest.mark.parametrize(
+    ("master", "settings", "megabytes"),
+    [
+        ("local[8]", {}, 64),
+        ("local[8]", {"spark.driver.memory": "32G"}, 512),
+        ("yarn", {"spark.driver.memory": "32g"}, 64),
+        ("yarn", {"spark.driver.memory": "32gb", "spark.executor.memory": "4096"}, 256),
+    ],
+)
+def test_the_smallest_process_limits_broadcasts(master, settings, megabytes):
+    session = SimpleNamespace(sparkContext=SimpleNamespace(master=master), conf=settings)
+    assert sizes.broadcast_memory(session) == megabytes << 20
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
 def test_a_small_batch_picks_its_members_out_of_a_large_table(spark, how):
     members = spark.range(50_000).selectExpr("id AS key", "id * 2 AS value")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starmart.operators.constraints import ConstraintViolation, conform, measure_foreign_keys
 from starmart.schema import Field, ForeignKey, Partition, Table
 from starmart.session import concurrently, literal_table
+from starmart.storage.catalog import create_views
 from starmart.storage.drills import is_drill, stopping
 from starmart.storage.scratch import CHECKPOINT_SETTING, materialize, shared_folder
 from starmart.storage.store import ConcurrentChange, Store, TableNotFound
@@ -108,6 +109,8 @@ def test_replacing_partitions_leaves_other_files_alone(spark, store):
         transaction.replace_partitions(VISITS, [1, 2], visits(spark, (9, 1)))
     assert sorted(tuples(store.read(VISITS, "week").select("day", "week"))) == [(1, 0), (9, 1)]
     assert untouched in store.folders(VISITS)
+    create_views(store, [VISITS], "shop")
+    assert sorted(tuples(spark.sql("SELECT day FROM shop.visits"))) == [(1,), (9,)]
 
 
 def test_a_writer_does_not_overwrite_a_change_it_has_not_seen(spark, store):

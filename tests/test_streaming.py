@@ -64,9 +64,11 @@ def test_a_late_older_version_overwrites_nothing_and_ids_stay(spark, empty, tmp_
     assert second == [(1, "M", "Ana"), (2, "N", None), (3, "A", "Cy")]
 
 
-def test_an_extract_of_many_files_is_replayed_without_a_copy(spark, awkward, tmp_path, root):
+@pytest.mark.parametrize("folders", [[], ["extracted_on"]])
+def test_an_extract_of_many_files_is_replayed_without_a_copy(spark, awkward, tmp_path, root, folders):
     source = Extracts(spark, str(tmp_path / "source"))
-    Extracts(spark, awkward)["crm_sales"].repartition(8).write.parquet(source.path("crm_sales"))
+    sales = Extracts(spark, awkward)["crm_sales"].repartition(8, *folders)
+    sales.write.partitionBy(*folders).parquet(source.path("crm_sales"))
     assert_same(totals.stream_daily_sales(spark, source.folder, root), stated(awkward, "stream_daily_sales"))
     assert batches_published(Store(spark, root)) == REPLAY_BATCHES and not Path(root, "landing").exists()
 
