@@ -24,6 +24,7 @@ from starmart.loads.tables import Load
 from starmart.model import CATEGORY_CODES, DIM_CUSTOMER, FACT_SALES, WAREHOUSE
 from starmart.operators.constraints import ConstraintViolation, rejected
 from starmart.plans.marts import StoredMart
+from starmart.quality.warehouse import reconcile_sales_load, relationship_audit
 from starmart.reports.standard import sales_detail
 from starmart.session import literal_table
 from starmart.sources.feeds import FEED_EXTRACTS, LAYOUTS
@@ -272,3 +273,11 @@ def test_a_delivery_is_known_by_its_name_and_not_by_its_days(spark, tiny, root):
     for delivery, lines in [("first", 4), ("second", 8), ("first", 8)]:
         appends.append_sales_batches(spark, tiny, root, starts=[], delivery=delivery)
         assert Store(spark, root).read(FACT_SALES).count() == lines
+
+
+def test_a_refresh_of_awkward_extracts_accounts_for_every_line_at_its_stored_cost(spark, awkward, root):
+    upkeep.refresh_warehouse(spark, awkward, root, since=merges.DEFAULT_SINCE)
+    unbalanced = "source_lines != loaded_lines + rejected_lines OR source_amount != loaded_amount + rejected_amount"
+    assert reconcile_sales_load(spark, awkward, root).where(unbalanced).isEmpty()
+    assert relationship_audit(spark, root).where("orphan_rows > 0").isEmpty()
+    assert corrections.restate_fact_costs(Load.open(spark, awkward, root), since=date.min) == []
