@@ -3,20 +3,15 @@
 Every node joins the member of its neighbourhood with the least hash, and the graph is rewritten
 between those leaders. Each pass shrinks it by a constant factor on average, so even one long chain
 takes a logarithmic number of passes (Bögeholz, Brand and Todor, "In-database connected component
-analysis", ICDE 2020). No neighbourhood or component is ever gathered. Only when contraction has left
-less than a megabyte of edges does one task join them up, in place of a dozen nearly empty passes.
+analysis", ICDE 2020). No neighbourhood or component is ever gathered.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import lookup
-from starmart.operators.sizes import is_tiny
 from starmart.storage.scratch import materialize
 
 
@@ -41,26 +36,6 @@ def _final_leaders(edges: DataFrame, seed: int) -> DataFrame:
     if contracted.isEmpty():
         return leaders
 
-    above = _join_up(contracted) if is_tiny(contracted) else _final_leaders(contracted, seed + 1)
+    above = _final_leaders(contracted, seed + 1)
     followed = lookup(leaders, above.toDF("leader", "above"), "leader")
     return materialize(followed.selectExpr("node", "coalesce(above, leader) AS leader"))
-
-
-def _join_up(few_edges: DataFrame) -> DataFrame:
-    """Each node with its leader, by union-find."""
-
-    def find_leaders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parents = {}
-
-        def leader(node):
-            while parents.setdefault(node, node) != node:
-                parents[node] = parents[parents[node]]
-                node = parents[node]
-            return node
-
-        for batch in batches:
-            for a, b in batch.itertuples(index=False):
-                parents[leader(a)] = leader(b)
-        yield pd.DataFrame([(node, leader(node)) for node in parents], columns=["a", "b"])
-
-    return few_edges.coalesce(1).mapInPandas(find_leaders, few_edges.schema)

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from starmart.functions.measures import or_zero
 from starmart.functions.text import names_that_apply
 from starmart.operators.joins import narrow_to, union_all
-from starmart.operators.sizes import is_tiny
 from starmart.schema import Table
 
 REASONS = "reasons"
@@ -100,8 +99,6 @@ def violations(rows: DataFrame, table: Table, read: ReadTable, existing: DataFra
 
     ``read`` supplies parent tables. Keys must also differ from those of the ``existing`` rows.
     """
-    if is_tiny(rows):
-        rows = rows.coalesce(1)
     findings = []
     if faults := field_faults(table, table.columns):
         broken = F.explode(F.split(names_that_apply(faults), ","))

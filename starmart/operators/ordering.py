@@ -13,7 +13,6 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.operators.sizes import is_tiny
 from starmart.storage.scratch import freeze
 
 Order = Sequence[Column | str]
@@ -34,8 +33,6 @@ def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> Dat
     The result's partitions are in that order too. If ``order`` has no ties, the numbers depend on
     the rows alone, not on how they were split or shuffled.
     """
-    if is_tiny(rows):
-        return rows.coalesce(1).sortWithinPartitions(*order).withColumn(name, F.monotonically_increasing_id() + start)
     ranged = _sorted_ranges(rows, order)
     ranges = _summarize(ranged)
     return ranged.withColumn(name, _position(ranges, start)).drop("_range", "_serial")

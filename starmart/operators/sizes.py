@@ -15,12 +15,8 @@ from starmart.session import is_local
 DEFAULT_BROADCAST_THRESHOLD = "64m"
 # Unpacked, a broadcast may take this many bytes and this share of a process's memory at most.
 MAX_BROADCAST_BYTES, MAX_BROADCAST_SHARE = 512 << 20, 1 / 16
-# Tables stored in fewer bytes than this are broadcast without being unpacked first.
-UNMEASURED_BYTES = 4 << 20
 # The most stored bytes that one task turns into a hash table.
 HASH_TABLE_BYTES = 32 << 20
-# Below this size, scheduling a shuffle takes longer than the work that it would divide.
-TINY_BYTES = 1 << 20
 # A sample has about the first size and is drawn from files of about the second. The floors guard against
 # estimates that are far too high.
 SAMPLE_BYTES = 4 << 20
@@ -45,10 +41,9 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
     The threshold applies to compressed files, which can unpack to many times their size.
     """
-    spark, size = rows.sparkSession, estimated_bytes(rows)
-    if size > _parse_bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold", DEFAULT_BROADCAST_THRESHOLD)):
-        return False
-    return size <= UNMEASURED_BYTES or unpacked_bytes(rows) <= broadcast_memory(spark)
+    spark = rows.sparkSession
+    threshold = _parse_bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold", DEFAULT_BROADCAST_THRESHOLD))
+    return estimated_bytes(rows) <= threshold and unpacked_bytes(rows) <= broadcast_memory(spark)
 
 
 def broadcast_memory(spark: SparkSession) -> int:
@@ -63,11 +58,6 @@ def fits_hash_tables(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= HASH_TABLE_BYTES * shuffle_tasks(rows)
 
 
-def is_tiny(rows: DataFrame) -> bool:
-    """Whether ``rows`` isn't worth shuffling, like a list of categories or one day's new members."""
-    return estimated_bytes(rows) <= TINY_BYTES
-
-
 def small_sample(rows: DataFrame) -> DataFrame:
     """Enough of ``rows`` to plan a join by. Of a huge stored table, most files aren't even opened."""
     size = estimated_bytes(rows)

@@ -6,13 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.ordering import into_ranges
-from starmart.operators.sizes import is_tiny
 from starmart.schema import Table
 
 # Parquet caps a Bloom filter at 1 MB per row group, which a default row group of short lines would saturate.
 BLOOM_FILTER_OPTIONS = {"parquet.bloom.filter.adaptive.enabled": True, "parquet.block.row.count.limit": 800_000}
-# A few late lines can touch every month, and then creating the files is all the work there is.
-TINY_WRITE_TASKS = 8
 
 
 def write_clustered(rows: DataFrame, table: Table, path: str, *, in_order: bool = False) -> None:
@@ -37,8 +34,6 @@ def write_clustered(rows: DataFrame, table: Table, path: str, *, in_order: bool
 
 
 def _divide(rows: DataFrame, folders: list[str], sort_by: tuple[str, ...]) -> DataFrame:
-    if folders and is_tiny(rows):
-        return rows.repartition(TINY_WRITE_TASKS, *folders)
     if sort_by:
         return into_ranges(rows, [*folders, *sort_by])
     return rows.hint("rebalance", *folders) if folders else rows

@@ -12,7 +12,6 @@ from pyspark.sql import SparkSession
 from starmart.loads.quarantine import REJECTED_SALES
 from starmart.loads.rebuild import rebuild_warehouse
 from starmart.model import FACT_SALES
-from starmart.operators import sizes
 from starmart.session import build_session
 from starmart.storage.store import Manifest, Store
 from tests.awkward import Generator
@@ -43,9 +42,8 @@ def either_join(request: pytest.FixtureRequest) -> None:
 
 
 @pytest.fixture
-def many_partitions(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
-    """Even a few rows are shuffled, and shuffles keep all their partitions, as on large tables."""
-    monkeypatch.setattr(sizes, "TINY_BYTES", -1)
+def many_partitions(spark: SparkSession) -> Iterator[None]:
+    """Shuffles keep all their partitions, as on large tables."""
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     yield
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
@@ -54,6 +52,8 @@ def many_partitions(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Ite
 @pytest.fixture(scope="session")
 def sample() -> str:
     """Realistic extracts with about 40,000 sales lines."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
