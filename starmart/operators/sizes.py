@@ -6,8 +6,9 @@ import re
 from contextlib import suppress
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from starmart.session import is_local
 
@@ -30,10 +31,9 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def unpacked_bytes(rows: DataFrame) -> int:
-    """The memory that flat ``rows`` take in a hash table, found by reading them."""
-    texts = (F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind in ("string", "binary"))
-    row_bytes = sum(texts, F.lit(32 + 16 * len(rows.columns)))
-    return rows.agg(F.sum(row_bytes)).first()[0] or 0
+    """The memory that ``rows`` take in a hash table, found by reading them."""
+    row_bytes = sum((_value_bytes(rows[index], field.dataType) for index, field in enumerate(rows.schema)), F.lit(32))
+    return rows.agg(F.sum(row_bytes)).collect()[0][0] or 0
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -75,6 +75,18 @@ def shuffle_tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _value_bytes(value: Column, kind: DataType) -> Column | int:
+    if isinstance(kind, (StringType, BinaryType)):
+        inside = F.octet_length(value).cast("bigint")
+    elif isinstance(kind, ArrayType):
+        inside = F.aggregate(value, F.expr("0L"), lambda size, each: size + _value_bytes(each, kind.elementType))
+    elif isinstance(kind, StructType):
+        return 16 + sum(_value_bytes(value[field.name], field.dataType) for field in kind)
+    else:
+        return 16
+    return 16 + F.coalesce(inside, F.lit(0))
+
+
 def _parse_bytes(size: str, default_unit: str = "b") -> int:
     number, unit = re.fullmatch(r"(-?[0-9]+)([bkmgtp]?)b?", size.strip().lower()).groups()
     return int(number) * 1024 ** "bkmgtp".index(unit or default_unit)
