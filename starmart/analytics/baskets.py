@@ -33,7 +33,7 @@ def product_families(spark: SparkSession, source: str, min_orders: int = 3, min_
     Two products are linked if they share ``min_orders``, and ``min_percent`` of the orders of each.
     A product without links is a family of one.
     """
-    pairs, products = product_pairs(order_items(sales_lines(spark, source)), min_orders)
+    pairs, products = product_pairs(order_items(sales_lines(spark, source)), min_orders, min_percent)
     strong = F.col("pair_orders") * 100 >= F.greatest("orders_a", "orders_b") * min_percent
     links = materialize(pairs.where(strong).select("product_a", "product_b"))
     link_counts = links.select(F.explode(F.array(*links.columns)).alias("item")).groupBy("item").count()
@@ -83,11 +83,11 @@ def order_items(lines: DataFrame) -> DataFrame:
     return materialize(bought.dropna().distinct())
 
 
-def product_pairs(items: DataFrame, min_orders: int) -> tuple[DataFrame, DataFrame]:
+def product_pairs(items: DataFrame, min_orders: int, min_percent: int = 0) -> tuple[DataFrame, DataFrame]:
     """The frequent pairs with the orders of each side, and the orders of every ``item``."""
     pairs, products = concurrently(
         items.sparkSession,
-        lambda: materialize(frequent_pairs(items, min_orders)),
+        lambda: materialize(frequent_pairs(items, min_orders, min_percent=min_percent)),
         lambda: materialize(items.groupBy("item").count()),
     )
     counted = pairs

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import month_number
 from starmart.functions.measures import or_zero
 from starmart.plans.marts import open_mart
 
-HISTORY_MONTHS = 48
+# In the trend, a month this old counts half as much as a new one, and one nine times as old a tenth.
+HALF_WEIGHT_MONTHS = 12
 # A category's own seasons count as much as those of all categories once it has sold this many units.
 SEASON_PRIOR_UNITS = 50_000
 MIN_SEASON = 0.05
@@ -25,7 +26,7 @@ def forecast_monthly_demand(spark: SparkSession, source: str, year: int = 2025)
 
 
 def forecast(lines: DataFrame, year: int) -> DataFrame:
-    """A damped linear trend through the seasonally adjusted history, times each month's seasonal factor."""
+    """A damped linear trend through the whole seasonally adjusted history, times each month's seasonal factor."""
     step, past = F.col("step"), F.col("past")
     category = Window.partitionBy("category")
     month_of_year = F.pmod(step, F.lit(12))
@@ -37,20 +38,26 @@ def forecast(lines: DataFrame, year: int) -> DataFrame:
     trust = F.col("volume") / (F.col("volume") + SEASON_PRIOR_UNITS)
     season = F.greatest(F.coalesce(trust * own + (1 - trust) * common, common, F.lit(1.0)), F.lit(MIN_SEASON))
 
-    adjusted = past / F.col("season")
-    level = F.coalesce(F.regr_intercept(adjusted, step).over(category), F.avg(adjusted).over(category))
-    trend = TREND_DAMPING * or_zero(F.regr_slope(adjusted, step).over(category))
+    weight = F.when(step < 0, 1 / (HALF_WEIGHT_MONTHS - step))
+
+    def weighted_mean(value: Column) -> Column:
+        return F.sum(weight * value).over(category) / F.sum(weight).over(category)
+
+    adjusted, distance = past / F.col("season"), step - F.col("centre")
+    has_trend = F.count(past).over(category) > 1
+    slope = F.when(has_trend, weighted_mean(distance * adjusted) / weighted_mean(distance**2)).otherwise(0.0)
+    expected = weighted_mean(adjusted) + slope * (TREND_DAMPING * step - F.col("centre"))
     return (
         _monthly_series(lines, year)
         .withColumn("past", F.when(step < 0, F.greatest("quantity", F.lit(0))))
         .withColumns({"mean": F.avg(past).over(category), "volume": F.sum(past).over(category)})
-        .withColumn("season", season)
+        .withColumns({"season": season, "centre": weighted_mean(step)})
         .select(
             "category",
             F.add_months(F.expr(f"DATE '{year}-01-01'"), step).alias("order_month"),
             F.col("quantity").alias("actual_quantity"),
             (F.sum(F.when(step.between(-12, -1), F.col("quantity"))).over(category) / 12).alias("baseline_quantity"),
-            F.greatest(F.col("season") * (level + trend * step), F.lit(0.0)).alias("forecast_quantity"),
+            F.greatest(F.col("season") * expected, F.lit(0.0)).alias("forecast_quantity"),
         )
         .where(F.year("order_month") == year)
     )
@@ -63,7 +70,7 @@ def _monthly_series(lines: DataFrame, year: int) -> DataFrame:
     series = monthly.groupBy("category").agg(
         F.min("step").alias("first"), F.map_from_entries(F.collect_list(F.struct("step", "quantity"))).alias("sold")
     )
-    steps = F.explode(F.sequence(F.greatest("first", F.lit(-HISTORY_MONTHS)), F.lit(11)))
+    steps = F.explode(F.sequence("first", F.lit(11)))
     return (
         series.where("first < 0")
         .withColumn("step", steps)

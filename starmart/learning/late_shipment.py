@@ -18,7 +18,6 @@ from starmart.storage.scratch import materialize
 
 ATTRIBUTES = ("category", "subcategory", "region", "country")
 FEATURES = (*ATTRIBUTES, "season", "days_allowed", "log_days_allowed")
-MAX_DAYS_ALLOWED = 60
 
 
 def predict_late_shipment(spark: SparkSession, source: str, year: int = 2025) -> DataFrame:
@@ -61,11 +60,11 @@ def with_late_probability(model: PipelineModel, lines: DataFrame) -> DataFrame:
 
 
 def _with_features(lines: DataFrame) -> DataFrame:
-    allowed = F.least(F.greatest("days_to_due", F.lit(-1)), F.lit(MAX_DAYS_ALLOWED))
+    allowed = F.col("days_to_due")
     return lines.withColumns(
         {
             "season": F.month("order_date").cast("string"),
             "days_allowed": allowed.cast("string"),
-            "log_days_allowed": F.log(allowed + 2),
+            "log_days_allowed": F.signum(allowed) * F.log1p(F.abs(allowed)),
         }
     )

@@ -4,6 +4,9 @@ A product's score is the share of all customers who bought it, plus the confiden
 "orders of A tend to hold B" that leads to it from the customer's own purchases. Without a rule only
 popularity counts, so the rules' targets and the most popular unbought products always include the
 best scores, and no customer is paired with the whole catalogue.
+
+Each purchase has only a few companions, however large its order. A product's confidences therefore
+add up to a small number, which bounds how many pass the minimum, so all work is linear.
 """
 
 from __future__ import annotations
@@ -13,10 +16,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.analytics.baskets import order_items, product_pairs
+from starmart.analytics.baskets import order_items
 from starmart.functions.dates import CALENDAR, DateRange
 from starmart.operators.joins import lookup, union_all
 from starmart.operators.ordering import number_rows
+from starmart.operators.pairs import companions
 from starmart.session import concurrently
 from starmart.sources.extracts import sales_lines
 from starmart.storage.scratch import materialize
@@ -24,6 +28,7 @@ from starmart.storage.scratch import materialize
 # Weaker rules than this are chance.
 MIN_RULE_ORDERS = 3
 MIN_CONFIDENCE = 0.05
+COMPANION_GROUP = 8
 
 BEST_SELLERS = 100
 RANKS_PER_TASK = 10_000
@@ -45,7 +50,7 @@ def recommend_products(spark: SparkSession, source: str, year: int = 2025, sugge
 def recommend(purchases: DataFrame, suggestions: int) -> DataFrame:
     """Each customer's best unbought products by ``position``; all of them if there are fewer."""
     (owned, popularity), rules = concurrently(
-        purchases.sparkSession, lambda: _owned_and_popularity(purchases), lambda: _rules(purchases)
+        purchases.sparkSession, lambda: _owned_and_popularity(purchases), lambda: learn_rules(purchases)
     )
     by_rule = lookup(owned, rules, "product_key", "inner").selectExpr(
         "customer_key", "suggested AS product_key", "confidence"
@@ -63,6 +68,23 @@ def recommend(purchases: DataFrame, suggestions: int) -> DataFrame:
     return ranked.where(F.col("position") <= suggestions)
 
 
+def learn_rules(purchases: DataFrame) -> DataFrame:
+    """``confidence`` is the share of a product's orders that ``suggested`` goes with, beyond that of all orders."""
+    items = order_items(purchases)
+    pairs, orders = concurrently(
+        items.sparkSession,
+        lambda: materialize(companions(items, COMPANION_GROUP).where(F.col("together") >= MIN_RULE_ORDERS)),
+        lambda: materialize(items.groupBy("item").count()),
+    )
+    counted = pairs
+    for side in ("item", "companion"):
+        counted = lookup(counted, orders.toDF(side, f"{side}_orders"), side, "inner", keys_from=pairs)
+    by_chance = F.col("companion_orders") / items.agg(F.count_distinct("basket")).scalar()
+    confidence = F.col("together") / F.col("item_orders") - by_chance
+    rules = counted.select("item", "companion", confidence).toDF("product_key", "suggested", "confidence")
+    return materialize(rules.where(F.col("confidence") >= MIN_CONFIDENCE))
+
+
 def _owned_and_popularity(purchases: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Who bought what, and each product's ``share`` of the customers with its ``rank`` by that."""
     owned = materialize(purchases.select("customer_key", "product_key").distinct())
@@ -71,19 +93,6 @@ def _owned_and_popularity(purchases: DataFrame) -> tuple[DataFrame, DataFrame]:
     return owned, materialize(ranked.select("product_key", "rank", share.alias("share")))
 
 
-def _rules(purchases: DataFrame) -> DataFrame:
-    """``confidence`` is the share of a product's orders that hold ``suggested``, beyond that of all orders."""
-    items = order_items(purchases)
-    pairs, _ = product_pairs(items, MIN_RULE_ORDERS)
-    both_ways = pairs.withColumn("all_orders", items.agg(F.count_distinct("basket")).scalar()).selectExpr(
-        """stack(2,
-            product_a, product_b, pair_orders / orders_a - orders_b / all_orders,
-            product_b, product_a, pair_orders / orders_b - orders_a / all_orders
-        ) AS (product_key, suggested, confidence)"""
-    )
-    return materialize(both_ways.where(F.col("confidence") >= MIN_CONFIDENCE))
-
-
 def _most_popular(owned: DataFrame, popularity: DataFrame, suggestions: int) -> DataFrame:
     """For each customer, enough of the most popular products to leave ``suggestions`` unbought ones.
 

@@ -18,14 +18,18 @@ from starmart.storage.scratch import materialize
 BLOCK_ITEMS = 128
 
 
-def frequent_pairs(items: DataFrame, min_baskets: int, block_items: int = BLOCK_ITEMS) -> DataFrame:
+def frequent_pairs(
+    items: DataFrame, min_baskets: int, block_items: int = BLOCK_ITEMS, *, min_percent: int = 0
+) -> DataFrame:
     """Every pair ``a`` < ``b`` found ``together`` in at least ``min_baskets``.
 
     ``items`` has distinct rows of ``basket`` and ``item``. It is read several times, so pass a stored
     table. ``block_items`` is the size above which a basket counts as large; it affects speed only.
+
+    With ``min_percent``, a pair is left out if its rarer item is in too few baskets to share that
+    much of the other's. Such pairs end before they are shuffled.
     """
-    sizes = materialize(items.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > block_items))
-    sized = lookup(items, sizes, "basket")
+    sized = _with_large_sizes(items, block_items)
     in_large = materialize(sized.where("size IS NOT NULL"))
     largest_first = Window.partitionBy("item").orderBy(F.desc("size"), "basket")
     held = materialize(
@@ -36,8 +40,10 @@ def frequent_pairs(items: DataFrame, min_baskets: int, block_items: int = BLOCK_
     )
 
     offered = lookup(sized, held, "item", keys_from=items).where("held IS NULL OR NOT array_contains(held, basket)")
+    if min_percent:
+        offered = lookup(offered, materialize(items.groupBy("item").count()), "item", "inner", keys_from=items)
     candidates = materialize(
-        _pairs_by_tile(offered, block_items)
+        _pairs_by_tile(offered, block_items, min_percent)
         .groupBy("a", "b", "unseen")
         .agg(F.count("*").alias("together"))
         .where(F.col("together") + F.col("unseen") >= min_baskets)
@@ -46,13 +52,38 @@ def frequent_pairs(items: DataFrame, min_baskets: int, block_items: int = BLOCK_
     return counts.groupBy("a", "b").agg(F.sum("together").alias("together")).where(F.col("together") >= min_baskets)
 
 
-def _pairs_by_tile(offered: DataFrame, block_items: int) -> DataFrame:
+def companions(items: DataFrame, group_items: int) -> DataFrame:
+    """How often each ``item`` is ``together`` with a ``companion``, in work that is linear in ``items``.
+
+    A basket of more than ``group_items`` is hashed into groups of about that size, and an item's
+    companions are those in its group. So every item of every basket counts, with a few companions.
+    """
+    groups = F.coalesce(F.ceil(F.col("size") / group_items), F.lit(1))
+    return (
+        _with_large_sizes(items, group_items)
+        .groupBy("basket", F.pmod(F.xxhash64("item"), groups))
+        .agg(F.collect_list("item").alias("group"))
+        .withColumn("item", F.explode("group"))
+        .withColumn("companion", F.explode(F.array_remove("group", F.col("item"))))
+        .groupBy("item", "companion")
+        .agg(F.count("*").alias("together"))
+    )
+
+
+def _with_large_sizes(items: DataFrame, more_than: int) -> DataFrame:
+    """Add the ``size`` of large baskets, and null for the others."""
+    sizes = items.groupBy("basket").agg(F.count("*").alias("size"))
+    return lookup(items, materialize(sizes.where(F.col("size") > more_than)), "basket")
+
+
+def _pairs_by_tile(offered: DataFrame, block_items: int, min_percent: int) -> DataFrame:
     """``a``, ``b`` and ``unseen``, the most held-back baskets they could share, once per shared basket.
 
     Items are hashed into blocks, and a tile holds two blocks. A small basket is a single tile.
     """
     blocks = F.coalesce(F.ceil(F.col("size") / block_items), F.lit(1))
-    entry = F.struct("item", F.coalesce(F.array_size("held"), F.lit(0)).alias("held"), "block")
+    baskets = (F.col("count") if min_percent else F.lit(0)).alias("baskets")
+    entry = F.struct("item", F.coalesce(F.array_size("held"), F.lit(0)).alias("held"), "block", baskets)
     tiles = (
         offered.withColumn("block", F.pmod(F.xxhash64("item"), blocks))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
@@ -63,6 +94,7 @@ def _pairs_by_tile(offered: DataFrame, block_items: int) -> DataFrame:
         tiles.selectExpr("low = high AS one_block", "entries", "posexplode(entries) AS (position, x)")
         .selectExpr("one_block", "x", "explode(slice(entries, position + 2, size(entries))) AS y")
         .where("one_block OR x.block != y.block")
+        .where(f"100 * least(x.baskets, y.baskets) >= {min_percent} * greatest(x.baskets, y.baskets)")
         .selectExpr("x.item AS a", "y.item AS b", "least(x.held, y.held) AS unseen")
     )
 

@@ -11,7 +11,7 @@ from starmart.learning.anomalies import flag_unusual_sales
 from starmart.learning.demand import forecast, forecast_monthly_demand
 from starmart.learning.late_shipment import predict_late_shipment
 from starmart.learning.missing_costs import estimate_missing_costs
-from starmart.learning.recommendations import recommend, recommend_products
+from starmart.learning.recommendations import learn_rules, recommend, recommend_products
 from starmart.learning.segments import MEASURES, fit_centres, segment_customers
 from starmart.session import literal_table
 from tests.support import bag, stated, tuples, write_extracts
@@ -42,7 +42,8 @@ def test_the_forecast_beats_a_flat_year(spark, sample):
 
 def test_the_forecast_repeats_seasons_and_ignores_its_own_year(spark):
     seasonal = [("steady", date(year, month, 5), 1000 * month) for year in (2023, 2024) for month in range(1, 13)]
-    odd = [("returns", date(2024, 12, 1), -24), ("gone", date(2005, 1, 1), 9), ("new", date(2025, 1, 1), 9)]
+    gone = [("gone", date(2005, month, 1), month) for month in range(1, 13)]
+    odd = [("returns", date(2024, 12, 1), -24), *gone, ("new", date(2025, 1, 1), 9)]
     lines = [*seasonal, *odd, ("steady", date(2025, 3, 1), 10**9)]
     months = frame(forecast(literal_table(spark, lines, "category string, order_date date, quantity int"), 2025))
     by_category = dict(list(months.sort_values("order_month").groupby("category")))
@@ -53,6 +54,17 @@ def test_the_forecast_repeats_seasons_and_ignores_its_own_year(spark):
     assert set(by_category["returns"].forecast_quantity) == {0}
 
 
+def test_even_the_oldest_sales_count_in_the_forecast(spark):
+    def forecast_total(first_year_quantity):
+        days = (date(year, month, 1) for year in range(2016, 2025) for month in range(1, 13))
+        lines = [("a", day, first_year_quantity if day.year == 2016 else 100) for day in days]
+        table = literal_table(spark, lines, "category string, order_date date, quantity int")
+        return frame(forecast(table, 2025)).forecast_quantity.sum()
+
+    assert forecast_total(100) == pytest.approx(1200)
+    assert forecast_total(50) > 1.02 * 1200
+
+
 def test_costs_are_estimated_better_than_by_any_constant(spark, sample):
     held_out = frame(estimate_missing_costs(spark, sample).where("role = 'holdout'"))
     actual = np.log(held_out.prd_cost.astype(float))
@@ -124,6 +136,25 @@ def test_a_customer_who_owns_nearly_everything_gets_all_the_rest(spark):
     assert bag(recommend(literal_table(spark, purchases, schema), 5)) == Counter(expected)
 
 
+def test_rules_grow_linearly_with_huge_equal_orders(spark):
+    for products in (600, 2400):
+        orders = spark.range(3 * products).selectExpr("id % 3 AS order_id", "id div 3 AS product_key", "1 AS quantity")
+        others = spark.range(3, 100).selectExpr("id", "-id", "1")
+        assert products <= learn_rules(orders.union(others)).count() <= 10 * products
+
+
+def test_purchases_of_the_judged_year_change_no_suggestion(spark, tmp_path):
+    def sale(order, customer, product, day):
+        return (f"{day}-{order}", customer, product, day, day, day, 1, "1.00", "1.00", day)
+
+    def suggestions(name, sales):
+        return bag(recommend_products(spark, write_extracts(tmp_path / name, crm_sales=sales)).drop("bought_later"))
+
+    history = [sale(n // 2, f"C{n % 7}", f"P{n * n % 23}", "2024-12-31") for n in range(30)]
+    later = [sale(n, f"C{n}", product, "2025-01-01") for n in range(20) for product in ("P0", "P6", "NEW")]
+    assert suggestions("history", history) == suggestions("with later", history + later) != Counter()
+
+
 def test_planted_anomalies_are_flagged_with_their_reason(spark, tmp_path):
     def sale(order, quantity=1, price=20, amount=None, shipped="2024-01-05"):
         money = Decimal(price * quantity if amount is None else amount), Decimal(price)
