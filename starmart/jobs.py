@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from starmart.analytics import baskets, customers, logistics, margins, products, sales, sketches
 from starmart.learning import anomalies, demand, late_shipment, missing_costs, recommendations, segments
-from starmart.loads import appends, corrections, histories, merges, rebuild, summaries, tables, upkeep
+from starmart.loads import appends, corrections, histories, merges, rebuild, removals, summaries, tables, upkeep
 from starmart.plans import costs
 from starmart.quality import extracts, files, master_data, sales_lines, warehouse
 from starmart.reports import adhoc, lookups, standard
@@ -25,6 +25,8 @@ JOBS: dict[str, Job] = {
         rebuild.resume_rebuild,
         upkeep.refresh_warehouse,
         upkeep.compact_sales,
+        removals.archive_old_sales,
+        removals.merge_duplicate_customers,
         summaries.refresh_sales_summary,
         tables.load_dim_category,
         tables.load_dim_customer,
@@ -60,10 +62,12 @@ JOBS: dict[str, Job] = {
         standard.profit_analysis,
         standard.delivery_performance,
         adhoc.query_warehouse,
+        adhoc.publish_gold_tables,
         lookups.write_clustered_sales,
         lookups.current_prices,
         lookups.lookup_sales_by_key,
         lookups.lookup_sales_by_date_range,
+        lookups.trace_orders,
         warehouse.table_inventory,
         warehouse.relationship_audit,
         warehouse.reconcile_sales_load,

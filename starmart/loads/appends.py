@@ -1,39 +1,42 @@
 """Adding sales deliveries exactly once.
 
-Identical lines are legal, so a repeated delivery can't be recognised by its rows. Each delivery has
-a name instead, which is published in the same commit as its lines.
+Identical lines are legal, so a repeated delivery can't be recognised by its rows. Instead, each day
+of a typed delivery and each file is recorded with its size, in the same commit as its lines. What
+is offered again is passed over if it has that size, and refused if it has another.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import CALENDAR, DateRange, key_date
+from starmart.functions.dates import CALENDAR, DateRange
 from starmart.functions.measures import gross_margin, money_or_zero, or_zero
 from starmart.functions.text import clean_text, names_that_apply
+from starmart.loads.provenance import claim_source, depart_from_extract
 from starmart.loads.quarantine import MALFORMED_SALES, REJECTED_SALES
-from starmart.loads.tables import OTHER_SALES_SOURCE, Load, stored_lookups, write_sales
-from starmart.model import CONTROL, FACT_SALES, LOADED_FILES, STAGING
+from starmart.loads.tables import Load, OnViolation, stored_lookups, write_sales
+from starmart.model import CONTROL, FACT_SALES, LOADED_DAYS, LOADED_FILES, STAGING
 from starmart.operators.constraints import REASONS, any_fault, field_faults
 from starmart.operators.joins import lookup, union_all
 from starmart.plans.sales import DATES, SalesLookups
 from starmart.schema import MONEY, Field, Table
 from starmart.session import concurrently, literal_table
 from starmart.sources.extracts import Extracts, arrived_since
-from starmart.sources.feeds import LAYOUTS, land_captured, read_extract
-from starmart.sources.lines import list_deliveries
+from starmart.sources.feeds import LAYOUTS, land_captured, parse_lines
+from starmart.sources.lines import list_deliveries, read_lines, readable_path
+from starmart.storage.compaction import compact
 from starmart.storage.drills import is_drill, stopping
 from starmart.storage.files import Folder
 from starmart.storage.scratch import materialize
-from starmart.storage.store import WRITE_ID, Store
+from starmart.storage.store import Manifest, Store, Transaction
 
 DEFAULT_BATCH_STARTS = (date(2024, 1, 1), date(2025, 1, 1))
+LATEST_BATCH = "sales/latest_batch"
 
 STRICT_SALES = Table(
     STAGING,
@@ -69,74 +72,97 @@ def append_sales_batches(
     starts: Sequence[date] = DEFAULT_BATCH_STARTS,
     delivery: str | None = None,
     drill: bool | None = None,
+    on_violation: OnViolation = "quarantine",
 ) -> DataFrame:
     """Append the sales extract batch by batch, and account for each batch on what is stored.
 
-    A new batch begins on each arrival day in ``starts``. A batch is known by its days and by the name
-    of its ``delivery``, by default the source folder. As a ``drill``, the run is cut off during the
-    last batch, restarted, and offered every batch again.
+    A new batch begins on each arrival day in ``starts``. Lines are known by their day of arrival and
+    the name of their ``delivery``, by default the source folder, so a later run takes just the days
+    that the source has gained. As a ``drill``, the run is cut off during the last batch, restarted,
+    and offered every batch again.
     """
-    load = Load.open(spark, source, root)
-    batches = split_by_arrival(load.extracts, starts, delivery)
-    lookups = stored_lookups(load)
+    load = Load.open(spark, source, root, on_violation=on_violation)
+    delivery, lookups = delivery or load.extracts.uri, stored_lookups(load)
     if is_drill(drill, root):
-        last_batch = _batch_mark(list(batches)[-1])
-        with stopping(load.store, lambda changes: last_batch in changes.marks) as doomed:
-            append_batches(replace(load, store=doomed), lookups, batches)
-    append_batches(load, lookups, batches)
-
-    writes = [(number, load.store.mark(_batch_mark(name))) for number, name in enumerate(batches, start=1)]
-    written = literal_table(spark, writes, f"batch_no int, {WRITE_ID} string")
-    batch_no = sum((arrived_since(start).cast("int") for start in set(starts)), F.lit(1))
-    source_counts = load.extracts["crm_sales"].groupBy(batch_no.alias("batch_no")).count()
-    return _account_for_batches(load.store, written, source_counts)
-
-
-def split_by_arrival(extracts: Extracts, starts: Sequence[date], delivery: str | None = None) -> dict[str, DataFrame]:
-    """The sales as batches named by ``delivery`` and days of arrival; a new one begins on each of ``starts``."""
-    sales, delivery = extracts["crm_sales"], delivery or Folder(extracts.spark, extracts.folder).uri
-    batches = {}
-    for start, end in pairwise([None, *sorted(set(starts)), None]):
-        batch = sales.where(arrived_since(start)) if start else sales
-        name = f"{delivery} from {start or 'start'} until {end or 'end'}"
-        batches[name] = batch.where(~arrived_since(end)) if end else batch
-    return batches
-
-
-def append_batches(load: Load, lookups: SalesLookups, batches: Mapping[str, DataFrame]) -> list[str]:
-    """Append, in order, each named batch of source lines that isn't loaded yet. Return their names."""
-    pending = [name for name in batches if load.store.mark(_batch_mark(name)) is None]
-    for name in pending:
+        last_batch = str(len(set(starts)) + 1)
+        with stopping(load.store, lambda changes: changes.marks.get(LATEST_BATCH) == last_batch) as doomed:
+            append_batches(replace(load, store=doomed), lookups, starts, delivery)
+    return _account_for_batches(load.store, append_batches(load, lookups, starts, delivery), starts)
+
+
+def append_batches(load: Load, lookups: SalesLookups, starts: Sequence[date], delivery: str) -> DataFrame:
+    """Append the days of the sales extract that aren't loaded yet, one commit per batch. Return all its days."""
+    sales, batch_no = load.extracts["crm_sales"], _batch_number(starts)
+    offered = materialize(sales.groupBy("extracted_on").count()).withColumn("delivery", F.lit(delivery))
+    compared = offered.join(load.store.read_or_empty(LOADED_DAYS), ["delivery", "extracted_on"], "left")
+    days = compared.where("count IS DISTINCT FROM source_lines").withColumn("batch_no", batch_no).collect()
+    if any(day.extracted_on is None for day in days):
+        raise ValueError(f"{delivery} has lines without a day of arrival")
+    if changed := sorted(str(day.extracted_on) for day in days if day.source_lines is not None):
+        raise ValueError(f"{delivery} has other lines than were loaded for {', '.join(changed)}")
+
+    for number in sorted({day.batch_no for day in days}):
+        listed = ", ".join(f"DATE '{day.extracted_on}'" for day in days if day.batch_no == number)
         with load.store.transaction() as transaction:
-            write_sales(load, transaction, lookups.screen(batches[name]))
-            transaction.mark(_batch_mark(name), transaction.write_id)
-            transaction.mark(OTHER_SALES_SOURCE, "appended deliveries")
-    return pending
+            stage_delivery(load, transaction, lookups.screen(sales.where(f"extracted_on IN ({listed})")), delivery)
+            transaction.mark(LATEST_BATCH, str(number))
+    if not load.store.has(FACT_SALES):
+        load.store.commit(Manifest({FACT_SALES.path: [], REJECTED_SALES.path: []}))
+    compact(load.store, LOADED_DAYS)
+    return offered
 
 
-def load_sales_files(spark: SparkSession, source: str, root: str | None = None, folder: str | None = None) -> DataFrame:
+def stage_delivery(load: Load, transaction: Transaction, screened: DataFrame, delivery: str) -> None:
+    """Write the screened lines of whole days of a ``delivery``, and the record of those days."""
+    loaded = F.col(REASONS) == ""
+    days = screened.groupBy("extracted_on").agg(
+        F.lit(delivery).alias("delivery"),
+        F.count("*").alias("source_lines"),
+        F.count_if(loaded).alias("loaded_lines"),
+        F.count_if(~loaded).alias("rejected_lines"),
+        F.sum(F.when(loaded, F.col("sales_amount"))).alias("sales_amount"),
+        F.min(F.when(loaded, F.col("order_date"))).alias("first_order_date"),
+        F.max(F.when(loaded, F.col("order_date"))).alias("last_order_date"),
+    )
+    claim_source(transaction, delivery, "appending batches")
+    depart_from_extract(transaction, "the lines loaded from appended deliveries")
+    concurrently(
+        load.spark, lambda: write_sales(load, transaction, screened), lambda: transaction.append(LOADED_DAYS, days)
+    )
+
+
+def load_sales_files(
+    spark: SparkSession,
+    source: str,
+    root: str | None = None,
+    folder: str | None = None,
+    on_violation: OnViolation = "quarantine",
+) -> DataFrame:
     """Load the sales CSV files in ``folder`` into the fact, and account for every line of every file.
 
-    Without a ``folder``, the files captured in the extracts are landed and loaded.
+    A file is known by its path below ``folder``. Without a folder, the files captured in the extracts
+    are landed and loaded.
     """
-    load = Load.open(spark, source, root)
+    load = Load.open(spark, source, root, on_violation=on_violation)
     append_files(load, folder or land_captured(load.extracts, "sales"))
-    return load.store.read_or_empty(LOADED_FILES)
+    return load.store.read_or_empty(LOADED_FILES).drop("file_bytes")
 
 
-def append_files(load: Load, folder: str) -> list[str]:
+def append_files(load: Load, folder: str) -> None:
     """Append the sales files in ``folder`` that aren't loaded yet, without opening the others."""
-    deliveries = list_deliveries(load.spark, folder)
-    offered = literal_table(load.spark, [[name] for name in deliveries], "file_name string")
-    new_files = offered.join(load.store.read_or_empty(LOADED_FILES), "file_name", "anti")
-    names = sorted(row["file_name"] for row in new_files.collect())
-    if not names:
-        return names
-
-    paths = [path for name in names for path in deliveries[name]]
-    lookups, lines = concurrently(
-        load.spark, lambda: stored_lookups(load), lambda: materialize(read_extract(load.spark, paths, LAYOUTS["sales"]))
-    )
+    parts = materialize(list_deliveries(load.spark, folder))
+    known = load.store.read_or_empty(LOADED_FILES).selectExpr("file_name", "file_bytes AS loaded_bytes")
+    offered = parts.groupBy("file_name").agg(F.sum("file_bytes").alias("file_bytes"))
+    if changed := offered.join(known, "file_name").where("file_bytes != loaded_bytes").first():
+        raise ValueError(f"{changed.file_name} had {changed.loaded_bytes} bytes when it was loaded, and has changed")
+    # Spark's reader takes its paths from the submitting process, so those of the new files are fetched.
+    paths = [readable_path(part.uri) for part in parts.join(known, "file_name", "anti").select("uri").collect()]
+    if not paths:
+        return
+
+    new_files = offered.join(known, "file_name", "anti")
+    parsed = parse_lines(read_lines(load.spark.read, paths, Folder(load.spark, folder).uri), LAYOUTS["sales"])
+    lookups, lines = concurrently(load.spark, lambda: stored_lookups(load), lambda: materialize(parsed))
     malformed = lines.where("malformed_line IS NOT NULL").withColumn(REASONS, F.lit("malformed"))
     load.admit(malformed, FACT_SALES)
     with load.store.transaction() as transaction:
@@ -147,8 +173,8 @@ def append_files(load: Load, folder: str) -> list[str]:
             lambda: transaction.append(MALFORMED_SALES, malformed),
             lambda: transaction.append(LOADED_FILES, _account_for_files(union_all([screened, malformed, new_files]))),
         )
-        transaction.mark(OTHER_SALES_SOURCE, "CSV files")
-    return names
+        depart_from_extract(transaction, "the lines loaded from CSV files")
+    compact(load.store, LOADED_FILES)
 
 
 def insert_sales_strict(
@@ -197,30 +223,24 @@ def _inserted_days(verdicts: DataFrame) -> DataFrame:
     return verdicts.where("status = 'inserted'").select("extracted_on")
 
 
-def _batch_mark(name: str) -> str:
-    return f"sales_batch/{name}"
+def _batch_number(starts: Sequence[date]) -> Column:
+    return sum((arrived_since(start).cast("int") for start in set(starts)), F.lit(1))
 
 
-def _account_for_batches(store: Store, written: DataFrame, source_counts: DataFrame) -> DataFrame:
-    loaded = store.read(FACT_SALES, WRITE_ID).groupBy(WRITE_ID).agg(
-        F.count("*").alias("loaded"),
-        F.sum("sales_amount").alias("amount"),
-        F.min("order_date_id").alias("first_id"),
-        F.max("order_date_id").alias("last_id"),
-    )
-    set_aside = store.read(REJECTED_SALES, WRITE_ID).groupBy(WRITE_ID).agg(F.count("*").alias("rejected"))
+def _account_for_batches(store: Store, offered: DataFrame, starts: Sequence[date]) -> DataFrame:
+    """Sum up the ``offered`` days and their records. A row with only a number keeps a batch that has no lines."""
+    days = offered.join(store.read_or_empty(LOADED_DAYS), ["delivery", "extracted_on"], "left")
+    numbers = literal_table(store.spark, [[number + 1] for number in range(len(set(starts)) + 1)], "batch_no int")
     return (
-        written.join(source_counts, "batch_no", "left")
-        .join(loaded, WRITE_ID, "left")
-        .join(set_aside, WRITE_ID, "left")
-        .select(
-            "batch_no",
-            or_zero("count").alias("source_lines"),
-            or_zero("loaded").alias("loaded_lines"),
-            or_zero("rejected").alias("rejected_lines"),
-            money_or_zero("amount").alias("sales_amount"),
-            key_date("first_id").alias("first_order_date"),
-            key_date("last_id").alias("last_order_date"),
+        union_all([days.withColumn("batch_no", _batch_number(starts)), numbers])
+        .groupBy("batch_no")
+        .agg(
+            or_zero(F.sum("count")).alias("source_lines"),
+            or_zero(F.sum("loaded_lines")).alias("loaded_lines"),
+            or_zero(F.sum("rejected_lines")).alias("rejected_lines"),
+            money_or_zero(F.sum("sales_amount")).alias("sales_amount"),
+            F.min("first_order_date").alias("first_order_date"),
+            F.max("last_order_date").alias("last_order_date"),
         )
     )
 
@@ -239,4 +259,5 @@ def _account_for_files(lines: DataFrame) -> DataFrame:
         F.count_if(loaded).alias("loaded_lines"),
         loaded_total(F.col("sales_amount")).alias("sales_amount"),
         loaded_total(gross_margin()).alias("gross_margin"),
+        F.max("file_bytes").alias("file_bytes"),
     )

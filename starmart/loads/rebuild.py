@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
 from functools import partial
 from uuid import uuid4
@@ -11,17 +12,20 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import CALENDAR, DateRange
 from starmart.functions.measures import money_sum
+from starmart.loads.provenance import depart_from_extract, release_sources
 from starmart.loads.quarantine import MALFORMED_LINES
 from starmart.loads.tables import Load, OnViolation, ensure_tables
 from starmart.model import DIM_TIME, FACT_PRODUCT_PRICE, FACT_SALES, WAREHOUSE
+from starmart.operators.constraints import REASONS
 from starmart.operators.joins import union_all
-from starmart.schema import Table
+from starmart.operators.versions import latest_version
+from starmart.schema import Table, names
 from starmart.session import concurrently
-from starmart.sources.extracts import Extracts
+from starmart.sources.extracts import SCHEMAS, Extracts
 from starmart.sources.feeds import FEED_EXTRACTS, LAYOUTS, land_captured, read_extract
 from starmart.storage.drills import is_drill, stopping
 from starmart.storage.scratch import materialize
-from starmart.storage.store import Manifest, Store
+from starmart.storage.store import Manifest, Store, Transaction
 
 # The date id and the amount by which a table is summed up.
 _DATE_IDS = {DIM_TIME: "date_id", FACT_PRODUCT_PRICE: "start_date_id", FACT_SALES: "order_date_id"}
@@ -43,29 +47,42 @@ def rebuild_warehouse(
     The same extracts always give the same rows and ids. With ``on_violation='fail'`` one faulty row
     refuses the whole refresh. ``resume`` continues a refresh that stopped.
     """
-    load = Load(Extracts(spark, source), Store(spark, root), calendar, on_violation)
+    load = Load.open(spark, source, root, calendar, on_violation)
     rebuild(load, resume)
     return summarize_tables(load.store)
 
 
 def rebuild_from_files(
-    spark: SparkSession, source: str, root: str | None = None, folder: str | None = None, calendar: DateRange = CALENDAR
+    spark: SparkSession,
+    source: str,
+    root: str | None = None,
+    folder: str | None = None,
+    calendar: DateRange = CALENDAR,
+    on_violation: OnViolation = "quarantine",
 ) -> DataFrame:
-    """Rebuild the warehouse from CSV files instead of typed extracts, and sum up what is stored.
+    """Rebuild the warehouse with the sales of CSV files, and sum up what is stored.
 
     ``folder`` has one subfolder per feed; without it, the files captured in the extracts are landed.
-    Only the alias, synonym and region lists are taken from ``source``. Malformed lines are quarantined.
+    Delivered master data adds to whichever typed master extracts ``source`` has. A category code
+    takes its line in the last file by name. Malformed lines are quarantined in the same commit.
     """
-    load = Load.open(spark, source, root, calendar)
+    load = Load.open(spark, source, root, calendar, on_violation)
 
     def read(feed: str) -> DataFrame:
         path = f"{folder}/{feed}" if folder else land_captured(load.extracts, feed)
         return materialize(read_extract(spark, path, LAYOUTS[feed])).withColumn("feed", F.lit(feed))
 
-    parsed = concurrently(spark, *(partial(read, feed) for feed in FEED_EXTRACTS))
-    load.store.replace(MALFORMED_LINES, union_all(parsed).where("malformed_line IS NOT NULL"))
-    typed = (lines.where("malformed_line IS NULL").withColumn("extracted_on", F.current_date()) for lines in parsed)
-    rebuild(replace(load, extracts=load.extracts.replace(**dict(zip(FEED_EXTRACTS.values(), typed)))))
+    parsed = dict(zip(FEED_EXTRACTS.values(), concurrently(spark, *(partial(read, feed) for feed in FEED_EXTRACTS))))
+    malformed = union_all(parsed.values()).where("malformed_line IS NOT NULL")
+    load.admit(malformed.withColumn(REASONS, F.lit("malformed")), MALFORMED_LINES)
+
+    def finish(transaction: Transaction) -> None:
+        transaction.replace(MALFORMED_LINES, malformed)
+        release_sources(transaction)
+        depart_from_extract(transaction, "the lines loaded from CSV files")
+
+    delivered = {name: _as_extract(load.extracts, name, lines) for name, lines in parsed.items()}
+    rebuild(replace(load, extracts=load.extracts.replace(**delivered)), finish=finish)
     return summarize_tables(load.store)
 
 
@@ -82,7 +99,7 @@ def resume_rebuild(
     Tables are kept only if the extracts and options are those of the stopped run. As a ``drill``,
     the job first starts a refresh itself and cuts it off while the sales fact is being written.
     """
-    load = Load(Extracts(spark, source), Store(spark, root), calendar, on_violation)
+    load = Load.open(spark, source, root, calendar, on_violation)
     if is_drill(drill, root):
         with stopping(load.store, lambda changes: FACT_SALES.path in changes.tables) as doomed:
             rebuild(replace(load, store=doomed), resume=True)
@@ -93,18 +110,21 @@ def resume_rebuild(
     return summarize_tables(restart.store).select("table_name", action.alias("action"), "row_count", "total_amount")
 
 
-def rebuild(load: Load, resume: bool = False) -> set[Table]:
+def rebuild(load: Load, resume: bool = False, finish: Callable[[Transaction], None] | None = None) -> set[Table]:
     """Refresh the warehouse and return the tables that this call had to build.
 
     Each finished table is recorded in a draft. Readers keep seeing the previous warehouse, whose
     ids differ, until the draft is complete. To ``resume`` keeps the draft's tables unless the
-    extracts or the options have changed since.
+    extracts or the options have changed since. ``finish`` adds to the draft before it is published.
     """
     draft = load.store.draft("rebuild")
     inputs = f"{load.extracts.signature()}; calendar {load.calendar}; {load.on_violation}"
     if not resume or draft.mark(_INPUTS) != inputs:
         draft.start_over(Manifest(marks={_RUN: uuid4().hex, _INPUTS: inputs}))
     built = ensure_tables(replace(load, store=draft), *WAREHOUSE)
+    if finish:
+        with draft.transaction() as transaction:
+            finish(transaction)
     if load.store.mark(_RUN) != draft.mark(_RUN):
         load.store.commit(draft.manifest())
     return built
@@ -134,3 +154,13 @@ def summarize_tables(store: Store) -> DataFrame:
         )
 
     return union_all(summary(table) for table in WAREHOUSE if store.has(table))
+
+
+def _as_extract(extracts: Extracts, name: str, lines: DataFrame) -> DataFrame:
+    """The well-formed ``lines`` of a feed, which have no day of arrival, with any typed master data."""
+    rows = lines.where("malformed_line IS NULL").withColumn("extracted_on", F.lit(None).cast("date"))
+    if name != "crm_sales" and name in extracts:
+        rows = union_all([rows, extracts[name]])
+    if name == "erp_categories":
+        rows = latest_version(rows.where("id IS NOT NULL"), ["id"], ["file_name", "cat", "subcat", "maintenance"])
+    return rows.select(*names(SCHEMAS[name]))

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import CALENDAR, DateRange, ExtendedRange, key_date
 from starmart.loads.calendars import record_calendar, stored_calendar
+from starmart.loads.provenance import claim_source, start_fact_over, store_lookups, vouch_for_lookups
 from starmart.loads.quarantine import (
-    MALFORMED_SALES,
     REJECTED_CATEGORIES,
     REJECTED_COSTS,
     REJECTED_CUSTOMERS,
@@ -30,7 +30,7 @@ from starmart.model import (
     DIM_TIME,
     FACT_PRODUCT_PRICE,
     FACT_SALES,
-    LOADED_FILES,
+    MERGED_CUSTOMERS,
     UNKNOWN,
     WAREHOUSE,
 )
@@ -50,8 +50,7 @@ from starmart.storage.store import Store, Transaction
 
 OnViolation = Literal["quarantine", "fail"]
 
-# This mark is set while the fact may hold lines that the sales extract lacks, and says where they came from.
-OTHER_SALES_SOURCE = "sales/other_source"
+FULL_LOAD = "a rebuild or refresh"
 
 
 @dataclass(frozen=True)
@@ -68,8 +67,15 @@ class Load:
             raise ValueError(f"on_violation is 'quarantine' or 'fail', not {self.on_violation!r}")
 
     @classmethod
-    def open(cls, spark: SparkSession, source: str, root: str | None, calendar: DateRange = CALENDAR) -> Load:
-        return cls(Extracts(spark, source), Store(spark, root), calendar)
+    def open(
+        cls,
+        spark: SparkSession,
+        source: str,
+        root: str | None,
+        calendar: DateRange = CALENDAR,
+        on_violation: OnViolation = "quarantine",
+    ) -> Load:
+        return cls(Extracts(spark, source), Store(spark, root), calendar, on_violation)
 
     @property
     def spark(self) -> SparkSession:
@@ -86,47 +92,63 @@ class Load:
             refuse_rejected(screened, table)
 
 
-def load_dim_category(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
+def load_dim_category(
+    spark: SparkSession, source: str, root: str | None = None, on_violation: OnViolation = "quarantine"
+) -> DataFrame:
     """Load the category dimension and return it with each member's source ``category_code``."""
-    load = Load.open(spark, source, root)
+    load = Load.open(spark, source, root, on_violation=on_violation)
     return _with_category_code(load, load_table(load, DIM_CATEGORY))
 
 
-def load_dim_customer(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
+def load_dim_customer(
+    spark: SparkSession, source: str, root: str | None = None, on_violation: OnViolation = "quarantine"
+) -> DataFrame:
     """Load the customer dimension from each customer's latest CRM and ERP records."""
-    return load_table(Load.open(spark, source, root), DIM_CUSTOMER)
+    return load_table(Load.open(spark, source, root, on_violation=on_violation), DIM_CUSTOMER)
 
 
-def load_dim_location(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
+def load_dim_location(
+    spark: SparkSession, source: str, root: str | None = None, on_violation: OnViolation = "quarantine"
+) -> DataFrame:
     """Load the location dimension: one standard spelling per country, with its region."""
-    return load_table(Load.open(spark, source, root), DIM_LOCATION)
+    return load_table(Load.open(spark, source, root, on_violation=on_violation), DIM_LOCATION)
 
 
-def load_dim_product(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
+def load_dim_product(
+    spark: SparkSession, source: str, root: str | None = None, on_violation: OnViolation = "quarantine"
+) -> DataFrame:
     """Load the product dimension from each product's latest version; show its ``category_code`` too."""
-    load = Load.open(spark, source, root)
+    load = Load.open(spark, source, root, on_violation=on_violation)
     return _with_category_code(load, load_table(load, DIM_PRODUCT))
 
 
 def load_fact_product_price(
-    spark: SparkSession, source: str, root: str | None = None, calendar: DateRange = CALENDAR
+    spark: SparkSession,
+    source: str,
+    root: str | None = None,
+    calendar: DateRange = CALENDAR,
+    on_violation: OnViolation = "quarantine",
 ) -> DataFrame:
     """Load the cost history with repaired periods and return it with each ``product_key``."""
-    load = Load.open(spark, source, root, calendar)
+    load = Load.open(spark, source, root, calendar, on_violation)
     periods = load_table(load, FACT_PRODUCT_PRICE)
     keys = load.store.read(DIM_PRODUCT).select("product_id", "product_key")
     return lookup(periods, keys, "product_id", "inner").select(*periods.columns, "product_key")
 
 
 def load_fact_sales(
-    spark: SparkSession, source: str, root: str | None = None, calendar: DateRange = CALENDAR
+    spark: SparkSession,
+    source: str,
+    root: str | None = None,
+    calendar: DateRange = CALENDAR,
+    on_violation: OnViolation = "quarantine",
 ) -> DataFrame:
     """Load the sales fact and return it with the customer key, product key and country behind its ids.
 
     Each line stores the cost in force on its order date and both lead times, so that no report has
     to consult the cost history or subtract dates.
     """
-    load = Load.open(spark, source, root, calendar)
+    load = Load.open(spark, source, root, calendar, on_violation)
     load_table(load, FACT_SALES)
     return StoredMart(load.store).sales(*FACT_SALES.columns, "customer_key", "product_key", "country")
 
@@ -173,7 +195,9 @@ def stored_lookups(load: Load) -> SalesLookups:
         _ensure_side_by_side(load, DIM_CUSTOMER, DIM_LOCATION)
         locations = load.store.read(DIM_LOCATION).select("country", "location_id")
         unknown_id = locations.where(F.col("country") == UNKNOWN).select("location_id").scalar()
+        merged = load.store.read_or_empty(MERGED_CUSTOMERS).select("customer_key", "survivor_id")
         members = load.store.read(DIM_CUSTOMER).select("customer_key", "customer_id")
+        members = members.union(merged.join(members, F.col("survivor_id") == F.col("customer_id"), "semi"))
         located = lookup(dimensions.locate_customers(members, load.extracts), locations, "country")
         return located.select(*members.columns, F.coalesce("location_id", unknown_id).alias("location_id"))
 
@@ -199,6 +223,7 @@ def write_sales(load: Load, transaction: Transaction, screened: DataFrame) -> No
         lambda: transaction.append(FACT_SALES, fact_rows(screened)),
         lambda: transaction.append(REJECTED_SALES, quarantine_rows(screened)),
     )
+    vouch_for_lookups(transaction, False)
 
 
 def screen_costs(load: Load, crm_products: DataFrame, products: DataFrame) -> DataFrame:
@@ -265,10 +290,14 @@ def _load_costs(load: Load) -> None:
 def _load_sales(load: Load) -> None:
     lookups = stored_lookups(load)
     with load.store.transaction() as transaction:
-        for table in (FACT_SALES, REJECTED_SALES, LOADED_FILES, MALFORMED_SALES):
-            transaction.clear(table)
-        write_sales(load, transaction, lookups.screen(load.extracts["crm_sales"]))
-        transaction.mark(OTHER_SALES_SOURCE, "")
+        start_fact_over(transaction)
+        claim_source(transaction, load.extracts.uri, FULL_LOAD)
+        concurrently(
+            load.spark,
+            lambda: write_sales(load, transaction, lookups.screen(load.extracts["crm_sales"])),
+            lambda: store_lookups(transaction, lookups),
+        )
+        vouch_for_lookups(transaction, True)
 
 
 def _with_category_code(load: Load, rows: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ QUARANTINE = "quarantine"
 STAGING = "staging"
 CONTROL = "control"
 MARTS = "marts"
+ARCHIVE = "archive"
 
 UNKNOWN = "Unknown"
 
@@ -160,5 +161,31 @@ LOADED_FILES = Table(
         Field("loaded_lines", "bigint"),
         Field("sales_amount", MONEY_TOTAL),
         Field("gross_margin", MONEY_TOTAL),
+        Field("file_bytes", "bigint"),
     ),
 )
+
+# One row per delivery and day of arrival whose lines are in the sales fact, with what became of them.
+LOADED_DAYS = Table(
+    CONTROL,
+    "loaded_sales_days",
+    (
+        Field("delivery"),
+        Field("extracted_on", "date"),
+        Field("source_lines", "bigint"),
+        Field("loaded_lines", "bigint"),
+        Field("rejected_lines", "bigint"),
+        Field("sales_amount", MONEY_TOTAL),
+        Field("first_order_date", "date"),
+        Field("last_order_date", "date"),
+    ),
+)
+
+# What has left the warehouse. These tables hold its ids, so they last until the next rebuild.
+ARCHIVED_SALES = Table(ARCHIVE, "fact_sales", FACT_SALES.fields, partition=FACT_SALES.partition)
+ARCHIVED_CUSTOMERS = Table(ARCHIVE, "dim_customer", DIM_CUSTOMER.fields, primary_key="customer_id")
+MERGED_CUSTOMERS = Table(
+    CONTROL,
+    "merged_customers",
+    (Field("customer_key"), Field("customer_id", "int"), Field("survivor_key"), Field("survivor_id", "int")),
+)

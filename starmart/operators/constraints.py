@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 from operator import or_
 
@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from starmart.functions.measures import or_zero
 from starmart.functions.text import names_that_apply
 from starmart.operators.joins import narrow_to, union_all
-from starmart.schema import Table
+from starmart.schema import ForeignKey, Table
 
 REASONS = "reasons"
 
 Faults = Mapping[str, Column]
 ReadTable = Callable[[Table], DataFrame]
+KeyRanges = Mapping[Table, range | None]
 
 
 class ConstraintViolation(ValueError):
@@ -83,7 +84,7 @@ def refuse_rejected(screened: DataFrame, table: Table) -> None:
 def measure_foreign_keys(rows: DataFrame, table: Table, read: ReadTable) -> DataFrame:
     """Per foreign key: ``child_rows``, ``null_rows``, ``orphan_rows`` and ``parents_used``."""
     return (
-        _foreign_key_values(rows, table, read)
+        _foreign_key_values(rows, table.foreign_keys, read)
         .groupBy("fk_name")
         .agg(
             F.sum("count").alias("child_rows"),
@@ -94,46 +95,74 @@ def measure_foreign_keys(rows: DataFrame, table: Table, read: ReadTable) -> Data
     )
 
 
-def violations(rows: DataFrame, table: Table, read: ReadTable, existing: DataFrame | None = None) -> DataFrame:
+def gapless_keys(rows: DataFrame, table: Table) -> range | None:
+    """The primary keys of the stored ``rows`` if they are consecutive integers, else None."""
+    least, greatest, count = rows.agg(F.min(table.primary_key), F.max(table.primary_key), F.count("*")).first()
+    return range(least, greatest + 1) if isinstance(least, int) and greatest - least + 1 == count else None
+
+
+def violations(
+    rows: DataFrame, table: Table, read: ReadTable, existing: DataFrame | None = None, ranges: KeyRanges | None = None
+) -> DataFrame:
     """Each constraint of ``table`` that ``rows`` break, as ``rule`` and ``count``.
 
-    ``read`` supplies parent tables. Keys must also differ from those of the ``existing`` rows.
+    ``read`` supplies parent tables. A parent whose ``gapless_keys`` are in ``ranges`` isn't read:
+    two comparisons within the scan prove a reference to it. Keys must also differ from those of the
+    ``existing`` rows.
     """
+    faults, joined = field_faults(table, table.columns), []
+    for key in table.foreign_keys:
+        if ids := (ranges or {}).get(key.parent):
+            faults[key.name] = F.isnotnull(key.column) & ~F.col(key.column).between(ids[0], ids[-1])
+        else:
+            joined.append(key)
     findings = []
-    if faults := field_faults(table, table.columns):
+    if faults:
         broken = F.explode(F.split(names_that_apply(faults), ","))
         findings.append(rows.where(any_fault(faults)).select(broken.alias("rule"), F.lit(1).alias("count")))
     together = rows if existing is None else rows.unionByName(existing)
     for key in table.unique_keys:
         repeats = together.groupBy(*key).count().where("count > 1")
         findings.append(repeats.select(F.lit(f"{'_'.join(key)}_repeated").alias("rule"), "count"))
-    if table.foreign_keys:
-        orphans = _foreign_key_values(rows, table, read).where("value IS NOT NULL AND found IS NULL")
-        findings.append(orphans.selectExpr("fk_name AS rule", "count"))
+    if joined:
+        findings.append(_orphans(rows, joined, read))
     return union_all(findings).groupBy("rule").agg(F.sum("count").alias("count"))
 
 
-def enforce(rows: DataFrame, table: Table, read: ReadTable, existing: DataFrame | None = None) -> None:
+def enforce(
+    rows: DataFrame, table: Table, read: ReadTable, existing: DataFrame | None = None, ranges: KeyRanges | None = None
+) -> None:
     """Raise ``ConstraintViolation`` if ``violations`` finds any."""
-    _raise_if_any(table, violations(rows, table, read, existing))
+    _raise_if_any(table, violations(rows, table, read, existing, ranges))
+
+
+def enforce_references(table: Table, parent: Table, read: ReadTable) -> None:
+    """Raise ``ConstraintViolation`` if any row of ``table`` names a row that ``parent`` lacks, as after a delete."""
+    keys = [key for key in table.foreign_keys if key.parent == parent]
+    _raise_if_any(table, _orphans(read(table), keys, read).groupBy("rule").agg(F.sum("count")))
+
+
+def _orphans(rows: DataFrame, keys: Sequence[ForeignKey], read: ReadTable) -> DataFrame:
+    values = _foreign_key_values(rows, keys, read)
+    return values.where("value IS NOT NULL AND found IS NULL").selectExpr("fk_name AS rule", "count")
 
 
-def _foreign_key_values(rows: DataFrame, table: Table, read: ReadTable) -> DataFrame:
+def _foreign_key_values(rows: DataFrame, keys: Sequence[ForeignKey], read: ReadTable) -> DataFrame:
     """Each ``value`` of each ``fk_name`` with its ``count``, and whether it was ``found`` in the parent.
 
     All keys are counted in one scan, and only their distinct values meet the parents.
     """
-    keys = table.foreign_keys
+    parents = list(dict.fromkeys(key.parent for key in keys))
     values = (
         rows.select(F.posexplode(F.array(*(key.column for key in keys))).alias("link", "value"))
         .groupBy("link", "value")
         .count()
         .withColumn("fk_name", F.get(F.lit([key.name for key in keys]), "link"))
-        .withColumn("parent", F.get(F.lit([table.parents.index(key.parent) for key in keys]), "link"))
+        .withColumn("parent", F.get(F.lit([parents.index(key.parent) for key in keys]), "link"))
     )
     known = union_all(
         read(parent).selectExpr(f"{index} AS parent", f"`{parent.primary_key}` AS value", "true AS found")
-        for index, parent in enumerate(table.parents)
+        for index, parent in enumerate(parents)
     )
     return values.join(narrow_to(known, values.select("parent", "value")), ["parent", "value"], "left")
 

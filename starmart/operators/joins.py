@@ -19,6 +19,8 @@ SALTED_KEYS = 100
 PIECES_PER_TASK = 32
 # Members are picked out beforehand only if they outweigh the keys that name them this many times.
 PICKING_RATIO = 4
+# Up to this many values reach a scan one by one, and more as their range.
+PUSHED_VALUES = 1000
 
 
 def most_frequent(rows: DataFrame, keys: Sequence[str], limit: int) -> tuple[dict[int, int], int]:
@@ -79,6 +81,17 @@ def narrow_to(members: DataFrame, wanted: DataFrame) -> DataFrame:
     return _pick(members, wanted) if _is_worth_picking(members, wanted) and not fits_broadcast(members) else members
 
 
+def scan_filter(wanted: DataFrame, column: str) -> Column:
+    """A condition that all values of ``column`` in ``wanted`` meet.
+
+    It is made of constants, because only those reach the statistics and Bloom filters of files.
+    """
+    values = [row[0] for row in wanted.select(column).take(PUSHED_VALUES + 1)]
+    if len(values) <= PUSHED_VALUES:
+        return F.col(column).isin(set(values))
+    return F.col(column).between(*wanted.agg(F.min(column), F.max(column)).first())
+
+
 def role_projection(dimension: DataFrame, roles: Mapping[str, str]) -> DataFrame:
     """The columns of ``dimension`` named in ``roles``, renamed for the part it plays in one join."""
     return dimension.select(*roles).toDF(*roles.values())

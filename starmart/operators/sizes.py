@@ -46,6 +46,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= threshold and unpacked_bytes(rows) <= broadcast_memory(spark)
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """``rows``, marked for a broadcast if they fit one."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
+
+
 def broadcast_memory(spark: SparkSession) -> int:
     """The bytes that one broadcast may take in each of the session's processes."""
     settings = ["spark.driver.memory"] + ([] if is_local(spark) else ["spark.executor.memory"])

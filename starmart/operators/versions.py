@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import CALENDAR, DateRange, month_number
-from starmart.operators.joins import lookup, most_frequent
+from starmart.operators.joins import lookup
 
-# The longest histories with at least this many periods are joined month by month.
+# Every history of at least this many periods is joined month by month.
 LONG_HISTORY_PERIODS = 64
-LONG_HISTORIES = 1000
+# Long histories are known by a hash of this many bits, which bounds their list however many there are.
+HISTORY_HASH_BITS = 20
 
 
 def latest_version(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -55,6 +56,14 @@ def cover_all_time(members: DataFrame, periods: DataFrame, key: str) -> DataFram
     )
 
 
+def has_long_history(periods: DataFrame, key: str) -> Column:
+    """A test that passes every ``key`` with many ``periods``, and the few others that share a hash with one."""
+    slot = f"pmod(hash(`{key}`), {1 << HISTORY_HASH_BITS})"
+    long = periods.groupBy(key).count().where(F.col("count") >= LONG_HISTORY_PERIODS)
+    slots = ", ".join(str(row[0]) for row in long.selectExpr(slot).distinct().collect())
+    return F.expr(f"{slot} IN ({slots or -1})")
+
+
 def as_of_join(
     rows: DataFrame,
     periods: DataFrame,
@@ -63,6 +72,7 @@ def as_of_join(
     *,
     calendar: DateRange = CALENDAR,
     keys_from: DataFrame | None = None,
+    is_long: Column | None = None,
 ) -> DataFrame:
     """Give each row the period of its ``key`` that holds its ``day``, or nulls if there is none.
 
@@ -71,10 +81,9 @@ def as_of_join(
 
     A row is compared with every period of its key. For long histories the month joins the key, which
     leaves at most 31 comparisons. Days outside ``calendar`` share its first or last month, so the
-    calendar affects speed only.
+    calendar affects speed only. To join the same periods often, pass ``has_long_history`` as ``is_long``.
     """
-    lengths, _ = most_frequent(periods, [key], LONG_HISTORIES)
-    is_long = F.xxhash64(key).isin([history for history, length in lengths.items() if length >= LONG_HISTORY_PERIODS])
+    is_long = has_long_history(periods, key) if is_long is None else is_long
     first, last = (F.lit(end.year * 12 + end.month) for end in (calendar.first, calendar.last))
 
     def month(column: str, if_null: Column) -> Column:

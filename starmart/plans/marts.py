@@ -7,6 +7,7 @@ can't know that a foreign key makes a join redundant. Both marts return the same
 from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from starmart.model import (
 )
 from starmart.operators.constraints import accepted
 from starmart.operators.joins import lookup, role_projection
+from starmart.operators.sizes import broadcast_if_small
 from starmart.operators.versions import cover_all_time
 from starmart.plans.costs import cost_periods, usable_versions
 from starmart.plans.dimensions import category_members, customer_members, locate_customers, product_members
@@ -76,7 +78,7 @@ class StoredMart:
         """Like ``sales``, for a selection of fact rows."""
         rows = self.with_members(lines, columns, spread_by=["order_date_id"])
         for key, names in _missing_roles(rows, columns).items():
-            rows = join_calendar(rows, self.store.read(DIM_TIME), key, names)
+            rows = join_calendar(rows, self._calendar, key, names)
         return _select(rows, columns)
 
     def with_members(self, facts: DataFrame, columns: Collection[str], spread_by: Sequence[str] = ()) -> DataFrame:
@@ -95,7 +97,7 @@ class StoredMart:
 
     def costs(self, only_current: bool = False) -> DataFrame:
         """One row per cost period, with its product, its category and its dates."""
-        calendar, periods = self.store.read(DIM_TIME), self.store.read(FACT_PRODUCT_PRICE)
+        calendar, periods = self._calendar, self.store.read(FACT_PRODUCT_PRICE)
         if only_current:
             periods = periods.where("is_current")
         rows = lookup(periods, self.store.read(DIM_PRODUCT), "product_id", "inner")
@@ -103,6 +105,10 @@ class StoredMart:
         rows = join_calendar(rows, calendar, "end_date_id", {"full_date": "price_end_date"}, "left")
         return rows.select(*COST_COLUMNS)
 
+    @cached_property
+    def _calendar(self) -> DataFrame:
+        return broadcast_if_small(self.store.read(DIM_TIME))
+
     def _with_category(self, rows: DataFrame) -> DataFrame:
         return rows.join(F.broadcast(self.store.read(DIM_CATEGORY)), "category_id")
 
@@ -167,11 +173,8 @@ def open_mart(spark: SparkSession, source: str) -> StoredMart | ExtractMart:
 
 
 def join_calendar(rows: DataFrame, days: DataFrame, key: str, names: dict[str, str], how: str = "inner") -> DataFrame:
-    """Add columns of the calendar ``days``, renamed by ``names``, for the date id in ``key``.
-
-    The calendar has one row a day at any scale, so it is always broadcast.
-    """
-    return rows.join(F.broadcast(role_projection(days, {"date_id": key, **names})), key, how)
+    """Add columns of the calendar ``days``, renamed by ``names``, for the date id in ``key``."""
+    return rows.join(role_projection(days, {"date_id": key, **names}), key, how)
 
 
 def _among(candidates: Iterable[str], columns: Collection[str]) -> list[str]:

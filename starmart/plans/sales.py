@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from starmart.functions.text import normalize_key
 from starmart.model import FACT_SALES
 from starmart.operators.constraints import REASONS, accepted, any_fault, field_faults, rejected, screen
 from starmart.operators.joins import lookup
-from starmart.operators.versions import as_of_join
+from starmart.operators.versions import as_of_join, has_long_history
 from starmart.session import concurrently
 from starmart.storage.scratch import materialize
 
@@ -85,9 +86,14 @@ class SalesLookups:
         resolved = lookup(rows, customers, "customer_key", spread_by=["product_key"], keys_from=lines)
         if "cost" not in products.columns:
             return lookup(resolved, products, "product_key", spread_by=["order_date"], keys_from=lines)
-        priced = as_of_join(resolved, products, "product_key", "order_date", calendar=self.calendar, keys_from=lines)
+        options = {"calendar": self.calendar, "keys_from": lines, "is_long": self._has_long_history}
+        priced = as_of_join(resolved, products, "product_key", "order_date", **options)
         return priced.withColumnRenamed("cost", "unit_cost").drop("start_date", "end_date")
 
+    @cached_property
+    def _has_long_history(self) -> Column:
+        return has_long_history(self.products, "product_key")
+
     def _line_faults(self) -> dict[str, Column]:
         """A missing cost or location is no fault, and neither are negative or inconsistent measures."""
         return {

@@ -1,12 +1,48 @@
-"""Your own SQL on the warehouse."""
+"""Your own SQL on the warehouse.
+
+The sales are stored by order month, and a query opens only the months that it needs if it filters
+``order_date_id`` or ``order_month_id`` of ``fact_sales``. To filter through the calendar, join on both:
+
+    FROM fact_sales JOIN dim_time ON date_id = order_date_id AND month_id = order_month_id
+"""
 
 from __future__ import annotations
 
+from dataclasses import replace
+from datetime import date
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.loads.rebuild import stored_warehouse
-from starmart.model import WAREHOUSE
+from starmart.loads.appends import stage_delivery
+from starmart.loads.corrections import DEFAULT_RELOAD_SINCE
+from starmart.loads.rebuild import rebuild, stored_warehouse
+from starmart.loads.tables import Load, OnViolation, stored_lookups
+from starmart.model import DIM_TIME, FACT_SALES, GOLD, ORDER_MONTH, WAREHOUSE
+from starmart.sources.extracts import arrived_since
 from starmart.storage.catalog import create_views
+from starmart.storage.store import Store
+
+# The fact's view takes its order date from the calendar. A filter on it thus selects days first, and
+# Spark's dynamic partition pruning turns those into months.
+_FACT_COLUMNS = ", ".join(FACT_SALES.columns).replace("order_date_id", "date_id AS order_date_id")
+VIEW_QUERIES = {
+    DIM_TIME: "SELECT *, int(date_id div 100) AS month_id FROM {stored}",
+    FACT_SALES: f"""
+        SELECT {_FACT_COLUMNS}, {ORDER_MONTH}
+        FROM {{stored}} JOIN {{prefix}}dim_time ON date_id = order_date_id AND month_id = {ORDER_MONTH}
+    """,
+}
+
+MONTHLY_SALES_BY_REGION = """
+    SELECT :stage AS stage, trunc(full_date, 'month') AS order_month, region, count(*) AS line_count,
+           count(DISTINCT order_id) AS order_count, CAST(sum(sales_amount) AS decimal(38, 2)) AS sales_amount
+    FROM IDENTIFIER(:database || '.fact_sales')
+    JOIN IDENTIFIER(:database || '.dim_time') ON date_id = order_date_id AND month_id = order_month_id
+    JOIN IDENTIFIER(:database || '.dim_location') USING (location_id)
+    WHERE year = :year
+    GROUP BY order_month, region
+"""
 
 # Lines are summed before they meet their product, so a best seller is no hot key.
 RETURNS_BY_PRODUCT_LINE = """
@@ -32,13 +68,51 @@ def query_warehouse(
     """Run Spark SQL on the seven tables; by default, the units sold and returned per product line and year.
 
     The tables go by their plain names. With a ``database`` such as ``gold`` they are also published
-    in the catalog, as ``gold.fact_sales`` and so on. ``source`` is the root of a stored warehouse, or
-    a folder of extracts from which the tables that ``root`` lacks are loaded first.
+    in the catalog, as ``gold.fact_sales`` and so on, and follow every later load. ``source`` is the
+    root of a stored warehouse, or a folder of extracts from which the tables that ``root`` lacks are
+    loaded first.
     """
     store = stored_warehouse(spark, source, root, *WAREHOUSE)
-    create_views(store, WAREHOUSE)
+    name_tables(store)
     if database:
         if store.is_scratch:
             raise ValueError("tables without a root vanish with the application, so they can't be published")
-        create_views(store, WAREHOUSE, database)
+        name_tables(store, database)
     return spark.sql(sql)
+
+
+def publish_gold_tables(
+    spark: SparkSession,
+    source: str,
+    root: str | None = None,
+    since: date = DEFAULT_RELOAD_SINCE,
+    database: str = GOLD,
+    on_violation: OnViolation = "quarantine",
+) -> DataFrame:
+    """Go live: rebuild from the earlier sales, publish the names, and append the sales ``since`` a day.
+
+    Returns that year's sales per month and region as a second session saw them by those names:
+    ``before`` the append, ``during`` it with its files already written, and ``after`` it.
+    """
+    load = Load.open(spark, source, root, on_violation=on_violation)
+    if load.store.is_scratch and spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+        raise ValueError("tables without a root vanish with the application, so a lasting catalog can't name them")
+    rebuild(replace(load, extracts=load.extracts.before(since, "crm_sales")))
+    name_tables(load.store, database)
+    reader = spark.newSession()
+
+    def seen(stage: str) -> pa.Table:
+        """A row per month and region, fetched at once because the names are about to move on."""
+        return reader.sql(MONTHLY_SALES_BY_REGION, {"stage": stage, "database": database, "year": since.year}).toArrow()
+
+    before, lookups = seen("before"), stored_lookups(load)
+    with load.store.transaction() as transaction:
+        later = load.extracts["crm_sales"].where(arrived_since(since))
+        stage_delivery(load, transaction, lookups.screen(later), f"{load.extracts.uri} since {since}")
+        during = seen("during")
+    return spark.createDataFrame(pa.concat_tables([before, during, seen("after")], promote_options="default"))
+
+
+def name_tables(store: Store, database: str | None = None) -> None:
+    """Create the views of the seven tables for this session, or publish them in ``database``."""
+    create_views(store, WAREHOUSE, database, VIEW_QUERIES)

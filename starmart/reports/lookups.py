@@ -13,7 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import DateRange, key_month
-from starmart.functions.measures import money_sum
+from starmart.functions.measures import money_or_zero, money_sum, or_zero
+from starmart.functions.text import clean_text, names_that_apply, normalize_key
+from starmart.loads.quarantine import REJECTED_SALES
 from starmart.loads.rebuild import stored_warehouse
 from starmart.model import (
     DIM_CUSTOMER,
@@ -24,9 +26,13 @@ from starmart.model import (
     FACT_SALES,
     ORDER_MONTH,
 )
-from starmart.operators.joins import lookup, union_all
+from starmart.operators.constraints import REASONS
+from starmart.operators.joins import lookup, scan_filter, union_all
+from starmart.operators.sizes import broadcast_if_small
 from starmart.plans.marts import StoredMart
+from starmart.plans.sales import REASON_ORDER
 from starmart.schema import Table
+from starmart.session import literal_table
 from starmart.storage.scratch import materialize
 from starmart.storage.store import Store
 
@@ -60,19 +66,21 @@ def lookup_sales_by_key(
     customers: Sequence[str] = ("KD000000001",),
     products: Sequence[str] = ("RG-RO-B0000002", "WE-HT-C0000003"),
     countries: Sequence[str] = ("Ponurua",),
+    orders: Sequence[str] = (),
     orders_with: str = "quantity < 0",
 ) -> DataFrame:
     """Fetch the sales of some customers, of some products, of some countries and of a table of orders.
 
-    The orders are those with a line that meets ``orders_with``, by default a return. ``lookup`` says
-    which of the four found a line.
+    The orders are those numbered in ``orders`` or else those with a line that meets ``orders_with``,
+    by default a return. Case and padding of keys don't matter. ``lookup`` says which of the four
+    found a line.
     """
     store = stored_warehouse(spark, source, root, FACT_SALES)
     found = {
         "customer": sales_of_members(store, DIM_CUSTOMER, customers),
         "product": sales_of_members(store, DIM_PRODUCT, products),
         "location": sales_of_members(store, DIM_LOCATION, countries),
-        "order": sales_of_orders(store, store.read(FACT_SALES).where(orders_with)),
+        "order": sales_of_orders(store, orders or store.read(FACT_SALES).where(orders_with)),
     }
     return _show(store, found)
 
@@ -89,23 +97,62 @@ def lookup_sales_by_date_range(
     return _show(store, {"range": StoredMart(store).lines(days), "calendar": sales_on_days(store, condition)})
 
 
+def trace_orders(
+    spark: SparkSession,
+    source: str,
+    root: str | None = None,
+    orders: Sequence[str] = (" on0000000007 ", "ON-NONE"),
+    quarantined: bool = True,
+) -> DataFrame:
+    """Show whether orders are loaded, rejected, loaded in part or unknown, with the reasons for rejected lines.
+
+    Traces the numbers in ``orders``, however spelled, and if ``quarantined`` every order with a rejected line.
+    """
+    store = stored_warehouse(spark, source, root, FACT_SALES)
+    asked = literal_table(spark, [[number] for number in orders], "order_id string")
+    return order_status(store, asked.union(store.read(REJECTED_SALES).select("sls_ord_num")) if quarantined else asked)
+
+
 def sales_of_members(store: Store, dimension: Table, keys: Sequence[str]) -> DataFrame:
     """The fact rows of the members with these business keys.
 
     The ids, at most one per key, are fetched first: only constants reach the files' statistics and
     Bloom filters.
     """
-    members = store.read(dimension).where(F.col(dimension.business_key[0]).isin(list(keys)))
+    as_stored = clean_text if dimension == DIM_LOCATION else normalize_key
+    members = store.read(dimension).where(F.col(dimension.business_key[0]).isin([*map(as_stored, map(F.lit, keys))]))
     ids = [row[0] for row in members.select(dimension.primary_key).collect()]
     return store.read(FACT_SALES).where(F.col(dimension.primary_key).isin(ids))
 
 
 def sales_of_orders(store: Store, orders: DataFrame | Sequence[str]) -> DataFrame:
     """All fact rows of some orders, given as a few numbers or as a table of any size with ``order_id``."""
-    fact = store.read(FACT_SALES)
-    if isinstance(orders, DataFrame):
-        return lookup(fact, materialize(orders.select("order_id").distinct()), "order_id", "semi")
-    return fact.where(F.col("order_id").isin(list(orders)))
+    return _of_orders(store.read(FACT_SALES), _order_numbers(store.spark, orders))
+
+
+def order_status(store: Store, orders: DataFrame | Sequence[str]) -> DataFrame:
+    """What became of each order's lines, for a few numbers or a table of any size with ``order_id``."""
+    asked = _order_numbers(store.spark, orders)
+
+    def totals(lines: DataFrame, side: str, *more: Column) -> DataFrame:
+        sums = F.count("*").alias(f"{side}_lines"), F.sum("sales_amount").alias(f"{side}_amount")
+        return _of_orders(lines, asked).groupBy("order_id").agg(*sums, *more)
+
+    given = {reason: F.bool_or(F.array_contains(F.split(REASONS, ","), reason)) for reason in REASON_ORDER}
+    set_aside = store.read(REJECTED_SALES).withColumn("order_id", normalize_key("sls_ord_num"))
+    loaded, rejected = F.isnotnull("loaded_lines"), F.isnotnull("rejected_lines")
+    status = F.when(loaded & rejected, "partial").when(loaded, "loaded").when(rejected, "rejected").otherwise("unknown")
+    return (
+        asked.join(totals(store.read(FACT_SALES), "loaded"), "order_id", "left")
+        .join(totals(set_aside, "rejected", names_that_apply(given).alias(REASONS)), "order_id", "left")
+        .select(
+            "order_id",
+            status.alias("status"),
+            *(or_zero(name).alias(name) for name in ("loaded_lines", "rejected_lines")),
+            *(money_or_zero(name).alias(name) for name in ("loaded_amount", "rejected_amount")),
+            REASONS,
+        )
+    )
 
 
 def sales_on_days(store: Store, condition: Column | str) -> DataFrame:
@@ -113,9 +160,22 @@ def sales_on_days(store: Store, condition: Column | str) -> DataFrame:
     days = store.read(DIM_TIME).where(condition).selectExpr("date_id AS order_date_id")
     months = [row[0] for row in days.selectExpr(FACT_SALES.partition.expression).distinct().collect()]
     candidates = store.read(FACT_SALES, ORDER_MONTH).where(F.col(ORDER_MONTH).isin(months)).drop(ORDER_MONTH)
-    return candidates.join(F.broadcast(days), "order_date_id", "semi")
+    return candidates.join(broadcast_if_small(days), "order_date_id", "semi")
+
+
+def _order_numbers(spark: SparkSession, orders: DataFrame | Sequence[str]) -> DataFrame:
+    if not isinstance(orders, DataFrame):
+        orders = literal_table(spark, [[number] for number in orders], "order_id string")
+    return materialize(orders.select(normalize_key("order_id").alias("order_id")).dropna().distinct())
+
+
+def _of_orders(lines: DataFrame, numbers: DataFrame) -> DataFrame:
+    return lookup(lines.where(scan_filter(numbers, "order_id")), numbers, "order_id", "semi")
 
 
 def _show(store: Store, found: Mapping[str, DataFrame]) -> DataFrame:
+    """The found lines are stored first, so the lookups run once and their members can be picked out."""
+    ids = ("customer_id", "product_id", "location_id", "order_date_id")
     lines = union_all(rows.withColumn("lookup", F.lit(name)) for name, rows in found.items())
-    return StoredMart(store).describe(lines, "lookup", *SHOWN)
+    stored = materialize(lines.select("lookup", *ids, *(column for column in SHOWN if column in lines.columns)))
+    return StoredMart(store).describe(stored, "lookup", *SHOWN)

@@ -83,6 +83,14 @@ class Extracts:
             return self._given[name]
         return self.spark.read.schema(ddl(SCHEMAS[name])).parquet(self.path(name))
 
+    def __contains__(self, name: str) -> bool:
+        return name in self._given or bool(self.folder) and Folder(self.spark, self.folder).exists(f"{name}.parquet")
+
+    @property
+    def uri(self) -> str:
+        """The name by which loads remember these extracts."""
+        return Folder(self.spark, self.folder).uri if self.folder else ""
+
     def path(self, name: str) -> str:
         """The file or folder of one extract."""
         return f"{self.folder}/{name}.parquet"

@@ -22,6 +22,7 @@ from starmart.schema import Field, names
 from starmart.session import concurrently
 from starmart.sources.extracts import EXTRACTED_ON, SCHEMAS, Extracts
 from starmart.sources.lines import read_lines
+from starmart.storage.files import Folder
 from starmart.storage.scratch import scratch_path
 
 Layout = tuple[Field, ...]
@@ -84,11 +85,10 @@ def read_erp_files(
     return rows.select("feed", *fields, "malformed_line")
 
 
-def read_extract(
-    spark: SparkSession, path: str | list[str], layout: Layout, rename: Mapping[str, str] | None = None
-) -> DataFrame:
-    """The CSV files at ``path`` as ``file_name``, the fields of ``layout`` and ``malformed_line``."""
-    return parse_lines(read_lines(spark.read, path), layout).withColumnsRenamed(dict(rename or {}))
+def read_extract(spark: SparkSession, path: str, layout: Layout, rename: Mapping[str, str] | None = None) -> DataFrame:
+    """The CSV files at ``path`` as ``file_name`` below it, the fields of ``layout`` and ``malformed_line``."""
+    lines = read_lines(spark.read, path, Folder(spark, path).uri)
+    return parse_lines(lines, layout).withColumnsRenamed(dict(rename or {}))
 
 
 def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 import sys
 from collections.abc import Iterator
+from functools import partial
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -20,36 +21,49 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from starmart.functions.parsing import without_carriage_return
+from starmart.storage.files import Folder
 
 # Tasks receive this module's functions themselves, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def read_lines(reader: DataFrameReader | DataStreamReader, path: str | list[str]) -> DataFrame:
-    """``file_name`` and ``line`` of every line below ``path`` that is neither a header nor empty."""
+def read_lines(reader: DataFrameReader | DataStreamReader, path: str | list[str], base: str = "") -> DataFrame:
+    """``file_name`` and ``line`` of every line below ``path`` that is neither a header nor empty.
+
+    Files are named by their path below the URI ``base``.
+    """
     text = reader.text(path, lineSep="\n", recursiveFileLookup=True)
     splits = text.selectExpr("value", "concat(_metadata.file_block_start, ' ', _metadata.file_path) AS split")
-    lines = splits.mapInArrow(_without_headers, "file_name string, line string")
+    lines = splits.mapInArrow(partial(_without_headers, base=base), "file_name string, line string")
     return lines.where(~F.col("line").isin("", "\r")).withColumn("line", without_carriage_return(F.col("line")))
 
 
-def list_deliveries(spark: SparkSession, folder: str) -> dict[str, list[str]]:
-    """The name of each delivered file below ``folder``, with the paths from which Spark can read it."""
-    deliveries: dict[str, list[str]] = {}
-    for uri in spark.read.text(folder, recursiveFileLookup=True).inputFiles():
-        without_globs = re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", unquote(uri))
-        deliveries.setdefault(delivered_name(uri), []).append(without_globs)
-    return deliveries
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``uri`` and the ``file_bytes`` of every file at or below ``path`` that isn't empty. None is opened."""
+    files = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
+    return files.selectExpr("_metadata.file_path AS uri", "length AS file_bytes")
+
+
+def list_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """As ``list_files``, with the ``file_name`` of the delivery that each file is, or is a part of."""
+    name = F.udf(partial(delivered_name, base=Folder(spark, folder).uri), "string", useArrow=True)
+    return list_files(spark, folder).withColumn("file_name", name("uri"))
+
+
+def readable_path(uri: str) -> str:
+    """The path under which Spark reads just this file, whatever characters its name has."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", unquote(uri))
 
 
-def delivered_name(uri: str) -> str:
-    """A file's own name or, for one part of a large delivery, that of its ``file_name=`` folder."""
-    path = unquote(uri)
-    folder = re.search(r"/file_name=([^/]*)/", path)
-    return unquote(folder[1]) if folder else path.rpartition("/")[2]
+def delivered_name(uri: str, base: str) -> str:
+    """A file's path below ``base``, or else its own name. A part of a large one goes by its ``file_name=`` folder."""
+    path, top = (re.sub(r"^\w[\w+.-]*:(//[^/]*)?", "", each) for each in (unquote(uri), base))
+    parted = re.search(r"(.*)/file_name=([^/]*)/", path)
+    folder, name = (parted[1], unquote(parted[2])) if parted else path.rsplit("/", 1)
+    return f"{folder}/{name}".removeprefix(f"{top}/") if top and folder.startswith(f"{top}/") else name
 
 
-def _without_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _without_headers(batches: Iterator[pa.RecordBatch], base: str) -> Iterator[pa.RecordBatch]:
     current = None
     for batch in batches:
         runs = pc.run_end_encode(batch["split"])
@@ -59,6 +73,6 @@ def _without_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             if split != current and offset == "0":
                 begin += 1
             lines = batch["value"][begin:end]
-            name = pa.scalar(delivered_name(uri), lines.type)
+            name = pa.scalar(delivered_name(uri, base), lines.type)
             yield pa.record_batch({"file_name": pa.repeat(name, len(lines)), "line": lines})
             current, begin = split, end

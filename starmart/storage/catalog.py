@@ -1,45 +1,97 @@
-"""Stored tables under names that SQL can use."""
+"""Stored tables under names that SQL can use.
+
+A published view is recorded in its root, and every later commit there renews it, whichever job or
+application makes that commit. Views are replaced one after the other, so a query that is planned
+within that moment may see a parent's new rows with a child's old ones.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import json
+from collections.abc import Iterable, Mapping
+from hashlib import sha256
+from typing import TYPE_CHECKING
 
 from starmart.schema import Table
-from starmart.storage.store import Store
+
+if TYPE_CHECKING:
+    from starmart.storage.store import Store
+
+_VIEW = "view/"
+_AS_STORED = "SELECT * FROM {stored}"
+
+
+def create_views(
+    store: Store, tables: Iterable[Table], database: str | None = None, queries: Mapping[Table, str] | None = None
+) -> None:
+    """Name the stored ``tables``, with their partition columns, as they are now for this session.
+
+    Given a ``database``, the names are instead published to every user of the catalog, and follow
+    all later loads until another root takes them over. A table's entry in ``queries`` selects its
+    view from ``{stored}``, and may name earlier views by ``{prefix}``.
+    """
+    snapshot, prefix = store.snapshot(), f"{_name(database)}." if database else ""
+    queries = {table: (queries or {}).get(table, _AS_STORED) for table in filter(snapshot.has, tables)}
+    if not database:
+        for table, query in queries.items():
+            stored = snapshot.scan(table, snapshot.folders(table)).select(*_columns(table))
+            store.spark.sql(query.replace("{prefix}", ""), stored=stored).createOrReplaceTempView(table.name)
+        return
+
+    with store.transaction() as transaction:
+        for table, query in queries.items():
+            view = {
+                "root": store.folder.uri,
+                "database": database,
+                "path": table.path,
+                "columns": _columns(table),
+                "query": query.replace("{prefix}", prefix),
+            }
+            transaction.mark(f"{_VIEW}{prefix}{_name(table.name)}", json.dumps(view))
+    renew_views(store.snapshot(), take_over=database)
 
 
-def create_views(store: Store, tables: Iterable[Table], database: str | None = None) -> None:
-    """Name the stored ``tables`` for this session or, given a ``database``, for every user of the catalog.
+def renew_views(snapshot: Store, take_over: str | None = None) -> None:
+    """Make each view that was published from this root show its table as it is in ``snapshot``.
 
-    A view shows its table as it is now, so create the views again after a load.
+    A view's comment names its root and a digest of its text. Views that are current are left alone,
+    and so are those of another root, except in the database to ``take_over``. A copy of a root
+    inherits no views.
     """
-    snapshot = store.snapshot()
-    if database:
-        location = _text(f"{store.folder.uri}/_catalog")
-        store.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_name(database)} LOCATION {location}")
-    for table in filter(snapshot.has, tables):
-        if database:
-            view = f"{_name(database)}.{_name(table.name)}"
-            store.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {_query(snapshot, table)}")
-        else:
-            snapshot.read(table).createOrReplaceTempView(table.name)
-
-
-def _query(store: Store, table: Table) -> str:
-    """SQL for the declared columns of a table: the union of the partitions that are live in each write."""
+    spark, manifest = snapshot.spark, snapshot.manifest()
+    for mark in (mark for mark in manifest.marks if mark.startswith(_VIEW)):
+        name, view, root = mark.removeprefix(_VIEW), json.loads(manifest.marks[mark]), snapshot.folder.uri
+        if view["root"] != root:
+            continue
+        stored = _live_rows(f"{root}/{view['path']}", manifest.tables[view["path"]], view["columns"])
+        query = view["query"].replace("{stored}", f"({stored})")
+        comment = f"{root} {sha256(query.encode()).hexdigest()}"
+        found = (spark.catalog.getTable(name).description or "") if spark.catalog.tableExists(name) else f"{root} "
+        if found != comment and (found.rpartition(" ")[0] == root or view["database"] == take_over):
+            location = _text(f"{root}/_catalog")
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {_name(view['database'])} LOCATION {location}")
+            spark.sql(f"CREATE OR REPLACE VIEW {name} COMMENT {_text(comment)} AS {query}")
+
+
+def _columns(table: Table) -> dict[str, str]:
+    return {each.name: each.type for each in (*table.fields, table.partition) if each}
+
+
+def _live_rows(base: str, folders: list[str], columns: Mapping[str, str]) -> str:
+    """SQL for the union of the partitions that are live in each write."""
     writes: dict[str, list[str]] = {}
-    for folder in store.folders(table):
-        writes.setdefault(folder.partition("/")[0], []).append(_text(folder.rpartition("=")[2]))
-    columns = ", ".join(
-        f"CAST({_name(field.name) if writes else 'NULL'} AS {field.type}) AS {_name(field.name)}"
-        for field in table.fields
+    for folder in folders:
+        write, _, partition = folder.partition("/")
+        writes.setdefault(write, []).append(partition)
+    typed = ", ".join(
+        f"CAST({_name(column) if writes else 'NULL'} AS {kind}) AS {_name(column)}" for column, kind in columns.items()
     )
     selects = []
-    for write, values in writes.items():
-        files = _name(f"{store.folder.uri}/{table.path}/{write}")
-        live = f"string({_name(table.partition.name)}) IN ({', '.join(values)})" if table.partition else "true"
-        selects.append(f"SELECT {columns} FROM parquet.{files} WHERE {live}")
-    return " UNION ALL ".join(selects) or f"SELECT {columns} WHERE false"
+    for write, partitions in writes.items():
+        column, values = partitions[0].partition("=")[0], (_text(each.partition("=")[2]) for each in partitions)
+        live = f"string({_name(column)}) IN ({', '.join(values)})" if column else "true"
+        selects.append(f"SELECT {typed} FROM parquet.{_name(f'{base}/{write}')} WHERE {live}")
+    return " UNION ALL ".join(selects) or f"SELECT {typed} WHERE false"
 
 
 def _name(identifier: str) -> str:

@@ -23,6 +23,11 @@ class Folder:
         """The path in the one spelling that means the same from anywhere."""
         return self._fs.makeQualified(self._hadoop_path(self.path)).toString()
 
+    @property
+    def is_folder(self) -> bool:
+        """False if the path is a single file."""
+        return self._fs.getFileStatus(self._hadoop_path(self.path)).isDirectory()
+
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
@@ -35,6 +40,10 @@ class Folder:
         entries = (status.getPath().getName() for status in self._fs.listStatus(self._child(name)))
         return sorted(entry for entry in entries if entry.startswith(prefix))
 
+    def size(self, name: str) -> int:
+        """The bytes in the file or folder ``name``."""
+        return self._fs.getContentSummary(self._child(name)).getLength()
+
     def signature(self, name: str) -> str:
         """Text that changes when the file or folder ``name`` is rewritten or gains files."""
         summary = self._fs.getContentSummary(self._child(name))

@@ -16,14 +16,16 @@ import json
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
+from functools import partial
 from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.operators.constraints import conform, enforce
+from starmart.operators.constraints import conform, enforce, gapless_keys
 from starmart.schema import Field, Table, ddl
-from starmart.session import literal_table
+from starmart.session import concurrently, literal_table
+from starmart.storage.catalog import renew_views
 from starmart.storage.files import Folder
 from starmart.storage.layout import write_clustered
 from starmart.storage.scratch import scratch_path, scratch_scope
@@ -61,6 +63,7 @@ class Store:
         self._lock = Lock()
         self._last_read: dict[str, tuple[int, str]] = {}
         self._scans: dict[str, tuple[list[str], DataFrame]] = {}
+        self._key_ranges: dict[str, tuple[list[str], range | None]] = {}
 
     def draft(self, name: str) -> Store:
         """The same root with manifests of its own: durable, but unseen by readers of this store."""
@@ -71,7 +74,7 @@ class Store:
     def snapshot(self) -> Store:
         """The tables as they are now, for readers whose several tables must come from one commit."""
         snapshot = copy.copy(self)
-        snapshot._pinned = self.manifest()
+        snapshot._pinned = self._newest()[1]
         return snapshot
 
     def manifest(self) -> Manifest:
@@ -124,6 +127,12 @@ class Store:
         self._scans[table.path] = (folders, rows)
         return rows
 
+    def key_range(self, table: Table, folders: list[str]) -> range | None:
+        """The ``gapless_keys`` in ``folders`` of ``table``. They are read once, not by every batch of a stream."""
+        if self._key_ranges.get(table.path, (None, None))[0] != folders:
+            self._key_ranges[table.path] = (folders, gapless_keys(self.scan(table, folders), table))
+        return self._key_ranges[table.path][1]
+
     def stored_columns(self, table: Table) -> list[str]:
         """The declared columns that the table's files really have. A table without files has them all."""
         folders = self.folders(table)
@@ -131,10 +140,22 @@ class Store:
         return [column for column in table.columns if column in found]
 
     def unused_folders(self, table: Table) -> list[str]:
-        """Paths of superseded and abandoned writes. Remove them only while no job runs or awaits a restart."""
-        live = {folder.partition("/")[0] for folder in self.folders(table)}
-        writes = self.folder.matches(table.path, f"{WRITE_ID}=")
-        return [f"{self.root}/{table.path}/{write}" for write in writes if write not in live]
+        """Paths of superseded and abandoned writes, and of the replaced partitions of other writes.
+
+        Remove them only while no job runs or awaits a restart.
+        """
+        live = set(self.folders(table))
+        used = {folder.partition("/")[0] for folder in live}
+        folders = []
+        for write in self.folder.matches(table.path, f"{WRITE_ID}="):
+            folders += self.folders_of(table, write) if write in used else [write]
+        return [f"{self.root}/{table.path}/{folder}" for folder in folders if folder not in live]
+
+    def folders_of(self, table: Table, write: str) -> list[str]:
+        """The folders that one write made: itself, or one per partition."""
+        if not table.partition:
+            return [write]
+        return [f"{write}/{name}" for name in self.folder.matches(f"{table.path}/{write}", f"{table.partition.name}=")]
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
@@ -160,13 +181,17 @@ class Store:
         return self.read(table)
 
     def commit(self, changes: Manifest, base: Manifest | None = None) -> None:
-        """Publish ``changes``, provided the tables they touch still are as they were in ``base``."""
+        """Publish ``changes``, provided the tables they touch still are as they were in ``base``.
+
+        Views that were published from this root follow.
+        """
         with self._lock:
             version, current = self._newest()
             for path in changes.tables:
                 if base is not None and current.tables.get(path) != base.tables.get(path):
                     raise ConcurrentChange(f"{path} under {self.root} was changed by another writer")
             self._write(version + 1, Manifest(current.tables | changes.tables, current.marks | changes.marks))
+            renew_views(self.snapshot())
 
     def start_over(self, manifest: Manifest) -> None:
         """Publish ``manifest`` in place of everything that was committed before."""
@@ -219,8 +244,12 @@ class Transaction:
     def replace_partitions(self, table: Table, values: Iterable[int], rows: DataFrame) -> None:
         """Make ``rows`` all of the partitions with these ``values``, leaving other files as they are."""
         replaced = {f"{table.partition.name}={value}" for value in values}
-        kept = [folder for folder in self._folders(table) if folder.partition("/")[2] not in replaced]
-        self._stage(table, rows, kept)
+        self.replace_folders(table, [each for each in self._folders(table) if each.partition("/")[2] in replaced], rows)
+
+    def replace_folders(self, table: Table, folders: Iterable[str], rows: DataFrame) -> None:
+        """Put ``rows`` in place of some live ``folders``."""
+        replaced = set(folders)
+        self._stage(table, rows, [folder for folder in self._folders(table) if folder not in replaced])
 
     def clear(self, table: Table) -> None:
         """Leave ``table`` without rows."""
@@ -236,11 +265,10 @@ class Transaction:
     def _stage(self, table: Table, rows: DataFrame, kept: list[str], in_order: bool = False) -> None:
         write = f"{WRITE_ID}={self.write_id}"
         write_clustered(conform(rows, table), table, f"{self.store.root}/{table.path}/{write}", in_order=in_order)
-        written = [write]
-        if table.partition:
-            partitions = self.store.folder.matches(f"{table.path}/{write}", f"{table.partition.name}=")
-            written = [f"{write}/{partition}" for partition in partitions]
+        written = self.store.folders_of(table, write)
         if table.has_constraints:
             existing = self.store.scan(table, kept) if kept and table.unique_keys else None
-            enforce(self.store.scan(table, written), table, self.read, existing)
+            readers = (partial(self.store.key_range, parent, self._folders(parent)) for parent in table.parents)
+            ranges = dict(zip(table.parents, concurrently(self.store.spark, *readers)))
+            enforce(self.store.scan(table, written), table, self.read, existing, ranges)
         self.changes.tables[table.path] = kept + written

@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import month_start
 from starmart.functions.measures import money_sum
-from starmart.loads.tables import OTHER_SALES_SOURCE, Load, stored_lookups, write_sales
+from starmart.loads.provenance import claim_source, depart_from_extract, fact_generation
+from starmart.loads.quarantine import REJECTED_SALES
+from starmart.loads.tables import Load, OnViolation, stored_lookups, write_sales
 from starmart.model import FACT_SALES, QUARANTINE, STAGING, UNKNOWN
-from starmart.operators.joins import narrow_to, union_all
-from starmart.operators.upsert import scd1_upsert
+from starmart.operators.joins import narrow_to, scan_filter, union_all
+from starmart.operators.ordering import number_rows
 from starmart.plans.dimensions import customer_versions, latest_customers
 from starmart.plans.marts import DATE_ROLES, StoredMart
 from starmart.plans.sales import MEASURES
@@ -27,8 +29,9 @@ from starmart.sources.extracts import Extracts
 from starmart.sources.feeds import LAYOUTS, land_feed, parse_lines
 from starmart.sources.lines import read_lines
 from starmart.storage.drills import is_drill
+from starmart.storage.files import Folder
 from starmart.storage.scratch import materialize
-from starmart.storage.store import Store, Transaction
+from starmart.storage.store import ConcurrentChange, Store, Transaction
 from starmart.streaming.runner import Landing, Stream, arriving_rows
 
 STAGED_SALES = Table(STAGING, "sales_lines", (Field("file_name"), *LAYOUTS["sales"]))
@@ -42,23 +45,31 @@ _CUSTOMER_VERSION = (
     Field("updated_on", "date"),
     Field("cst_id", "bigint"),
 )
-CURRENT_CUSTOMERS = Table(
+# Batches only append. A customer's latest row is the current one, and compaction drops the others.
+CUSTOMER_CHANGES = Table(
     STAGING,
     "current_customers",
     (Field("customer_id", "int", required=True), Field("customer_key", required=True), *_CUSTOMER_VERSION),
-    primary_key="customer_id",
-    business_key=("customer_key",),
+    sort_by=("customer_key",),
+    bloom_filters=("customer_key",),
 )
 KEYLESS_CUSTOMERS = Table(QUARANTINE, "keyless_customers", _CUSTOMER_VERSION)
 
+_CUSTOMER_COUNT = "current_customers/count"
+
 
 def stream_load_sales(
-    spark: SparkSession, source: str, root: str | None = None, landing: str | None = None, drill: bool | None = None
+    spark: SparkSession,
+    source: str,
+    root: str | None = None,
+    landing: str | None = None,
+    drill: bool | None = None,
+    on_violation: OnViolation = "quarantine",
 ) -> DataFrame:
     """Load arriving sales into the fact by the rules of the batch load, and return the stored fact."""
-    load = Load.open(spark, source, root)
+    load = Load.open(spark, source, root, on_violation=on_violation)
     sales = arriving_rows(load.extracts, "crm_sales", load.store, landing)
-    sales_stream(load, sales).catch_up(load.store, is_drill(drill, root))
+    sales_stream(load, sales, _origin(load.extracts, landing)).catch_up(load.store, is_drill(drill, root))
     keys = ("order_id", "customer_key", "product_key", "country", *DATE_ROLES)
     fact = load.store.read_or_empty(FACT_SALES)
     return StoredMart(load.store).describe(fact, *keys, *MEASURES, "unit_cost", "days_to_ship", "days_to_due")
@@ -70,12 +81,12 @@ def stream_sales_files(
     """Stage each arriving sales CSV file once, and sum up the staged months and the malformed lines."""
     store = Store(spark, root)
     if landing:
-        files = Landing(landing)
+        files, base = Landing(landing), Folder(spark, landing).uri
     else:
-        captured = Extracts(spark, source)["extract_lines"]
-        files = Landing.replay(store, "sales_files", partial(land_feed, captured, "sales"))
-    lines = parse_lines(read_lines(files.reader(spark), files.folder), LAYOUTS["sales"])
-    Stream("sales_files", lines, stage_lines).catch_up(store, is_drill(drill, root))
+        files, base = Landing.replay(store, Extracts(spark, source), "extract_lines", _land_sales_files), ""
+    lines = parse_lines(read_lines(files.reader(spark), files.folder, base), LAYOUTS["sales"])
+    stream = Stream("sales_files", lines, stage_lines, appended=dict.fromkeys([STAGED_SALES, UNSTAGED_SALES]))
+    stream.catch_up(store, is_drill(drill, root))
 
     tables = {"staged": STAGED_SALES, "malformed": UNSTAGED_SALES}
     stored = union_all(store.read_or_empty(table).withColumn("status", F.lit(name)) for name, table in tables.items())
@@ -90,20 +101,33 @@ def stream_upsert_customers(
     """Keep a customer table current from CRM changes that arrive late, twice or out of order."""
     store = Store(spark, root)
     versions = customer_versions(arriving_rows(Extracts(spark, source), "crm_customers", store, landing))
-    stream = Stream("customers", versions.fillna(UNKNOWN, ["gender"]), merge_customer_versions)
+    appended = {CUSTOMER_CHANGES: latest_customers, KEYLESS_CUSTOMERS: None}
+    stream = Stream("customers", versions.fillna(UNKNOWN, ["gender"]), merge_customer_versions, appended=appended)
     stream.catch_up(store, is_drill(drill, root))
-    return store.read_or_empty(CURRENT_CUSTOMERS)
+    return current_customers(store)
+
+
+def current_customers(store: Store) -> DataFrame:
+    """The streamed customers, each as last saved."""
+    return latest_customers(store.read_or_empty(CUSTOMER_CHANGES)).select(*CUSTOMER_CHANGES.columns)
+
 
+def sales_stream(load: Load, sales: DataFrame, origin: str) -> Stream:
+    """The stream that appends the ``sales`` of ``origin`` to the fact. It sees the dimensions as they are now.
 
-def sales_stream(load: Load, sales: DataFrame) -> Stream:
-    """The stream that appends ``sales`` to the fact. It sees the dimensions as they are now."""
-    lookups = stored_lookups(load)
+    Its progress belongs to the fact as last rebuilt, so after a rebuild it starts from the beginning.
+    """
+    with load.store.transaction() as claim:
+        claim_source(claim, origin, "a stream")
+    lookups, generation = stored_lookups(load), fact_generation(load.store)
 
     def append(transaction: Transaction, batch: DataFrame) -> None:
+        if fact_generation(transaction.store) != generation:
+            raise ConcurrentChange("the warehouse was rebuilt while the stream ran; start it again")
+        depart_from_extract(transaction, "the lines loaded from a stream")
         write_sales(load, transaction, lookups.screen(batch))
-        transaction.mark(OTHER_SALES_SOURCE, "a stream")
 
-    return Stream("sales", sales, append)
+    return Stream(f"sales{generation}", sales, append, appended=dict.fromkeys([FACT_SALES, REJECTED_SALES]))
 
 
 def stage_lines(transaction: Transaction, lines: DataFrame) -> None:
@@ -114,15 +138,33 @@ def stage_lines(transaction: Transaction, lines: DataFrame) -> None:
 
 
 def merge_customer_versions(transaction: Transaction, versions: DataFrame) -> None:
-    """Overwrite the customers for which ``versions`` has a newer one than the table, and add new customers."""
-    stored = transaction.read(CURRENT_CUSTOMERS)
+    """Append the ``versions`` that are newer than the stored ones, and number new customers.
+
+    Only the batch's own keys are read, and no stored file is written again.
+    """
     age = F.struct("updated_on", "cst_id")
 
     def merge() -> None:
-        held = narrow_to(stored.select("customer_key", age.alias("held")), versions.select("customer_key"))
-        arrived = latest_customers(versions).join(held, "customer_key", "left")
-        newer = materialize(arrived.where(F.isnull("held") | (age > F.col("held"))).drop("held"))
-        transaction.replace(CURRENT_CUSTOMERS, scd1_upsert(stored, newer, "customer_id", ["customer_key"]))
+        arrived, stored = materialize(latest_customers(versions)), transaction.read(CUSTOMER_CHANGES)
+        candidates = narrow_to(stored.where(scan_filter(arrived, "customer_key")), arrived.select("customer_key"))
+        held = candidates.groupBy("customer_key", "customer_id").agg(F.max(age).alias("held"))
+        newer = materialize(arrived.join(held, "customer_key", "left").where(F.isnull("held") | (age > F.col("held"))))
+        count = int(transaction.base.marks.get(_CUSTOMER_COUNT) or stored.agg(F.max("customer_id")).first()[0] or 0)
+        unnumbered = newer.where("customer_id IS NULL")
+        new = number_rows(unnumbered, ["customer_key"], "customer_id", start=count + 1)
+        transaction.append(CUSTOMER_CHANGES, newer.where("customer_id IS NOT NULL").unionByName(new))
+        transaction.mark(_CUSTOMER_COUNT, str(count + unnumbered.count()))
 
     set_aside = partial(transaction.append, KEYLESS_CUSTOMERS, versions.where("customer_key IS NULL"))
     concurrently(versions.sparkSession, merge, set_aside)
+
+
+def _origin(extracts: Extracts, landing: str | None) -> str:
+    """The name of a sales stream's source. The extract has one name, whether it is replayed or read in place."""
+    own = Folder(extracts.spark, extracts.path("crm_sales")).uri
+    folder = Folder(extracts.spark, landing).uri if landing else own
+    return extracts.uri if folder == own else folder
+
+
+def _land_sales_files(extract_lines: DataFrame, folder: str) -> None:
+    land_feed(extract_lines, "sales", folder)

@@ -7,9 +7,8 @@ already has is passed over.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
-from functools import partial
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 from math import ceil
 from uuid import uuid4
 
@@ -17,23 +16,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from starmart.schema import ddl, names
+from starmart.model import CONTROL
+from starmart.schema import Field, Table, ddl, names
 from starmart.sources.extracts import SCHEMAS, Extracts
+from starmart.sources.lines import list_files, readable_path
+from starmart.storage.compaction import compact
 from starmart.storage.drills import stopping
+from starmart.storage.files import Folder
+from starmart.storage.scratch import materialize
 from starmart.storage.store import Manifest, Store, Transaction
 
 FILES_PER_BATCH = 1000
 REPLAY_BATCHES = 3
 
+# One row per file of an extract whose rows have been landed, with the subfolder that they went to.
+LANDED_FILES = Table(
+    CONTROL, "landed_files", (Field("extract"), Field("uri"), Field("file_bytes", "bigint"), Field("subfolder"))
+)
+
 
 @dataclass(frozen=True)
 class Stream:
-    """Streaming ``rows``, and how each batch of them changes a store. ``name`` keys its progress."""
+    """Streaming ``rows``, and how each batch of them changes a store. ``name`` keys its progress.
+
+    The tables that batches are ``appended`` to are compacted between batches, each with its
+    ``condense`` function if it has one.
+    """
 
     name: str
     rows: DataFrame
     apply: Callable[[Transaction, DataFrame], None]
     output_mode: str = "append"
+    appended: Mapping[Table, Callable[[DataFrame], DataFrame] | None] = field(default_factory=dict)
 
     def start(self, store: Store, every: str | None = None) -> StreamingQuery:
         """Work through what has arrived and end or, given ``every`` such as ``'1 minute'``, keep watching."""
@@ -44,6 +58,8 @@ class Stream:
                 with store.transaction() as transaction:
                     self.apply(transaction, batch)
                     transaction.mark(progress, str(batch_id))
+                for table, condense in self.appended.items():
+                    compact(store, table, condense)
             elif self.output_mode != "append":
                 # Spark saves an aggregate's state only as the batch is computed.
                 batch.write.format("noop").mode("append").save()
@@ -66,53 +82,69 @@ class Stream:
 
 @dataclass(frozen=True)
 class Landing:
-    """A folder in which files arrive, and how many of them one batch may take."""
+    """A folder in which files arrive, and how many of them one batch may take.
+
+    The names of its subfolders are partition values, unless it ``is_nested``.
+    """
 
     folder: str
     files_per_batch: int = FILES_PER_BATCH
+    is_nested: bool = False
 
     @classmethod
-    def backlog(cls, spark: SparkSession, folder: str) -> Landing:
-        """Files that are all there already, to be worked through in several batches."""
-        return cls(folder, min(max(ceil(_count_files(spark, folder) / REPLAY_BATCHES), 1), FILES_PER_BATCH))
+    def replay(cls, store: Store, extracts: Extracts, name: str, write: Callable[[DataFrame, str], object]) -> Landing:
+        """An extract as arriving files. ``write`` lands the rows of its new files in a folder under the root.
 
-    @classmethod
-    def replay(cls, store: Store, name: str, write: Callable[[str], object]) -> Landing:
-        """Past data as arriving files, for backfills. ``write`` fills a folder, once per root and ``name``."""
-        mark = f"replay/{name}"
-        if store.mark(mark) is None:
-            subfolder = f"landing/{name}-{uuid4().hex}"
-            write(f"{store.root}/{subfolder}")
-            store.commit(Manifest(marks={mark: subfolder}))
-        return cls.backlog(store.spark, f"{store.root}/{store.mark(mark)}")
+        A subfolder is read only once it is recorded, so a landing that stopped halfway is never seen.
+        The extract may gain files, but a landed one that has changed or gone is refused.
+        """
+        spark, path, landing = store.spark, extracts.path(name), f"{store.root}/landing/{name}"
+        extract = F.lit(Folder(spark, path).uri)
+        landed = store.read_or_empty(LANDED_FILES).where(F.col("extract") == extract)
+        files = materialize(list_files(spark, path).withColumn("extract", extract))
+        if lost := landed.join(files, ["uri", "file_bytes"], "anti").first():
+            raise ValueError(f"{lost.uri} has changed or gone since it was streamed; its rows could come twice")
+        subfolders = [row[0] for row in landed.select("subfolder").distinct().collect()]
+        new = files.join(landed, "uri", "anti")
+        if paths := [readable_path(row.uri) for row in new.select("uri").collect()]:
+            subfolders.append(uuid4().hex)
+            reader = spark.read.schema(ddl(SCHEMAS[name]))
+            reader = reader.option("basePath", path) if Folder(spark, path).is_folder else reader
+            write(reader.parquet(*paths), f"{landing}/{subfolders[-1]}")
+            store.append(LANDED_FILES, new.withColumn("subfolder", F.lit(subfolders[-1])))
+        folders = f"{landing}/{{{','.join(subfolders) or 'none'}}}"
+        count = len(spark.read.text(folders, recursiveFileLookup=True).inputFiles()) if subfolders else 0
+        return cls(folders, min(max(ceil(count / REPLAY_BATCHES), 1), FILES_PER_BATCH), is_nested=True)
 
     def reader(self, spark: SparkSession) -> DataStreamReader:
-        return spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
+        return spark.readStream.options(maxFilesPerTrigger=self.files_per_batch, recursiveFileLookup=self.is_nested)
 
 
 def arriving_rows(extracts: Extracts, name: str, store: Store, folder: str | None) -> DataFrame:
     """The rows of a CRM extract as a stream: Parquet files arriving in ``folder``, or else a replay of it.
 
-    An extract of many files is replayed where it lies. One of too few for several batches is first
-    copied as consecutive spans of arrival days.
+    A replay copies the extract's new rows as consecutive spans of arrival days. To read a large
+    extract where it lies, give its own path as ``folder``. A root keeps to one of these two ways.
     """
-    if folder:
-        landing = Landing(folder)
-    elif _count_files(extracts.spark, extracts.path(name)) >= REPLAY_BATCHES and not store.mark(f"replay/{name}"):
-        landing = Landing.backlog(extracts.spark, extracts.path(name))
-    else:
-        landing = Landing.replay(store, name, partial(_write_deliveries, extracts[name]))
+    own = Folder(extracts.spark, extracts.path(name)).uri
+    if not folder or Folder(extracts.spark, folder).uri == own:
+        _keep_to_one_way(store, own, "read in place" if folder else "replayed")
+    landing = Landing(folder) if folder else Landing.replay(store, extracts, name, _write_deliveries)
     fields = SCHEMAS[name]
     return landing.reader(extracts.spark).schema(ddl(fields)).parquet(landing.folder).select(*names(fields))
 
 
+def _keep_to_one_way(store: Store, extract: str, way: str) -> None:
+    mark = f"streamed/{extract}"
+    if store.mark(mark) is None:
+        store.commit(Manifest(marks={mark: way}))
+    elif store.mark(mark) != way:
+        raise ValueError(f"{extract} was {store.mark(mark)}, so its rows would come twice if it were {way}")
+
+
 def _write_deliveries(rows: DataFrame, folder: str) -> None:
     day = F.unix_date("extracted_on")
     shares = [batch / REPLAY_BATCHES for batch in range(1, REPLAY_BATCHES)]
     ends = rows.select(day.alias("day")).approxQuantile("day", shares, 0.01)
     delivery = sum(((day > end).cast("int") for end in ends), F.lit(0))
     rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(folder)
-
-
-def _count_files(spark: SparkSession, folder: str) -> int:
-    return len(spark.read.text(folder, recursiveFileLookup=True).inputFiles())

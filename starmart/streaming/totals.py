@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import CALENDAR, DateRange
 from starmart.functions.measures import money_or_zero, or_zero
 from starmart.model import CONTROL, MARTS
-from starmart.operators.joins import lookup, union_all
+from starmart.operators.joins import lookup, scan_filter, union_all
 from starmart.plans.marts import ExtractMart
 from starmart.reports.standard import DELIVERY_GROUP, delivery_report, delivery_sums
 from starmart.schema import MONEY_TOTAL, Field, Partition, Table
@@ -46,7 +46,12 @@ _COUNTERS = ("total_orders", "lines", "on_time_lines", "ship_days", "ship_lines"
 
 DELIVERY_TOTALS = Table(MARTS, "delivery_totals", (*_GROUP, *(Field(counter, "bigint") for counter in _COUNTERS)))
 COUNTED_ORDERS = Table(
-    CONTROL, "delivery_orders", (*_GROUP, Field("order_id")), partition=Partition("year", "int", "year")
+    CONTROL,
+    "delivery_orders",
+    (*_GROUP, Field("order_id")),
+    partition=Partition("year", "int", "year"),
+    sort_by=("order_id",),
+    bloom_filters=("order_id",),
 )
 
 
@@ -80,7 +85,7 @@ def stream_delivery_performance(
     def add(transaction: Transaction, batch: DataFrame) -> None:
         add_deliveries(transaction, lookups.sound_lines(batch).withColumn("year", F.year("order_date")))
 
-    Stream("delivery_performance", sales, add).catch_up(store, is_drill(drill, root))
+    Stream("delivery_performance", sales, add, appended={COUNTED_ORDERS: None}).catch_up(store, is_drill(drill, root))
     return delivery_report(store.read_or_empty(DELIVERY_TOTALS))
 
 
@@ -102,12 +107,12 @@ def add_deliveries(transaction: Transaction, lines: DataFrame) -> None:
     """Add accepted ``lines`` to the report's totals, counting only the orders that are new to their group.
 
     The orders counted so far grow with the business, so they are a table and not stream state. A batch
-    reads only the years that it touches, and filters them by its own orders instead of shuffling them.
+    reads only the years that it touches, and there only the row groups that may hold its own orders.
     """
     key = COUNTED_ORDERS.columns
     orders = materialize(lines.groupBy(*key).agg(*(total.alias(name) for name, total in delivery_sums().items())))
     years = [row["year"] for row in orders.select("year").distinct().collect()]
-    earlier = transaction.read(COUNTED_ORDERS).where(F.col("year").isin(years))
+    earlier = transaction.read(COUNTED_ORDERS).where(F.col("year").isin(years) & scan_filter(orders, "order_id"))
     counted = materialize(lookup(earlier, orders.select(*key), key, "semi"))
     new = lookup(orders.select(*key), counted, key, "anti")
 

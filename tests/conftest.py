@@ -21,7 +21,9 @@ from tests.tiny import TINY
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    session = build_session(8, {"spark.driver.memory": "6g"})
+    # Thousands of tiny jobs never repay the optimising compiler.
+    java_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    session = build_session(8, {"spark.driver.memory": "6g", "spark.driver.extraJavaOptions": java_options})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

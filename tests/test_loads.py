@@ -4,6 +4,7 @@ import shutil
 from dataclasses import replace
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -122,13 +123,23 @@ def test_a_dimension_in_use_cannot_be_renumbered(spark, awkward, warehouse):
 
 
 def test_a_rebuild_from_csv_files_equals_one_from_typed_extracts(spark, tiny, tmp_path, root):
+    typed = {name: TINY[name][:1] for name in ("crm_products", "crm_customers", "crm_sales")}
+    delivered = TINY | {name: TINY[name][1:] for name in ("crm_products", "crm_customers")}
+    delivered["erp_categories"] = TINY["erp_categories"] * 2
+    source = write_extracts(tmp_path / "typed", **typed, erp_categories=[("AB_CD", "Older name", "Ropes", "No")])
     for feed, extract in FEED_EXTRACTS.items():
-        rows = (row[: len(LAYOUTS[feed])] for row in TINY.get(extract, []))
+        rows = (row[: len(LAYOUTS[feed])] for row in delivered.get(extract, []))
         lines = ["header", *(",".join(str(value or "") for value in row) for row in rows), "a made-up broken line"]
         (tmp_path / feed).mkdir()
         (tmp_path / feed / "delivery.csv").write_text("\r\n".join(lines))
-    assert_same(rebuild_from_files(spark, tiny, root, str(tmp_path)), stated(tiny, "rebuild_warehouse"))
+
+    with pytest.raises(ConstraintViolation):
+        rebuild_from_files(spark, source, root, str(tmp_path), on_violation="fail")
+    assert not Store(spark, root).manifest().tables
+    assert_same(rebuild_from_files(spark, source, root, str(tmp_path)), stated(tiny, "rebuild_warehouse"))
+    assert_same(sales_detail(spark, root), stated(tiny, "sales_detail"))
     assert Store(spark, root).read(MALFORMED_LINES).count() == len(FEED_EXTRACTS)
+    assert len(list(Path(root, "_published").glob("*.json"))) == 1
 
 
 @pytest.mark.parametrize("job", [merges.upsert_dim_customer, merges.upsert_dim_product, histories.merge_cost_history])
@@ -206,7 +217,7 @@ def test_a_reload_rewrites_only_touched_months_and_can_be_repeated(spark, awkwar
 def test_a_replay_moves_lines_once(spark, awkward, root):
     assert_same(corrections.replay_quarantined_sales(spark, awkward, root), stated(awkward, "replay_quarantined_sales"))
     load = Load.open(spark, awkward, root)
-    assert corrections.release_sales(load, tables.stored_lookups(load)).isEmpty()
+    assert corrections.release_sales(load, corrections.lookups_in_good_standing(load)).isEmpty()
     early_lines = load.extracts.before(merges.DEFAULT_SINCE, "crm_sales")["crm_sales"].count()
     assert load.store.read(FACT_SALES).count() + load.store.read(REJECTED_SALES).count() == early_lines
 
@@ -280,4 +291,4 @@ def test_a_refresh_of_awkward_extracts_accounts_for_every_line_at_its_stored_cos
     unbalanced = "source_lines != loaded_lines + rejected_lines OR source_amount != loaded_amount + rejected_amount"
     assert reconcile_sales_load(spark, awkward, root).where(unbalanced).isEmpty()
     assert relationship_audit(spark, root).where("orphan_rows > 0").isEmpty()
-    assert corrections.restate_fact_costs(Load.open(spark, awkward, root), since=date.min) == []
+    assert_same(sales_detail(spark, root), stated(awkward, "sales_detail"))

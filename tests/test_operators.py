@@ -20,7 +20,7 @@ from starmart.operators.pairs import frequent_pairs
 from starmart.operators.rollups import rollup_with_distinct
 from starmart.operators.series import fill_gaps
 from starmart.operators.upsert import label_changes, scd1_upsert
-from starmart.operators.versions import as_of_join, cover_all_time, latest_version, rebuild_periods
+from starmart.operators.versions import as_of_join, cover_all_time, has_long_history, latest_version, rebuild_periods
 from starmart.session import literal_table
 from starmart.storage.scratch import materialize
 from tests.support import bag, broadcast_limit, final_plan, tuples
@@ -167,6 +167,12 @@ def test_as_of_join_equals_a_search_through_all_versions(spark, either_join):
     assert bag(joined.select("key", "day", "start_date", "cost", "known")) == Counter(in_force(*sale) for sale in sales)
 
 
+def test_every_long_history_is_joined_by_month_however_many_there_are(spark):
+    is_long = has_long_history(spark.range(3000 * 64).selectExpr("id % 3000 AS key"), "key")
+    keys = spark.range(6000).toDF("key").where(is_long)
+    assert 3000 == keys.where("key < 3000").count() <= keys.count() < 3050
+
+
 def test_upsert_keeps_ids_lets_null_overwrite_and_can_be_repeated(spark):
     member = "key string, name string"
     stored = literal_table(spark, [(1, "K1", "Ann"), (2, "K2", "Bo"), (7, "K3", "Cy")], f"id int, {member}")
@@ -224,6 +230,12 @@ def test_frequent_pairs_equal_brute_force(spark, min_baskets, block_items):
     assert bag(found) == Counter((*pair, count) for pair, count in counts.items() if count >= min_baskets)
 
 
+def test_pairs_of_too_unequal_items_are_left_out(spark):
+    rows = [(basket, item) for item, baskets in enumerate([3, 30, 31]) for basket in range(baskets)]
+    found = frequent_pairs(literal_table(spark, rows, "basket int, item int"), 3, min_percent=10)
+    assert sorted(tuples(found)) == [(0, 1, 3), (1, 2, 30)]
+
+
 def test_huge_baskets_count_without_being_paired_up(spark):
     huge = spark.range(400_000).selectExpr("id % 2 AS basket", "id div 2 AS item")
     small = literal_table(spark, [(2, 5), (2, 6), (3, 5), (3, -1)], "basket bigint, item bigint")

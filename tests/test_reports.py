@@ -7,11 +7,10 @@ import duckdb
 import pyarrow.parquet as pq
 import pytest
 
-from starmart.model import DIM_CUSTOMER, FACT_SALES, WAREHOUSE
+from starmart.model import DIM_CUSTOMER, FACT_SALES, ORDER_MONTH, WAREHOUSE
 from starmart.plans.costs import cost_as_of
 from starmart.plans.marts import StoredMart
 from starmart.reports import adhoc, lookups, standard
-from starmart.storage.catalog import create_views
 from starmart.storage.layout import write_clustered
 from starmart.storage.store import Store
 from tests.awkward import HOT_ORDER
@@ -32,6 +31,18 @@ def folders_scanned(rows) -> int:
     return scan.selectedPartitions().partitionCount()
 
 
+def folders_opened(plan) -> int:
+    """How many month folders the scans of a finished physical ``plan`` have read."""
+    kind = plan.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return folders_opened(plan.executedPlan())
+    if kind.endswith("QueryStageExec"):
+        return folders_opened(plan.plan())
+    if kind == "FileSourceScanExec" and ORDER_MONTH in plan.relation().partitionSchema().toDDL():
+        return plan.metrics().apply("numPartitions").value()
+    return sum(folders_opened(plan.children().apply(index)) for index in range(plan.children().size()))
+
+
 @pytest.mark.parametrize("report", [*REPORTS, cost_as_of])
 def test_from_extracts_equals_plain_sql(spark, awkward, sample, report):
     for source in (awkward, sample):
@@ -48,6 +59,7 @@ def test_from_extracts_equals_plain_sql(spark, awkward, sample, report):
         lookups.current_prices,
         lookups.lookup_sales_by_key,
         lookups.lookup_sales_by_date_range,
+        lookups.trace_orders,
     ],
 )
 def test_from_the_warehouse_equals_plain_sql(spark, awkward, warehouse, report):
@@ -64,11 +76,41 @@ def test_published_views_show_the_stored_tables_to_other_sessions(spark, warehou
     assert tuples(counted) == [(8401,)]
     other = spark.newSession()
     for table in WAREHOUSE:
-        assert_same(other.table(f"gold.{table.name}"), Store(spark, warehouse).read(table).toArrow())
+        assert_same(other.table(f"gold.{table.name}")[table.columns], Store(spark, warehouse).read(table).toArrow())
 
     dimensions.replace(FACT_SALES, other.table("gold.fact_sales").limit(0))
-    create_views(dimensions, WAREHOUSE, "gold")
-    assert_same(other.table("gold.fact_sales"), dimensions.read(FACT_SALES).toArrow())
+    adhoc.name_tables(dimensions, "gold")
+    assert_same(other.table("gold.fact_sales"), dimensions.read(FACT_SALES, ORDER_MONTH).toArrow())
+
+
+@pytest.mark.parametrize("database", [None, "pruned"])
+def test_sql_for_one_month_opens_one_folder(spark, warehouse, database):
+    store, prefix = Store(spark, warehouse), f"{database}." if database else ""
+    adhoc.name_tables(store, database)
+    lines = store.read(FACT_SALES).where("order_date_id div 100 = 202403").count()
+    for selection in (
+        "WHERE order_month_id = 202403",
+        "WHERE order_date_id BETWEEN 20240301 AND 20240331",
+        f"JOIN {prefix}dim_time ON date_id = order_date_id AND month_id = order_month_id AND year = 2024 AND month = 3",
+    ):
+        march = spark.sql(f"SELECT order_id FROM {prefix}fact_sales {selection}")
+        assert len(march.collect()) == lines > 0
+        assert folders_opened(march._jdf.queryExecution().executedPlan()) == 1
+
+
+def test_a_second_session_sees_an_append_only_once_it_is_finished(spark, awkward, root):
+    assert_same(adhoc.publish_gold_tables(spark, awkward, root), stated(awkward, "publish_gold_tables"))
+
+
+def test_keys_and_order_numbers_are_found_however_they_are_spelled(spark, warehouse):
+    orders = [f" {HOT_ORDER.lower()}", HOT_ORDER, " "]
+    found = lookups.lookup_sales_by_key(spark, warehouse, None, ["kd000000001 "], [], [], orders)
+    lines = StoredMart(Store(spark, warehouse)).sales("customer_key", "order_id").toArrow().to_pandas()
+    expected = {"customer": (lines.customer_key == "KD000000001").sum(), "order": (lines.order_id == HOT_ORDER).sum()}
+    assert dict(tuples(found.groupBy("lookup").count())) == expected
+    assert not any("fact_sales" in file for file in found.inputFiles())
+    (traced,) = tuples(lookups.order_status(Store(spark, warehouse), orders))
+    assert traced[:3] == (HOT_ORDER, "partial", expected["order"])
 
 
 def test_the_delivery_report_is_sorted(spark, warehouse):

@@ -76,10 +76,9 @@ def test_a_file_read_in_many_splits_loses_only_its_header(spark, tmp_path):
 
 def test_a_long_file_lands_in_parts_that_read_back_as_one(spark, awkward, root):
     land_feed(Extracts(spark, awkward)["extract_lines"], "sales", root, lines_per_part=40)
-    deliveries = list_deliveries(spark, root)
-    assert all(len(deliveries[name]) == 3 for name in FILE_NAMES)
-    paths = [path for parts in deliveries.values() for path in parts]
-    assert_same(read_extract(spark, paths, LAYOUTS["sales"]), stated(awkward, "delivered_sales"))
+    parts = dict(tuples(list_deliveries(spark, root).groupBy("file_name").count()))
+    assert all(parts[name] == 3 for name in FILE_NAMES)
+    assert_same(read_extract(spark, root, LAYOUTS["sales"]), stated(awkward, "delivered_sales"))
 
 
 def test_exported_files_hold_rising_positions_in_name_order(spark, many_partitions, root):

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starmart.operators.constraints import ConstraintViolation, conform, measure_foreign_keys
 from starmart.schema import Field, ForeignKey, Partition, Table
 from starmart.session import concurrently, literal_table
+from starmart.storage import compaction
 from starmart.storage.catalog import create_views
 from starmart.storage.drills import is_drill, stopping
 from starmart.storage.scratch import CHECKPOINT_SETTING, materialize, shared_folder
@@ -72,6 +73,39 @@ def test_a_foreign_key_passes_nulls_and_sees_its_own_transaction(spark, store):
     assert store.read(VISITS).count() == 4
 
 
+def test_a_key_in_a_gap_between_a_parents_keys_is_an_orphan(spark, store):
+    store.append(SHOPS, shops(spark, (3, "far")))
+    with pytest.raises(ConstraintViolation, match="fk_visit_shop: 1 rows"):
+        store.append(VISITS, visits(spark, (1, 2), (2, 3)))
+
+
+def test_published_views_follow_commits_until_another_root_takes_them(spark, store, tmp_path):
+    def seen():
+        return sorted(tuples(spark.newSession().sql("SELECT name FROM chain.shops")))
+
+    create_views(store, [SHOPS], "chain")
+    Store(spark, store.root).append(SHOPS, shops(spark, (2, "two")))
+    assert seen() == [("one",), ("two",)]
+    successor = Store(spark, str(tmp_path / "successor"))
+    successor.replace(SHOPS, shops(spark, (1, "new")))
+    create_views(successor, [SHOPS], "chain")
+    store.append(SHOPS, shops(spark, (3, "old")))
+    assert seen() == [("new",)]
+
+
+def test_compaction_bounds_the_folders_and_leaves_a_large_one_alone(spark, store, monkeypatch):
+    monkeypatch.setattr(compaction, "MAX_FOLDERS", 3)
+    log = Table("test", "log", (Field("id", "bigint"),), partition=Partition("parity", "int", "id % 2"))
+    store.append(log, spark.range(20_000))
+    large = store.folders(log)
+    for number in range(20_000, 20_014, 2):
+        store.append(log, spark.range(number, number + 1))
+        compaction.compact(store, log)
+        assert max(map(len, store.partitions(log).values())) <= 3
+    assert store.folders(log)[:2] == large
+    assert tuples(store.read(log).selectExpr("count(*)", "count(DISTINCT id)")) == [(20_007, 20_007)]
+
+
 def test_a_failing_task_publishes_no_part_of_its_transaction(spark, store):
     failing = spark.range(0, 100, numPartitions=4).selectExpr("if(id = 99, raise_error('lost'), id) AS day")
     with pytest.raises(Exception, match="lost"), store.transaction() as transaction:
@@ -109,6 +143,7 @@ def test_replacing_partitions_leaves_other_files_alone(spark, store):
         transaction.replace_partitions(VISITS, [1, 2], visits(spark, (9, 1)))
     assert sorted(tuples(store.read(VISITS, "week").select("day", "week"))) == [(1, 0), (9, 1)]
     assert untouched in store.folders(VISITS)
+    assert [Path(folder).name for folder in store.unused_folders(VISITS)] == ["week=1", "week=2"]
     create_views(store, [VISITS], "shop")
     assert sorted(tuples(spark.sql("SELECT day FROM shop.visits"))) == [(1,), (9,)]
 

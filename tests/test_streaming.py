@@ -8,6 +8,7 @@ import pytest
 
 from starmart.loads.quarantine import REJECTED_SALES
 from starmart.sources.extracts import Extracts
+from starmart.storage import compaction
 from starmart.storage.drills import stopping
 from starmart.storage.store import Store
 from starmart.streaming import ingest, totals
@@ -64,13 +65,47 @@ def test_a_late_older_version_overwrites_nothing_and_ids_stay(spark, empty, tmp_
     assert second == [(1, "M", "Ana"), (2, "N", None), (3, "A", "Cy")]
 
 
-@pytest.mark.parametrize("folders", [[], ["extracted_on"]])
-def test_an_extract_of_many_files_is_replayed_without_a_copy(spark, awkward, tmp_path, root, folders):
-    source = Extracts(spark, str(tmp_path / "source"))
-    sales = Extracts(spark, awkward)["crm_sales"].repartition(8, *folders)
-    sales.write.partitionBy(*folders).parquet(source.path("crm_sales"))
-    assert_same(totals.stream_daily_sales(spark, source.folder, root), stated(awkward, "stream_daily_sales"))
-    assert batches_published(Store(spark, root)) == REPLAY_BATCHES and not Path(root, "landing").exists()
+def test_small_batches_leave_stored_customers_alone_and_folders_few(spark, sample, tmp_path, root, monkeypatch):
+    monkeypatch.setattr(compaction, "MAX_FOLDERS", 2)
+    landing, store = tmp_path / "landing", Store(spark, root)
+    landing.mkdir()
+    shutil.copy(Path(sample, "crm_customers.parquet"), landing)
+    count = ingest.stream_upsert_customers(spark, sample, root, str(landing)).count()
+    (stored,) = store.folders(ingest.CUSTOMER_CHANGES)
+    for record in range(3):
+        row = (record, "NEW", f"Name {record}", None, None, None, None, "2026-01-01")
+        file = Path(write_extracts(tmp_path / str(record), crm_customers=[row]), "crm_customers.parquet")
+        shutil.copy(file, landing / str(record))
+        customers = ingest.stream_upsert_customers(spark, sample, root, str(landing))
+        assert store.folders(ingest.CUSTOMER_CHANGES)[:-1] == [stored]
+    assert tuples(customers.where(f"customer_id > {count}")["customer_id", "first_name"]) == [(count + 1, "Name 2")]
+
+
+@pytest.mark.parametrize("in_place", [False, True])
+def test_an_extract_in_day_folders_is_replayed_or_read_in_place(spark, tiny, tmp_path, root, in_place):
+    path = Extracts(spark, str(tmp_path / "source")).path("crm_sales")
+    Extracts(spark, tiny)["crm_sales"].write.partitionBy("extracted_on").parquet(path)
+    days = totals.stream_daily_sales(spark, str(tmp_path / "source"), root, path if in_place else None)
+    assert_same(days, stated(tiny, "stream_daily_sales"))
+    assert Path(root, "landing").exists() != in_place
+    with pytest.raises(ValueError, match="would come twice"):
+        totals.stream_daily_sales(spark, str(tmp_path / "source"), root, None if in_place else path)
+
+
+@pytest.mark.parametrize("files", [1, 2, 3])
+def test_a_file_that_the_extract_gains_is_streamed_by_the_next_run(spark, tiny, empty, tmp_path, root, files):
+    folder = tmp_path / "source" / "crm_sales.parquet"
+    folder.mkdir(parents=True)
+
+    def lines_streamed(source, *new_files):
+        for number in new_files:
+            shutil.copy(Path(source, "crm_sales.parquet"), folder / f"{number}.parquet")
+        return totals.stream_daily_sales(spark, str(folder.parent), root).groupBy().sum("line_count").first()[0]
+
+    assert lines_streamed(tiny, *range(files)) == 4 * files
+    assert lines_streamed(tiny, files) == 4 * (files + 1)
+    with pytest.raises(ValueError, match="0.parquet has changed"):
+        lines_streamed(empty, 0)
 
 
 def test_a_batch_that_was_written_but_not_published_is_done_again(spark, awkward, root):
