@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from starmart.functions.dates import DateRange
@@ -27,20 +27,20 @@ OPTION_TYPES = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
     """One subcommand per job."""
-    parser = argparse.ArgumentParser(prog="starmart", description="Run a sales warehouse job on Spark.")
+    parser = argparse.ArgumentParser(prog="starmart", description="Run a job on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         _add_arguments(commands.add_parser(name, help=about.splitlines()[0], description=about), job)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
     """Run one job, then save its result or print the first rows."""
-    options = vars(build_parser().parse_args(arguments))
-    job, output = JOBS[options.pop("job")], options.pop("output")
+    options = vars(build_parser(jobs).parse_args(arguments))
+    job, output = jobs[options.pop("job")], options.pop("output")
     result = job(build_session(options.pop("cores")), **options)
     if output:
         result.write.parquet(output)
@@ -49,7 +49,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _add_arguments(command: argparse.ArgumentParser, job: Job) -> None:
-    command.add_argument("source", help="the folder of extracts or, for a report, the root of a warehouse")
+    command.add_argument("source", help="the folder of input tables or, for a report, the root of a warehouse")
     for parameter in list(inspect.signature(job).parameters.values())[2:]:
         if parameter.annotation in OPTION_TYPES:
             command.add_argument(
