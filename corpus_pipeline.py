@@ -19,7 +19,7 @@ from starmart.llm.language_id import has_letter, identify_languages, learn_langu
 from starmart.llm.queries import plan_sequences, read_table
 from starmart.llm.rows import ROW_KEY, keep_documents, with_row_key
 from starmart.llm.simhash import find_near_copies
-from starmart.storage.scratch import materialize
+from starmart.storage.scratch import scratch_path, scratch_scope
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -74,8 +74,15 @@ STAGES: list[tuple[str, Stage]] = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``. Each result is written as Parquet and read again."""
+    """Apply all stages to the folder's ``documents``.
+
+    Each result is written as Parquet to the shared scratch folder and read again. A stage's working
+    tables are freed as soon as its result is there.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        result = scratch_path(spark, name)
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(result)
+        docs = spark.read.parquet(result)
     return docs
