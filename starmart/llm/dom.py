@@ -15,6 +15,7 @@ from typing import NamedTuple
 
 TEXT_TAGS = frozenset("address blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 legend li p pre summary".split())
 GROUP_TAGS = frozenset("details dl figure hgroup ol section table tbody td tfoot th thead tr ul".split())
+PROSE_TAGS = TEXT_TAGS | GROUP_TAGS - {"td", "tr"}
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 BLOCK_TAGS = TEXT_TAGS | GROUP_TAGS | FURNITURE_TAGS | {"article", "center", "div", "fieldset", "main"}
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -59,6 +60,11 @@ class Element:
         """Whether this is a list, table or section that has no name of its own."""
         return self.label in GROUP_TAGS
 
+    @property
+    def is_prose(self) -> bool:
+        """Whether articles are written in elements of this tag, as opposed to laid out by them."""
+        return self.label.partition(" ")[0] in PROSE_TAGS
+
 
 class Block(NamedTuple):
     """A run of text in the element numbered ``element``, and how many of its characters are links."""

@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from operator import attrgetter
 
 import pyarrow as pa
 import xxhash
@@ -32,11 +33,14 @@ from starmart.storage.scratch import materialize
 
 # The weight of a node's children against its own presentation is this to the power of its number of styles.
 ATTENUATION = 0.9
+# A later sibling of the main node continues the article if it has this share of its important text.
+CONTINUATION = 0.2
 
 _OUTLINE = """layout bigint,
-    nodes array<struct<place: int, parent: int, node: bigint, style: bigint,
-                       is_furniture: boolean, in_article: boolean, is_plain: boolean>>,
+    nodes array<struct<place: int, parent: int, node: bigint, path: bigint, style: bigint,
+                       is_furniture: boolean, in_article: boolean, is_plain: boolean, is_prose: boolean>>,
     features array<struct<node: bigint, feature: bigint, chars: int, linked: int>>"""
+_HINTS = attrgetter("is_furniture", "in_article", "is_plain", "is_prose")
 _BLOCKS = "layout bigint, blocks array<struct<place: int, text: string>>"
 
 
@@ -47,7 +51,8 @@ class Pruning:
     The main node is the one with the most important text. Measuring against it keeps the article
     on a host whose pages are all copies. Entropy can't tell reader comments or changing adverts
     from an article, and says nothing on a host with one page. With ``markup_hints``, importance is
-    therefore zero where tags and class names mark furniture, and links don't count as content.
+    therefore zero where tags and class names mark furniture and in small boxes after the article,
+    and links don't count as content.
     """
 
     threshold: float = 0.6
@@ -57,8 +62,9 @@ class Pruning:
         """For the nodes of one layout, parents first: 1 where the text stays, else 0."""
         content = self._content_importance(nodes)
         main = max(range(len(nodes)), key=lambda place: content[place] * nodes[place]["chars"])
-        if self.markup_hints and nodes[main]["in_article"]:
-            content = [value * node["in_article"] for value, node in zip(content, nodes)]
+        if self.markup_hints:
+            for place in _outside_article(nodes, content, main):
+                content[place] = 0.0
         composite, cut = _composite_importance(nodes, content), self.threshold * content[main]
 
         spine, place = {0}, main
@@ -138,6 +144,24 @@ def _site_trees(places: DataFrame, features: DataFrame) -> DataFrame:
     )
 
 
+def _outside_article(nodes: list[dict], content: list[float], main: int) -> list[int]:
+    """The nodes beyond the ``main`` one's article element, and those that follow it without continuing it."""
+    weights: Counter[int] = Counter()
+    for node, value in zip(nodes, content):
+        weights[node["path"]] += value * node["chars"]
+    article = nodes[main]["path"]
+    last = max(place for place, node in enumerate(nodes) if node["path"] == article)
+    outside = [place for place, node in enumerate(nodes) if nodes[main]["in_article"] and not node["in_article"]]
+    continued = {last}
+    for place, node in enumerate(nodes[last + 1 :], last + 1):
+        is_substantial = node["is_prose"] or weights[node["path"]] >= CONTINUATION * weights[article]
+        if node["parent"] in continued or node["parent"] == nodes[last]["parent"] and is_substantial:
+            continued.add(place)
+        elif weights[node["path"]] < weights[article]:
+            outside.append(place)
+    return outside
+
+
 def _composite_importance(nodes: list[dict], content: list[float]) -> list[float]:
     """Each branch's importance: its presentation, blended with the mean of its content and children by text size."""
     chars = [node["chars"] for node in nodes]
@@ -200,22 +224,23 @@ class _Page:
     """A page laid over its site's tree.
 
     Elements of different pages are the same node if their parents are, and they have the same
-    label and the same rank among equally many siblings of that label.
+    label and the same rank among equally many siblings of that label. A ``path`` is the labels alone.
     """
 
     def __init__(self, site: str, html: str) -> None:
         elements, self._blocks = parse_page(html)
         siblings = Counter((each.parent, each.label) for each in elements)
         children: list[list[str]] = [[] for _ in elements]
-        self._keys, ranks = [_hash(site)], Counter()
+        self._keys, paths, ranks = [_hash(site)], [0], Counter()
         for each in elements[1:]:
             kind = each.parent, each.label
             ranks[kind] += 1
             children[each.parent].append(each.label)
             self._keys.append(_hash(f"{self._keys[each.parent]} {each.label} {ranks[kind]} {siblings[kind]}"))
+            paths.append(_hash(f"{paths[each.parent]} {each.label}"))
         self.nodes = [
-            (place, each.parent, key, _hash(",".join(style)), each.is_furniture, each.in_article, each.is_plain)
-            for place, (each, key, style) in enumerate(zip(elements, self._keys, children))
+            (place, each.parent, self._keys[place], paths[place], _hash(",".join(children[place])), *_HINTS(each))
+            for place, each in enumerate(elements)
         ]
         self.layout = _hash(repr(self.nodes))
 

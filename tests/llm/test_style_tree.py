@@ -92,6 +92,16 @@ def test_hints_remove_comments_and_furniture_from_a_single_page(spark):
     assert extracted(spark, [("https://a.example/", html)]) == ["\n".join(["Title", *body, "point"])]
 
 
+def test_unnamed_comments_go_but_an_article_continues_after_an_advert(spark):
+    def page(seed: int) -> str:
+        comments = "".join(f"<div><b>name</b><p>{prose(seed * 9 + n, 12, 'de')}</div>" for n in range(seed % 3))
+        parts = (f'<div class="b">{paragraphs(article(each))}</div>' for each in (seed, seed + 50))
+        return f"<div><h1>Title {seed}</h1>{'<div>Buy now</div>'.join(parts)}<div>{comments}</div></div>"
+
+    expected = ["\n".join([f"Title {seed}", *article(seed), *article(seed + 50)]) for seed in range(12)]
+    assert extracted(spark, [("https://a.example/", page(seed)) for seed in range(12)]) == expected
+
+
 def test_odd_pages_and_a_host_of_copies(spark):
     expected = {
         None: "",
