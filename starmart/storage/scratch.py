@@ -29,7 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not folder:
             if not is_local(spark):
                 raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-            folder = tempfile.mkdtemp(prefix="starmart-")
+            folder = Folder(spark, f"file:{tempfile.gettempdir()}").make_temporary("starmart")
         if not context.getCheckpointDir():
             context.setCheckpointDir(folder)
     return folder

@@ -147,7 +147,7 @@ class Store:
         live = set(self.folders(table))
         used = {folder.partition("/")[0] for folder in live}
         folders = []
-        for write in self.folder.matches(table.path, f"{WRITE_ID}="):
+        for write in self.folder.matches(table.path, f"{WRITE_ID}=") if self.folder.exists(table.path) else []:
             folders += self.folders_of(table, write) if write in used else [write]
         return [f"{self.root}/{table.path}/{folder}" for folder in folders if folder not in live]
 
