@@ -30,7 +30,7 @@ def test_each_stage_removes_its_own_fault_and_nothing_else(spark, source):
         (100, "12 34 !!", "en"),
         (101, None, None),
         (102, CLEAN[0][1].upper(), "en"),
-        (103, CLEAN[3][1].replace(" ", "\n") + " more", "en"),
+        (103, CLEAN[3][1].replace(" ", "\n") + " again", "en"),
         (104, f"{prose(50, 200, 'de')} {QUESTION}", "de"),
         (105, prose(51, 200, "fr"), None),
     ]
