@@ -1,4 +1,4 @@
-"""Dropping rows that can't find a partner before they are shuffled."""
+"""Keeping rows that can't find a partner out of a shuffle."""
 
 from __future__ import annotations
 
@@ -17,8 +17,17 @@ def possibly_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     The wanted keys are hashed into a bitmap that has a fixed size, so it can always be broadcast.
     The fuller it is, the more other rows pass; no wanted row is ever lost.
     """
+    return _probe(rows, wanted, key, "semi")
+
+
+def surely_not_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Exactly the ``rows`` that ``possibly_among`` leaves out."""
+    return _probe(rows, wanted, key, "anti")
+
+
+def _probe(rows: DataFrame, wanted: DataFrame, key: str, how: str) -> DataFrame:
     words = broadcast_memory(rows.sparkSession) // WORD_BYTES
     word = F.shiftrightunsigned(F.xxhash64(key), 6) % words
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.xxhash64(key).bitwiseAND(63).cast("int"))
     bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    return rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0), "semi")
+    return rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0), how)

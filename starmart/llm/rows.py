@@ -15,7 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starmart.llm.bitmap import possibly_among, surely_not_among
 from starmart.operators.joins import lookup
+from starmart.operators.sizes import fits_broadcast
 from starmart.storage.scratch import materialize
 
 ROW = "row"
@@ -77,16 +79,22 @@ def with_row_key(docs: DataFrame) -> DataFrame:
 def keep_documents(docs: DataFrame, verdicts: DataFrame, stays: Column) -> DataFrame:
     """The rows of ``docs`` for which ``stays`` holds in ``verdicts``, an operator's result with ``row_key``.
 
-    Of rows equal in id and text, one stays. Only the exceptions meet the documents, so no text is
-    shuffled as long as they can be broadcast.
+    Of rows equal in id and text, one stays. Only the exceptions meet the documents. If they are too
+    many to broadcast, a bitmap of them lets the other documents bypass the shuffle.
     """
     counted = verdicts.groupBy(ROW_KEY).agg(F.bool_or(stays).alias("stays"), F.count("*").alias("repeats"))
     exceptions = materialize(counted.where("NOT stays OR repeats > 1").drop("repeats"))
     keyed = docs.select(packed(docs.columns), _row_key().alias(ROW_KEY))
-    kept = lookup(keyed, exceptions.select(ROW_KEY), ROW_KEY, "anti")
+    keys = exceptions.select(ROW_KEY)
+    suspects = possibly_among(keyed, keys, ROW_KEY)
+    if fits_broadcast(keys):
+        kept = keyed.join(F.broadcast(keys), ROW_KEY, "anti")
+    else:
+        cleared = lookup(suspects, keys, ROW_KEY, "anti", keys_from=keyed)
+        kept = surely_not_among(keyed, keys, ROW_KEY).unionByName(cleared)
     repeated = exceptions.where("stays").select(ROW_KEY)
     if not repeated.isEmpty():
-        kept = kept.unionByName(lookup(keyed, repeated, ROW_KEY, "semi").dropDuplicates([ROW_KEY]))
+        kept = kept.unionByName(lookup(suspects, repeated, ROW_KEY, "semi").dropDuplicates([ROW_KEY]))
     return unpack(kept, {})
 
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.llm import bitmap
-from starmart.llm.bitmap import possibly_among
+from starmart.llm.bitmap import possibly_among, surely_not_among
 from starmart.llm.exact_dedup import find_exact_copies
 from starmart.llm.queries import exact_copies
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, lowered, prose, stated
@@ -63,6 +63,8 @@ def test_the_bitmap_never_loses_a_wanted_row(spark, monkeypatch, memory, most):
     passed = {row.id for row in possibly_among(spark.range(5000), spark.range(0, 5000, 10), "id").collect()}
     assert set(range(0, 5000, 10)) <= passed
     assert len(passed) <= most
+    others = {row.id for row in surely_not_among(spark.range(5000), spark.range(0, 5000, 10), "id").collect()}
+    assert others == set(range(5000)) - passed
 
 
 def test_the_job_equals_its_sql(spark, sample):
