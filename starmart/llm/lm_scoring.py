@@ -37,7 +37,7 @@ class LanguageModel:
     texts: int
 
 
-def train_language_model(docs: DataFrame, order: int = 4) -> LanguageModel:
+def train_language_model(docs: DataFrame, order: int = 5) -> LanguageModel:
     """Learn from every ``text`` of ``docs``. Null counts as empty, and repeated rows count each time."""
     texts = docs.selectExpr("'' AS label", "coalesce(text, '') AS text")
     counted = texts.select("text").mapInArrow(_count_words, "key binary, count bigint")

@@ -1,10 +1,10 @@
 """Prediction by partial matching over bytes, with the context trie as a table.
 
 A symbol is coded in the longest context that has seen it. A context that has seen ``n`` symbols,
-``d`` of them distinct, gives a symbol of count ``c`` the probability ``c / (n + d)`` and escapes to
-the next shorter context with ``d / (n + d)`` (method C: Moffat, "Implementing the PPM data
-compression scheme", 1990). After an escape, the counts of the symbols just ruled out are excluded
-from ``n``. Below the empty context, all remaining symbols are equally likely.
+``d`` of them distinct, has ``2n`` shares: ``2c - 1`` for a symbol of count ``c``, and ``d`` for the
+escape to the next shorter context (method D: Howard, "The design and analysis of efficient lossless
+data compression systems", 1993). After an escape, the shares of the symbols just ruled out are
+excluded. Below the empty context, all remaining symbols are equally likely.
 
 With frozen statistics, all of that folds into one weight per node of the trie. As a context, a node
 charges its escape and the renormalisation for its exclusions. As a context followed by a symbol, it
@@ -34,9 +34,12 @@ SYMBOL_BITS, MAX_ORDER = 9, 6
 END, BEGIN = 257, 258
 PREDICTED_SYMBOLS = 257
 MAX_LABELS = 1000
-# A task reads this many positions at a time, and sends its counts on when it holds this many.
+# A task reads this many positions at a time, and merges its counts when it holds this many.
 POSITIONS_AT_ONCE, COUNTS_AT_ONCE = 1 << 20, 2_000_000
 
+# Sorted distinct keys, and how often each occurred.
+Counts = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class PpmModel:
@@ -95,20 +98,20 @@ def _node_weights(leaves: DataFrame, order: int) -> DataFrame:
     edges = materialize(
         leaves.select("label", "count", F.posexplode(_suffixes(F.col("key"), order)).alias("depth", "node"))
         .groupBy("label", "depth", "node")
-        .agg(F.sum("count").alias("count"))
+        .agg((2 * F.sum("count") - 1).alias("shares"))
         .withColumn("context", F.shiftright("node", SYMBOL_BITS))
-        .withColumn("total", F.sum(F.col("count") + 1).over(siblings))
+        .withColumn("total", F.sum(F.col("shares") + 1).over(siblings))
     )
-    shorter = edges.selectExpr("label", "node AS suffix", "count AS shorter_count", "total AS shorter_total")
+    shorter = edges.selectExpr("label", "node AS suffix", "shares AS shorter_shares", "total AS shorter_total")
     linked = (
         edges.withColumn("suffix", F.expr(f"node & (shiftleft(1L, {SYMBOL_BITS} * depth) - 1)"))
         .join(shorter, ["label", "suffix"], "left")
-        .fillna({"shorter_count": 1, "shorter_total": PREDICTED_SYMBOLS})
-        .withColumns({"symbols": F.count("*").over(siblings), "excluded": F.sum("shorter_count").over(siblings)})
+        .fillna({"shorter_shares": 1, "shorter_total": PREDICTED_SYMBOLS})
+        .withColumns({"symbols": F.count("*").over(siblings), "excluded": F.sum("shorter_shares").over(siblings)})
     )
     escape = F.expr("log10(symbols / total) + log10(shorter_total / nullif(shorter_total - excluded, 0))")
     escape = F.coalesce(escape, F.lit(0.0))
-    gain = F.expr("log10(count / total) - log10(shorter_count / shorter_total)") - escape
+    gain = F.expr("log10(shares / total) - log10(shorter_shares / shorter_total)") - escape
     terms = {"node": gain, "context": escape / F.col("symbols")}
     rows = (F.struct(F.col(part).alias("part"), weight.alias("weight")) for part, weight in terms.items())
     return linked.select("label", F.inline(F.array(*rows)))
@@ -138,22 +141,32 @@ def _grams(texts: pa.Array, order: int, at_once: int) -> Iterator[tuple[pa.Array
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
-    held: dict[str, list[tuple[np.ndarray, np.ndarray]]] = {}
+    """Partial counts. A task sends them on early only if merging doesn't free half of its buffer."""
+    held: dict[str, list[Counts]] = {}
+
+    def held_keys() -> int:
+        return sum(len(keys) for runs in held.values() for keys, _ in runs)
 
     def release() -> Iterator[pa.RecordBatch]:
         while held:
             label, runs = held.popitem()
-            keys, counts = map(np.concatenate, zip(*runs))
-            by_key = np.argsort(keys, kind="stable")
-            firsts = np.flatnonzero(np.diff(keys[by_key], prepend=0))
-            summed = {"key": keys[by_key[firsts]], "count": np.add.reduceat(counts[by_key], firsts)}
-            yield pa.record_batch({"label": pa.repeat(label, len(firsts))} | summed)
+            keys, counts = _merged(runs)
+            yield pa.record_batch({"label": pa.repeat(label, len(keys)), "key": keys, "count": counts})
 
     for batch in slices(batches):
         for label in batch["label"].unique().to_pylist():
             texts = batch["text"].filter(pc.equal(batch["label"], label))
             for grams, _ in _grams(texts, order, POSITIONS_AT_ONCE):
                 held.setdefault(label, []).append(np.unique(grams.to_numpy(), return_counts=True))
-                if sum(len(keys) for runs in held.values() for keys, _ in runs) >= COUNTS_AT_ONCE:
-                    yield from release()
+                if held_keys() >= COUNTS_AT_ONCE:
+                    held.update({each: [_merged(runs)] for each, runs in held.items()})
+                    if 2 * held_keys() >= COUNTS_AT_ONCE:
+                        yield from release()
     yield from release()
+
+
+def _merged(runs: list[Counts]) -> Counts:
+    keys, counts = map(np.concatenate, zip(*runs))
+    by_key = np.argsort(keys, kind="stable")
+    firsts = np.flatnonzero(np.diff(keys[by_key], prepend=0))
+    return keys[by_key[firsts]], np.add.reduceat(counts[by_key], firsts)

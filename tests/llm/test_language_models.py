@@ -18,7 +18,7 @@ BEGIN, END = -1, 256
 
 
 class Coder:
-    """PPM with escape method C and exclusion."""
+    """PPM with escape method D and exclusion."""
 
     def __init__(self, texts, order: int) -> None:
         self.order, self.seen = order, defaultdict(Counter)
@@ -35,9 +35,9 @@ class Coder:
         share, excluded = 1.0, set()
         for start in range(self.order + 1):
             if counts := self.seen.get(tuple(context[start:])):
-                total = len(counts) + sum(count for other, count in counts.items() if other not in excluded)
+                total = len(counts) + sum(2 * count - 1 for other, count in counts.items() if other not in excluded)
                 if symbol in counts:
-                    return share * counts[symbol] / total
+                    return share * (2 * counts[symbol] - 1) / total
                 share *= len(counts) / total
                 excluded.update(counts)
         return share / (257 - len(excluded))
@@ -93,7 +93,7 @@ def test_small_task_buffers_and_shuffled_joins_change_no_score(spark, no_broadca
     monkeypatch.setattr(lm_scoring, "WORD_BYTES_AT_ONCE", 1)
     docs, texts = numbered(spark, TRAINING), [text for _, text in TRAINING]
     scored = in_order(score_texts(docs, train_language_model(docs), ["number"], head_bytes=2000))
-    assert scored == [pytest.approx(row, rel=1e-9) for row in scores_by_hand(texts, texts, 4)]
+    assert scored == [pytest.approx(row, rel=1e-9) for row in scores_by_hand(texts, texts, 5)]
 
 
 def test_empty_tables_train_a_blind_model_and_get_no_scores(spark):
@@ -107,7 +107,7 @@ def test_the_scoring_job_learns_from_nine_tenths(spark, sample):
     rows = sorted(tuples(read_table(spark, sample, "documents").select("doc_id", "text")))
     held_out = [crc32(str(doc_id).encode()) % 10 == 0 for doc_id, _ in rows]
     texts = [text for _, text in rows]
-    expected = scores_by_hand([text for text, held in zip(texts, held_out) if not held], texts, 4)
+    expected = scores_by_hand([text for text, held in zip(texts, held_out) if not held], texts, 5)
     scored = sorted(tuples(model_scores(spark, sample)))
     assert [row[1] for row in scored] == held_out
     assert [row[2:] for row in scored] == [pytest.approx(row, rel=1e-9) for row in expected]
