@@ -13,9 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.license_catalog import known_licenses
+from starmart.llm.license_catalog import known_licenses, long_licenses
 from starmart.llm.rows import ROW, computed_once, texts_of, unpack
-from starmart.operators.joins import lookup
+from starmart.operators.joins import lookup, union_all
 from starmart.storage.scratch import materialize
 
 # Spellings that licence texts use interchangeably, each with the one that stands for it.
@@ -62,13 +62,17 @@ HEADING = r"^(?:allrightsreserved|(?:the)?(?:mit|isc|zlib|bsd(?:[0-9]|zero)claus
 def scan_licenses(docs: DataFrame, catalog: DataFrame | None = None, carry: Sequence[str] = ()) -> DataFrame:
     """Per document: ``canonical_sha256``, the ``license_id`` of its entire text, and the sorted ids of its ``notices``.
 
-    ``catalog`` has ``license_id`` and ``text``, and defaults to ``known_licenses``. Of ids that
-    share a canonical text, the first by name counts; rows with a null or without words don't.
+    ``catalog`` has ``license_id`` with a ``text`` or its ``canonical_sha256``, and defaults to
+    ``known_licenses`` and ``long_licenses``. Of ids that share a canonical text, the first by name
+    counts; rows without an id, or with neither words nor a digest, don't.
+
     Null and empty documents have the digest of empty text and no licence, and long ones are hashed
     whole. Every row gets a result, also a repeated one or one without an id. An empty table gives
     no rows, and other columns are ignored unless named in ``carry``.
     """
-    known = _known_digests(known_licenses(docs.sparkSession) if catalog is None else catalog)
+    if catalog is None:
+        catalog = union_all([known_licenses(docs.sparkSession), long_licenses(docs.sparkSession)])
+    known = _known_digests(catalog)
     digested = _digests(texts_of(docs, carry))
     candidates = F.posexplode(F.array_prepend("line_digests", F.col("text_digest"))).alias("place", "digest")
     is_entire = F.col("place") == 0
@@ -112,5 +116,12 @@ def _digests(texts: DataFrame) -> DataFrame:
 
 
 def _known_digests(catalog: DataFrame) -> DataFrame:
-    digested = _digests(catalog.select("license_id", "text").dropna()).where(F.size("line_digests") > 0)
-    return materialize(digested.groupBy("text_digest").agg(F.min("license_id")).toDF("digest", "license_id"))
+    digests = []
+    if "text" in catalog.columns:
+        worded = _digests(catalog.select("license_id", "text").dropna()).where(F.size("line_digests") > 0)
+        digests.append(worded.selectExpr("license_id", "text_digest AS digest"))
+    if "canonical_sha256" in catalog.columns:
+        digests.append(catalog.selectExpr("license_id", "lower(canonical_sha256) AS digest").dropna())
+    if not digests:
+        raise ValueError("a catalogue needs the column text or canonical_sha256")
+    return materialize(union_all(digests).groupBy("digest").agg(F.min("license_id").alias("license_id")))

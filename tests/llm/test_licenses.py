@@ -1,17 +1,20 @@
 """Licence digests: what must not matter to a match, and what must."""
 
 from hashlib import sha256
+from pathlib import Path
 from textwrap import fill
 
 import pytest
 
-from starmart.llm.license_catalog import known_licenses, read_licenses
+from starmart.llm.license_catalog import LONG_LICENSES, known_licenses, read_licenses
 from starmart.llm.licenses import scan_licenses
 from starmart.llm.queries import document_licenses, read_table
 from starmart.session import literal_table
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, with_clashes
 from tests.support import bag, tuples
 
+DEBIAN_LICENSES = Path("/usr/share/common-licenses")
+
 
 @pytest.fixture(scope="module")
 def full_texts(spark) -> dict[str, str]:
@@ -72,6 +75,29 @@ def test_a_catalogue_may_have_ties_and_nulls_or_be_empty(spark):
     assert scanned(spark, ["other"], catalog.limit(0)) == [(None, [])]
 
 
+def test_a_catalogue_may_give_digests_in_place_of_texts(spark):
+    digest = sha256(b"useitkindly").hexdigest()
+    rows = [("Own-1.0", digest.upper()), (None, digest), ("Lost", None)]
+    catalog = literal_table(spark, rows, "license_id string, canonical_sha256 string")
+    assert scanned(spark, ["Use it,\nkindly.", "Use it."], catalog) == [("Own-1.0", []), (None, [])]
+    with pytest.raises(ValueError, match="text or canonical_sha256"):
+        scanned(spark, ["Use it."], catalog.select("license_id"))
+
+
+@pytest.mark.skipif(not DEBIAN_LICENSES.is_dir(), reason="needs the licence texts of a Debian system")
+def test_long_licences_are_known_in_full(spark):
+    texts = {file.name: file.read_text(encoding="utf-8") for file in DEBIAN_LICENSES.iterdir()}
+    apache = texts["Apache-2.0"]
+    # The copyright holder is made up for this test.
+    texts["filled in"] = apache.replace("[yyyy] [name of copyright owner]", "2020 Example Ltd").replace("http", "https")
+    texts["no appendix"] = apache.partition("APPENDIX")[0]
+    texts["changed"] = apache.replace("irrevocable", "revocable")
+    found = {name: license_id for name, (license_id, _) in zip(texts, scanned(spark, texts.values()))}
+    assert set(found.values()) >= set(dict(LONG_LICENSES))
+    assert [found[name] for name in ("filled in", "no appendix", "changed")] == ["Apache-2.0", "Apache-2.0", None]
+    assert (found["GPL-2"], found["LGPL-2.1"]) == ("GPL-2.0-only", "LGPL-2.1-only")
+
+
 def test_a_catalogue_is_read_from_a_folder(spark, tmp_path):
     (tmp_path / "Own-1.0.txt").write_text("Use it\nkindly.\n")
     assert scanned(spark, ["use it, kindly"], read_licenses(spark, str(tmp_path))) == [("Own-1.0", ["Own-1.0"])]
