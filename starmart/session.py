@@ -28,6 +28,8 @@ SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The jobs add no jars, so generated code needn't look for its classes through a loader per session.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -40,6 +42,7 @@ def build_session(cores: int | None = None, settings: Mapping[str, str] | None =
             builder.master(f"local[{cores}]")
             .config("spark.sql.shuffle.partitions", cores)
             .config("spark.sql.sources.parallelPartitionDiscovery.threshold", 4096)
+            .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC")
         )
     return builder.config(map=dict(settings or {})).getOrCreate()
 
