@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from math import log2, log10
+from pathlib import Path
 from zlib import crc32
 
 import pytest
@@ -113,6 +114,12 @@ def test_the_scoring_job_learns_from_nine_tenths(spark, sample):
     assert [row[2:] for row in scored] == [pytest.approx(row, rel=1e-9) for row in expected]
 
 
+def test_ten_thousand_documents_train_a_model_that_beats_word_counts_on_held_out_texts(spark, sample):
+    held_out = model_scores(spark, str(Path(sample).with_name("sf0.1"))).where("held_out")
+    score, base_score = held_out.agg(F.sum("score"), F.sum("base_score")).first()
+    assert 0.98 * base_score < score < 0
+
+
 @pytest.mark.parametrize("head_bytes", [2000, 1 << 20])
 def test_the_language_is_that_of_the_shortest_code(spark, head_bytes):
     ignored = [(70, prose(1, 50, "de"), None), (71, None, "xx"), (72, "123", "xx")]
