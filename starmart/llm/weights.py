@@ -49,21 +49,25 @@ class WeightTable:
     parts_of: Callable[[Column], Column] = F.array
     head_bytes: int = HEAD_BYTES
 
-    def totals(self, keys: DataFrame, by: str) -> DataFrame:
-        """The summed ``weights`` of ``key`` for each value of the column ``by``."""
-        parts = keys.select(by, F.explode(self.parts_of(F.col("key"))).alias("part"))
+    def totals(self, keys: DataFrame, *by: str) -> DataFrame:
+        """The summed ``weights`` of ``key`` for each value of the columns ``by``."""
+        parts = keys.select(*by, F.explode(self.parts_of(F.col("key"))).alias("part"))
         sums = (F.sum(F.col("weights")[index]) for index in range(self.width))
-        weighed = lookup(parts, self.weights, "part", "inner", spread_by=[by])
-        return weighed.groupBy(by).agg(F.array(*sums).alias("weights"))
+        weighed = lookup(parts, self.weights, "part", "inner", spread_by=by)
+        return weighed.groupBy(*by).agg(F.array(*sums).alias("weights"))
 
     def head(self) -> pa.Table:
-        """The most used keys with their weights, within ``head_bytes``. A small histogram finds the cut."""
+        """The most used keys with their weights, within ``head_bytes``. A small histogram finds the cut.
+
+        They come in order of use, which keeps most lookups within the processor's cache.
+        """
         key_bytes = F.octet_length("key") if dict(self.usage.dtypes)["key"] == "binary" else F.lit(0)
         level = F.floor(F.log2("count") * 8)
         levels = sorted(self.usage.groupBy(level).agg(F.sum(key_bytes + 12 + 8 * self.width)).collect(), reverse=True)
         sizes = accumulate(size for _, size in levels)
         fitting = [each for (each, _), size in zip(levels, sizes) if size <= self.head_bytes]
-        return self.totals(self.usage.where(level.isin(fitting)), "key").toArrow()
+        used = self.usage.where(level.isin(fitting)).withColumn("level", level.cast("smallint"))
+        return self.totals(used, "key", "level").toArrow().sort_by([("level", "descending")]).drop_columns("level")
 
 
 def sum_weights(texts: DataFrame, tables: Mapping[str, WeightTable]) -> DataFrame:
