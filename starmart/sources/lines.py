@@ -1,8 +1,9 @@
 """The data lines of delivered text files, exactly as written.
 
 Spark's CSV reader silently drops lines of only spaces, and its text reader can't skip a header
-without a shuffle to number the lines. So files are read as text, and one Arrow pass over each
-split cuts off the header by slicing.
+without a shuffle to number the lines. So files are read as text, and one Arrow pass over a number
+per line finds where each file begins. The lines themselves stay in the JVM, and paths leave it only
+for callers that use the file names.
 """
 
 from __future__ import annotations
@@ -13,8 +14,8 @@ from collections.abc import Iterator
 from functools import partial
 from urllib.parse import unquote
 
+import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -33,8 +34,18 @@ def read_lines(reader: DataFrameReader | DataStreamReader, path: str | list[str]
     Files are named by their path below the URI ``base``.
     """
     text = reader.text(path, lineSep="\n", recursiveFileLookup=True)
-    splits = text.selectExpr("value", "concat(_metadata.file_block_start, ' ', _metadata.file_path) AS split")
-    lines = splits.mapInArrow(partial(_without_headers, base=base), "file_name string, line string")
+    uri = F.col("_metadata.file_path")
+    opened_file = F.when(F.col("_metadata.file_block_start") == 0, F.xxhash64(uri).bitwiseOR(1)).otherwise(0)
+    # The answer depends on the row before, so the optimizer must not move a filter below it.
+    is_header = F.arrow_udf(_are_headers, "boolean").asNondeterministic()
+
+    @F.arrow_udf("string")
+    def file_name(uris: pa.Array) -> pa.Array:
+        files = uris.dictionary_encode()
+        return pa.array([delivered_name(each, base) for each in files.dictionary.to_pylist()]).take(files.indices)
+
+    lines = text.select(file_name(uri).alias("file_name"), F.col("value").alias("line"), opened_file.alias("opened"))
+    lines = lines.where(~is_header("opened")).drop("opened")
     return lines.where(~F.col("line").isin("", "\r")).withColumn("line", without_carriage_return(F.col("line")))
 
 
@@ -63,16 +74,10 @@ def delivered_name(uri: str, base: str) -> str:
     return f"{folder}/{name}".removeprefix(f"{top}/") if top and folder.startswith(f"{top}/") else name
 
 
-def _without_headers(batches: Iterator[pa.RecordBatch], base: str) -> Iterator[pa.RecordBatch]:
-    current = None
-    for batch in batches:
-        runs = pc.run_end_encode(batch["split"])
-        begin = 0
-        for split, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist()):
-            offset, _, uri = split.partition(" ")
-            if split != current and offset == "0":
-                begin += 1
-            lines = batch["value"][begin:end]
-            name = pa.scalar(delivered_name(uri, base), lines.type)
-            yield pa.record_batch({"file_name": pa.repeat(name, len(lines)), "line": lines})
-            current, begin = split, end
+def _are_headers(opened_files: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Marks the first line of each file. A line has its file's number if its split opens the file, and else 0."""
+    last = np.zeros(1, np.int64)
+    for batch in opened_files:
+        files = np.concatenate([last, batch.to_numpy()])
+        yield pa.array((files[1:] != 0) & (files[1:] != files[:-1]))
+        last = files[-1:]

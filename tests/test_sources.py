@@ -74,6 +74,19 @@ def test_a_file_read_in_many_splits_loses_only_its_header(spark, tmp_path):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
+def test_files_that_share_a_task_each_lose_their_header_before_any_filter(spark, tmp_path):
+    sizes = {f"{number}.csv": number % 4 for number in range(40)}
+    for name, size in sizes.items():
+        (tmp_path / name).write_text("\n".join(["" if size == 2 else "-1", *map(str, range(size))]))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    try:
+        numbers = read_extract(spark, str(tmp_path), (Field("n", "int"),)).select("file_name", "n")
+        expected = sorted((name, number) for name, size in sizes.items() for number in range(size))
+        assert sorted(tuples(numbers)) == sorted(tuples(numbers.where("n >= 0"))) == expected
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
 def test_a_long_file_lands_in_parts_that_read_back_as_one(spark, awkward, root):
     land_feed(Extracts(spark, awkward)["extract_lines"], "sales", root, lines_per_part=40)
     parts = dict(tuples(list_deliveries(spark, root).groupBy("file_name").count()))
