@@ -11,6 +11,14 @@ ARCHIVE = "archive"
 
 UNKNOWN = "Unknown"
 
+# The days from 1970 to an id of the form yyyymmdd. A month or day that doesn't exist gives null.
+_DAY_NUMBER = """
+    CASE WHEN {key} div 100 % 100 BETWEEN 1 AND 12 THEN
+        CASE WHEN {key} % 100 BETWEEN 1 AND 28
+               OR {key} % 100 BETWEEN 29 AND day(last_day(make_date({key} div 10000, {key} div 100 % 100, 1)))
+             THEN unix_date(make_date({key} div 10000, {key} div 100 % 100, {key} % 100)) END
+    END"""
+
 DIM_TIME = Table(
     GOLD,
     "dim_time",
@@ -27,6 +35,7 @@ DIM_TIME = Table(
         Field("week_of_year", "int", required=True),
     ),
     primary_key="date_id",
+    key_ordinal=_DAY_NUMBER,
 )
 
 DIM_CATEGORY = Table(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import reduce
 from operator import or_
 
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from starmart.functions.measures import or_zero
 from starmart.functions.text import names_that_apply
 from starmart.operators.joins import narrow_to, union_all
+from starmart.operators.sizes import fits_broadcast
 from starmart.schema import ForeignKey, Table
 
 REASONS = "reasons"
@@ -96,44 +97,58 @@ def measure_foreign_keys(rows: DataFrame, table: Table, read: ReadTable) -> Data
 
 
 def gapless_keys(rows: DataFrame, table: Table) -> range | None:
-    """The primary keys of the stored ``rows`` if they are consecutive integers, else None."""
-    least, greatest, count = rows.agg(F.min(table.primary_key), F.max(table.primary_key), F.count("*")).first()
-    return range(least, greatest + 1) if isinstance(least, int) and greatest - least + 1 == count else None
+    """The ``key_ordinal`` values of the stored ``rows`` if they are consecutive integers, else None."""
+    ordinal = _ordinal(table, table.primary_key)
+    least, greatest, numbered, count = rows.agg(F.min(ordinal), F.max(ordinal), F.count(ordinal), F.count("*")).first()
+    return range(least, greatest + 1) if isinstance(least, int) and greatest - least + 1 == numbered == count else None
 
 
 def violations(
-    rows: DataFrame, table: Table, read: ReadTable, existing: DataFrame | None = None, ranges: KeyRanges | None = None
+    rows: DataFrame,
+    table: Table,
+    read: ReadTable,
+    existing: DataFrame | None = None,
+    ranges: KeyRanges | None = None,
+    is_new: Column | None = None,
 ) -> DataFrame:
     """Each constraint of ``table`` that ``rows`` break, as ``rule`` and ``count``.
 
     ``read`` supplies parent tables. A parent whose ``gapless_keys`` are in ``ranges`` isn't read:
     two comparisons within the scan prove a reference to it. Keys must also differ from those of the
-    ``existing`` rows.
+    ``existing`` rows. With ``is_new``, the keys of all other rows count as existing ones.
     """
     faults, joined = field_faults(table, table.columns), []
     for key in table.foreign_keys:
         if ids := (ranges or {}).get(key.parent):
-            faults[key.name] = F.isnotnull(key.column) & ~F.col(key.column).between(ids[0], ids[-1])
+            is_known = _ordinal(key.parent, key.column).between(ids[0], ids[-1]).eqNullSafe(True)
+            faults[key.name] = F.isnotnull(key.column) & ~is_known
         else:
             joined.append(key)
     findings = []
     if faults:
         broken = F.explode(F.split(names_that_apply(faults), ","))
         findings.append(rows.where(any_fault(faults)).select(broken.alias("rule"), F.lit(1).alias("count")))
-    together = rows if existing is None else rows.unionByName(existing)
-    for key in table.unique_keys:
-        repeats = together.groupBy(*key).count().where("count > 1")
-        findings.append(repeats.select(F.lit(f"{'_'.join(key)}_repeated").alias("rule"), "count"))
+    if is_new is None:
+        findings += _repeated_keys(rows, table, existing)
+    else:
+        known = rows.where(~is_new.eqNullSafe(True))
+        known = known if existing is None else known.unionByName(existing)
+        findings += _repeated_keys(rows.where(is_new), table, known)
     if joined:
         findings.append(_orphans(rows, joined, read))
     return union_all(findings).groupBy("rule").agg(F.sum("count").alias("count"))
 
 
 def enforce(
-    rows: DataFrame, table: Table, read: ReadTable, existing: DataFrame | None = None, ranges: KeyRanges | None = None
+    rows: DataFrame,
+    table: Table,
+    read: ReadTable,
+    existing: DataFrame | None = None,
+    ranges: KeyRanges | None = None,
+    is_new: Column | None = None,
 ) -> None:
     """Raise ``ConstraintViolation`` if ``violations`` finds any."""
-    _raise_if_any(table, violations(rows, table, read, existing, ranges))
+    _raise_if_any(table, violations(rows, table, read, existing, ranges, is_new))
 
 
 def enforce_references(table: Table, parent: Table, read: ReadTable) -> None:
@@ -142,6 +157,26 @@ def enforce_references(table: Table, parent: Table, read: ReadTable) -> None:
     _raise_if_any(table, _orphans(read(table), keys, read).groupBy("rule").agg(F.sum("count")))
 
 
+def _ordinal(table: Table, column: str) -> Column:
+    return F.expr(table.key_ordinal.format(key=f"`{column}`"))
+
+
+def _repeated_keys(rows: DataFrame, table: Table, existing: DataFrame | None) -> Iterator[DataFrame]:
+    """The repeats of each unique key. If ``rows`` are few, only ``existing`` keys that they name are shuffled."""
+    columns = dict.fromkeys(column for key in table.unique_keys for column in key)
+    are_few = existing is not None and fits_broadcast(rows.select(*columns))
+    for key in table.unique_keys:
+        values = rows.select(*key)
+        if existing is not None:
+            others = existing.select(*key)
+            if are_few:
+                named = F.broadcast(rows.select(F.xxhash64(*key).alias("_named")))
+                others = others.join(named, F.xxhash64(*key) == F.col("_named"), "semi")
+            values = values.union(others)
+        repeats = values.groupBy(*key).count().where("count > 1")
+        yield repeats.select(F.lit(f"{'_'.join(key)}_repeated").alias("rule"), "count")
+
+
 def _orphans(rows: DataFrame, keys: Sequence[ForeignKey], read: ReadTable) -> DataFrame:
     values = _foreign_key_values(rows, keys, read)
     return values.where("value IS NOT NULL AND found IS NULL").selectExpr("fk_name AS rule", "count")

@@ -43,7 +43,11 @@ class Partition:
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. ``partition``, ``sort_by`` and ``bloom_filters`` do the work of indexes."""
+    """A stored table. ``partition``, ``sort_by`` and ``bloom_filters`` do the work of indexes.
+
+    ``key_ordinal`` is an SQL expression of ``{key}`` that numbers all possible primary keys
+    consecutively, and is null for any other value.
+    """
 
     namespace: str
     name: str
@@ -54,6 +58,7 @@ class Table:
     partition: Partition | None = None
     sort_by: tuple[str, ...] = ()
     bloom_filters: tuple[str, ...] = ()
+    key_ordinal: str = "{key}"
 
     @property
     def columns(self) -> list[str]:

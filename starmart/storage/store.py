@@ -20,7 +20,7 @@ from functools import partial
 from threading import Lock
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from starmart.operators.constraints import conform, enforce, gapless_keys
 from starmart.schema import Field, Table, ddl
@@ -233,9 +233,13 @@ class Transaction:
         """``table`` as it will be once this transaction is published."""
         return self.store.scan(table, self._folders(table)).select(*table.columns)
 
-    def replace(self, table: Table, rows: DataFrame, *, in_order: bool = False) -> None:
-        """Make ``rows`` all of ``table``. Rows that come ``in_order`` of its layout aren't shuffled."""
-        self._stage(table, rows, [], in_order)
+    def replace(self, table: Table, rows: DataFrame, *, in_order: bool = False, is_new: Column | None = None) -> None:
+        """Make ``rows`` all of ``table``. Rows that come ``in_order`` of its layout aren't shuffled.
+
+        With ``is_new``, the caller promises that all other rows have the unique keys that they were
+        stored with. Those aren't compared with each other again.
+        """
+        self._stage(table, rows, [], in_order, is_new)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add ``rows`` to ``table``, leaving its files as they are."""
@@ -262,7 +266,9 @@ class Transaction:
     def _folders(self, table: Table) -> list[str]:
         return self.changes.tables.get(table.path, self.base.tables.get(table.path, []))
 
-    def _stage(self, table: Table, rows: DataFrame, kept: list[str], in_order: bool = False) -> None:
+    def _stage(
+        self, table: Table, rows: DataFrame, kept: list[str], in_order: bool = False, is_new: Column | None = None
+    ) -> None:
         write = f"{WRITE_ID}={self.write_id}"
         write_clustered(conform(rows, table), table, f"{self.store.root}/{table.path}/{write}", in_order=in_order)
         written = self.store.folders_of(table, write)
@@ -270,5 +276,5 @@ class Transaction:
             existing = self.store.scan(table, kept) if kept and table.unique_keys else None
             readers = (partial(self.store.key_range, parent, self._folders(parent)) for parent in table.parents)
             ranges = dict(zip(table.parents, concurrently(self.store.spark, *readers)))
-            enforce(self.store.scan(table, written), table, self.read, existing, ranges)
+            enforce(self.store.scan(table, written), table, self.read, existing, ranges, is_new)
         self.changes.tables[table.path] = kept + written

@@ -7,7 +7,9 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.operators.constraints import ConstraintViolation, conform, measure_foreign_keys
+from starmart.model import DIM_TIME
+from starmart.operators.constraints import ConstraintViolation, conform, gapless_keys, measure_foreign_keys, violations
+from starmart.plans.dimensions import describe_days
 from starmart.schema import Field, ForeignKey, Partition, Table
 from starmart.session import concurrently, literal_table
 from starmart.storage import compaction
@@ -79,6 +81,23 @@ def test_a_key_in_a_gap_between_a_parents_keys_is_an_orphan(spark, store):
         store.append(VISITS, visits(spark, (1, 2), (2, 3)))
 
 
+def test_date_keys_are_proved_without_reading_a_gapless_calendar(spark):
+    days = describe_days(spark.range(400).selectExpr("date_add(DATE '2024-02-01', int(id)) AS full_date"))
+    dated = Table("test", "dated", (Field("day", "int"),), foreign_keys=(ForeignKey("fk_day", "day", DIM_TIME),))
+    known = [20240201, 20240229, 20241231, 20250306, None]
+    orphans = [20240131, 20250307, 20250229, 20240431, 20240500, 20241301, 20250001, 0, -20240301, 2147481231]
+    rows = literal_table(spark, [(day,) for day in known + orphans], "day int")
+    found = violations(rows, dated, read={}.__getitem__, ranges={DIM_TIME: gapless_keys(days, DIM_TIME)})
+    assert tuples(found) == [("fk_day", len(orphans))]
+    assert gapless_keys(days.where("date_id != 20240601"), DIM_TIME) is None
+
+
+def test_new_rows_of_a_replacement_must_differ_from_old_ones_and_from_each_other(spark, store, either_join):
+    rows = shops(spark, (1, "one"), (1, "new"), (2, "new"), (2, "new"), (3, "new"))
+    with pytest.raises(ConstraintViolation, match="shop_id_repeated: 4 rows"), store.transaction() as transaction:
+        transaction.replace(SHOPS, rows, is_new=F.col("name") == "new")
+
+
 def test_published_views_follow_commits_until_another_root_takes_them(spark, store, tmp_path):
     def seen():
         return sorted(tuples(spark.newSession().sql("SELECT name FROM chain.shops")))
