@@ -9,15 +9,22 @@ The code is the product of three Golay codes, one per third of the fingerprint.
 every 23-bit word lies within three bits of exactly one codeword. The radius thus holds per block,
 and the blocks share the distance. That gives 2**36 anchors, so they stay sparse among billions of
 fingerprints, and about 119 visits per fingerprint at distance 2.
+
+A large family of near copies still crowds a few anchors, where every visitor would be compared with
+every resident. Such an anchor is split: each word around it becomes an anchor, and both sides walk
+half the distance. Whoever meets there is close, so the work grows only with the links found.
 """
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.bitmap import possibly_among
 from starmart.operators.joins import lookup
+from starmart.operators.sizes import shuffle_tasks
 from starmart.storage.scratch import materialize
 
 # The binary Golay code: its generator polynomial, length, check bits and covering radius.
@@ -26,19 +33,26 @@ GENERATOR, LENGTH, CHECK_BITS, RADIUS = 0b110001110101, 23, 11, 3
 BLOCKS = ((0, 22), (22, 21), (43, 21))
 # Up to this distance, the broadcast table of error patterns has at most 390,656 rows.
 MAX_DISTANCE = 4
+# An anchor with more residents is split. Up to about here, comparing is cheaper than shuffling the walks.
+CROWD = 1 << 14
 
 
-def close_pairs(fingerprints: DataFrame, distance: int) -> DataFrame:
+def close_pairs(fingerprints: DataFrame, distance: int, crowd: int = CROWD) -> DataFrame:
     """Each pair of the distinct ``fingerprint`` values that differ in at most ``distance`` bits, once.
 
-    Visits to anchors where nobody lives mostly end before the shuffle, and the visitors of a
-    crowded anchor are salted over many tasks.
+    Visits to anchors where nobody lives mostly end before the shuffle, and the visitors of a busy
+    anchor are salted over many tasks. ``crowd`` decides how pairs are found, never which.
     """
     homes = materialize(anchors_in_reach(fingerprints, 0).withColumnRenamed("fingerprint", "resident"))
     visits = materialize(possibly_among(anchors_in_reach(fingerprints, distance), homes, "anchor"))
-    resident, visitor = F.col("resident"), F.col("fingerprint")
-    is_close = (resident < visitor) & (F.bit_count(resident.bitwiseXOR(visitor)) <= distance)
-    return lookup(visits, homes, "anchor", "inner", where=is_close, spread_by=["fingerprint"]).select(resident, visitor)
+    crowded = materialize(homes.groupBy("anchor").count().where(F.col("count") > crowd).select("anchor"))
+    if crowded.isEmpty():
+        return _compare_at_anchors(visits, homes, distance)
+
+    quiet_homes = materialize(lookup(homes, crowded, "anchor", "anti", spread_by=["resident"]))
+    residents = lookup(homes, crowded, "anchor", "semi", spread_by=["resident"]).select("resident")
+    visitors = lookup(visits, crowded, "anchor", "semi", spread_by=["fingerprint"]).select("fingerprint")
+    return _compare_at_anchors(visits, quiet_homes, distance).union(_meet_halfway(visitors, residents, distance))
 
 
 def anchors_in_reach(fingerprints: DataFrame, distance: int) -> DataFrame:
@@ -57,6 +71,33 @@ def anchors_in_reach(fingerprints: DataFrame, distance: int) -> DataFrame:
     return visits.drop("spent")
 
 
+def _compare_at_anchors(visits: DataFrame, homes: DataFrame, distance: int) -> DataFrame:
+    resident, visitor = F.col("resident"), F.col("fingerprint")
+    is_close = (resident < visitor) & (F.bit_count(resident.bitwiseXOR(visitor)) <= distance)
+    return lookup(visits, homes, "anchor", "inner", where=is_close, spread_by=["fingerprint"]).select(resident, visitor)
+
+
+def _meet_halfway(visitors: DataFrame, residents: DataFrame, distance: int) -> DataFrame:
+    """A pair counts at one midpoint only: where the resident has flipped the lower half of the differing bits."""
+    resident, visitor = F.col("resident"), F.col("fingerprint")
+    lower, upper = (each.bitwiseXOR(F.col("midpoint")) for each in (resident, visitor))
+    below_upper = F.coalesce(F.try_subtract(upper, F.lit(1)), F.lit(-1)).bitwiseAND(F.bitwise_not(upper))
+    is_halfway = (lower.bitwiseAND(below_upper) == lower) & (F.bit_count(upper) - F.bit_count(lower)).between(0, 1)
+    # The optimizer doesn't see that walks multiply the rows, and might broadcast them.
+    met = _walks(visitors, distance - distance // 2).join(_walks(residents, distance // 2).hint("merge"), "midpoint")
+    return met.where((resident < visitor) & is_halfway).select(resident, visitor)
+
+
+def _walks(words: DataFrame, steps: int) -> DataFrame:
+    """Each distinct value of the only column of ``words`` with every ``midpoint`` within ``steps`` bits."""
+    (name,) = words.columns
+    bits = [*(1 << bit for bit in range(63)), -1 << 63]
+    masks = (sum(flipped) for count in range(steps + 1) for flipped in combinations(bits, count))
+    flips = F.explode(F.split(F.lit(",".join(map(str, masks))), ",").cast("array<bigint>"))
+    spread = words.repartition(shuffle_tasks(words), name).distinct().withColumn("flips", flips)
+    return spread.select(name, F.col(name).bitwiseXOR(F.col("flips")).alias("midpoint"))
+
+
 def _error_patterns(spark: SparkSession, distance: int) -> DataFrame:
     """The bit patterns that turn a word with their ``syndrome`` into a codeword, and their ``excess`` weight."""
     error = F.col("id")

@@ -2,12 +2,13 @@
 
 from collections import Counter
 from itertools import combinations
+from math import comb
 from random import Random
 
 import pytest
 from xxhash import xxh64_intdigest
 
-from starmart.llm.covering import anchors_in_reach, close_pairs
+from starmart.llm.covering import CROWD, anchors_in_reach, close_pairs
 from starmart.llm.queries import near_copies, read_table
 from starmart.llm.simhash import find_near_copies
 from starmart.session import literal_table
@@ -44,14 +45,25 @@ def table_of(spark, prints):
     return literal_table(spark, [(signed(bits),) for bits in prints], "fingerprint bigint")
 
 
-@pytest.mark.parametrize("distance", [0, 2, 3])
-def test_anchors_find_every_close_pair_once(spark, no_broadcast, distance):
+@pytest.mark.parametrize(("distance", "crowd"), [(0, CROWD), (2, CROWD), (1, 0), (2, 8), (3, 8)])
+def test_anchors_find_every_close_pair_once(spark, no_broadcast, distance, crowd):
     random = Random(distance)
     centres = [0, (1 << 64) - 1, *(random.getrandbits(64) for _ in range(20))]
     flips = (sum(1 << bit for bit in random.sample(range(64), random.randint(0, 3))) for _ in range(1500))
     prints = {random.choice(centres) ^ flip for flip in flips}
     close = (pair for pair in combinations(prints, 2) if (pair[0] ^ pair[1]).bit_count() <= distance)
-    assert bag(close_pairs(table_of(spark, prints), distance)) == Counter(tuple(sorted(map(signed, p))) for p in close)
+    expected = Counter(tuple(sorted(map(signed, pair))) for pair in close)
+    assert bag(close_pairs(table_of(spark, prints), distance, crowd)) == expected
+
+
+def test_a_family_that_crowds_its_anchors_loses_no_link(spark):
+    undecided = [*range(4), *range(30, 34), *range(60, 64)]
+    prints = [sum(1 << bit for bit in ones) for count in range(13) for ones in combinations(undecided, count)]
+    family, crowd = table_of(spark, prints), 512
+    assert max(bag(anchors_in_reach(family, 0).select("anchor")).values()) > crowd
+    pairs = close_pairs(family, 2, crowd)
+    apart = pairs.selectExpr("bit_count(resident ^ fingerprint) AS bits").groupBy("bits").count()
+    assert dict(tuples(apart)) == {bits: len(prints) * comb(12, bits) // 2 for bits in (1, 2)}
 
 
 def test_a_fingerprint_visits_the_home_of_every_possible_neighbour(spark):
