@@ -5,8 +5,8 @@ A product's score is the share of all customers who bought it, plus the confiden
 popularity counts, so the rules' targets and the most popular unbought products always include the
 best scores, and no customer is paired with the whole catalogue.
 
-Each purchase has only a few companions, however large its order. A product's confidences therefore
-add up to a small number, which bounds how many pass the minimum, so all work is linear.
+Every co-purchase counts, however large its order. Products that are only ever ordered together have
+the same rules, which are learned once for the whole bundle, so huge equal orders cost linear work.
 """
 
 from __future__ import annotations
@@ -16,11 +16,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.analytics.baskets import order_items
+from starmart.analytics.baskets import order_items, product_pairs
 from starmart.functions.dates import CALENDAR, DateRange
 from starmart.operators.joins import lookup, union_all
 from starmart.operators.ordering import number_rows
-from starmart.operators.pairs import companions
+from starmart.operators.pairs import bundles
 from starmart.session import concurrently
 from starmart.sources.extracts import sales_lines
 from starmart.storage.scratch import materialize
@@ -28,7 +28,6 @@ from starmart.storage.scratch import materialize
 # Weaker rules than this are chance.
 MIN_RULE_ORDERS = 3
 MIN_CONFIDENCE = 0.05
-COMPANION_GROUP = 8
 
 BEST_SELLERS = 100
 RANKS_PER_TASK = 10_000
@@ -52,9 +51,7 @@ def recommend(purchases: DataFrame, suggestions: int) -> DataFrame:
     (owned, popularity), rules = concurrently(
         purchases.sparkSession, lambda: _owned_and_popularity(purchases), lambda: learn_rules(purchases)
     )
-    by_rule = lookup(owned, rules, "product_key", "inner").selectExpr(
-        "customer_key", "suggested AS product_key", "confidence"
-    )
+    by_rule = _apply_rules(owned, rules)
     candidates = materialize(
         union_all([by_rule, _most_popular(owned, popularity, suggestions), owned.withColumn("owned", F.lit(True))])
         .groupBy("customer_key", "product_key")
@@ -69,20 +66,41 @@ def recommend(purchases: DataFrame, suggestions: int) -> DataFrame:
 
 
 def learn_rules(purchases: DataFrame) -> DataFrame:
-    """``confidence`` is the share of a product's orders that ``suggested`` goes with, beyond that of all orders."""
+    """``confidence`` is the share of a product's orders that hold ``suggested``, beyond that of all orders.
+
+    A bundle's rules stand under its least ``product_key`` and hold for each of its products. Those
+    marked ``in_bundle`` name these products. No rule of a bundle is stronger, so it never lacks them.
+    """
     items = order_items(purchases)
-    pairs, orders = concurrently(
-        items.sparkSession,
-        lambda: materialize(companions(items, COMPANION_GROUP).where(F.col("together") >= MIN_RULE_ORDERS)),
-        lambda: materialize(items.groupBy("item").count()),
+    products = materialize(bundles(items).where(F.col("baskets") >= MIN_RULE_ORDERS))
+    bundled = materialize(lookup(items, products.where("item = bundle").select("item"), "item", "semi"))
+    pairs, _ = product_pairs(bundled, MIN_RULE_ORDERS)
+    across = pairs.selectExpr(
+        """stack(2,
+            product_a, product_b, pair_orders / orders_a, orders_b,
+            product_b, product_a, pair_orders / orders_b, orders_a
+        ) AS (product_key, bundle, share, baskets)"""
+    )
+    within = products.where("item != bundle").selectExpr("bundle AS product_key", "bundle", "1D AS share", "baskets")
+    by_chance = F.col("baskets") / items.agg(F.count_distinct("basket")).scalar()
+    links = across.unionByName(within.distinct()).withColumn("confidence", F.col("share") - by_chance)
+    rules = lookup(links.where(F.col("confidence") >= MIN_CONFIDENCE), products.drop("baskets"), "bundle", "inner")
+    return materialize(
+        rules.selectExpr("product_key", "item AS suggested", "confidence", "product_key = bundle AS in_bundle")
+    )
+
+
+def _apply_rules(owned: DataFrame, rules: DataFrame) -> DataFrame:
+    """The ``confidence`` that each bundle lends a product, once for every product the customer owns of it."""
+    members = rules.where("in_bundle").selectExpr("suggested AS product_key", "product_key AS bundle")
+    held = (
+        lookup(owned, members, "product_key")
+        .groupBy("customer_key", F.coalesce("bundle", "product_key").alias("product_key"))
+        .count()
+    )
+    return lookup(held, rules, "product_key", "inner").selectExpr(
+        "customer_key", "suggested AS product_key", "count * confidence AS confidence"
     )
-    counted = pairs
-    for side in ("item", "companion"):
-        counted = lookup(counted, orders.toDF(side, f"{side}_orders"), side, "inner", keys_from=pairs)
-    by_chance = F.col("companion_orders") / items.agg(F.count_distinct("basket")).scalar()
-    confidence = F.col("together") / F.col("item_orders") - by_chance
-    rules = counted.select("item", "companion", confidence).toDF("product_key", "suggested", "confidence")
-    return materialize(rules.where(F.col("confidence") >= MIN_CONFIDENCE))
 
 
 def _owned_and_popularity(purchases: DataFrame) -> tuple[DataFrame, DataFrame]:

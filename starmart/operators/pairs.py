@@ -52,22 +52,15 @@ def frequent_pairs(
     return counts.groupBy("a", "b").agg(F.sum("together").alias("together")).where(F.col("together") >= min_baskets)
 
 
-def companions(items: DataFrame, group_items: int) -> DataFrame:
-    """How often each ``item`` is ``together`` with a ``companion``, in work that is linear in ``items``.
+def bundles(items: DataFrame) -> DataFrame:
+    """Each ``item`` with its number of ``baskets`` and its ``bundle``, the least item in just the same baskets.
 
-    A basket of more than ``group_items`` is hashed into groups of about that size, and an item's
-    companions are those in its group. So every item of every basket counts, with a few companions.
+    Sets of baskets are compared by their size and a 128-bit digest, so that none is gathered in one row.
     """
-    groups = F.coalesce(F.ceil(F.col("size") / group_items), F.lit(1))
-    return (
-        _with_large_sizes(items, group_items)
-        .groupBy("basket", F.pmod(F.xxhash64("item"), groups))
-        .agg(F.collect_list("item").alias("group"))
-        .withColumn("item", F.explode("group"))
-        .withColumn("companion", F.explode(F.array_remove("group", F.col("item"))))
-        .groupBy("item", "companion")
-        .agg(F.count("*").alias("together"))
-    )
+    digest = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "basket")) for seed in range(2)))
+    digested = items.groupBy("item").agg(F.count("*").alias("baskets"), digest.alias("digest"))
+    bundle = F.min("item").over(Window.partitionBy("baskets", "digest"))
+    return digested.select("item", "baskets", bundle.alias("bundle"))
 
 
 def _with_large_sizes(items: DataFrame, more_than: int) -> DataFrame:

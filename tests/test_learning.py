@@ -3,6 +3,8 @@
 from collections import Counter, defaultdict
 from datetime import date
 from decimal import Decimal
+from itertools import permutations
+from random import Random
 
 import numpy as np
 import pytest
@@ -136,6 +138,47 @@ def test_a_customer_who_owns_nearly_everything_gets_all_the_rest(spark):
     assert bag(recommend(literal_table(spark, purchases, schema), 5)) == Counter(expected)
 
 
+def ordered(spark, orders):
+    """Purchases in which each of ``orders`` has a customer of its own."""
+    rows = [(number, number, product, 1) for number, order in enumerate(orders) for product in order]
+    return literal_table(spark, rows, "order_id int, customer_key int, product_key int, quantity int")
+
+
+def rules_by_hand(orders) -> dict[tuple[int, int], float]:
+    alone = Counter(product for order in orders for product in order)
+    together = Counter(pair for order in orders for pair in permutations(order, 2))
+    rules = {(a, b): count / alone[a] - alone[b] / len(orders) for (a, b), count in together.items() if count >= 3}
+    return {pair: confidence for pair, confidence in rules.items() if confidence >= 0.05}
+
+
+@pytest.mark.parametrize("products", [9, 150])
+def test_rules_count_every_pair_of_a_large_order(spark, products):
+    orders = [range(products)] * 3 + [[product] for product in range(products)] + [[0]] * 100 + [[-1]] * 200
+    rules = tuples(learn_rules(ordered(spark, orders)).select("product_key", "suggested", "confidence"))
+    # Product 0 is mostly bought alone, so rules lead to it but not from it.
+    assert len(rules) == (products - 1) ** 2
+    assert {(a, b): confidence for a, b, confidence in rules} == rules_by_hand(orders)
+
+
+def test_suggestions_have_the_best_scores_when_products_come_in_bundles(spark, either_join):
+    random = Random(1)
+    kits = [range(10 * kit, 10 * kit + 1 + kit % 4) for kit in range(20)]
+    orders = [[product for kit in random.sample(kits, random.randint(1, 9)) for product in kit] for _ in range(60)]
+    owned = dict(enumerate(orders)) | {100: [31], 101: [32, 33, 70]}
+    purchases = ordered(spark, orders)
+    without_order = [(None, who, product, 1) for who in (100, 101) for product in owned[who]]
+    purchases = purchases.union(literal_table(spark, without_order, purchases.schema.toDDL()))
+    rules, buyers = rules_by_hand(orders), Counter(product for products in owned.values() for product in products)
+
+    def score(who, what):
+        return buyers[what] / len(owned) + sum(rules.get((product, what), 0) for product in owned[who])
+
+    suggested = sorted(tuples(recommend(purchases, 5)))
+    for who, products in owned.items():
+        best = sorted((score(who, what) for what in buyers if what not in products), reverse=True)[:5]
+        assert [score(who, what) for customer, _, what in suggested if customer == who] == pytest.approx(best)
+
+
 def test_rules_grow_linearly_with_huge_equal_orders(spark):
     for products in (600, 2400):
         orders = spark.range(3 * products).selectExpr("id % 3 AS order_id", "id div 3 AS product_key", "1 AS quantity")
