@@ -55,6 +55,11 @@ class Element:
     in_article: bool = False
     is_furniture: bool = False
 
+    @property
+    def is_article(self) -> bool:
+        """Whether this is an article element itself."""
+        return self.label.partition(" ")[0] == "article"
+
     @property
     def is_plain(self) -> bool:
         """Whether this is a list, table or section that has no name of its own."""

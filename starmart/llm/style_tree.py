@@ -37,10 +37,10 @@ ATTENUATION = 0.9
 CONTINUATION = 0.2
 
 _OUTLINE = """layout bigint,
-    nodes array<struct<place: int, parent: int, node: bigint, path: bigint, style: bigint,
-                       is_furniture: boolean, in_article: boolean, is_plain: boolean, is_prose: boolean>>,
+    nodes array<struct<place: int, parent: int, node: bigint, path: bigint, style: bigint, is_furniture: boolean,
+                       in_article: boolean, is_article: boolean, is_plain: boolean, is_prose: boolean>>,
     features array<struct<node: bigint, feature: bigint, chars: int, linked: int>>"""
-_HINTS = attrgetter("is_furniture", "in_article", "is_plain", "is_prose")
+_HINTS = attrgetter("is_furniture", "in_article", "is_article", "is_plain", "is_prose")
 _BLOCKS = "layout bigint, blocks array<struct<place: int, text: string>>"
 
 
@@ -51,8 +51,9 @@ class Pruning:
     The main node is the one with the most important text. Measuring against it keeps the article
     on a host whose pages are all copies. Entropy can't tell reader comments or changing adverts
     from an article, and says nothing on a host with one page. With ``markup_hints``, importance is
-    therefore zero where tags and class names mark furniture and in small boxes after the article,
-    and links don't count as content.
+    therefore zero where tags and class names mark furniture and in lighter boxes that follow the main
+    node without continuing it, and links don't count as content. Within an ``<article>`` around the
+    main node, nothing goes for its size.
     """
 
     threshold: float = 0.6
@@ -145,14 +146,17 @@ def _site_trees(places: DataFrame, features: DataFrame) -> DataFrame:
 
 
 def _outside_article(nodes: list[dict], content: list[float], main: int) -> list[int]:
-    """The nodes beyond the ``main`` one's article element, and those that follow it without continuing it."""
+    """The nodes beyond the ``main`` one's article element, and those that follow it without continuing it.
+
+    All that shares an ``<article>`` with the main node continues it, whatever its size and nesting.
+    """
     weights: Counter[int] = Counter()
     for node, value in zip(nodes, content):
         weights[node["path"]] += value * node["chars"]
     article = nodes[main]["path"]
     last = max(place for place, node in enumerate(nodes) if node["path"] == article)
     outside = [place for place, node in enumerate(nodes) if nodes[main]["in_article"] and not node["in_article"]]
-    continued = {last}
+    continued = {last} | _enclosing_article(nodes, main)
     for place, node in enumerate(nodes[last + 1 :], last + 1):
         is_substantial = node["is_prose"] or weights[node["path"]] >= CONTINUATION * weights[article]
         if node["parent"] in continued or node["parent"] == nodes[last]["parent"] and is_substantial:
@@ -162,6 +166,19 @@ def _outside_article(nodes: list[dict], content: list[float], main: int) -> list
     return outside
 
 
+def _enclosing_article(nodes: list[dict], main: int) -> set[int]:
+    """All nodes of the outermost ``<article>`` that holds the ``main`` one, if there is any."""
+    inside, place = set(), main
+    while place > 0:
+        if nodes[place]["is_article"]:
+            inside.add(place)
+        place = nodes[place]["parent"]
+    for place, node in enumerate(nodes):
+        if node["parent"] in inside:
+            inside.add(place)
+    return inside
+
+
 def _composite_importance(nodes: list[dict], content: list[float]) -> list[float]:
     """Each branch's importance: its presentation, blended with the mean of its content and children by text size."""
     chars = [node["chars"] for node in nodes]

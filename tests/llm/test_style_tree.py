@@ -102,6 +102,25 @@ def test_unnamed_comments_go_but_an_article_continues_after_an_advert(spark):
     assert extracted(spark, [("https://a.example/", page(seed)) for seed in range(12)]) == expected
 
 
+@pytest.mark.parametrize(
+    ("markup", "words"),
+    [
+        ("<section><div>{}</div></section><section><p>{}</p></section>", 400),
+        ("<div class=body>{}</div><div class=conclusion>{}</div>", 60),
+    ],
+    ids=["uneven sections", "short conclusion"],
+)
+def test_an_article_element_keeps_its_end_but_not_its_template(spark, markup, words):
+    # The texts, adverts and reader comments are made up for this test.
+    def page(seed: int, template: str) -> str:
+        body = f"{markup.format(*articles[seed])}{template}<div class=ad>{prose(seed + 20, 12, 'fr')}</div>"
+        return f"<main><article>{body}</article><div><article>{prose(seed + 40, 12, 'de')}</article></div></main>"
+
+    articles = [(prose(seed, 500), prose(seed + 100, words)) for seed in range(7)]
+    site = [("https://a.example/", page(seed, "<div>Thanks for reading</div>")) for seed in range(6)]
+    assert extracted(spark, [*site, ("https://b.example/", page(6, ""))]) == ["\n".join(texts) for texts in articles]
+
+
 def test_odd_pages_and_a_host_of_copies(spark):
     expected = {
         None: "",
