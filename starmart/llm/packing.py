@@ -3,7 +3,8 @@
 Each partition packs its own pieces, longest first, each into the fullest bin that has room. Nearly
 full bins are final. The others climb a tree whose leaves are the partitions: each node takes its
 children's underfull bins as items, packs them by best fit again, and passes on what is still
-underfull. Only the sizes of those few bins are shuffled.
+underfull. Only the sizes of those few bins are shuffled. A crowded node is packed in several parts;
+if that is the root, the leftovers of its parts are merged once more.
 """
 
 from __future__ import annotations
@@ -60,11 +61,14 @@ def pack_pieces(
     schema = row_and(items, "node int, item bigint, bin bigint, offset bigint, fill bigint")
     placed = materialize(items.mapInArrow(pack_locally, schema))
 
-    level, moves, is_root = placed, None, False
-    while not is_root:
+    level, moves, parts = placed, None, []
+    while moves is None or sum(parts) > 1:
         underfull = level.where((F.col("item") == F.col("bin")) & (F.col("fill") < nearly_full * capacity))
         climbing = underfull.selectExpr(f"int(node div {fan_in}) AS node", "item", "fill AS size")
-        level, is_root = _merge_round(climbing, capacity, group_items)
+        if len(parts) == 1:
+            level, parts = _merge_leftovers(climbing, capacity, parts[0])
+        else:
+            level, parts = _merge_round(climbing, capacity, group_items)
         moves = _follow(moves, level.where("item != bin").selectExpr("item AS bin", "bin AS target", "offset AS shift"))
 
     offset = F.col("offset") + F.coalesce("shift", F.lit(0))
@@ -111,8 +115,8 @@ def _blocks(batches: Iterable[pa.RecordBatch], group_items: int) -> Iterator[pa.
         yield pa.Table.from_batches(held)
 
 
-def _merge_round(bins: DataFrame, capacity: int, group_items: int) -> tuple[DataFrame, bool]:
-    """Pack each node's bins as items, a crowded node in several parts. Also tells if this was the root."""
+def _merge_round(bins: DataFrame, capacity: int, group_items: int) -> tuple[DataFrame, list[int]]:
+    """Pack each node's bins as items, a crowded node in several parts. Also tells each node's number of parts."""
 
     def merge(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("item")
@@ -124,7 +128,17 @@ def _merge_round(bins: DataFrame, capacity: int, group_items: int) -> tuple[Data
     split = bins.join(F.broadcast(literal_table(bins.sparkSession, nodes, "node int, parts int")), "node")
     groups = split.withColumn("part", F.pmod(F.xxhash64("item"), "parts")).groupBy("node", "part")
     merged = groups.applyInPandas(merge, "node int, item bigint, bin bigint, offset bigint, fill bigint")
-    return materialize(merged), len(nodes) <= 1
+    return materialize(merged), [parts for _, parts in nodes]
+
+
+def _merge_leftovers(bins: DataFrame, capacity: int, parts: int) -> tuple[DataFrame, list[int]]:
+    """Pack the bins that the root's ``parts`` left into as few as best fit over all of them would.
+
+    Bins over half full can't join each other, and each part leaves at most one other bin. Each of
+    those needs one host at most, and what fits any bin fits an emptier one. So only the emptiest
+    bins, two for each part, have to meet, and the rest stay as they are.
+    """
+    return _merge_round(bins.orderBy("size", "item").limit(2 * parts), capacity, 2 * parts)
 
 
 def _follow(earlier: DataFrame | None, later: DataFrame) -> DataFrame:

@@ -95,6 +95,18 @@ def test_underfull_bins_of_many_partitions_merge_up_the_tree(spark, group_items,
     assert len(fills(packed, 120)) <= most
 
 
+@pytest.mark.parametrize(
+    ("length", "sequences"),
+    [("3", 1), ("CASE id WHEN 0 THEN 50 WHEN 1 THEN 70 ELSE 80 END", 39), ("70", 40)],
+    ids=["all fit together", "one host", "none fit together"],
+)
+def test_leftovers_of_a_crowded_root_are_merged(spark, length, sequences):
+    pieces = spark.range(40, numPartitions=40).selectExpr("id", f"{length} AS length")
+    packed = pack_pieces(pieces, 120, fan_in=64, group_items=4)
+    assert bag(packed.select("id", "length")) == bag(pieces)
+    assert len(fills(packed, 120)) == sequences
+
+
 def test_ties_repeats_nulls_and_clashing_columns_are_placed(spark):
     random = Random(1)
     rows = [(random.choice([60, 40, 100, 0, None]), 7, 7) for _ in range(50)]
