@@ -23,7 +23,8 @@ from starmart.operators.ordering import number_rows
 from starmart.operators.pairs import bundles
 from starmart.session import concurrently
 from starmart.sources.extracts import sales_lines
-from starmart.storage.scratch import materialize
+from starmart.storage.buckets import bucketed, buckets_for
+from starmart.storage.scratch import DENSE, materialize
 
 # Weaker rules than this are chance.
 MIN_RULE_ORDERS = 3
@@ -31,6 +32,8 @@ MIN_CONFIDENCE = 0.05
 
 BEST_SELLERS = 100
 RANKS_PER_TASK = 10_000
+# What one customer's candidate takes in a task's memory while it is summed and ranked.
+CANDIDATE_BYTES = 160
 
 
 def recommend_products(spark: SparkSession, source: str, year: int = 2025, suggestions: int = 5) -> DataFrame:
@@ -51,18 +54,22 @@ def recommend(purchases: DataFrame, suggestions: int) -> DataFrame:
     (owned, popularity), rules = concurrently(
         purchases.sparkSession, lambda: _owned_and_popularity(purchases), lambda: learn_rules(purchases)
     )
-    by_rule = _apply_rules(owned, rules)
-    candidates = materialize(
-        union_all([by_rule, _most_popular(owned, popularity, suggestions), owned.withColumn("owned", F.lit(True))])
-        .groupBy("customer_key", "product_key")
-        .agg(F.sum("confidence").alias("confidence"), F.count("owned").alias("owned"))
-        .where("owned = 0")
+    spark = purchases.sparkSession
+    # Candidates outnumber the purchases, so they name a product by its rank and move only once, to their customer.
+    targets = popularity.selectExpr("product_key AS suggested", "rank", "share")
+    rules = materialize(lookup(rules, targets, "suggested", "inner"))
+    buckets = buckets_for(spark, _candidate_count(rules, popularity, suggestions), CANDIDATE_BYTES)
+    candidates = union_all(
+        [_apply_rules(owned, rules, popularity, buckets), _most_popular(owned, popularity, suggestions)]
     )
-    score = F.coalesce("confidence", F.lit(0.0)) + F.col("share")
+    gathered = bucketed(candidates, ["customer_key"], buckets) if buckets else candidates.repartition("customer_key")
+    score = F.coalesce(F.sum("confidence"), F.lit(0.0)) + F.max("share")
+    scored = gathered.groupBy("customer_key", "rank").agg(score.alias("score"), F.count("owned").alias("owned"))
     position = F.row_number().over(Window.partitionBy("customer_key").orderBy(F.desc("score"), "rank"))
-    scored = lookup(candidates, popularity, "product_key", "inner").withColumn("score", score)
-    ranked = scored.select("customer_key", position.alias("position"), "product_key")
-    return ranked.where(F.col("position") <= suggestions)
+    ranked = scored.where("owned = 0").select("customer_key", position.alias("position"), "rank")
+    best = materialize(ranked.where(F.col("position") <= suggestions), **DENSE)
+    named = lookup(best, popularity.select("rank", "product_key"), "rank", "inner")
+    return named.select("customer_key", "position", "product_key")
 
 
 def learn_rules(purchases: DataFrame) -> DataFrame:
@@ -72,8 +79,10 @@ def learn_rules(purchases: DataFrame) -> DataFrame:
     marked ``in_bundle`` name these products. No rule of a bundle is stronger, so it never lacks them.
     """
     items = order_items(purchases)
-    products = materialize(bundles(items).where(F.col("baskets") >= MIN_RULE_ORDERS))
-    bundled = materialize(lookup(items, products.where("item = bundle").select("item"), "item", "semi"))
+    catalogue, is_frequent = materialize(bundles(items)), F.col("baskets") >= MIN_RULE_ORDERS
+    products = catalogue.where(is_frequent)
+    unpaired = materialize(catalogue.where(~is_frequent | (F.col("item") != F.col("bundle"))).select("item"))
+    bundled = materialize(lookup(items, unpaired, "item", "anti"), **DENSE)
     pairs, _ = product_pairs(bundled, MIN_RULE_ORDERS)
     across = pairs.selectExpr(
         """stack(2,
@@ -90,25 +99,39 @@ def learn_rules(purchases: DataFrame) -> DataFrame:
     )
 
 
-def _apply_rules(owned: DataFrame, rules: DataFrame) -> DataFrame:
-    """The ``confidence`` that each bundle lends a product, once for every product the customer owns of it."""
-    members = rules.where("in_bundle").selectExpr("suggested AS product_key", "product_key AS bundle")
-    held = (
-        lookup(owned, members, "product_key")
-        .groupBy("customer_key", F.coalesce("bundle", "product_key").alias("product_key"))
+def _candidate_count(rules: DataFrame, popularity: DataFrame, suggestions: int) -> int:
+    """About how many candidates there are: a product and its rules for each buyer, and everyone's best sellers."""
+    purchases, customers = popularity.agg(F.sum("buyers"), F.max(F.col("buyers") / F.col("share"))).first()
+    applied = lookup(rules.select("product_key"), popularity, "product_key", "inner").agg(F.sum("buyers")).first()[0]
+    return (purchases or 0) + (applied or 0) + round(customers or 0) * suggestions
+
+
+def _apply_rules(owned: DataFrame, rules: DataFrame, popularity: DataFrame, buckets: int) -> DataFrame:
+    """Each customer's ``owned`` products by ``rank``, and the ``confidence`` that these lend other products.
+
+    A bundle lends it once for every product that the customer owns of it.
+    """
+    members = materialize(rules.where("in_bundle").selectExpr("suggested AS product_key", "product_key AS bundle"))
+    rules = rules.drop("suggested", "in_bundle")
+    held = materialize(
+        lookup(owned, members, "product_key", "inner")
+        .groupBy("customer_key", F.col("bundle").alias("product_key"))
         .count()
     )
-    return lookup(held, rules, "product_key", "inner").selectExpr(
-        "customer_key", "suggested AS product_key", "count * confidence AS confidence"
-    )
+    by_bundle = lookup(held, rules, "product_key", "inner").withColumn("confidence", F.expr("count * confidence"))
+    itself = popularity.selectExpr("product_key", "rank", "true AS owned")
+    offers = materialize(union_all([itself, lookup(rules, members, "product_key", "anti")]), **DENSE)
+    by_product = lookup(owned, offers, "product_key", "inner", buckets=buckets)
+    return union_all([by_product, by_bundle]).drop("product_key", "count")
 
 
 def _owned_and_popularity(purchases: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Who bought what, and each product's ``share`` of the customers with its ``rank`` by that."""
-    owned = materialize(purchases.select("customer_key", "product_key").distinct())
-    ranked = number_rows(owned.groupBy("product_key").count(), [F.desc("count"), "product_key"], "rank")
+    """Who bought what, and each product's ``buyers`` and ``share`` of the customers with its ``rank`` by that."""
+    owned = materialize(purchases.select("customer_key", "product_key").distinct(), **DENSE)
+    ranked = number_rows(materialize(owned.groupBy("product_key").count()), [F.desc("count"), "product_key"], "rank")
     share = F.col("count") / owned.agg(F.count_distinct("customer_key")).scalar()
-    return owned, materialize(ranked.select("product_key", "rank", share.alias("share")))
+    popularity = ranked.select("product_key", "rank", F.col("count").alias("buyers"), share.alias("share"))
+    return owned, materialize(popularity)
 
 
 def _most_popular(owned: DataFrame, popularity: DataFrame, suggestions: int) -> DataFrame:
@@ -117,14 +140,15 @@ def _most_popular(owned: DataFrame, popularity: DataFrame, suggestions: int) ->
     That is ``suggestions`` more than the customer owns of the best sellers or, for the rare customer
     who owns nearly all of those, of all products. Long lists are written by several tasks.
     """
-    short = F.count_if(F.col("rank") <= BEST_SELLERS) + suggestions
+    best_sellers = popularity.where(F.col("rank") <= BEST_SELLERS)
+    short = F.count("rank") + suggestions
     depth = F.when(short <= BEST_SELLERS, short).otherwise(F.count("*") + suggestions)
     ranks = (
-        lookup(owned, popularity, "product_key", "inner")
+        owned.join(F.broadcast(best_sellers), "product_key", "left")
         .groupBy("customer_key")
         .agg(depth.alias("depth"))
         .selectExpr("*", f"explode(sequence(1, depth, {RANKS_PER_TASK})) AS first")
         .repartition("customer_key", "first")
         .selectExpr("customer_key", f"explode(sequence(first, least(depth, first + {RANKS_PER_TASK - 1}))) AS rank")
     )
-    return lookup(ranks, popularity, "rank", "inner").select("customer_key", "product_key")
+    return lookup(materialize(ranks, **DENSE), popularity.select("rank", "share"), "rank", "inner")

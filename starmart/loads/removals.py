@@ -32,7 +32,8 @@ from starmart.operators.joins import lookup, union_all
 from starmart.operators.versions import latest_version
 from starmart.plans.dimensions import customer_versions, latest_customers
 from starmart.session import concurrently
-from starmart.storage.scratch import materialize
+from starmart.storage.buckets import bucket_count
+from starmart.storage.scratch import DENSE, materialize
 from starmart.storage.store import Store
 
 DEFAULT_RETENTION = date(2020, 1, 1)
@@ -68,15 +69,17 @@ def archive_orders(store: Store, retention: date) -> None:
     fact, first_kept = store.read(FACT_SALES, ORDER_MONTH), date_id(retention)
     with store.transaction() as transaction:
         orders = fact.groupBy("order_id").agg(F.max(F.greatest("order_date_id", "ship_date_id")).alias("last_day"))
-        expired = materialize(orders.where(F.col("last_day") < first_kept).select("order_id"))
-        leaving = materialize(lookup(fact.where(F.col(ORDER_MONTH) <= first_kept // 100), expired, "order_id", "semi"))
+        expired = materialize(orders.where(F.col("last_day") < first_kept).selectExpr("order_id", "true AS expired"))
+        old = fact.where(F.col(ORDER_MONTH) <= first_kept // 100)
+        judged = materialize(lookup(old, expired, "order_id", buckets=bucket_count(old)), **DENSE)
+        leaving = judged.where("expired")
         if not (months := _months(leaving)):
             return
-        staying = lookup(fact.where(F.col(ORDER_MONTH).isin(months)), expired, "order_id", "anti")
+        staying = judged.where(F.isnull("expired") & F.col(ORDER_MONTH).isin(months))
         concurrently(
             store.spark,
             lambda: transaction.append(ARCHIVED_SALES, leaving),
-            lambda: transaction.replace_partitions(FACT_SALES, months, materialize(staying)),
+            lambda: transaction.replace_partitions(FACT_SALES, months, staying),
         )
         archived, live = (lines.select("customer_id").distinct() for lines in (leaving, transaction.read(FACT_SALES)))
         idle = materialize(archived.join(live, "customer_id", "anti"))

@@ -20,14 +20,17 @@ from starmart.model import CONTROL
 from starmart.schema import Field, Table, ddl, names
 from starmart.sources.extracts import SCHEMAS, Extracts
 from starmart.sources.lines import list_files, readable_path
+from starmart.storage.buckets import sortable_scans
 from starmart.storage.compaction import compact
 from starmart.storage.drills import stopping
 from starmart.storage.files import Folder
-from starmart.storage.scratch import materialize
+from starmart.storage.scratch import DENSE, materialize
 from starmart.storage.store import Manifest, Store, Transaction
 
 FILES_PER_BATCH = 1000
 REPLAY_BATCHES = 3
+# A task reads whole row groups, so those of a replay are kept small enough to be sorted in memory.
+REPLAY_OPTIONS = DENSE | {"parquet.block.row.count.limit": 250_000}
 
 # One row per file of an extract whose rows have been landed, with the subfolder that they went to.
 LANDED_FILES = Table(
@@ -66,7 +69,9 @@ class Stream:
 
         writer = self.rows.writeStream.foreachBatch(write).outputMode(self.output_mode)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return writer.option("checkpointLocation", f"{store.root}/_checkpoints/{self.name}").start()
+        # A stream keeps the settings it starts with, and its batches are split into tasks before they are applied.
+        with sortable_scans(self.rows.sparkSession):
+            return writer.option("checkpointLocation", f"{store.root}/_checkpoints/{self.name}").start()
 
     def catch_up(self, store: Store, drill: bool = False) -> None:
         """Work through what has arrived.
@@ -147,4 +152,4 @@ def _write_deliveries(rows: DataFrame, folder: str) -> None:
     shares = [batch / REPLAY_BATCHES for batch in range(1, REPLAY_BATCHES)]
     ends = rows.select(day.alias("day")).approxQuantile("day", shares, 0.01)
     delivery = sum(((day > end).cast("int") for end in ends), F.lit(0))
-    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(folder)
+    rows.withColumn("delivery", delivery).write.partitionBy("delivery").options(**REPLAY_OPTIONS).parquet(folder)

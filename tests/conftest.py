@@ -7,12 +7,13 @@ import shutil
 from collections.abc import Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from starmart.loads.quarantine import REJECTED_SALES
 from starmart.loads.rebuild import rebuild_warehouse
 from starmart.model import FACT_SALES
 from starmart.session import build_session
+from starmart.storage import buckets
 from starmart.storage.store import Manifest, Store
 from tests.awkward import Generator
 from tests.support import broadcast_limit, write_extracts
@@ -36,6 +37,20 @@ def no_broadcast(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def in_buckets(no_broadcast: None, monkeypatch: pytest.MonkeyPatch) -> list[str]:
+    """Lines move as those of large tables do. The list gains the first key of every table written to buckets."""
+    keys, bucket_by = [], DataFrameWriter.bucketBy
+
+    def noting_keys(writer: DataFrameWriter, count: int, *columns: str) -> DataFrameWriter:
+        keys.append(columns[0])
+        return bucket_by(writer, count, *columns)
+
+    monkeypatch.setattr(buckets, "MIN_BUCKETED_ROWS", 1)
+    monkeypatch.setattr(DataFrameWriter, "bucketBy", noting_keys)
+    return keys
+
+
 @pytest.fixture(params=["broadcast", "shuffled"])
 def either_join(request: pytest.FixtureRequest) -> None:
     """Run a test once with each way of joining."""
