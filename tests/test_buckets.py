@@ -1,5 +1,6 @@
 """Large tables move through buckets: the same rows and layout, without a shuffle of the lines."""
 
+import shutil
 from itertools import pairwise
 from pathlib import Path
 
@@ -10,9 +11,11 @@ from pyspark.sql import functions as F
 from starmart.model import FACT_SALES
 from starmart.operators.joins import lookup
 from starmart.operators.sizes import task_memory
+from starmart.plans.marts import StoredMart
 from starmart.quality.warehouse import audit_fact_drift
 from starmart.storage import buckets
 from starmart.storage.layout import write_clustered
+from starmart.storage.store import Store
 from tests.support import assert_same, bag, final_plan, stated, tuples
 
 # Each join buckets both of its sides.
@@ -66,3 +69,16 @@ def test_a_crowded_month_is_written_as_sorted_ranges_of_like_size(spark, in_buck
 def test_the_drift_audit_moves_both_sides_through_buckets(spark, awkward, in_buckets):
     assert_same(audit_fact_drift(spark, awkward), stated(awkward, "audit_fact_drift"))
     assert in_buckets == [*LOAD, *BY_IDS, *BY_KEYS]
+
+
+@pytest.fixture
+def loaded(warehouse, root) -> str:
+    """The root of a copy of the warehouse."""
+    return shutil.copytree(warehouse, root)
+
+
+def test_an_id_travels_no_further_than_its_join_unless_asked_for(spark, warehouse):
+    mart = StoredMart(Store(spark, warehouse))
+    ids = mart.lines().select("customer_id", "product_id")
+    wanted = {"customer_key", "product_key", "product_id"}
+    assert set(mart.with_members(ids, wanted).columns) == wanted
