@@ -13,6 +13,7 @@ from starmart.operators.joins import lookup
 from starmart.operators.sizes import task_memory
 from starmart.plans.marts import StoredMart
 from starmart.quality.warehouse import audit_fact_drift
+from starmart.reports.standard import stored_sales_detail
 from starmart.storage import buckets
 from starmart.storage.layout import write_clustered
 from starmart.storage.store import Store
@@ -82,3 +83,8 @@ def test_an_id_travels_no_further_than_its_join_unless_asked_for(spark, warehous
     ids = mart.lines().select("customer_id", "product_id")
     wanted = {"customer_key", "product_key", "product_id"}
     assert set(mart.with_members(ids, wanted).columns) == wanted
+
+
+def test_the_star_join_moves_the_stored_lines_through_buckets(spark, awkward, warehouse, in_buckets):
+    assert_same(stored_sales_detail(spark, warehouse), stated(awkward, "stored_sales_detail"))
+    assert in_buckets == BY_IDS
