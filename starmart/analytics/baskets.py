@@ -15,7 +15,8 @@ from starmart.operators.joins import lookup
 from starmart.operators.pairs import frequent_pairs
 from starmart.session import concurrently, literal_table
 from starmart.sources.extracts import sales_lines
-from starmart.storage.scratch import DENSE, materialize
+from starmart.storage.buckets import distinct_rows
+from starmart.storage.scratch import materialize
 
 
 def products_bought_together(spark: SparkSession, source: str, min_orders: int = 3) -> DataFrame:
@@ -80,7 +81,7 @@ def frequent_baskets(spark: SparkSession, source: str, min_orders: int = 10, min
 def order_items(lines: DataFrame) -> DataFrame:
     """The distinct orders and products of normalised ``lines``, stored as ``basket`` and ``item``."""
     bought = lines.where("quantity > 0").selectExpr("order_id AS basket", "product_key AS item")
-    return materialize(bought.dropna().distinct(), **DENSE)
+    return distinct_rows(bought.dropna())
 
 
 def product_pairs(items: DataFrame, min_orders: int, min_percent: int = 0) -> tuple[DataFrame, DataFrame]:

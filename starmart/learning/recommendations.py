@@ -23,7 +23,7 @@ from starmart.operators.ordering import number_rows
 from starmart.operators.pairs import bundles
 from starmart.session import concurrently
 from starmart.sources.extracts import sales_lines
-from starmart.storage.buckets import bucketed, buckets_for
+from starmart.storage.buckets import bucket_count, bucketed, buckets_for, distinct_rows
 from starmart.storage.scratch import DENSE, materialize
 
 # Weaker rules than this are chance.
@@ -68,7 +68,7 @@ def recommend(purchases: DataFrame, suggestions: int) -> DataFrame:
     position = F.row_number().over(Window.partitionBy("customer_key").orderBy(F.desc("score"), "rank"))
     ranked = scored.where("owned = 0").select("customer_key", position.alias("position"), "rank")
     best = materialize(ranked.where(F.col("position") <= suggestions), **DENSE)
-    named = lookup(best, popularity.select("rank", "product_key"), "rank", "inner")
+    named = lookup(best, popularity.select("rank", "product_key"), "rank", "inner", buckets=bucket_count(best))
     return named.select("customer_key", "position", "product_key")
 
 
@@ -82,7 +82,7 @@ def learn_rules(purchases: DataFrame) -> DataFrame:
     catalogue, is_frequent = materialize(bundles(items)), F.col("baskets") >= MIN_RULE_ORDERS
     products = catalogue.where(is_frequent)
     unpaired = materialize(catalogue.where(~is_frequent | (F.col("item") != F.col("bundle"))).select("item"))
-    bundled = materialize(lookup(items, unpaired, "item", "anti"), **DENSE)
+    bundled = materialize(lookup(items, unpaired, "item", "anti", buckets=bucket_count(items)), **DENSE)
     pairs, _ = product_pairs(bundled, MIN_RULE_ORDERS)
     across = pairs.selectExpr(
         """stack(2,
@@ -127,7 +127,7 @@ def _apply_rules(owned: DataFrame, rules: DataFrame, popularity: DataFrame, buck
 
 def _owned_and_popularity(purchases: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Who bought what, and each product's ``buyers`` and ``share`` of the customers with its ``rank`` by that."""
-    owned = materialize(purchases.select("customer_key", "product_key").distinct(), **DENSE)
+    owned = distinct_rows(purchases.select("customer_key", "product_key"))
     ranked = number_rows(materialize(owned.groupBy("product_key").count()), [F.desc("count"), "product_key"], "rank")
     share = F.col("count") / owned.agg(F.count_distinct("customer_key")).scalar()
     popularity = ranked.select("product_key", "rank", F.col("count").alias("buyers"), share.alias("share"))

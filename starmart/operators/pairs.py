@@ -13,9 +13,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import lookup
+from starmart.storage.buckets import bucketed, buckets_for, count_if_large
 from starmart.storage.scratch import materialize
 
 BLOCK_ITEMS = 128
+# What an item of a basket and its pairs take in a task's memory while they are gathered and counted.
+TILE_ENTRY_BYTES = 800
 
 
 def frequent_pairs(
@@ -42,8 +45,9 @@ def frequent_pairs(
     offered = lookup(sized, held, "item", keys_from=items).where("held IS NULL OR NOT array_contains(held, basket)")
     if min_percent:
         offered = lookup(offered, materialize(items.groupBy("item").count()), "item", "inner", keys_from=items)
+    buckets = buckets_for(items.sparkSession, count_if_large(items), TILE_ENTRY_BYTES)
     candidates = materialize(
-        _pairs_by_tile(offered, block_items, min_percent)
+        _pairs_by_tile(offered, block_items, min_percent, buckets)
         .groupBy("a", "b", "unseen")
         .agg(F.count("*").alias("together"))
         .where(F.col("together") + F.col("unseen") >= min_baskets)
@@ -69,7 +73,7 @@ def _with_large_sizes(items: DataFrame, more_than: int) -> DataFrame:
     return lookup(items, materialize(sizes.where(F.col("size") > more_than)), "basket")
 
 
-def _pairs_by_tile(offered: DataFrame, block_items: int, min_percent: int) -> DataFrame:
+def _pairs_by_tile(offered: DataFrame, block_items: int, min_percent: int, buckets: int = 0) -> DataFrame:
     """``a``, ``b`` and ``unseen``, the most held-back baskets they could share, once per shared basket.
 
     Items are hashed into blocks, and a tile holds two blocks. A small basket is a single tile.
@@ -77,12 +81,14 @@ def _pairs_by_tile(offered: DataFrame, block_items: int, min_percent: int) -> Da
     blocks = F.coalesce(F.ceil(F.col("size") / block_items), F.lit(1))
     baskets = (F.col("count") if min_percent else F.lit(0)).alias("baskets")
     entry = F.struct("item", F.coalesce(F.array_size("held"), F.lit(0)).alias("held"), "block", baskets)
-    tiles = (
+    placed = (
         offered.withColumn("block", F.pmod(F.xxhash64("item"), blocks))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .groupBy("basket", F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high"))
-        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
     )
+    tile = ["basket", "low", "high"]
+    gathered = bucketed(placed.drop("partner"), tile, buckets) if buckets else placed
+    tiles = gathered.groupBy(*tile).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
     return (
         tiles.selectExpr("low = high AS one_block", "entries", "posexplode(entries) AS (position, x)")
         .selectExpr("one_block", "x", "explode(slice(entries, position + 2, size(entries))) AS y")

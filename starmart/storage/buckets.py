@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators.sizes import estimated_bytes, split_bytes, task_memory
 from starmart.session import configured
-from starmart.storage.scratch import DENSE, scratch_path
+from starmart.storage.scratch import DENSE, materialize, scratch_path
 
 # Fewer rows than this are shuffled: that is quicker, and their bytes hardly matter.
 MIN_BUCKETED_ROWS = 5_000_000
@@ -62,6 +62,12 @@ def bucketed(rows: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
         spark.sql(f"DROP TABLE {name}")
 
 
+def distinct_rows(rows: DataFrame) -> DataFrame:
+    """Compute the distinct ``rows`` once into scratch space, by tasks that are small enough not to spill."""
+    with sortable_scans(rows.sparkSession):
+        return materialize(rows.distinct(), **DENSE)
+
+
 @contextmanager
 def sortable_scans(spark: SparkSession) -> Iterator[None]:
     """Within the block a task reads one whole bucket, or as much of other files as it can sort in memory."""

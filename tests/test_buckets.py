@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from starmart.model import FACT_SALES
 from starmart.operators.joins import lookup
+from starmart.operators.pairs import frequent_pairs
 from starmart.operators.sizes import task_memory
 from starmart.plans.marts import StoredMart
 from starmart.quality.warehouse import audit_fact_drift
 from starmart.reports.standard import stored_sales_detail
 from starmart.storage import buckets
 from starmart.storage.layout import write_clustered
+from starmart.storage.scratch import materialize
 from starmart.storage.store import Store
 from tests.support import assert_same, bag, final_plan, stated, tuples
 
@@ -88,3 +90,11 @@ def test_an_id_travels_no_further_than_its_join_unless_asked_for(spark, warehous
 def test_the_star_join_moves_the_stored_lines_through_buckets(spark, awkward, warehouse, in_buckets):
     assert_same(stored_sales_detail(spark, warehouse), stated(awkward, "stored_sales_detail"))
     assert in_buckets == BY_IDS
+
+
+def test_baskets_gathered_in_buckets_lose_no_pair(spark, in_buckets):
+    items = spark.range(900).selectExpr("if(id < 600, id div 4, id % 5) AS basket", "pmod(hash(id), 40) AS item")
+    items = materialize(items.distinct())
+    pairs = items.toDF("basket", "a").join(items.toDF("basket", "b"), "basket").where("a < b")
+    assert bag(frequent_pairs(items, 3, block_items=8)) == bag(pairs.groupBy("a", "b").count().where("count >= 3"))
+    assert in_buckets == ["basket"]
