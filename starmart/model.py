@@ -191,7 +191,9 @@ LOADED_DAYS = Table(
 )
 
 # What has left the warehouse. These tables hold its ids, so they last until the next rebuild.
-ARCHIVED_SALES = Table(ARCHIVE, "fact_sales", FACT_SALES.fields, partition=FACT_SALES.partition)
+ARCHIVED_SALES = Table(
+    ARCHIVE, "fact_sales", FACT_SALES.fields, partition=FACT_SALES.partition, sort_by=FACT_SALES.sort_by
+)
 ARCHIVED_CUSTOMERS = Table(ARCHIVE, "dim_customer", DIM_CUSTOMER.fields, primary_key="customer_id")
 MERGED_CUSTOMERS = Table(
     CONTROL,

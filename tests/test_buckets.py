@@ -1,6 +1,7 @@
 """Large tables move through buckets: the same rows and layout, without a shuffle of the lines."""
 
 import shutil
+from datetime import date
 from itertools import pairwise
 from pathlib import Path
 
@@ -8,7 +9,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.model import FACT_SALES
+from starmart.loads.removals import archive_orders
+from starmart.model import ARCHIVED_SALES, FACT_SALES
 from starmart.operators.joins import lookup
 from starmart.operators.pairs import frequent_pairs
 from starmart.operators.sizes import task_memory
@@ -98,3 +100,14 @@ def test_baskets_gathered_in_buckets_lose_no_pair(spark, in_buckets):
     pairs = items.toDF("basket", "a").join(items.toDF("basket", "b"), "basket").where("a < b")
     assert bag(frequent_pairs(items, 3, block_items=8)) == bag(pairs.groupBy("a", "b").count().where("count >= 3"))
     assert in_buckets == ["basket"]
+
+
+def test_archived_lines_reach_their_files_through_buckets(spark, loaded, in_buckets):
+    store = Store(spark, loaded)
+    fact = store.read(FACT_SALES)
+    last_day = F.expr("max(greatest(order_date_id, ship_date_id)) OVER (PARTITION BY order_id)")
+    expired = bag(fact.withColumn("last_day", last_day).where("last_day < 20251201").drop("last_day"))
+    archive_orders(store, date(2025, 12, 1))
+    assert expired and bag(store.read(ARCHIVED_SALES)) == expired
+    assert bag(store.read(FACT_SALES)) == bag(fact) - expired
+    assert in_buckets == ["order_id"] * 2 + ["_label"] * 2
