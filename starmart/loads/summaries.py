@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from hashlib import sha256
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +13,11 @@ from starmart.functions.dates import key_month
 from starmart.functions.measures import gross_margin, on_time_flag
 from starmart.loads.tables import Load, ensure_tables
 from starmart.model import FACT_SALES, MARTS, ORDER_MONTH
+from starmart.operators.joins import most_frequent
+from starmart.operators.sizes import small_sample
 from starmart.plans.marts import StoredMart
 from starmart.schema import MONEY_TOTAL, Field, Partition, Table
+from starmart.storage.buckets import bucketed, buckets_for, count_if_large
 from starmart.storage.store import Store
 
 _TOTALS = (
@@ -31,6 +35,13 @@ SALES_SUMMARY = Table(
     partition=Partition(ORDER_MONTH, "int", "year(order_month) * 100 + month(order_month)"),
 )
 
+# What one row of the summary takes in a task's memory while it is summed and written.
+SUMMARY_ROW_BYTES = 600
+# A bucket gets about this many pieces of months, since hashing deals them out unevenly. Each becomes a file.
+PIECES_PER_BUCKET = 16
+
+_GRAIN = (ORDER_MONTH, "product_id", "location_id")
+_SUMMED = ("quantity", "sales_amount", "unit_cost", "days_to_ship", "days_to_due")
 _SUMMARIZED = "sales_summary/months"
 
 
@@ -61,13 +72,32 @@ def summarize_changed_months(store: Store) -> list[int]:
     if changed or not snapshot.has(SALES_SUMMARY):
         lines = snapshot.read(FACT_SALES, ORDER_MONTH).where(F.col(ORDER_MONTH).isin(changed))
         with store.transaction() as transaction:
-            transaction.replace_partitions(SALES_SUMMARY, changed, _monthly_totals(lines))
+            buckets = buckets_for(store.spark, count_if_large(lines), SUMMARY_ROW_BYTES)
+            totals = _totals_in_buckets(lines, buckets) if buckets else _monthly_totals(lines)
+            transaction.replace_partitions(SALES_SUMMARY, changed, totals, in_order=bool(buckets))
             transaction.mark(_SUMMARIZED, json.dumps(current))
     return changed
 
 
-def _monthly_totals(lines: DataFrame) -> DataFrame:
-    return lines.groupBy(key_month(ORDER_MONTH).alias("order_month"), "product_id", "location_id").agg(
+def _totals_in_buckets(lines: DataFrame, buckets: int) -> DataFrame:
+    """The ``_monthly_totals`` of many lines, already divided as they are stored.
+
+    Totals are wider than lines and nearly as many. So the lines move once, as pieces of a month, and
+    the totals not at all. Only groups that would fill a piece by themselves are summed where they lie.
+    """
+    pieces = PIECES_PER_BUCKET * buckets
+    frequent, sampled = most_frequent(small_sample(lines.select(*_GRAIN)), _GRAIN, pieces)
+    is_crowded = F.xxhash64(*_GRAIN).isin([group for group, count in frequent.items() if pieces * count > sampled])
+    months = dict(lines.groupBy(ORDER_MONTH).count().collect())
+    shares = ", ".join(f"{month}, {ceil(pieces * count / sum(months.values()))}" for month, count in months.items())
+    piece = F.pmod(F.xxhash64(*_GRAIN), F.expr(f"map({shares})[{ORDER_MONTH}]"))
+    divided = lines.where(~is_crowded).select(*_GRAIN, *_SUMMED, piece.alias("_piece"))
+    totals = _monthly_totals(bucketed(divided, [ORDER_MONTH, "_piece"], buckets), "_piece")
+    return totals.union(_monthly_totals(lines.where(is_crowded)))
+
+
+def _monthly_totals(lines: DataFrame, *divided_by: str) -> DataFrame:
+    totals = lines.groupBy(*_GRAIN, *divided_by).agg(
         F.count("*").alias("line_count"),
         F.sum(on_time_flag()).alias("on_time_lines"),
         F.sum("quantity").alias("quantity"),
@@ -75,3 +105,4 @@ def _monthly_totals(lines: DataFrame) -> DataFrame:
         F.sum(F.when(F.isnotnull("unit_cost"), F.col("sales_amount"))).alias("costed_amount"),
         F.sum(gross_margin()).alias("costed_margin"),
     )
+    return totals.withColumn("order_month", key_month(ORDER_MONTH)).select(*SALES_SUMMARY.columns)

@@ -245,10 +245,13 @@ class Transaction:
         """Add ``rows`` to ``table``, leaving its files as they are."""
         self._stage(table, rows, self._folders(table))
 
-    def replace_partitions(self, table: Table, values: Iterable[int], rows: DataFrame) -> None:
+    def replace_partitions(
+        self, table: Table, values: Iterable[int], rows: DataFrame, *, in_order: bool = False
+    ) -> None:
         """Make ``rows`` all of the partitions with these ``values``, leaving other files as they are."""
         replaced = {f"{table.partition.name}={value}" for value in values}
-        self.replace_folders(table, [each for each in self._folders(table) if each.partition("/")[2] in replaced], rows)
+        kept = [folder for folder in self._folders(table) if folder.partition("/")[2] not in replaced]
+        self._stage(table, rows, kept, in_order)
 
     def replace_folders(self, table: Table, folders: Iterable[str], rows: DataFrame) -> None:
         """Put ``rows`` in place of some live ``folders``."""

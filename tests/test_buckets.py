@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.loads.removals import archive_orders
+from starmart.loads.summaries import SALES_SUMMARY, refresh_sales_summary, summarize_changed_months
 from starmart.model import ARCHIVED_SALES, FACT_SALES
 from starmart.operators.joins import lookup
 from starmart.operators.pairs import frequent_pairs
@@ -111,3 +112,23 @@ def test_archived_lines_reach_their_files_through_buckets(spark, loaded, in_buck
     assert expired and bag(store.read(ARCHIVED_SALES)) == expired
     assert bag(store.read(FACT_SALES)) == bag(fact) - expired
     assert in_buckets == ["order_id"] * 2 + ["_label"] * 2
+
+
+def test_the_summary_is_summed_and_written_from_one_set_of_buckets(spark, awkward, loaded, in_buckets):
+    assert_same(refresh_sales_summary(spark, awkward, loaded), stated(awkward, "refresh_sales_summary"))
+    assert in_buckets == ["order_month_id", *BY_IDS[2:]]
+
+
+def test_a_crowded_group_is_summed_once_beside_the_bucketed_ones(spark, dimensions, in_buckets):
+    lines = spark.range(0, 6_000, numPartitions=4).selectExpr(
+        "string(id) AS order_id",
+        "int(if(id % 2 = 0, 1, id % 5 + 1)) AS product_id",
+        "int(if(id % 2 = 0, 20240101, 20030101 + id % 23 * 10000)) AS order_date_id",
+        *(f"20250101 AS {column}" for column in ("ship_date_id", "due_date_id")),
+        *(f"1 AS {column}" for column in ("customer_id", "location_id", "quantity", "sales_amount", "unit_price")),
+    )
+    dimensions.replace(FACT_SALES, lines)
+    summarize_changed_months(dimensions)
+    summary = dimensions.read(SALES_SUMMARY).selectExpr("year(order_month)", "product_id", "line_count")
+    assert bag(summary) == bag(lines.groupBy(F.expr("order_date_id div 10000"), "product_id").count())
+    assert in_buckets == ["_label", "order_month_id"]
