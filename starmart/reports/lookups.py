@@ -28,11 +28,12 @@ from starmart.model import (
 )
 from starmart.operators.constraints import REASONS
 from starmart.operators.joins import lookup, scan_filter, union_all
-from starmart.operators.sizes import broadcast_if_small
+from starmart.operators.sizes import broadcast_if_small, fits_broadcast
 from starmart.plans.marts import StoredMart
 from starmart.plans.sales import REASON_ORDER
 from starmart.schema import Table
 from starmart.session import literal_table
+from starmart.storage.buckets import bucket_count
 from starmart.storage.scratch import materialize
 from starmart.storage.store import Store
 
@@ -170,7 +171,9 @@ def _order_numbers(spark: SparkSession, orders: DataFrame | Sequence[str]) -> Da
 
 
 def _of_orders(lines: DataFrame, numbers: DataFrame) -> DataFrame:
-    return lookup(lines.where(scan_filter(numbers, "order_id")), numbers, "order_id", "semi")
+    candidates = lines.where(scan_filter(numbers, "order_id"))
+    buckets = 0 if fits_broadcast(numbers) else bucket_count(candidates)
+    return lookup(candidates, numbers, "order_id", "semi", buckets=buckets)
 
 
 def _show(store: Store, found: Mapping[str, DataFrame]) -> DataFrame:

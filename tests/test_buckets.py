@@ -17,6 +17,7 @@ from starmart.operators.pairs import frequent_pairs
 from starmart.operators.sizes import task_memory
 from starmart.plans.marts import StoredMart
 from starmart.quality.warehouse import audit_fact_drift
+from starmart.reports.lookups import lookup_sales_by_key
 from starmart.reports.standard import stored_sales_detail
 from starmart.storage import buckets
 from starmart.storage.layout import write_clustered
@@ -132,3 +133,8 @@ def test_a_crowded_group_is_summed_once_beside_the_bucketed_ones(spark, dimensio
     summary = dimensions.read(SALES_SUMMARY).selectExpr("year(order_month)", "product_id", "line_count")
     assert bag(summary) == bag(lines.groupBy(F.expr("order_date_id div 10000"), "product_id").count())
     assert in_buckets == ["_label", "order_month_id"]
+
+
+def test_a_large_table_of_orders_is_looked_up_through_buckets(spark, awkward, warehouse, in_buckets):
+    assert_same(lookup_sales_by_key(spark, warehouse), stated(awkward, "lookup_sales_by_key"))
+    assert in_buckets == ["order_id"] * 2 + BY_IDS
