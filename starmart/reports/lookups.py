@@ -46,12 +46,16 @@ DEFAULT_CALENDAR_CONDITION = "year = 2024 AND quarter = 1 AND day_name IN ('Satu
 def write_clustered_sales(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
     """Store the fact and its dimensions in their lookup layouts, and sum up each stored order month."""
     fact = stored_warehouse(spark, source, root, FACT_SALES).read(FACT_SALES, ORDER_MONTH)
-    members = ("order", "customer", "product", "location")
-    return fact.groupBy(key_month(ORDER_MONTH).alias("order_month")).agg(
-        F.count("*").alias("line_count"),
-        *(F.count_distinct(f"{member}_id").alias(f"{member}_count") for member in members),
-        money_sum("sales_amount").alias("sales_amount"),
-    )
+    counts = {
+        "order_count": fact.groupBy(ORDER_MONTH).agg(F.count_distinct("order_id")),
+        **{f"{member}_count": _ids_per_month(fact, f"{member}_id") for member in ("customer", "product", "location")},
+    }
+    totals = F.count("*").alias("line_count"), money_sum("sales_amount").alias("sales_amount")
+    months = fact.groupBy(ORDER_MONTH).agg(*totals)
+    # In one aggregate, Spark would copy every line once for each distinct count.
+    for name, count in counts.items():
+        months = months.join(count.toDF(ORDER_MONTH, name), ORDER_MONTH)
+    return months.select(key_month(ORDER_MONTH).alias("order_month"), "line_count", *counts, "sales_amount")
 
 
 def current_prices(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
@@ -164,6 +168,13 @@ def sales_on_days(store: Store, condition: Column | str) -> DataFrame:
     return candidates.join(broadcast_if_small(days), "order_date_id", "semi")
 
 
+def _ids_per_month(fact: DataFrame, column: str) -> DataFrame:
+    """Each month with the exact number of its distinct ids in ``column``. They are shuffled as bits, 64 to a row."""
+    bits = F.expr(f"bit_or(shiftleft(1L, {column} & 63))")
+    words = fact.groupBy(ORDER_MONTH, F.shiftright(column, 6)).agg(bits.alias("bits"))
+    return words.groupBy(ORDER_MONTH).agg(or_zero(F.sum(F.bit_count("bits"))))
+
+
 def _order_numbers(spark: SparkSession, orders: DataFrame | Sequence[str]) -> DataFrame:
     if not isinstance(orders, DataFrame):
         orders = literal_table(spark, [[number] for number in orders], "order_id string")

@@ -17,7 +17,7 @@ from starmart.operators.pairs import frequent_pairs
 from starmart.operators.sizes import task_memory
 from starmart.plans.marts import StoredMart
 from starmart.quality.warehouse import audit_fact_drift
-from starmart.reports.lookups import lookup_sales_by_key
+from starmart.reports.lookups import lookup_sales_by_key, write_clustered_sales
 from starmart.reports.standard import stored_sales_detail
 from starmart.storage import buckets
 from starmart.storage.layout import write_clustered
@@ -138,3 +138,9 @@ def test_a_crowded_group_is_summed_once_beside_the_bucketed_ones(spark, dimensio
 def test_a_large_table_of_orders_is_looked_up_through_buckets(spark, awkward, warehouse, in_buckets):
     assert_same(lookup_sales_by_key(spark, warehouse), stated(awkward, "lookup_sales_by_key"))
     assert in_buckets == ["order_id"] * 2 + BY_IDS
+
+
+def test_monthly_distinct_counts_copy_no_line(spark, awkward, warehouse):
+    months = write_clustered_sales(spark, warehouse)
+    assert_same(months, stated(awkward, "write_clustered_sales"))
+    assert "Expand" not in final_plan(months)
