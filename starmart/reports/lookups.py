@@ -34,7 +34,7 @@ from starmart.plans.sales import REASON_ORDER
 from starmart.schema import Table
 from starmart.session import literal_table
 from starmart.storage.buckets import bucket_count
-from starmart.storage.scratch import materialize
+from starmart.storage.scratch import DENSE, materialize
 from starmart.storage.store import Store
 
 SHOWN = ("order_id", "customer_key", "product_key", "country", "order_date", "quantity", "sales_amount")
@@ -191,5 +191,5 @@ def _show(store: Store, found: Mapping[str, DataFrame]) -> DataFrame:
     """The found lines are stored first, so the lookups run once and their members can be picked out."""
     ids = ("customer_id", "product_id", "location_id", "order_date_id")
     lines = union_all(rows.withColumn("lookup", F.lit(name)) for name, rows in found.items())
-    stored = materialize(lines.select("lookup", *ids, *(column for column in SHOWN if column in lines.columns)))
-    return StoredMart(store).describe(stored, "lookup", *SHOWN)
+    shown = lines.select("lookup", *ids, *(column for column in SHOWN if column in lines.columns))
+    return StoredMart(store).describe(materialize(shown, **DENSE), "lookup", *SHOWN)
