@@ -17,6 +17,7 @@ from starmart.operators.pairs import frequent_pairs
 from starmart.operators.sizes import task_memory
 from starmart.plans.marts import StoredMart
 from starmart.quality.warehouse import audit_fact_drift
+from starmart.reports.adhoc import query_warehouse
 from starmart.reports.lookups import lookup_sales_by_date_range, lookup_sales_by_key, write_clustered_sales
 from starmart.reports.standard import stored_sales_detail
 from starmart.storage import buckets
@@ -150,3 +151,8 @@ def test_lines_found_by_date_are_kept_densely(spark, warehouse):
     found = [path for path in lookup_sales_by_date_range(spark, warehouse).inputFiles() if warehouse not in path]
     footers = [footer for footer in map(pq.read_metadata, found) if footer.num_rows]
     assert {footer.row_group(0).column(0).compression for footer in footers} == {"ZSTD"}
+
+
+def test_sql_reads_a_fact_that_was_loaded_through_buckets(spark, awkward, dimensions, in_buckets):
+    assert_same(query_warehouse(spark, awkward, dimensions.root), stated(awkward, "query_warehouse"))
+    assert in_buckets == LOAD
