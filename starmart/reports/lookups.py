@@ -144,11 +144,13 @@ def order_status(store: Store, orders: DataFrame | Sequence[str]) -> DataFrame:
         return _of_orders(lines, asked).groupBy("order_id").agg(*sums, *more)
 
     given = {reason: F.bool_or(F.array_contains(F.split(REASONS, ","), reason)) for reason in REASON_ORDER}
-    set_aside = store.read(REJECTED_SALES).withColumn("order_id", normalize_key("sls_ord_num"))
+    stored = store.read(FACT_SALES).select("order_id", "sales_amount")
+    number = normalize_key("sls_ord_num").alias("order_id")
+    set_aside = store.read(REJECTED_SALES).select(number, "sales_amount", REASONS)
     loaded, rejected = F.isnotnull("loaded_lines"), F.isnotnull("rejected_lines")
     status = F.when(loaded & rejected, "partial").when(loaded, "loaded").when(rejected, "rejected").otherwise("unknown")
     return (
-        asked.join(totals(store.read(FACT_SALES), "loaded"), "order_id", "left")
+        asked.join(totals(stored, "loaded"), "order_id", "left")
         .join(totals(set_aside, "rejected", names_that_apply(given).alias(REASONS)), "order_id", "left")
         .select(
             "order_id",

@@ -18,7 +18,7 @@ from starmart.operators.sizes import task_memory
 from starmart.plans.marts import StoredMart
 from starmart.quality.warehouse import audit_fact_drift
 from starmart.reports.adhoc import query_warehouse
-from starmart.reports.lookups import lookup_sales_by_date_range, lookup_sales_by_key, write_clustered_sales
+from starmart.reports.lookups import lookup_sales_by_date_range, lookup_sales_by_key, trace_orders, write_clustered_sales
 from starmart.reports.standard import stored_sales_detail
 from starmart.storage import buckets
 from starmart.storage.layout import write_clustered
@@ -156,3 +156,11 @@ def test_lines_found_by_date_are_kept_densely(spark, warehouse):
 def test_sql_reads_a_fact_that_was_loaded_through_buckets(spark, awkward, dimensions, in_buckets):
     assert_same(query_warehouse(spark, awkward, dimensions.root), stated(awkward, "query_warehouse"))
     assert in_buckets == LOAD
+
+
+def test_tracing_moves_only_the_columns_that_it_sums(spark, awkward, warehouse, in_buckets):
+    traced = trace_orders(spark, warehouse)
+    assert_same(traced, stated(awkward, "trace_orders"))
+    assert in_buckets == ["order_id"] * 4
+    moved = {column for path in traced.inputFiles() for column in pq.read_schema(path).names}
+    assert moved == {"order_id", "sales_amount", "reasons", "_salt"}
