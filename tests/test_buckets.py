@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from starmart.loads.rebuild import resume_rebuild
 from starmart.loads.removals import archive_orders
 from starmart.loads.summaries import SALES_SUMMARY, refresh_sales_summary, summarize_changed_months
 from starmart.model import ARCHIVED_SALES, FACT_SALES
@@ -92,6 +93,11 @@ def test_an_id_travels_no_further_than_its_join_unless_asked_for(spark, warehous
     assert set(mart.with_members(ids, wanted).columns) == wanted
 
 
+def test_a_stopped_rebuild_and_its_restart_both_use_buckets(spark, awkward, in_buckets):
+    assert_same(resume_rebuild(spark, awkward), stated(awkward, "resume_rebuild"))
+    assert in_buckets == LOAD * 2
+
+
 def test_the_star_join_moves_the_stored_lines_through_buckets(spark, awkward, warehouse, in_buckets):
     assert_same(stored_sales_detail(spark, warehouse), stated(awkward, "stored_sales_detail"))
     assert in_buckets == BY_IDS
