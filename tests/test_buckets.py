@@ -25,6 +25,7 @@ from starmart.storage import buckets
 from starmart.storage.layout import write_clustered
 from starmart.storage.scratch import materialize
 from starmart.storage.store import Store
+from starmart.streaming.ingest import stream_load_sales
 from tests.support import assert_same, bag, final_plan, stated, tuples
 
 # Each join buckets both of its sides.
@@ -103,6 +104,12 @@ def test_the_star_join_moves_the_stored_lines_through_buckets(spark, awkward, wa
     assert in_buckets == BY_IDS
 
 
+def test_a_restarted_stream_moves_its_batches_through_buckets(spark, awkward, dimensions, in_buckets):
+    streamed = stream_load_sales(spark, awkward, dimensions.root, drill=True)
+    assert_same(streamed, stated(awkward, "stream_load_sales"))
+    assert in_buckets.count("_label") > 1 and in_buckets == LOAD * in_buckets.count("_label") + BY_IDS
+
+
 def test_baskets_gathered_in_buckets_lose_no_pair(spark, in_buckets):
     items = spark.range(900).selectExpr("if(id < 600, id div 4, id % 5) AS basket", "pmod(hash(id), 40) AS item")
     items = materialize(items.distinct())
