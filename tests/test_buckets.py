@@ -9,9 +9,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from starmart.loads.quarantine import REJECTED_SALES
 from starmart.loads.rebuild import resume_rebuild
 from starmart.loads.removals import archive_orders
 from starmart.loads.summaries import SALES_SUMMARY, refresh_sales_summary, summarize_changed_months
+from starmart.loads.tables import load_fact_sales
 from starmart.model import ARCHIVED_SALES, FACT_SALES
 from starmart.operators.joins import lookup
 from starmart.operators.pairs import frequent_pairs
@@ -110,6 +112,13 @@ def test_a_restarted_stream_moves_its_batches_through_buckets(spark, awkward, di
     assert in_buckets.count("_label") > 1 and in_buckets == LOAD * in_buckets.count("_label") + BY_IDS
 
 
+def test_a_load_through_buckets_stores_the_same_fact_and_quarantine(spark, awkward, warehouse, dimensions, in_buckets):
+    load_fact_sales(spark, awkward, dimensions.root)
+    assert in_buckets == [*LOAD, *BY_IDS]
+    for table in (FACT_SALES, REJECTED_SALES):
+        assert bag(dimensions.read(table)) == bag(Store(spark, warehouse).read(table))
+
+
 def test_baskets_gathered_in_buckets_lose_no_pair(spark, in_buckets):
     items = spark.range(900).selectExpr("if(id < 600, id div 4, id % 5) AS basket", "pmod(hash(id), 40) AS item")
     items = materialize(items.distinct())
