@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from starmart.loads.corrections import reload_changed_months
 from starmart.loads.quarantine import REJECTED_SALES
 from starmart.loads.rebuild import resume_rebuild
 from starmart.loads.removals import archive_orders
@@ -138,6 +139,11 @@ def test_archived_lines_reach_their_files_through_buckets(spark, loaded, in_buck
     assert in_buckets == ["order_id"] * 2 + ["_label"] * 2
 
 
+def test_months_are_reloaded_through_buckets(spark, awkward, dimensions, in_buckets):
+    assert_same(reload_changed_months(spark, awkward, dimensions.root), stated(awkward, "reload_changed_months"))
+    assert in_buckets == [*LOAD, *BY_KEYS, *LOAD]
+
+
 def test_the_summary_is_summed_and_written_from_one_set_of_buckets(spark, awkward, loaded, in_buckets):
     assert_same(refresh_sales_summary(spark, awkward, loaded), stated(awkward, "refresh_sales_summary"))
     assert in_buckets == ["order_month_id", *BY_IDS[2:]]
