@@ -23,7 +23,7 @@ from starmart.plans.marts import StoredMart
 from starmart.quality.warehouse import audit_fact_drift
 from starmart.reports.adhoc import query_warehouse
 from starmart.reports.lookups import lookup_sales_by_date_range, lookup_sales_by_key, trace_orders, write_clustered_sales
-from starmart.reports.standard import stored_sales_detail
+from starmart.reports.standard import sales_detail, stored_sales_detail
 from starmart.storage import buckets
 from starmart.storage.layout import write_clustered
 from starmart.storage.scratch import materialize
@@ -144,6 +144,11 @@ def test_months_are_reloaded_through_buckets(spark, awkward, dimensions, in_buck
     assert in_buckets == [*LOAD, *BY_KEYS, *LOAD]
 
 
+def test_the_detail_from_extracts_moves_its_lines_twice(spark, awkward, in_buckets):
+    assert_same(sales_detail(spark, awkward), stated(awkward, "sales_detail"))
+    assert in_buckets == BY_KEYS
+
+
 def test_the_summary_is_summed_and_written_from_one_set_of_buckets(spark, awkward, loaded, in_buckets):
     assert_same(refresh_sales_summary(spark, awkward, loaded), stated(awkward, "refresh_sales_summary"))
     assert in_buckets == ["order_month_id", *BY_IDS[2:]]
