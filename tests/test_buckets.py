@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from starmart.loads.appends import append_sales_batches
 from starmart.loads.corrections import reload_changed_months
 from starmart.loads.quarantine import REJECTED_SALES
 from starmart.loads.rebuild import resume_rebuild
@@ -149,6 +150,12 @@ def test_the_detail_from_extracts_moves_its_lines_twice(spark, awkward, in_bucke
     assert in_buckets == BY_KEYS
 
 
+def test_batches_through_buckets_survive_a_stop(spark, awkward, dimensions, in_buckets):
+    appended = append_sales_batches(spark, awkward, dimensions.root, drill=True)
+    assert_same(appended, stated(awkward, "append_sales_batches"))
+    assert in_buckets == LOAD * 4
+
+
 def test_the_summary_is_summed_and_written_from_one_set_of_buckets(spark, awkward, loaded, in_buckets):
     assert_same(refresh_sales_summary(spark, awkward, loaded), stated(awkward, "refresh_sales_summary"))
     assert in_buckets == ["order_month_id", *BY_IDS[2:]]
