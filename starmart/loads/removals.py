@@ -118,8 +118,10 @@ def fold_customers(store: Store, merged: DataFrame) -> None:
         return
     fact, moves = store.read(FACT_SALES, ORDER_MONTH), merged.select("customer_id", "survivor_id")
     with store.transaction() as transaction:
-        months = _months(lookup(fact, moves, "customer_id", "semi"))
-        lines = lookup(fact.where(F.col(ORDER_MONTH).isin(months)), moves, "customer_id", spread_by=["order_id"])
+        buyers = fact.select("customer_id", ORDER_MONTH)
+        months = _months(lookup(buyers, moves, "customer_id", "semi", buckets=bucket_count(buyers)))
+        touched = fact.where(F.col(ORDER_MONTH).isin(months)).drop(ORDER_MONTH)
+        lines = lookup(touched, moves, "customer_id", spread_by=["order_id"], buckets=bucket_count(touched))
         moved = lines.withColumn("customer_id", F.coalesce("survivor_id", "customer_id"))
         transaction.replace_partitions(FACT_SALES, months, moved)
         delete_members(transaction, DIM_CUSTOMER, merged)

@@ -13,7 +13,7 @@ from starmart.loads.appends import append_sales_batches
 from starmart.loads.corrections import reload_changed_months
 from starmart.loads.quarantine import REJECTED_SALES
 from starmart.loads.rebuild import resume_rebuild
-from starmart.loads.removals import archive_orders
+from starmart.loads.removals import archive_orders, merge_duplicate_customers
 from starmart.loads.summaries import SALES_SUMMARY, refresh_sales_summary, summarize_changed_months
 from starmart.loads.tables import load_fact_sales
 from starmart.model import ARCHIVED_SALES, FACT_SALES
@@ -156,6 +156,12 @@ def test_batches_through_buckets_survive_a_stop(spark, awkward, dimensions, in_b
     assert in_buckets == LOAD * 4
 
 
+def test_lines_find_their_survivors_without_a_shuffle(spark, awkward, loaded, in_buckets, ranged_plans):
+    assert_same(merge_duplicate_customers(spark, awkward, loaded), stated(awkward, "merge_duplicate_customers"))
+    assert in_buckets == ["customer_id"] * 4 + ["_label"]
+    assert not any("Exchange" in plan for plan in ranged_plans)
+
+
 def test_the_summary_is_summed_and_written_from_one_set_of_buckets(spark, awkward, loaded, in_buckets):
     assert_same(refresh_sales_summary(spark, awkward, loaded), stated(awkward, "refresh_sales_summary"))
     assert in_buckets == ["order_month_id", *BY_IDS[2:]]
