@@ -16,6 +16,7 @@ from starmart.loads.rebuild import resume_rebuild
 from starmart.loads.removals import archive_orders, merge_duplicate_customers
 from starmart.loads.summaries import SALES_SUMMARY, refresh_sales_summary, summarize_changed_months
 from starmart.loads.tables import load_fact_sales
+from starmart.loads.upkeep import compact_sales
 from starmart.model import ARCHIVED_SALES, FACT_SALES
 from starmart.operators.joins import lookup
 from starmart.operators.pairs import frequent_pairs
@@ -182,6 +183,11 @@ def test_a_crowded_group_is_summed_once_beside_the_bucketed_ones(spark, dimensio
     assert in_buckets == ["_label", "order_month_id"]
 
 
+def test_compaction_rewrites_its_months_through_buckets(spark, awkward, dimensions, in_buckets):
+    assert_same(compact_sales(spark, awkward, dimensions.root), stated(awkward, "compact_sales"))
+    assert in_buckets == LOAD * 3 + ["_label"]
+
+
 def test_a_large_table_of_orders_is_looked_up_through_buckets(spark, awkward, warehouse, in_buckets):
     assert_same(lookup_sales_by_key(spark, warehouse), stated(awkward, "lookup_sales_by_key"))
     assert in_buckets == ["order_id"] * 2 + BY_IDS
