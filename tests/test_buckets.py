@@ -23,7 +23,7 @@ from starmart.operators.pairs import frequent_pairs
 from starmart.operators.sizes import task_memory
 from starmart.plans.marts import StoredMart
 from starmart.quality.warehouse import audit_fact_drift
-from starmart.reports.adhoc import query_warehouse
+from starmart.reports.adhoc import publish_gold_tables, query_warehouse
 from starmart.reports.lookups import lookup_sales_by_date_range, lookup_sales_by_key, trace_orders, write_clustered_sales
 from starmart.reports.standard import sales_detail, stored_sales_detail
 from starmart.storage import buckets
@@ -205,6 +205,15 @@ def test_lines_found_by_date_are_kept_densely(spark, warehouse):
     assert {footer.row_group(0).column(0).compression for footer in footers} == {"ZSTD"}
 
 
+def test_readers_see_only_finished_loads_that_went_through_buckets(spark, awkward, root, in_buckets):
+    try:
+        seen = publish_gold_tables(spark, awkward, root, database="bucketed_gold")
+        assert_same(seen, stated(awkward, "publish_gold_tables"))
+    finally:
+        spark.sql("DROP DATABASE IF EXISTS bucketed_gold CASCADE")
+    assert in_buckets == LOAD * 2
+
+
 def test_sql_reads_a_fact_that_was_loaded_through_buckets(spark, awkward, dimensions, in_buckets):
     assert_same(query_warehouse(spark, awkward, dimensions.root), stated(awkward, "query_warehouse"))
     assert in_buckets == LOAD
