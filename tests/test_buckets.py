@@ -16,7 +16,7 @@ from starmart.loads.rebuild import resume_rebuild
 from starmart.loads.removals import archive_orders, merge_duplicate_customers
 from starmart.loads.summaries import SALES_SUMMARY, refresh_sales_summary, summarize_changed_months
 from starmart.loads.tables import load_fact_sales
-from starmart.loads.upkeep import compact_sales
+from starmart.loads.upkeep import compact_sales, refresh_warehouse
 from starmart.model import ARCHIVED_SALES, FACT_SALES
 from starmart.operators.joins import lookup
 from starmart.operators.pairs import frequent_pairs
@@ -26,7 +26,7 @@ from starmart.quality.warehouse import audit_fact_drift
 from starmart.reports.adhoc import publish_gold_tables, query_warehouse
 from starmart.reports.lookups import lookup_sales_by_date_range, lookup_sales_by_key, trace_orders, write_clustered_sales
 from starmart.reports.standard import sales_detail, stored_sales_detail
-from starmart.storage import buckets
+from starmart.storage import buckets, layout
 from starmart.storage.layout import write_clustered
 from starmart.storage.scratch import materialize
 from starmart.storage.store import Store
@@ -99,6 +99,26 @@ def test_an_id_travels_no_further_than_its_join_unless_asked_for(spark, warehous
     assert set(mart.with_members(ids, wanted).columns) == wanted
 
 
+@pytest.fixture
+def ranged_plans(monkeypatch) -> list[str]:
+    """The plan of every table that is cut into sorted buckets, and so is read several times."""
+    plans, cut = [], layout.sorted_buckets
+
+    def noting_plan(rows, *arguments):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return cut(rows, *arguments)
+
+    monkeypatch.setattr(layout, "sorted_buckets", noting_plan)
+    return plans
+
+
+def test_a_refresh_repeats_no_shuffle_to_lay_out_its_tables(spark, awkward, in_buckets, ranged_plans):
+    (sales,) = tuples(refresh_warehouse(spark, awkward, since=date(2024, 1, 1)).where("table_name = 'fact_sales'"))
+    assert sales in tuples(stated(awkward, "rebuild_warehouse"))
+    assert any("product_price_id" in plan for plan in ranged_plans)
+    assert not any("Exchange" in plan for plan in ranged_plans)
+
+
 def test_a_stopped_rebuild_and_its_restart_both_use_buckets(spark, awkward, in_buckets):
     assert_same(resume_rebuild(spark, awkward), stated(awkward, "resume_rebuild"))
     assert in_buckets == LOAD * 2
