@@ -129,8 +129,8 @@ FACT_SALES = Table(
         Field("customer_id", "int", required=True),
         Field("product_id", "int", required=True),
         Field("order_date_id", "int", required=True),
-        Field("ship_date_id", "int", required=True),
-        Field("due_date_id", "int", required=True),
+        Field("ship_date_id", "int", required=True, near=("order_date_id", "days_to_ship")),
+        Field("due_date_id", "int", required=True, near=("order_date_id", "days_to_due")),
         Field("location_id", "int", required=True),
         Field("quantity", "int", required=True),
         Field("sales_amount", MONEY, required=True),

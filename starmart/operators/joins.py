@@ -41,6 +41,7 @@ def lookup(
     spread_by: Sequence[str] = (),
     keys_from: DataFrame | None = None,
     buckets: int = 0,
+    clustered: bool = False,
 ) -> DataFrame:
     """Join ``rows`` to ``members``, which has few rows per key, as a left, inner, semi or anti join.
 
@@ -55,7 +56,8 @@ def lookup(
 
     With ``buckets``, as from ``bucket_count``, sides that would be shuffled are written to that many
     buckets instead. That happens at once and to all their columns, so drop needless ones beforehand.
-    The result can then be read again and again without moving a row.
+    The result can then be read again and again without moving a row. If ``clustered``, the rows of
+    a member leave their bucket side by side, so its repeated columns take little room in later files.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     if how not in ("left", "inner", "semi", "anti"):
@@ -77,7 +79,9 @@ def lookup(
     salted, keys = rows.withColumn("_salt", salt), [*keys, "_salt"]
     if buckets:
         salted, copied = bucketed(salted, keys, buckets), bucketed(copied, keys, buckets)
-    if fits_hash_tables(members, tasks):
+    if buckets and clustered:
+        copied = copied.hint("merge")
+    elif fits_hash_tables(members, tasks):
         copied = copied.hint("shuffle_hash")
     return _join(salted, copied, keys, how, where).drop("_salt")
 

@@ -26,6 +26,7 @@ from starmart.model import (
 )
 from starmart.operators.constraints import accepted
 from starmart.operators.joins import lookup, role_projection
+from starmart.operators.offsets import from_offsets, to_offsets
 from starmart.operators.sizes import broadcast_if_small
 from starmart.operators.versions import cover_all_time
 from starmart.plans.costs import cost_periods, usable_versions
@@ -88,9 +89,11 @@ class StoredMart:
         """Add those of ``columns`` that describe a customer, product, category or location, by their ids.
 
         An id that isn't among ``columns`` is dropped once it has been joined, so the next join doesn't move it.
+        Through buckets, dates travel as offsets, and lines that get a product's long texts come out side by side.
         """
         needs_category = bool(_among(CATEGORY, columns))
-        rows, options = facts, {"spread_by": spread_by, "keys_from": facts, "buckets": bucket_count(facts)}
+        options = {"spread_by": spread_by, "keys_from": facts, "buckets": bucket_count(facts)}
+        rows = to_offsets(facts, FACT_SALES.bases) if options["buckets"] else facts
         for table, attributes in (
             (DIM_CUSTOMER, _among(CUSTOMER, columns)),
             (DIM_PRODUCT, _among(PRODUCT, columns) + (["category_id"] if needs_category else [])),
@@ -98,8 +101,10 @@ class StoredMart:
         ):
             if attributes:
                 members = self.store.read(table).select(table.primary_key, *attributes)
-                rows = lookup(rows, members, table.primary_key, "inner", **options)
+                clustered = bool(_among(("product_key", "product_name"), attributes))
+                rows = lookup(rows, members, table.primary_key, "inner", clustered=clustered, **options)
                 rows = rows if table.primary_key in columns else rows.drop(table.primary_key)
+        rows = from_offsets(rows, FACT_SALES.bases)
         return self._with_category(rows) if needs_category else rows
 
     def costs(self, only_current: bool = False) -> DataFrame:

@@ -21,6 +21,8 @@ class Field:
     required: bool = False
     max_length: int | None = None
     default: bool | int | str | None = None
+    # Columns whose sum is usually close to this one, which may then travel as its distance from them.
+    near: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True)
@@ -69,6 +71,11 @@ class Table:
         """The table's folder below the root of a store."""
         return f"{self.namespace}/{self.name}"
 
+    @property
+    def bases(self) -> dict[str, tuple[str, ...]]:
+        """The columns that lie ``near`` others, each with those."""
+        return {field.name: field.near for field in self.fields if field.near}
+
     @property
     def parents(self) -> list[Table]:
         return list(dict.fromkeys(key.parent for key in self.foreign_keys))

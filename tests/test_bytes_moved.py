@@ -1,9 +1,15 @@
 """What large loads and reports leave out of their files and shuffles, while their rows stay the same."""
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
+from starmart.model import FACT_SALES
+from starmart.operators.offsets import from_offsets, to_offsets
+from starmart.plans.marts import StoredMart
 from starmart.storage import buckets
-from tests.support import bag
+from starmart.storage.store import Store
+from tests.support import bag, tuples
 
 
 def chunks(paths) -> list[pq.ColumnChunkMetaData]:
@@ -26,3 +32,37 @@ def test_buckets_give_dictionaries_to_measures_and_attributes_only(spark):
     moved = buckets.bucketed(lines, ["order_id"], 2)
     assert bag(moved) == bag(lines)
     assert with_dictionary(moved.inputFiles()) == {"unit_price", "marital_status"}
+
+
+def columns_read(rows) -> set[str]:
+    return {chunk.path_in_schema for chunk in chunks(rows.inputFiles())}
+
+
+def assert_side_by_side(report) -> None:
+    """Within a task, the lines of each product form one run."""
+    keys = tuples(report.select(F.spark_partition_id(), "product_key"))
+    runs = [key for key, previous in zip(keys, [None, *keys]) if key != previous]
+    assert len(set(keys)) == len(runs) < len(keys)
+
+
+@pytest.fixture
+def unsalted(monkeypatch) -> None:
+    """No key is cut into pieces, as is the case for most keys of a large table."""
+    monkeypatch.setattr("starmart.operators.joins.SALTED_KEYS", 0)
+
+
+def test_offsets_restore_extreme_inconsistent_and_missing_values(spark):
+    rows = spark.range(1)
+    for column in ("order_date_id", "ship_date_id", "days_to_ship"):
+        rows = rows.withColumn(column, F.expr("explode(array(NULL, int(-2147483648), -1, 20240131, 2147483647))"))
+    rows = rows.withColumns({day: F.date_from_unix_date(f"{day}_id") for day in ("order_date", "ship_date")})
+    bases = FACT_SALES.bases | {"ship_date": ["order_date"]}
+    packed = to_offsets(rows, bases)
+    assert not {"ship_date_id", "ship_date"} & set(packed.columns)
+    assert from_offsets(packed, bases).toArrow().equals(rows.toArrow())
+
+
+def test_the_star_join_moves_offsets_and_keeps_a_products_lines_together(spark, warehouse, in_buckets, unsalted):
+    report = StoredMart(Store(spark, warehouse)).sales(*FACT_SALES.columns, "customer_key", "product_key")
+    assert not {"ship_date_id", "due_date_id"} & columns_read(report)
+    assert_side_by_side(report)
