@@ -24,13 +24,13 @@ from starmart.storage.buckets import sortable_scans
 from starmart.storage.compaction import compact
 from starmart.storage.drills import stopping
 from starmart.storage.files import Folder
-from starmart.storage.scratch import DENSE, materialize
+from starmart.storage.scratch import materialize, transit_options
 from starmart.storage.store import Manifest, Store, Transaction
 
 FILES_PER_BATCH = 1000
 REPLAY_BATCHES = 3
 # A task reads whole row groups, so those of a replay are kept small enough to be sorted in memory.
-REPLAY_OPTIONS = DENSE | {"parquet.block.row.count.limit": 250_000}
+REPLAY_OPTIONS = {"parquet.block.row.count.limit": 250_000, "parquet.page.row.count.limit": 250_000}
 
 # One row per file of an extract whose rows have been landed, with the subfolder that they went to.
 LANDED_FILES = Table(
@@ -152,4 +152,5 @@ def _write_deliveries(rows: DataFrame, folder: str) -> None:
     shares = [batch / REPLAY_BATCHES for batch in range(1, REPLAY_BATCHES)]
     ends = rows.select(day.alias("day")).approxQuantile("day", shares, 0.01)
     delivery = sum(((day > end).cast("int") for end in ends), F.lit(0))
-    rows.withColumn("delivery", delivery).write.partitionBy("delivery").options(**REPLAY_OPTIONS).parquet(folder)
+    options = transit_options(rows) | REPLAY_OPTIONS
+    rows.withColumn("delivery", delivery).write.partitionBy("delivery").options(**options).parquet(folder)

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 from starmart.model import FACT_SALES
 from starmart.operators.offsets import from_offsets, to_offsets
 from starmart.plans.marts import StoredMart
+from starmart.sources.extracts import Extracts
 from starmart.storage import buckets
 from starmart.storage.store import Store
+from starmart.streaming.runner import arriving_rows
 from tests.support import bag, tuples
 
 
@@ -66,3 +68,12 @@ def test_the_star_join_moves_offsets_and_keeps_a_products_lines_together(spark,
     report = StoredMart(Store(spark, warehouse)).sales(*FACT_SALES.columns, "customer_key", "product_key")
     assert not {"ship_date_id", "due_date_id"} & columns_read(report)
     assert_side_by_side(report)
+
+
+def test_a_replay_lands_every_line_without_dictionaries_of_its_keys(spark, awkward, root):
+    extracts = Extracts(spark, awkward)
+    arriving_rows(extracts, "crm_sales", Store(spark, root), None)
+    landed = spark.read.parquet(f"{root}/landing/crm_sales", recursiveFileLookup=True)
+    assert bag(landed) == bag(extracts["crm_sales"])
+    coded = with_dictionary(landed.inputFiles())
+    assert "quantity" in coded and not coded & {"sls_ord_num", "customer_key", "product_key"}
