@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.offsets import from_offsets, to_offsets
 from starmart.operators.ordering import into_ranges, sorted_buckets
 from starmart.schema import Table
 from starmart.storage.buckets import buckets_for, count_if_large, sortable_scans
@@ -28,7 +29,8 @@ def write_clustered(rows: DataFrame, table: Table, path: str, *, in_order: bool
     row_count = count_if_large(rows) if folders and table.sort_by and not in_order else 0
     if buckets := buckets_for(rows.sparkSession, row_count):
         with sortable_scans(rows.sparkSession):
-            _write(sorted_buckets(rows, [*folders, *table.sort_by], buckets, row_count), table, folders, path)
+            ranges = sorted_buckets(to_offsets(rows, table.bases), [*folders, *table.sort_by], buckets, row_count)
+            _write(from_offsets(ranges, table.bases), table, folders, path)
         return
     if not in_order:
         rows = _divide(rows, folders, table.sort_by)

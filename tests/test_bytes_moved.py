@@ -8,7 +8,7 @@ from starmart.model import FACT_SALES
 from starmart.operators.offsets import from_offsets, to_offsets
 from starmart.plans.marts import StoredMart
 from starmart.sources.extracts import Extracts
-from starmart.storage import buckets
+from starmart.storage import buckets, layout
 from starmart.storage.store import Store
 from starmart.streaming.runner import arriving_rows
 from tests.support import bag, tuples
@@ -77,3 +77,25 @@ def test_a_replay_lands_every_line_without_dictionaries_of_its_keys(spark, awkwa
     assert bag(landed) == bag(extracts["crm_sales"])
     coded = with_dictionary(landed.inputFiles())
     assert "quantity" in coded and not coded & {"sls_ord_num", "customer_key", "product_key"}
+
+
+def results_of(monkeypatch, module, name: str) -> list:
+    """A list that gains whatever the function ``name`` of ``module`` returns."""
+    results, function = [], getattr(module, name)
+
+    def noting_result(*arguments, **options):
+        result = function(*arguments, **options)
+        results.append(result)
+        return result
+
+    monkeypatch.setattr(module, name, noting_result)
+    return results
+
+
+def test_the_fact_reaches_its_ranges_with_dates_as_offsets(spark, warehouse, root, in_buckets, monkeypatch):
+    ranges = results_of(monkeypatch, layout, "sorted_buckets")
+    fact = Store(spark, warehouse).read(FACT_SALES)
+    layout.write_clustered(fact, FACT_SALES, root)
+    assert not {"ship_date_id", "due_date_id"} & columns_read(*ranges)
+    written = spark.read.parquet(root).drop(FACT_SALES.partition.name)
+    assert written.dtypes == fact.dtypes and bag(written) == bag(fact)
