@@ -4,14 +4,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from starmart.loads.corrections import reload_changed_months
 from starmart.model import FACT_SALES
 from starmart.operators.offsets import from_offsets, to_offsets
 from starmart.plans.marts import StoredMart
+from starmart.plans.sales import SalesLookups
 from starmart.sources.extracts import Extracts
 from starmart.storage import buckets, layout
 from starmart.storage.store import Store
 from starmart.streaming.runner import arriving_rows
-from tests.support import bag, tuples
+from tests.support import assert_same, bag, stated, tuples
 
 
 def chunks(paths) -> list[pq.ColumnChunkMetaData]:
@@ -99,3 +101,9 @@ def test_the_fact_reaches_its_ranges_with_dates_as_offsets(spark, warehouse, roo
     assert not {"ship_date_id", "due_date_id"} & columns_read(*ranges)
     written = spark.read.parquet(root).drop(FACT_SALES.partition.name)
     assert written.dtypes == fact.dtypes and bag(written) == bag(fact)
+
+
+def test_a_first_load_and_its_reload_share_their_lookups(spark, awkward, dimensions, monkeypatch):
+    prepared = results_of(monkeypatch, SalesLookups, "prepare")
+    assert_same(reload_changed_months(spark, awkward, dimensions.root), stated(awkward, "reload_changed_months"))
+    assert len(prepared) == 1
