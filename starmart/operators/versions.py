@@ -74,6 +74,7 @@ def as_of_join(
     keys_from: DataFrame | None = None,
     is_long: Column | None = None,
     buckets: int = 0,
+    clustered: bool = False,
 ) -> DataFrame:
     """Give each row the period of its ``key`` that holds its ``day``, or nulls if there is none.
 
@@ -83,7 +84,7 @@ def as_of_join(
     A row is compared with every period of its key. For long histories the month joins the key, which
     leaves at most 31 comparisons. Days outside ``calendar`` share its first or last month, so the
     calendar affects speed only. To join the same periods often, pass ``has_long_history`` as ``is_long``.
-    ``keys_from`` and ``buckets`` are those of ``lookup``.
+    ``keys_from``, ``buckets`` and ``clustered`` are those of ``lookup``.
     """
     is_long = has_long_history(periods, key) if is_long is None else is_long
     first, last = (F.lit(end.year * 12 + end.month) for end in (calendar.first, calendar.last))
@@ -96,5 +97,5 @@ def as_of_join(
     started = F.isnull("start_date") | (F.col("start_date") <= F.col(day))
     not_ended = F.isnull("end_date") | F.isnull(day) | (F.col(day) <= F.col("end_date"))
     dated, wanted = (each.withColumn("_month", month(day, first)) for each in (rows, keys_from or rows))
-    options = {"spread_by": [day], "keys_from": wanted, "buckets": buckets}
+    options = {"spread_by": [day], "keys_from": wanted, "buckets": buckets, "clustered": clustered}
     return lookup(dated, by_month, [key, "_month"], where=started & not_ended, **options).drop("_month")

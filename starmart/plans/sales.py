@@ -14,6 +14,7 @@ from starmart.functions.text import normalize_key
 from starmart.model import FACT_SALES
 from starmart.operators.constraints import REASONS, accepted, any_fault, field_faults, rejected, screen
 from starmart.operators.joins import lookup
+from starmart.operators.offsets import from_offsets, to_offsets
 from starmart.operators.sizes import fits_broadcast
 from starmart.operators.versions import as_of_join, has_long_history
 from starmart.session import concurrently
@@ -28,6 +29,7 @@ REASON_ORDER = ("order_id", "customer", "product", *DATES, *MEASURES)
 _RENAMED = {"customer_key": "source_customer_key", "product_key": "source_product_key"}
 _KEY_SOURCES = {"order_id": "sls_ord_num", **_RENAMED}
 _FOUND = {"customer": "customer_found", "product": "product_found"}
+_DATE_BASES = {"ship_date": ["order_date"], "due_date": ["order_date"]}
 
 
 @dataclass(frozen=True)
@@ -95,15 +97,21 @@ class SalesLookups:
         return screen(resolved, {reason: faults[reason] for reason in REASON_ORDER}).withColumns(restored)
 
     def _with_members(self, rows: DataFrame, lines: DataFrame, buckets: int) -> DataFrame:
-        """Join ``rows``, which are some or all of ``lines``, to their customers and products."""
+        """Join ``rows``, which are some or all of ``lines``, to their customers and products.
+
+        Through buckets, dates travel as offsets, and lines that get a product's name come out side by side.
+        """
         customers = self.customers.withColumn(_FOUND["customer"], F.lit(True))
         products = self.products.withColumn(_FOUND["product"], F.lit(True))
         options = {"keys_from": lines, "buckets": buckets}
+        rows = to_offsets(rows, _DATE_BASES) if buckets else rows
         resolved = lookup(rows, customers, "customer_key", spread_by=["product_key"], **options)
+        options |= {"clustered": "product_name" in products.columns}
         if "cost" not in products.columns:
-            return lookup(resolved, products, "product_key", spread_by=["order_date"], **options)
+            resolved = lookup(resolved, products, "product_key", spread_by=["order_date"], **options)
+            return from_offsets(resolved, _DATE_BASES)
         options |= {"calendar": self.calendar, "is_long": self._has_long_history}
-        priced = as_of_join(resolved, products, "product_key", "order_date", **options)
+        priced = from_offsets(as_of_join(resolved, products, "product_key", "order_date", **options), _DATE_BASES)
         return priced.withColumnRenamed("cost", "unit_cost").drop("start_date", "end_date")
 
     @cached_property

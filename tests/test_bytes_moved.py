@@ -9,6 +9,7 @@ from starmart.model import FACT_SALES
 from starmart.operators.offsets import from_offsets, to_offsets
 from starmart.plans.marts import StoredMart
 from starmart.plans.sales import SalesLookups
+from starmart.reports.standard import sales_detail
 from starmart.sources.extracts import Extracts
 from starmart.storage import buckets, layout
 from starmart.storage.store import Store
@@ -107,3 +108,13 @@ def test_a_first_load_and_its_reload_share_their_lookups(spark, awkward, dimensi
     prepared = results_of(monkeypatch, SalesLookups, "prepare")
     assert_same(reload_changed_months(spark, awkward, dimensions.root), stated(awkward, "reload_changed_months"))
     assert len(prepared) == 1
+
+
+def test_the_detail_from_extracts_moves_offsets_and_keeps_a_products_lines_together(
+    spark, awkward, in_buckets, unsalted, monkeypatch
+):
+    # A long history would be joined, and so be kept together, month by month.
+    monkeypatch.setattr("starmart.operators.versions.LONG_HISTORY_PERIODS", 1_000_000)
+    report = sales_detail(spark, awkward)
+    assert not {"ship_date", "due_date"} & columns_read(report)
+    assert_side_by_side(report)
