@@ -69,7 +69,9 @@ def lookup(
         return _join(rows, F.broadcast(members), keys, how, where)
     wanted = (rows if keys_from is None else keys_from).select(*keys)
     if _is_worth_picking(members, wanted):
-        return _join(rows, _pick(members, wanted), keys, how, where)
+        members = _pick(members, wanted)
+        if not buckets:
+            return _join(rows, members, keys, how, where)
 
     tasks = buckets or shuffle_tasks(rows)
     salts = _salts_per_key(wanted, tasks)

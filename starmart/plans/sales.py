@@ -13,12 +13,12 @@ from starmart.functions.dates import DateRange, date_key, lead_times
 from starmart.functions.text import normalize_key
 from starmart.model import FACT_SALES
 from starmart.operators.constraints import REASONS, accepted, any_fault, field_faults, rejected, screen
-from starmart.operators.joins import lookup
+from starmart.operators.joins import PICKING_RATIO, lookup
 from starmart.operators.offsets import from_offsets, to_offsets
 from starmart.operators.sizes import fits_broadcast
 from starmart.operators.versions import as_of_join, has_long_history
 from starmart.session import concurrently
-from starmart.storage.buckets import bucket_count
+from starmart.storage.buckets import buckets_for, count_if_large
 from starmart.storage.scratch import DENSE, materialize
 
 DATES = ("order_date", "ship_date", "due_date")
@@ -82,8 +82,14 @@ class SalesLookups:
         return _with_fact_columns(resolved.where(~any_fault(_member_faults())))
 
     def _buckets(self, sales: DataFrame) -> int:
-        """The ``bucket_count`` of lines that have to move to their members, and 0 if all members come to them."""
-        buckets = bucket_count(sales)
+        """The ``buckets_for`` lines that have to move to their members, and 0 if all members come to them.
+
+        The members move with every batch, so they count too, up to the number beyond which they are picked out.
+        """
+        spark, lines = sales.sparkSession, count_if_large(sales)
+        buckets = buckets_for(spark, lines)
+        if lines and not buckets:
+            buckets = buckets_for(spark, lines + min(self._member_count, PICKING_RATIO * lines))
         return 0 if buckets and fits_broadcast(self.customers) and fits_broadcast(self.products) else buckets
 
     def _judge(self, sales: DataFrame, buckets: int) -> DataFrame:
@@ -114,6 +120,10 @@ class SalesLookups:
         priced = from_offsets(as_of_join(resolved, products, "product_key", "order_date", **options), _DATE_BASES)
         return priced.withColumnRenamed("cost", "unit_cost").drop("start_date", "end_date")
 
+    @cached_property
+    def _member_count(self) -> int:
+        return self.customers.count() + self.products.count()
+
     @cached_property
     def _has_long_history(self) -> Column:
         return has_long_history(self.products, "product_key")

@@ -4,17 +4,20 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from starmart.loads import tables
 from starmart.loads.corrections import reload_changed_months
 from starmart.model import FACT_SALES
+from starmart.operators.joins import lookup
 from starmart.operators.offsets import from_offsets, to_offsets
 from starmart.plans.marts import StoredMart
 from starmart.plans.sales import SalesLookups
 from starmart.reports.standard import sales_detail
 from starmart.sources.extracts import Extracts
 from starmart.storage import buckets, layout
+from starmart.storage.scratch import materialize
 from starmart.storage.store import Store
 from starmart.streaming.runner import arriving_rows
-from tests.support import assert_same, bag, stated, tuples
+from tests.support import assert_same, bag, broadcast_limit, final_plan, stated, tuples
 
 
 def chunks(paths) -> list[pq.ColumnChunkMetaData]:
@@ -118,3 +121,22 @@ def test_the_detail_from_extracts_moves_offsets_and_keeps_a_products_lines_toget
     report = sales_detail(spark, awkward)
     assert not {"ship_date", "due_date"} & columns_read(report)
     assert_side_by_side(report)
+
+
+def test_members_count_towards_the_rows_that_a_batch_moves(spark, awkward, warehouse, in_buckets, monkeypatch):
+    load = tables.Load.open(spark, awkward, warehouse)
+    lookups, sales = tables.stored_lookups(load), load.extracts["crm_sales"]
+    monkeypatch.setattr(buckets, "MIN_BUCKETED_ROWS", 1_000_000_000)
+    shuffled = bag(lookups.screen(sales))
+    monkeypatch.setattr(buckets, "MIN_BUCKETED_ROWS", sales.count() + 1)
+    assert bag(lookups.screen(sales)) == shuffled
+    assert in_buckets == ["customer_key"] * 2 + ["product_key"] * 2
+
+
+def test_picked_members_meet_bucketed_rows_without_a_shuffle(spark):
+    rows = materialize(spark.range(0, 300, numPartitions=1).selectExpr("nullif(id % 100, 5) * 3000 AS key"))
+    members = materialize(spark.range(200_000).selectExpr("id AS key", "hash(id) AS value"))
+    with broadcast_limit(spark, 50_000):
+        joined = lookup(rows, members, "key", buckets=4)
+        assert "Exchange" not in final_plan(joined)
+    assert bag(joined) == bag(rows.join(members, "key", "left"))
