@@ -253,7 +253,9 @@ def _publish(load: Load, screened: DataFrame, order: Sequence[str], quarantine:
         load.admit(judged, tables[0])
 
         def store_sound_rows() -> None:
-            numbered = number_rows(accepted(judged), order, tables[0].primary_key)
+            # Numbering shuffles and checkpoints every column that it is given.
+            unstored = set(judged.columns).difference(order, *(table.columns for table in tables))
+            numbered = number_rows(accepted(judged).drop(*unstored), order, tables[0].primary_key)
             writes = (partial(transaction.replace, table, numbered, in_order=True) for table in tables)
             concurrently(load.spark, *writes)
 

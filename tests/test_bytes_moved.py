@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from starmart.loads import tables
 from starmart.loads.corrections import reload_changed_months
-from starmart.model import FACT_SALES
+from starmart.model import DIM_CUSTOMER, FACT_SALES
 from starmart.operators.joins import lookup
 from starmart.operators.offsets import from_offsets, to_offsets
 from starmart.plans.marts import StoredMart
@@ -140,3 +140,9 @@ def test_picked_members_meet_bucketed_rows_without_a_shuffle(spark):
         joined = lookup(rows, members, "key", buckets=4)
         assert "Exchange" not in final_plan(joined)
     assert bag(joined) == bag(rows.join(members, "key", "left"))
+
+
+def test_members_are_numbered_with_their_stored_columns_only(spark, awkward, monkeypatch):
+    numbered = results_of(monkeypatch, tables, "number_rows")
+    assert_same(tables.load_dim_customer(spark, awkward), stated(awkward, "load_dim_customer"))
+    assert [set(rows.columns) for rows in numbered] == [set(DIM_CUSTOMER.columns)]
