@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.loads.appends import stage_delivery
 from starmart.loads.corrections import DEFAULT_RELOAD_SINCE
 from starmart.loads.rebuild import rebuild, stored_warehouse
-from starmart.loads.tables import Load, OnViolation, stored_lookups
+from starmart.loads.tables import Load, OnViolation, follow_up_lookups
 from starmart.model import DIM_TIME, FACT_SALES, GOLD, ORDER_MONTH, WAREHOUSE
 from starmart.sources.extracts import arrived_since
 from starmart.storage.catalog import create_views
@@ -105,7 +105,7 @@ def publish_gold_tables(
         """A row per month and region, fetched at once because the names are about to move on."""
         return reader.sql(MONTHLY_SALES_BY_REGION, {"stage": stage, "database": database, "year": since.year}).toArrow()
 
-    before, lookups = seen("before"), stored_lookups(load)
+    before, lookups = seen("before"), follow_up_lookups(load)
     with load.store.transaction() as transaction:
         later = load.extracts["crm_sales"].where(arrived_since(since))
         stage_delivery(load, transaction, lookups.screen(later), f"{load.extracts.uri} since {since}")

@@ -11,6 +11,7 @@ from starmart.operators.joins import lookup
 from starmart.operators.offsets import from_offsets, to_offsets
 from starmart.plans.marts import StoredMart
 from starmart.plans.sales import SalesLookups
+from starmart.reports.adhoc import publish_gold_tables
 from starmart.reports.standard import sales_detail
 from starmart.sources.extracts import Extracts
 from starmart.storage import buckets, layout
@@ -146,3 +147,13 @@ def test_members_are_numbered_with_their_stored_columns_only(spark, awkward, mon
     numbered = results_of(monkeypatch, tables, "number_rows")
     assert_same(tables.load_dim_customer(spark, awkward), stated(awkward, "load_dim_customer"))
     assert [set(rows.columns) for rows in numbered] == [set(DIM_CUSTOMER.columns)]
+
+
+def test_a_rebuild_and_the_append_after_it_share_their_lookups(spark, awkward, root, monkeypatch):
+    prepared = results_of(monkeypatch, SalesLookups, "prepare")
+    try:
+        seen = publish_gold_tables(spark, awkward, root, database="appended_gold")
+        assert_same(seen, stated(awkward, "publish_gold_tables"))
+    finally:
+        spark.sql("DROP DATABASE IF EXISTS appended_gold CASCADE")
+    assert len(prepared) == 1
