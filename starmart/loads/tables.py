@@ -45,7 +45,7 @@ from starmart.plans.sales import SalesLookups, fact_rows, quarantine_rows
 from starmart.schema import Table
 from starmart.session import concurrently
 from starmart.sources.extracts import Extracts
-from starmart.storage.scratch import materialize
+from starmart.storage.scratch import DENSE, materialize
 from starmart.storage.store import Store, Transaction
 
 OnViolation = Literal["quarantine", "fail"]
@@ -249,7 +249,7 @@ def _ensure_side_by_side(load: Load, *unrelated: Table) -> None:
 def _publish(load: Load, screened: DataFrame, order: Sequence[str], quarantine: Table, *tables: Table) -> None:
     """Number the sound rows from 1 in ``order`` and store them as ``tables``; quarantine the others."""
     with load.store.transaction() as transaction:
-        judged = materialize(screened)
+        judged = materialize(screened, **DENSE)
         load.admit(judged, tables[0])
 
         def store_sound_rows() -> None:

@@ -40,7 +40,7 @@ def write_clustered(rows: DataFrame, table: Table, path: str, *, in_order: bool
 
 
 def _write(rows: DataFrame, table: Table, folders: list[str], path: str) -> None:
-    writer = rows.write.partitionBy(*folders).options(**(DENSE if folders else {}))
+    writer = rows.write.partitionBy(*folders).options(**DENSE)
     for column in table.bloom_filters:
         writer = writer.option(f"parquet.bloom.filter.enabled#{column}", True).options(**BLOOM_FILTER_OPTIONS)
     writer.parquet(path)

@@ -15,7 +15,7 @@ from starmart.session import is_local
 from starmart.storage.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-# Parquet options for tables that grow with the sales lines.
+# Parquet options for tables that grow with the sales lines or their members.
 DENSE = {"compression": "zstd"}
 # How the names of ids, keys and order numbers end.
 IDENTIFIER_ENDINGS = ("_id", "_key", "_num")

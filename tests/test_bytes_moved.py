@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 
 from starmart.loads import tables
 from starmart.loads.corrections import reload_changed_months
-from starmart.model import DIM_CUSTOMER, FACT_SALES
+from starmart.loads.provenance import APPLIED_COSTS
+from starmart.loads.quarantine import REJECTED_SALES
+from starmart.model import DIM_CUSTOMER, FACT_SALES, WAREHOUSE
 from starmart.operators.joins import lookup
 from starmart.operators.offsets import from_offsets, to_offsets
 from starmart.plans.marts import StoredMart
@@ -157,3 +159,9 @@ def test_a_rebuild_and_the_append_after_it_share_their_lookups(spark, awkward, r
     finally:
         spark.sql("DROP DATABASE IF EXISTS appended_gold CASCADE")
     assert len(prepared) == 1
+
+
+def test_dimensions_and_side_tables_are_stored_as_densely_as_the_facts(spark, warehouse):
+    store = Store(spark, warehouse)
+    files = [path for table in (*WAREHOUSE, REJECTED_SALES, APPLIED_COSTS) for path in store.read(table).inputFiles()]
+    assert {chunk.compression for chunk in chunks(files)} == {"ZSTD"}
