@@ -13,6 +13,9 @@ from starmart.storage.scratch import DENSE
 
 # Parquet caps a Bloom filter at 1 MB per row group, which a default row group of short lines would saturate.
 BLOOM_FILTER_OPTIONS = {"parquet.bloom.filter.adaptive.enabled": True, "parquet.block.row.count.limit": 800_000}
+# A filter takes the least of this many sizes that will do, from 1 MB halved down to 1 KB. With fewer, the
+# filter of a small batch would outweigh its rows, and compaction would take that batch for a large one.
+BLOOM_FILTER_SIZES = 11
 
 
 def write_clustered(rows: DataFrame, table: Table, path: str, *, in_order: bool = False) -> None:
@@ -43,6 +46,7 @@ def _write(rows: DataFrame, table: Table, folders: list[str], path: str) -> None
     writer = rows.write.partitionBy(*folders).options(**DENSE)
     for column in table.bloom_filters:
         writer = writer.option(f"parquet.bloom.filter.enabled#{column}", True).options(**BLOOM_FILTER_OPTIONS)
+        writer = writer.option(f"parquet.bloom.filter.candidates.number#{column}", BLOOM_FILTER_SIZES)
     writer.parquet(path)
 
 

@@ -15,6 +15,7 @@ from starmart.plans.marts import StoredMart
 from starmart.plans.sales import SalesLookups
 from starmart.reports.adhoc import publish_gold_tables
 from starmart.reports.standard import sales_detail
+from starmart.schema import Field, Table
 from starmart.sources.extracts import Extracts
 from starmart.storage import buckets, layout
 from starmart.storage.scratch import materialize
@@ -165,3 +166,9 @@ def test_dimensions_and_side_tables_are_stored_as_densely_as_the_facts(spark, wa
     store = Store(spark, warehouse)
     files = [path for table in (*WAREHOUSE, REJECTED_SALES, APPLIED_COSTS) for path in store.read(table).inputFiles()]
     assert {chunk.compression for chunk in chunks(files)} == {"ZSTD"}
+
+
+def test_a_small_batch_gets_a_small_bloom_filter(spark, root):
+    store, keys = Store(spark, root), Table("staging", "keys", (Field("key"),), bloom_filters=("key",))
+    store.append(keys, spark.range(0, 10, numPartitions=1).selectExpr("string(id) AS key"))
+    assert 1024 < store.folder.size(keys.path) < 4096
