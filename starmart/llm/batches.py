@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
+from contextlib import AbstractContextManager
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
+
+from starmart.session import configured
 
 # Working arrays are some tens of times the size of their text, so tasks take this much text at a time.
 SLICE_BYTES = 2 << 20
@@ -15,6 +19,14 @@ UNSPACED = rb"[^\x20\x09-\x0D]"
 ALPHANUMERIC = rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]"
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Jobs that run within the block hand their tasks about one slice of rows at a time.
+
+    Spark's own batches take tens of megabytes, and an executor holds several copies of each outside its heap.
+    """
+    return configured(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": SLICE_BYTES})
+
+
 def slices(batches: Iterable[pa.RecordBatch], text_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches with at most ``text_bytes`` of ``text``, or one longer text."""
     for batch in batches:

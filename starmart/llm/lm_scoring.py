@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.batches import UNSPACED, owners, slices, split_words
+from starmart.llm.batches import UNSPACED, owners, slices, small_batches, split_words
 from starmart.llm.ppm import PpmModel, train_ppm
 from starmart.llm.rows import texts_of, unpack
 from starmart.llm.weights import HEAD_BYTES, WeightTable, sum_weights
@@ -41,7 +41,8 @@ def train_language_model(docs: DataFrame, order: int = 5) -> LanguageModel:
     """Learn from every ``text`` of ``docs``. Null counts as empty, and repeated rows count each time."""
     texts = docs.selectExpr("'' AS label", "coalesce(text, '') AS text")
     counted = texts.select("text").mapInArrow(_count_words, "key binary, count bigint")
-    words = materialize(counted.groupBy("key").agg(F.sum("count").alias("count")))
+    with small_batches(docs.sparkSession):
+        words = materialize(counted.groupBy("key").agg(F.sum("count").alias("count")))
     return LanguageModel(train_ppm(texts, order), words, docs.count())
 
 

@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.llm.batches import lowered_bytes, owners, slices
+from starmart.llm.batches import lowered_bytes, owners, slices, small_batches
 from starmart.llm.weights import HEAD_BYTES, WeightTable
 from starmart.storage.scratch import materialize
 
@@ -80,7 +80,8 @@ def train_ppm(examples: DataFrame, order: int) -> PpmModel:
         raise ValueError(f"the order must be between 0 and {MAX_ORDER}")
     labelled = examples.where(F.isnotnull("label")).selectExpr("string(label)", "coalesce(text, '') AS text")
     counted = labelled.mapInArrow(partial(_count_grams, order=order), "label string, key bigint, count bigint")
-    leaves = materialize(counted.groupBy("label", "key").agg(F.sum("count").alias("count")))
+    with small_batches(examples.sparkSession):
+        leaves = materialize(counted.groupBy("label", "key").agg(F.sum("count").alias("count")))
 
     is_start = F.col("key") == sum(BEGIN << SYMBOL_BITS * place for place in range(order + 1))
     labels = tuple(sorted(label for (label,) in leaves.where(is_start).select("label").take(MAX_LABELS + 1)))
@@ -166,7 +167,13 @@ def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.R
 
 
 def _merged(runs: list[Counts]) -> Counts:
-    keys, counts = map(np.concatenate, zip(*runs))
-    by_key = np.argsort(keys, kind="stable")
-    firsts = np.flatnonzero(np.diff(keys[by_key], prepend=0))
-    return keys[by_key[firsts]], np.add.reduceat(counts[by_key], firsts)
+    """The sum of ``runs``. Only their keys are copied, and those are sorted in place."""
+    keys = np.concatenate([run_keys for run_keys, _ in runs])
+    keys.sort()
+    is_first = np.ones(len(keys), bool)
+    is_first[1:] = keys[1:] != keys[:-1]
+    keys = keys[is_first]
+    counts = np.zeros(len(keys), np.int64)
+    for run_keys, run_counts in runs:
+        np.add.at(counts, np.searchsorted(keys, run_keys), run_counts)
+    return keys, counts

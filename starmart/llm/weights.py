@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.batches import grouped, slices
+from starmart.llm.batches import grouped, slices, small_batches
 from starmart.llm.rows import ROW, row_and
 from starmart.operators.joins import lookup
 from starmart.session import concurrently
@@ -27,11 +27,13 @@ from starmart.storage.scratch import materialize
 
 # The most that one model sends to every task.
 HEAD_BYTES = 16 << 20
-# Text keys are matched against the head once per slice, so slices are larger here.
-SLICE_BYTES = 4 << 20
+# A task holds the heads beside its working arrays, so slices are smaller here.
+SLICE_BYTES = 256 << 10
 
 # Gives the keys of some texts in one or more runs, each with the number of every key's text, in text order.
 KeysOf = Callable[[pa.Array], Iterable[tuple[pa.Array, np.ndarray]]]
+# A distinct number for each key, the keys themselves if those numbers are hashes, and the keys' weights.
+IndexedHead = tuple[pd.Index, pa.Array, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -69,17 +71,21 @@ class WeightTable:
         used = self.usage.where(level.isin(fitting)).withColumn("level", level.cast("smallint"))
         return self.totals(used, "key", "level").toArrow().sort_by([("level", "descending")]).drop_columns("level")
 
+    def indexed_head(self) -> IndexedHead:
+        """The head as tasks use it, without copies. Its index is built once per worker and serves all its tasks."""
+        return _indexed(self.head(), self.width)
+
 
 def sum_weights(texts: DataFrame, tables: Mapping[str, WeightTable]) -> DataFrame:
     """Each ``row`` of ``texts`` with one struct per table: its number of ``keys``, and the array ``sums``."""
     spark = texts.sparkSession
-    heads = spark.sparkContext.broadcast(concurrently(spark, *(table.head for table in tables.values())))
-    readers = {name: (table.keys_of, table.width) for name, table in tables.items()}
+    heads = spark.sparkContext.broadcast(concurrently(spark, *(table.indexed_head for table in tables.values())))
+    readers = {name: table.keys_of for name, table in tables.items()}
 
     def sum_heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         adders = None
         for batch in slices(batches, SLICE_BYTES):
-            adders = adders or {name: _Head(head, *readers[name]) for name, head in zip(readers, heads.value)}
+            adders = adders or {name: _Head(*head, readers[name]) for name, head in zip(readers, heads.value)}
             yield pa.record_batch({ROW: batch[ROW]} | {name: adders[name].add_up(batch["text"]) for name in adders})
 
     structs = ", ".join(
@@ -88,7 +94,8 @@ def sum_weights(texts: DataFrame, tables: Mapping[str, WeightTable]) -> DataFram
     )
     # The serial numbers are stored with the rows, so they stay the same if a later task runs again.
     partial = texts.mapInArrow(sum_heads, row_and(texts, structs)).withColumn("serial", F.monotonically_increasing_id())
-    summed = partial = materialize(partial)
+    with small_batches(spark):
+        summed = partial = materialize(partial)
     for name, table in tables.items():
         rest = table.totals(partial.select("serial", F.explode(f"{name}.rest").alias("key")), "serial")
         sums = F.coalesce(F.zip_with(f"{name}.sums", "weights", lambda head, tail: head + tail), f"{name}.sums")
@@ -97,16 +104,29 @@ def sum_weights(texts: DataFrame, tables: Mapping[str, WeightTable]) -> DataFram
     return summed.drop("serial")
 
 
+def _indexed(head: pa.Table, width: int) -> IndexedHead:
+    keys = head["key"].combine_chunks()
+    weights = pc.list_flatten(head["weights"]).to_numpy().reshape(-1, width)
+    if pa.types.is_integer(keys.type):
+        numbers, keys = pd.Index(keys.to_numpy()), pa.array([], keys.type)
+    else:
+        numbers = pd.Index(_hashes(keys))
+        # Of keys with the same hash, the most used one stays. The others get their weights from the join.
+        stays = ~numbers.duplicated()
+        numbers, keys, weights = numbers[stays], keys.filter(stays), weights[stays]
+    # Position -1, for a key outside the head, finds a last row of zeros.
+    return numbers, keys, np.vstack([weights, np.zeros(width)])
+
+
+def _hashes(keys: pa.Array) -> np.ndarray:
+    return pd.util.hash_array(keys.to_numpy(zero_copy_only=False), categorize=False)
+
+
 class _Head:
     """The broadcast part of one table, within a task."""
 
-    def __init__(self, head: pa.Table, keys_of: KeysOf, width: int) -> None:
-        self._keys_of = keys_of
-        self._keys = head["key"].combine_chunks()
-        self._numbers = pd.Index(self._keys.to_numpy()) if pa.types.is_integer(self._keys.type) else None
-        weights = pc.list_flatten(head["weights"]).to_numpy().reshape(-1, width)
-        # Position -1, for a key outside the head, finds a last row of zeros.
-        self._weights = np.vstack([weights, np.zeros(width)])
+    def __init__(self, numbers: pd.Index, keys: pa.Array, weights: np.ndarray, keys_of: KeysOf) -> None:
+        self._numbers, self._keys, self._weights, self._keys_of = numbers, keys, weights, keys_of
 
     def add_up(self, texts: pa.Array) -> pa.StructArray:
         counts, sums = np.zeros(len(texts), np.int64), np.zeros((len(texts), self._weights.shape[1]))
@@ -123,6 +143,10 @@ class _Head:
         return pa.StructArray.from_arrays([counts, pa.array(list(sums)), rest_lists], ["keys", "sums", "rest"])
 
     def _positions(self, keys: pa.Array) -> np.ndarray:
-        if self._numbers is not None:
+        if pa.types.is_integer(self._keys.type):
             return self._numbers.get_indexer(keys.to_numpy())
-        return pc.index_in(keys.cast(self._keys.type), self._keys).fill_null(-1).to_numpy()
+        encoded = keys.cast(self._keys.type).dictionary_encode()
+        positions = self._numbers.get_indexer(_hashes(encoded.dictionary))
+        candidates = self._keys.take(pa.array(positions, mask=positions < 0))
+        confirmed = pc.if_else(pc.equal(candidates, encoded.dictionary), positions, -1)
+        return confirmed.take(encoded.indices).fill_null(-1).to_numpy()

@@ -1,17 +1,22 @@
 """PPM scores and language predictions against a coder that walks the contexts symbol by symbol."""
 
+import tracemalloc
 from collections import Counter, defaultdict
+from functools import partial
 from math import log2, log10
 from pathlib import Path
 from zlib import crc32
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.llm import lm_scoring, ppm
+from starmart.llm import lm_scoring, ppm, weights
+from starmart.llm.batches import SLICE_BYTES, slices
 from starmart.llm.language_id import identify_languages, learn_languages
 from starmart.llm.lm_scoring import score_texts, train_language_model
 from starmart.llm.queries import document_languages, model_scores, read_table
+from starmart.llm.rows import texts_of
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, SYLLABLES, documents, lowered, prose
 from tests.support import tuples
 
@@ -68,6 +73,15 @@ def in_order(results) -> list[tuple]:
     return tuples(results.orderBy("number").drop("doc_id", "number"))
 
 
+def peak_bytes(work) -> int:
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 TRAINING = [*ODD_ROWS, *((number, prose(number, 60)) for number in range(30))]
 UNSEEN = [(1, prose(50, 80)), (2, prose(51, 40, "de")), (3, "qz~ \x7f")]
 LABELLED = [(number, prose(number, 40, lang), lang) for number in range(20) for lang in SYLLABLES]
@@ -97,6 +111,60 @@ def test_small_task_buffers_and_shuffled_joins_change_no_score(spark, no_broadca
     assert scored == [pytest.approx(row, rel=1e-9) for row in scores_by_hand(texts, texts, 5)]
 
 
+def test_words_with_the_same_hash_keep_their_own_weights(spark, monkeypatch):
+    monkeypatch.setattr(weights, "_hashes", lambda words: np.array([len(word) for word in words.to_pylist()], "uint64"))
+    rows = [*TRAINING, *UNSEEN]
+    scored = in_order(score_texts(numbered(spark, rows), train_language_model(documents(spark, TRAINING)), ["number"]))
+    expected = scores_by_hand([text for _, text in TRAINING], [text for _, text in rows], 5)
+    assert scored == [pytest.approx(row, rel=1e-9) for row in expected]
+
+
+def test_a_large_partition_reaches_its_tasks_in_small_batches(spark, monkeypatch):
+    def checked_slices(batches, *size):
+        for batch in batches:
+            assert batch.nbytes < 2 * SLICE_BYTES
+            yield from slices([batch], *size)
+
+    for module in (lm_scoring, ppm, weights):
+        monkeypatch.setattr(module, "slices", checked_slices)
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    docs = spark.range(1000, numPartitions=1).selectExpr("id AS doc_id", "repeat('some words ', 800) AS text")
+    assert tuples(score_texts(docs, train_language_model(docs)).groupBy("n_known").count()) == [(1601, 1000)]
+    assert spark.conf.get(setting) == before
+
+
+@pytest.mark.parametrize(
+    ("key", "keys_of"),
+    [("binary(string(id))", lm_scoring._words), ("id", partial(ppm._grams, order=1, at_once=100))],
+    ids=["words", "grams"],
+)
+def test_later_tasks_of_a_worker_neither_copy_nor_index_the_head(spark, monkeypatch, key, keys_of):
+    texts = texts_of(documents(spark, [(1, "7 42 199999")]))
+    tasks, map_in_arrow = [], type(texts).mapInArrow
+
+    def noting_task(rows, task, schema):
+        tasks.append(task)
+        return map_in_arrow(rows, task, schema)
+
+    monkeypatch.setattr(type(texts), "mapInArrow", noting_task)
+    usage = spark.range(200_000).selectExpr(f"{key} AS key", "1 AS count")
+    table = weights.WeightTable(usage.selectExpr("key AS part", "array(1D) AS weights"), 1, usage, keys_of)
+    weights.sum_weights(texts, {"model": table})
+    (task,), batches = tasks, texts.toArrow().to_batches()
+    (summed,) = task(batches)
+    assert summed["model"][0]["rest"].as_py() == []
+    assert peak_bytes(lambda: list(task(batches))) < 200_000
+
+
+def test_merging_counts_takes_less_memory_than_the_counts_themselves():
+    runs = [(np.arange(first, first + 100_000), np.full(100_000, 2)) for first in range(1, 9)]
+    keys, counts = ppm._merged(runs)
+    assert keys.tolist() == list(range(1, 100_008))
+    assert counts.tolist() == [*range(2, 16, 2), *[16] * 99_993, *range(14, 0, -2)]
+    assert peak_bytes(lambda: ppm._merged(runs)) < sum(array.nbytes for run in runs for array in run)
+
+
 def test_empty_tables_train_a_blind_model_and_get_no_scores(spark):
     model = train_language_model(documents(spark, []))
     (scored,) = tuples(score_texts(documents(spark, [(1, "a b")]), model))
